@@ -26,16 +26,21 @@ class History:
         """Write the snapshot of every date in ``loads``, replacing those dates and touching no others."""
         snapshots = daily_snapshots(loads, TRACKED_FIELDS)
         self.table.replace_partitions(snapshots.withColumnRenamed("load_date", SNAPSHOT_DATE))
+        dates = loads.groupBy(F.col("load_date").alias(SNAPSHOT_DATE)).agg(F.count("id").alias("ids"))
+        self.table.empty_partitions(dates.where("ids = 0"))
 
-    def on(self, day: datetime.date | None) -> DataFrame:
-        """The snapshot of exactly this date, read from its partition alone; empty for None."""
-        rows = self.table.read().where(F.col(SNAPSHOT_DATE) == F.lit(day).cast("date"))
-        return rows.select("id", SNAPSHOT_DATE, *TRACKED_FIELDS)
+    def dates(self) -> DataFrame:
+        """The ``snapshot_date`` of every snapshot, empty ones included. No data is read."""
+        return self.table.partition_names().select(F.to_date(F.substring_index("partition", "=", -1)).alias(SNAPSHOT_DATE))
+
+    def latest_date(self, not_after: datetime.date = datetime.date.max) -> datetime.date | None:
+        """The date of the latest snapshot, optionally among those up to a day."""
+        return self.dates().where(F.col(SNAPSHOT_DATE) <= not_after).agg(F.max(SNAPSHOT_DATE)).first()[0]
 
     def as_of(self, day: datetime.date) -> DataFrame:
-        """The table as it stood on ``day``: the latest snapshot not after it."""
-        earlier = self.table.read().where(F.col(SNAPSHOT_DATE) <= day)
-        return self.on(earlier.agg(F.max(SNAPSHOT_DATE)).first()[0])
+        """The table as it stood on ``day``: the latest snapshot not after it, read from its partition alone."""
+        rows = self.table.read().where(F.col(SNAPSHOT_DATE) == F.lit(self.latest_date(day)))
+        return rows.select("id", SNAPSHOT_DATE, *TRACKED_FIELDS)
 
     def erase(self, requests: DataFrame) -> DataFrame:
         """Erase the requested ids from all snapshots; dates that hold none of them are not rewritten.
@@ -66,16 +71,17 @@ class History:
         self.table.drop_partitions(touched.where("erased = held"))
         return receipts
 
-    def expire(self, first_kept: datetime.date | None) -> DataFrame:
-        """Drop the snapshots before a date without touching the others; None keeps all.
+    def expire(self, retention_days: int) -> DataFrame:
+        """Keep the snapshots of the calendar days that end with the latest, untouched, and drop all older ones.
 
-        Returns, per date, ``rows_before`` and ``ids_lost``: the ids that vanish from history with it.
+        Returns, per date, ``kept``, ``rows_before`` and ``ids_lost``: the ids that vanish from history with it.
         """
         history = self.table.read()
-        expires = F.col(SNAPSHOT_DATE) < F.lit(first_kept).cast("date")
+        kept = F.datediff(F.lit(self.latest_date()), SNAPSHOT_DATE) < retention_days
         sizes = history.groupBy(SNAPSHOT_DATE).agg(F.count("*").alias("rows_before"))
         last_seen = history.groupBy("id").agg(F.max(SNAPSHOT_DATE).alias(SNAPSHOT_DATE))
-        lost = last_seen.where(expires).groupBy(SNAPSHOT_DATE).agg(F.count("*").alias("ids_lost"))
-        report = materialize(sizes.join(lost, SNAPSHOT_DATE, "left").fillna(0))
-        self.table.drop_partitions(report.where(expires))
+        lost = last_seen.where(~kept).groupBy(SNAPSHOT_DATE).agg(F.count("*").alias("ids_lost"))
+        dates = self.dates().withColumn("kept", kept)
+        report = materialize(dates.join(sizes, SNAPSHOT_DATE, "left").join(lost, SNAPSHOT_DATE, "left").fillna(0))
+        self.table.drop_partitions(dates.where("NOT kept"))
         return report

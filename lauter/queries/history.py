@@ -5,7 +5,6 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lauter.operators.snapshots import last_two_dates
 from lauter.plans.history import SNAPSHOT_DATE, History
 from lauter.reports import changes, volumes
 from lauter.sources.inputs import read_input
@@ -26,8 +25,7 @@ def snapshot_as_of(spark: SparkSession, data_dir: str, day: datetime.date = date
     """Record every load in the history, the latest a second time as a rerun would, and read it as of ``day``."""
     loads = _loads(spark, data_dir)
     history = _history_of(loads)
-    _, latest = last_two_dates(loads)
-    history.record(loads.where(F.col("load_date") == F.lit(latest)))
+    history.record(loads.where(F.col("load_date") == F.lit(history.latest_date())))
     return history.as_of(day)
 
 
@@ -40,17 +38,11 @@ def history_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_expiry(spark: SparkSession, data_dir: str, retention_days: int = 7) -> DataFrame:
     """Drop the snapshots past retention; returns each date's rows before and after, and the ids lost with it."""
-    loads = _loads(spark, data_dir)
-    history = _history_of(loads)
-    _, latest = last_two_dates(loads)
-    first_kept = latest and latest - datetime.timedelta(days=retention_days - 1)
-    expired = history.expire(first_kept)
+    history = _history_of(_loads(spark, data_dir))
+    report = history.expire(retention_days)
     remaining = history.table.read().groupBy(SNAPSHOT_DATE).agg(F.count("*").alias("rows_after"))
-
-    dates = loads.select(F.col("load_date").alias(SNAPSHOT_DATE)).distinct()
-    report = dates.join(expired, SNAPSHOT_DATE, "left").join(remaining, SNAPSHOT_DATE, "left").fillna(0)
-    kept = F.col(SNAPSHOT_DATE) >= F.lit(first_kept)
-    return report.select(SNAPSHOT_DATE, kept.alias("kept"), "rows_before", "rows_after", "ids_lost")
+    counted = report.join(remaining, SNAPSHOT_DATE, "left").fillna(0)
+    return counted.select(SNAPSHOT_DATE, "kept", "rows_before", "rows_after", "ids_lost")
 
 
 def first_seen_dates(spark: SparkSession, data_dir: str) -> DataFrame:

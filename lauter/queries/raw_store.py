@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lauter.functions.columns import quoted
-from lauter.functions.json import extract_fields, to_document
+from lauter.functions.json import extract_fields, text_fields, to_document
 from lauter.functions.responses import total_request
 from lauter.functions.text import object_key, trim_to_null
-from lauter.model import RECORD_FIELDS
+from lauter.model import COORDINATES, RECORD_FIELDS
+from lauter.operators.clean import clean_columns
 from lauter.operators.json_schema import field_census, infer_schema, parse_documents
 from lauter.plans.object_store import ObjectStore, to_documents
 from lauter.reports.schemas import column_changes, schema_drift
@@ -70,9 +71,9 @@ def format_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def json_extract_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The record fields of every stored document as uncleaned text; all null if it is not a JSON object."""
+    """The record fields of every stored document, coordinates as doubles; all null if it is not a JSON object."""
     objects = read_input(spark, data_dir, "bronze_objects")
-    return objects.withColumn("record", extract_fields("payload", RECORD_FIELDS)).select("object_key", "record.*")
+    return clean_columns(parse_documents(objects, text_fields(RECORD_FIELDS), keep=["object_key"]), numbers=COORDINATES)
 
 
 def json_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The results of the raw store queries, stated in DuckDB's SQL."""
 
 from lauter.model import RECORD_FIELDS
-from lauter.queries.common_sql import DOCUMENTS, PARSED, WRONGLY_TYPED, form_encoded, trimmed
+from lauter.queries.common_sql import DOCUMENTS, PARSED, WRONGLY_TYPED, form_encoded, number, trimmed
 
 _DOCUMENT = "json_object(" + ", ".join(f"'{name}', {name}" for name in RECORD_FIELDS) + ")::VARCHAR"
 
@@ -45,7 +45,9 @@ SELECT record_no, 'Bronze/' || coalesce(id, 'None') AS object_key,
        'breweries/meta' || coalesce('?by_country=' || {form_encoded(trimmed("country"))}, '') AS request
 FROM brewery_records"""
 
-JSON_EXTRACT_FIELDS = f"WITH {PARSED} SELECT * EXCLUDE (doc) FROM raw"
+JSON_EXTRACT_FIELDS = f"""
+WITH {PARSED}
+SELECT * EXCLUDE (doc) REPLACE ({number("latitude")} AS latitude, {number("longitude")} AS longitude) FROM raw"""
 
 JSON_SCHEMA_INFERENCE = f"WITH {DOCUMENTS} {_CENSUS.format(condition='true')}"
 

@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from itertools import islice
+from itertools import batched
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -145,14 +145,26 @@ class CatalogTable:
         with clustered(df.to(self.read().schema), self.partition_by) as rows:
             rows.write.insertInto(self.name, overwrite=True)
 
+    def partition_names(self) -> DataFrame:
+        """The partitions as ``column=value`` paths, from the catalog and without reading any data."""
+        return self.spark.sql(f"SHOW PARTITIONS IDENTIFIER({_literal(self.name)})")
+
     def drop_partitions(self, partitions: DataFrame) -> None:
-        """Drop the partitions that the rows of ``partitions`` name, a few hundred to a statement."""
+        """Drop the partitions that the rows of ``partitions`` name."""
+        self._alter(partitions, "DROP IF EXISTS")
+
+    def empty_partitions(self, partitions: DataFrame) -> None:
+        """Make the partitions that the rows of ``partitions`` name exist and hold nothing."""
+        self._alter(partitions, "DROP IF EXISTS", "ADD IF NOT EXISTS")
+
+    def _alter(self, partitions: DataFrame, *actions: str) -> None:
         names = partitions.select([F.col(name).cast("string") for name in self.partition_by]).distinct()
-        pending = names.toLocalIterator()
-        while batch := list(islice(pending, _PARTITIONS_PER_STATEMENT)):
+        for batch in batched(names.toLocalIterator(), _PARTITIONS_PER_STATEMENT):
             specs = (", ".join(f"`{name}` = {_literal(row[name])}" for name in self.partition_by) for row in batch)
-            clauses = ", ".join(f"PARTITION ({spec})" for spec in specs)
-            self.spark.sql(f"ALTER TABLE IDENTIFIER({_literal(self.name)}) DROP IF EXISTS {clauses}")
+            clauses = [f"PARTITION ({spec})" for spec in specs]
+            for action in actions:
+                listed = (", " if action.startswith("DROP") else " ").join(clauses)
+                self.spark.sql(f"ALTER TABLE IDENTIFIER({_literal(self.name)}) {action} {listed}")
 
 
 def _literal(text: str | None) -> str:
