@@ -1,10 +1,13 @@
 """Bronze, silver and gold jobs on Spark for a brewery directory reloaded from paginated JSON feeds."""
 
+import logging
 import sys
 
 from pyspark import cloudpickle
 
 __version__ = "0.1.0"
 
+logging.getLogger(__name__).addHandler(logging.NullHandler())
+
 # The few helpers that run in Python workers travel with their tasks, so executors need no install.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

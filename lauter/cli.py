@@ -1,4 +1,4 @@
-"""The command line: run the daily layers, run a ready-made query, or list the queries."""
+"""The command line: the daily run, streams, upkeep of the stores, and the ready-made queries."""
 
 import argparse
 import inspect
@@ -7,23 +7,46 @@ from collections.abc import Sequence
 
 from lauter.model import PLACE
 from lauter.operators.gates import GateError
-from lauter.plans.daily import LAYERS, DailyRun, LayerNotReadyError
+from lauter.plans.daily import LAYERS, DailyRun, LayerNotReadyError, RunOptions, raw_store
 from lauter.plans.fetch import RetryPolicy
+from lauter.plans.history import SNAPSHOT_DATE, History
 from lauter.queries.catalog import all_queries
-from lauter.session import build_session
+from lauter.session import STREAM_SETTINGS, build_session
 from lauter.sources.http import HttpPolicy
+from lauter.sources.inputs import SCHEMAS
 from lauter.sources.live import open_source
+from lauter.streaming.counts import ArrivalsStream, KpiStream
+from lauter.streaming.layers import BronzeStream, CurrentRecordsStream, SilverStream
+from lauter.streaming.monitors import CompletenessMonitor, CoordinateMonitor, FailureRateMonitor
 
 log = logging.getLogger("lauter")
 
+STREAMS = {
+    "bronze": BronzeStream,
+    "silver": SilverStream,
+    "kpi": KpiStream,
+    "arrivals": ArrivalsStream,
+    "current-records": CurrentRecordsStream,
+    "completeness": CompletenessMonitor,
+    "failure-rate": FailureRateMonitor,
+    "coordinates": CoordinateMonitor,
+}
+
+
+class UsageError(ValueError):
+    """Arguments that are valid one by one do not fit together."""
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status: 1 if a gate or an unfinished layer stopped it."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
         args.command(args)
+    except UsageError as error:
+        parser.error(str(error))
     except (GateError, LayerNotReadyError) as error:
         log.error("%s", error)
         return 1
@@ -33,12 +56,49 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _run(args: argparse.Namespace) -> None:
     spark = build_session()
     source = open_source(spark, args.source, HttpPolicy(requests_per_second=args.rate))
-    retry = RetryPolicy(args.attempts, args.retry_pause)
-    daily = DailyRun(spark, source, args.output, retry, args.strict, PLACE[: args.depth], args.format)
+    options = RunOptions(
+        retry=RetryPolicy(args.attempts, args.retry_pause),
+        strict=args.strict,
+        prune=args.prune,
+        partition_by=PLACE[: args.depth],
+        table_format=args.format,
+        history_table=args.history,
+    )
+    daily = DailyRun(spark, source, args.output, options)
     daily.run(args.layers, args.redo)
     log.info("Finished for %s: %s", daily.day, ", ".join(daily.finished_layers()))
 
 
+def _stream(args: argparse.Namespace) -> None:
+    job_type = STREAMS[args.job]
+    if len(args.inputs) != len(job_type.inputs):
+        raise UsageError(f"the job '{args.job}' takes one folder for each of: {', '.join(job_type.inputs)}")
+    if (job_type is CoordinateMonitor) != bool(args.bounds):
+        raise UsageError("--bounds is needed by the job 'coordinates', and by no other")
+
+    spark = build_session(settings=STREAM_SETTINGS)
+    maps = [spark.read.schema(SCHEMAS["country_bounds"]).parquet(args.bounds)] if args.bounds else []
+    job = job_type(spark, args.output, *maps)
+    streams = job.open(*args.inputs, files_per_batch=args.files_per_batch)
+    if args.every:
+        job.start(*streams, processingTime=args.every)
+        spark.streams.awaitAnyTermination()
+    else:
+        job.catch_up(*streams)
+
+
+def _erase(args: argparse.Namespace) -> None:
+    spark = build_session()
+    requests = spark.read.schema(SCHEMAS["removal_requests"]).parquet(args.requests)
+    raw_store(spark, args.output).delete(requests)
+    if args.history:
+        History(spark, args.history).erase(requests).groupBy("outcome").count().show()
+
+
+def _expire(args: argparse.Namespace) -> None:
+    History(build_session(), args.history).expire(args.days).where("NOT kept").orderBy(SNAPSHOT_DATE).show()
+
+
 def _query(args: argparse.Namespace) -> None:
     result = all_queries()[args.name](build_session(), args.data_dir)
     if args.output:
@@ -62,13 +122,35 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--layers", nargs="+", choices=LAYERS, default=LAYERS, help="run only these layers")
     run.add_argument("--redo", action="store_true", help="run layers again that have finished for the day")
     run.add_argument("--strict", action="store_true", help="fail if any feed fails a gate, instead of holding it back")
+    run.add_argument("--prune", action="store_true", help="drop raw records that a whole load no longer lists")
+    run.add_argument("--history", metavar="TABLE", help="keep a snapshot of each day's silver in this catalog table")
     run.add_argument("--attempts", type=int, default=RetryPolicy.attempts, help="requests per page at most")
     run.add_argument("--retry-pause", type=float, default=RetryPolicy.first_pause_seconds, help="seconds, tripling")
     run.add_argument("--rate", type=float, default=HttpPolicy.requests_per_second, help="requests a second per feed")
     run.add_argument("--depth", type=int, choices=range(4), default=3, help="levels of place to partition silver by")
-    run.add_argument("--format", default="parquet", help="the Spark data source of silver and gold")
+    run.add_argument("--format", default=RunOptions.table_format, help="the Spark data source of silver and gold")
     run.set_defaults(command=_run)
 
+    stream = commands.add_parser("stream", help="feed the files that have landed in folders to a streaming job")
+    stream.add_argument("job", choices=STREAMS)
+    stream.add_argument("output", help="the folder for the job's tables and progress")
+    stream.add_argument("inputs", nargs="+", help="a folder of Parquet files for each table that the job reads")
+    stream.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '1 minute', say")
+    stream.add_argument("--files-per-batch", type=int, help="take at most this many new files at a time")
+    stream.add_argument("--bounds", help="the table of country_bounds, for the job 'coordinates'")
+    stream.set_defaults(command=_stream)
+
+    erase = commands.add_parser("erase", help="delete requested ids from the raw store and the history")
+    erase.add_argument("requests", help="a table of removal_requests")
+    erase.add_argument("output", help="the output folder of the daily run")
+    erase.add_argument("--history", metavar="TABLE", help="the catalog table of snapshots")
+    erase.set_defaults(command=_erase)
+
+    expire = commands.add_parser("expire", help="drop old snapshots from the history")
+    expire.add_argument("history", metavar="table", help="the catalog table of snapshots")
+    expire.add_argument("--days", type=int, required=True, help="calendar days to keep, ending with the latest")
+    expire.set_defaults(command=_expire)
+
     query = commands.add_parser("query", help="run a ready-made query over a folder of tables")
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the command 'list'")
     query.add_argument("data_dir", help="the folder that holds the input tables")

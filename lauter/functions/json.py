@@ -59,14 +59,15 @@ def parse_object(text: ColumnOrName) -> Column:
 
 def value_kind(value: Column) -> Column:
     """A variant's kind: 'string', 'long', 'double', 'boolean', 'array' or 'struct'; null for JSON null."""
-    return let(
-        F.schema_of_variant(value),
-        lambda name: F.when(name == "STRING", "string")
-        .when(name == "BIGINT", "long")
-        .when(name.startswith("DECIMAL") | (name == "DOUBLE"), "double")
-        .when(name == "BOOLEAN", "boolean")
-        .when(name.startswith("ARRAY"), "array")
-        .when(name.startswith("OBJECT"), "struct"),
+    type_name = F.schema_of_variant(value)
+    return (
+        F.when(F.is_variant_null(value), None)
+        .when(type_name == "STRING", "string")
+        .when(type_name.startswith("OBJECT"), "struct")
+        .when(type_name.startswith("ARRAY"), "array")
+        .when(type_name == "BIGINT", "long")
+        .when(type_name == "BOOLEAN", "boolean")
+        .when(value.isNotNull(), "double")
     )
 
 

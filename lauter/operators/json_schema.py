@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lauter.functions.columns import let
 from lauter.functions.json import parse_as_array, parse_object, text_fields, value_kind
 from lauter.model import COORDINATES, RECORD_FIELDS
 
@@ -20,6 +19,15 @@ MAX_COLUMNS = 10_000
 # Column metadata: the field's name in the documents, which the column cannot always keep.
 JSON_NAME = "json_name"
 
+# The kinds of value that a field of each kind can hold, narrowest first. A string field holds any.
+_KINDS_HELD = {
+    "long": ["long"],
+    "double": ["long", "double"],
+    "boolean": ["boolean"],
+    "array": ["array"],
+    "struct": ["struct"],
+}
+
 _SCALAR_TYPES = {"string": T.StringType(), "long": T.LongType(), "double": T.DoubleType(), "boolean": T.BooleanType()}
 
 # How the types in a variant's schema are stored in a table.
@@ -33,15 +41,15 @@ def field_census(documents: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:
     ``kind`` is the narrowest that holds all its values, ``present`` and ``filled`` count the objects that
     have it and that have it non-null, and ``shape`` is the merged schema of its nested values.
     """
+    kind, value = F.col("kind"), F.col("value")
     entries = documents.select(F.explode(parse_object("payload")).alias("field", "value"))
-    typed = entries.where(~F.col("field").isin(*ignore)).withColumn("kind", value_kind(F.col("value")))
-    least, greatest = F.min("kind"), F.max("kind")
-    all_numbers = F.every(F.col("kind").isin("long", "double"))
+    typed = entries.where(~F.col("field").isin(*ignore)).withColumn("kind", value_kind(value))
+    fitting = [F.when(F.every(kind.isin(held)), name) for name, held in _KINDS_HELD.items()]
     return typed.groupBy("field").agg(
-        F.when(least == greatest, least).when(all_numbers, "double").otherwise("string").alias("kind"),
+        F.coalesce(*fitting, F.lit("string")).alias("kind"),
         F.count("*").alias("present"),
-        F.count("kind").alias("filled"),
-        F.schema_of_variant_agg(F.when(F.col("kind").isin("array", "struct"), F.col("value"))).alias("shape"),
+        F.count(kind).alias("filled"),
+        F.schema_of_variant_agg(F.when(kind.isin("array", "struct"), value)).alias("shape"),
     )
 
 
@@ -104,10 +112,8 @@ def wrongly_typed(fields: Column) -> Column:
     """
 
     def breaks(name: Column, value: Column) -> Column:
-        return let(value_kind(value), lambda kind: (kind != "string") & ~(name.isin(COORDINATES) & _is_number(kind)))
-
-    return F.sort_array(F.map_keys(F.map_filter(fields, lambda k, v: k.isin(RECORD_FIELDS) & breaks(k, v))))
-
+        kind = value_kind(value)
+        numeric_coordinate = name.isin(COORDINATES) & kind.isin(_KINDS_HELD["double"])
+        return (kind != "string") & name.isin(RECORD_FIELDS) & ~numeric_coordinate
 
-def _is_number(kind: Column) -> Column:
-    return kind.isin("long", "double")
+    return F.sort_array(F.map_keys(F.map_filter(fields, breaks)))

@@ -69,7 +69,8 @@ def _within_radius(searches: DataFrame) -> DataFrame:
     probes = searches.withColumn("cube", F.explode(cubes_around("position", F.col("radius"), F.col("side"))))
     close = (chord_m("position", "target") <= F.col("radius")) & (F.col("id") != F.col("nearest_id"))
     pairs = targets.join(probes.hint("merge"), "cube").where(close)
-    return pairs.select("id", *COORDINATES, "head_no", "nearest_id", distance_m("position", "target").alias("distance_m"))
+    measured = pairs.withColumn("distance_m", distance_m("position", "target"))
+    return measured.select("id", *COORDINATES, "head_no", "nearest_id", "distance_m")
 
 
 def _closest(candidates: DataFrame, tie_m: float) -> DataFrame:

@@ -2,21 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lauter.functions.columns import let
 from lauter.functions.responses import PAGE_SIZE, page_error, page_items, pages_needed, record_count, usable_total
 from lauter.model import LOAD, PAGE, RESPONSE
-from lauter.operators.keyed import earliest_by_key
+from lauter.operators.keyed import earliest_by_key, latest_by_key
 
 _PAGES_PER_RANGE = 1_000
 
 
 def load_sizes(totals: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    """``pages_planned`` of each load for which ``totals`` holds a usable answer about the whole feed."""
-    sized = totals.where(F.col("by_country").isNull()).groupBy(LOAD)
-    return sized.agg(F.max(pages_needed(usable_total(), page_size)).alias("pages_planned")).dropna()
+    """``total`` and ``pages_planned`` of each load for which ``totals`` has a usable answer about the whole feed."""
+    overall = totals.where(F.col("by_country").isNull()).groupBy(LOAD).agg(F.max(usable_total()).alias("total"))
+    return overall.dropna().withColumn("pages_planned", pages_needed(F.col("total"), page_size))
 
 
 def plan_pages(sizes: DataFrame) -> DataFrame:
@@ -38,6 +38,11 @@ def outcomes(responses: DataFrame, *carried: str) -> DataFrame:
     return with_outcome(responses).select(*RESPONSE, "records", "error", *carried).distinct()
 
 
+def last_outcomes(judged: DataFrame) -> DataFrame:
+    """From responses ``with_outcome``: each page's last ``attempt``, with its ``records`` or its ``error``."""
+    return latest_by_key(judged.select(*RESPONSE, "records", "error"), PAGE, ["attempt"])
+
+
 def first_good_records(responses: DataFrame, fields: Sequence[str]) -> DataFrame:
     """``pos``, ``id`` and ``fields`` of the records in each page's first good response."""
     good = F.explode(F.filter(F.array(page_items(fields)), lambda items: items.isNotNull()))
@@ -49,7 +54,7 @@ def explode_records(responses: DataFrame, fields: Sequence[str] = ()) -> DataFra
     """One row per record of every good response: its origin, ``pos``, ``id``, ``fields`` and JSON ``payload``."""
     payloads = F.from_json("body", "array<string>")
 
-    def with_payloads(items):
+    def with_payloads(items: Column) -> Column:
         return F.zip_with(items, payloads, lambda item, payload: item.withField("payload", payload))
 
     records = let(page_items(fields), lambda items: F.when(items.isNotNull(), with_payloads(items)))

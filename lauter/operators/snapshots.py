@@ -17,7 +17,7 @@ from lauter.operators.keyed import latest_by_key
 def daily_snapshots(loads: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Per load date and id, the cleaned ``fields`` of the last delivery."""
     deliveries = with_id(loads).select("load_date", "id", "delivery_no", *fields)
-    return clean_records(latest_by_key(deliveries, ["load_date", "id"], ["delivery_no"]).drop("delivery_no"))
+    return clean_records(latest_by_key(deliveries, ["id", "load_date"], ["delivery_no"]).drop("delivery_no"))
 
 
 def snapshot_on(loads: DataFrame, day: datetime.date | None, fields: Sequence[str]) -> DataFrame:

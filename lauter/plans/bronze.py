@@ -2,58 +2,33 @@
 
 import datetime
 import logging
-from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lauter.functions.json import text_fields
-from lauter.functions.responses import PAGE_SIZE, usable_total
-from lauter.model import LOAD, PAGE
-from lauter.operators.gates import GateError, count_gate, mismatches, page_gate, reconcile
+from lauter.functions.responses import PAGE_SIZE
+from lauter.model import LOAD
+from lauter.operators.gates import GateError, count_gate, mismatches, page_gate
 from lauter.operators.joins import join_null_safe, union_all
-from lauter.operators.json_schema import parse_documents
-from lauter.operators.pages import explode_records, load_sizes, plan_pages
-from lauter.operators.rollup import count_by
+from lauter.operators.pages import load_sizes, plan_pages
+from lauter.plans.control_totals import overall_requests, reconcile_with_source
+from lauter.plans.feed_store import FeedStore
 from lauter.plans.fetch import PageFetcher, RetryPolicy
 from lauter.sources import files
 from lauter.sources.feeds import FeedSource
-from lauter.sources.tables import AppendTable, PathTable, no_rows
-from lauter.sources.versions import VersionedFolder
+from lauter.sources.tables import AppendTable, PathTable
 
 log = logging.getLogger(__name__)
 
-_SIZES = "feed_id bigint, load_date date, pages_planned bigint"
+STORE_FOLDER = "store"
 
-# The tables that a merge publishes together. A record's first_load is the load that inserted it, and
-# its merged_loads are those that delivered it in the latest merge.
-_STORE_TABLES = {
-    "records": (
-        "feed_id bigint, id string, load_date date, page int, pos int, payload string, "
-        "first_load date, merged_loads array<date>"
-    ),
-    "ledger": _SIZES + ", pages_failed bigint, inserted bigint, replaced bigint",
-    "failed_pages": "feed_id bigint, load_date date, page int, error string",
-}
-
-
-def look_up_totals(source: FeedSource, requests: DataFrame) -> DataFrame:
-    """Ask once for each of ``requests`` (feed_id, load_date, by_country); ``expected`` is the usable total."""
-    keys = [*LOAD, "by_country"]
-    return source.totals(requests.select(keys).distinct()).select(*keys, usable_total().alias("expected"))
-
-
-def count_raw_by_country(documents: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """``actual``: the documents with an id per country, trimmed but otherwise as the source spells it."""
-    records = parse_documents(documents, text_fields(["id", "country"]), keep=within)
-    return count_by(records.withColumn("country", F.trim("country")), [*within, "country"], name="actual")
+_SIZES = "feed_id bigint, load_date date, total bigint, pages_planned bigint"
 
 
 class Bronze:
-    """The raw records of all feeds under ``path``: the latest delivery of every id that a feed ever listed.
+    """Fetches the loads of ``source``, merges them into a ``store`` and verifies it, all under ``path``.
 
-    Every step can be stopped and run again. Answers are logged before they are used, and the records
-    are published together with the ledger that says which loads they include.
+    Every step can be stopped and run again, since answers are logged before they are used.
     """
 
     def __init__(
@@ -68,41 +43,30 @@ class Bronze:
         self.source = source
         self.page_size = page_size
         self.fetcher = PageFetcher(spark, source, f"{path}/responses", retry)
+        self.store = FeedStore(spark, f"{path}/{STORE_FOLDER}")
         self._sizes = AppendTable(spark, f"{path}/load_sizes", _SIZES)
-        self._store = VersionedFolder(spark, f"{path}/store")
         self._report = PathTable(spark, f"{path}/gate_report")
         self._gate_errors = f"{path}/gate_errors.json"
 
-    def records(self) -> DataFrame:
-        """One row per feed and id, with the uncleaned JSON ``payload`` and the load that delivered it."""
-        return self._stored("records").select("feed_id", "id", "load_date", "first_load", "payload")
+    def fetch(self, until: datetime.date | None = None) -> tuple[DataFrame, DataFrame]:
+        """Fetch what is still missing of the source's loads, optionally only up to a date. The store stays as it is.
 
-    def ledger(self) -> DataFrame:
-        """What each merged load did: its pages, the ids it inserted and replaced, and the feed's size after it."""
-        so_far = Window.partitionBy("feed_id").orderBy("load_date")
-        return self._stored("ledger").withColumn("stored", F.sum("inserted").over(so_far))
-
-    def failed_pages(self) -> DataFrame:
-        """The pages of merged loads that no attempt could fetch, with the last ``error``."""
-        return self._stored("failed_pages")
-
-    def report(self) -> DataFrame:
-        """The report that ``verify`` wrote last."""
-        return self._report.read()
-
-    def passed_records(self) -> DataFrame:
-        """The records of the feeds that passed both gates."""
-        passed = self.report().where("feed_passed AND scope = 'overall'")
-        return self.records().join(passed, "feed_id", "left_semi")
+        Returns the loads' sizes and their responses. A load without a usable total has neither.
+        """
+        loads = self.source.loads()
+        if until:
+            loads = loads.where(F.col("load_date") <= until)
+        unsized = loads.join(self._sizes.read(), LOAD, "left_anti")
+        self._sizes.append(load_sizes(self.source.totals(overall_requests(unsized)), self.page_size))
+        sizes = self._sizes.read().join(loads, LOAD, "left_semi")
 
-    def fetch(self, until: datetime.date | None = None) -> None:
-        """Fetch the source's loads, optionally only up to a date, without changing the store."""
-        self._fetch(*self._loads(until))
+        since = loads.agg(F.min("load_date")).first()[0]
+        self.fetcher.fetch(plan_pages(sizes), since)
+        return sizes, self.fetcher.responses(since)
 
     def ingest(self, until: datetime.date | None = None) -> None:
-        """Fetch what is still missing of the source's loads, and merge those that the store lacks."""
-        loads, since = self._loads(until)
-        self._merge(self._fetch(loads, since), since)
+        """Fetch the source's loads, and merge those that the store lacks."""
+        self.store.merge(*self.fetch(until))
 
     def verify(self, strict: bool = False) -> DataFrame:
         """Check every feed against its latest load, write the report, and then run both gates.
@@ -111,8 +75,8 @@ class Bronze:
         and per country. The gates' errors are logged and noted; only if ``strict`` are they raised.
         """
         latest = self.source.loads().groupBy("feed_id").agg(F.max("load_date").alias("load_date"))
-        failed_pages = self.failed_pages().join(latest, LOAD, "left_semi")
-        checks = files.materialize(self._reconcile(latest))
+        failed_pages = self.store.failed_pages().join(latest, LOAD, "left_semi")
+        checks = files.materialize(reconcile_with_source(self.store.records(), self.source, latest))
         failing = union_all(mismatches(checks), failed_pages).select("feed_id", F.lit(False).alias("feed_passed"))
         self._report.replace(join_null_safe(checks, failing.distinct(), ["feed_id"], "left").fillna(True))
 
@@ -121,93 +85,18 @@ class Bronze:
             try:
                 gate(rows)
             except GateError as error:
-                log.info("%s", error)
+                log.warning("%s", error)
                 errors.append(str(error))
         files.write_note(self.spark, self._gate_errors, {"errors": errors})
         if errors and strict:
             raise GateError("\n".join(errors))
         return report
 
-    def _stored(self, name: str) -> DataFrame:
-        version = self._store.latest()
-        return version.table(name).read() if version else no_rows(self.spark, _STORE_TABLES[name])
-
-    def _loads(self, until: datetime.date | None) -> tuple[DataFrame, datetime.date | None]:
-        loads = self.source.loads()
-        if until:
-            loads = loads.where(F.col("load_date") <= until)
-        return loads, loads.agg(F.min("load_date")).first()[0]
+    def report(self) -> DataFrame:
+        """The report that ``verify`` wrote last."""
+        return self._report.read()
 
-    def _fetch(self, loads: DataFrame, since: datetime.date | None) -> DataFrame:
-        """Size the loads and fetch their pages. Returns the sizes; a load without a usable total has none."""
-        unsized = loads.join(self._sizes.read(), LOAD, "left_anti").withColumn("by_country", F.lit(None).cast("string"))
-        self._sizes.append(load_sizes(self.source.totals(unsized), self.page_size))
-        sizes = self._sizes.read().join(loads, LOAD, "left_semi")
-        self.fetcher.fetch(plan_pages(sizes), since)
-        return sizes
-
-    def _merge(self, sizes: DataFrame, since: datetime.date | None) -> None:
-        """Merge the loads that the ledger lacks, or has with fewer pages than have been fetched by now."""
-        good = self.fetcher.responses(since).where(F.col("error").isNull())
-        fetched = sizes.join(good.groupBy(LOAD).count(), LOAD, "left").fillna(0)
-        coverage = fetched.withColumn("pages_failed", F.col("pages_planned") - F.col("count")).drop("count")
-        pending = files.materialize(coverage.join(self._stored("ledger"), [*LOAD, "pages_failed"], "left_anti"))
-        if pending.isEmpty():
-            return
-
-        def updated(name: str, rows: DataFrame) -> DataFrame:
-            return self._stored(name).join(pending, LOAD, "left_anti").unionByName(rows)
-
-        delivered = explode_records(good.join(pending, LOAD, "left_semi"))
-        failed = self.fetcher.last_outcomes(since).where(F.col("error").isNotNull()).select(*PAGE, "error")
-        with self._store.publish() as version:
-            records = version.table("records")
-            records.replace(_merge_records(self._stored("records"), delivered))
-            version.table("ledger").replace(updated("ledger", _ledger_entries(pending, records.read())))
-            version.table("failed_pages").replace(updated("failed_pages", failed.join(pending, LOAD, "left_semi")))
-
-    def _reconcile(self, latest: DataFrame) -> DataFrame:
-        """Stored counts against the totals of each feed's ``latest`` load, overall and per country."""
-        stored = files.materialize(count_raw_by_country(self.records(), within=["feed_id"]))
-        counts = union_all(
-            stored.withColumn("scope", F.lit("country")),
-            stored.groupBy("feed_id").agg(F.sum("actual").alias("actual"), F.lit("overall").alias("scope")),
-        )
-
-        seen = stored.select("feed_id", F.col("country").alias("by_country")).dropna().join(latest, "feed_id")
-        counted = self.source.counted_countries().join(latest, LOAD, "left_semi")
-        answers = look_up_totals(self.source, union_all(latest, seen, counted))
-        overall = F.col("by_country").isNull()
-        totals = answers.where(overall | F.col("expected").isNotNull()).select(
-            "feed_id",
-            F.when(overall, "overall").otherwise("country").alias("scope"),
-            F.col("by_country").alias("country"),
-            "expected",
-        )
-        # Only countries must be non-null to match: the overall rows have none.
-        key = F.when(F.col("scope") == "overall", "").otherwise(F.col("country"))
-        keys = ["feed_id", "scope", "country"]
-        checks = reconcile(counts.withColumn("country", key), totals.withColumn("country", key), keys)
-        return checks.withColumn("country", F.when(F.col("scope") == "country", F.col("country")))
-
-
-def _merge_records(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Per feed and id, the record from the latest load, page and position. One shuffle, however many loads."""
-    is_delivery = F.col("first_load").isNull()
-    merged = (
-        union_all(stored.drop("merged_loads"), delivered.drop("attempt"))
-        .groupBy("feed_id", "id")
-        .agg(
-            F.max(F.struct("load_date", "page", "pos", "payload")).alias("latest"),
-            F.coalesce(F.min("first_load"), F.min("load_date")).alias("first_load"),
-            F.collect_set(F.when(is_delivery, F.col("load_date"))).alias("merged_loads"),
-        )
-    )
-    return merged.select("feed_id", "id", "latest.*", "first_load", "merged_loads")
-
-
-def _ledger_entries(loads: DataFrame, merged: DataFrame) -> DataFrame:
-    deliveries = merged.select("feed_id", "first_load", F.explode("merged_loads").alias("load_date"))
-    is_new = F.col("first_load") == F.col("load_date")
-    effects = deliveries.groupBy(LOAD).agg(F.count_if(is_new).alias("inserted"), F.count_if(~is_new).alias("replaced"))
-    return loads.join(effects, LOAD, "left").fillna(0)
+    def passed_records(self) -> DataFrame:
+        """The stored records of the feeds that passed both gates."""
+        passed = self.report().where("feed_passed AND scope = 'overall'")
+        return self.store.records().join(passed, "feed_id", "left_semi")

@@ -2,14 +2,17 @@
 
 import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from lauter.model import PLACE
-from lauter.plans.bronze import Bronze
+from lauter.model import PLACE, TRACKED_FIELDS
+from lauter.plans.bronze import STORE_FOLDER, Bronze
+from lauter.plans.feed_store import FeedStore
 from lauter.plans.fetch import RetryPolicy
 from lauter.plans.gold import Gold
+from lauter.plans.history import History
 from lauter.plans.silver import refresh_silver
 from lauter.sources import files
 from lauter.sources.feeds import FeedSource
@@ -25,27 +28,36 @@ class LayerNotReadyError(RuntimeError):
     """A layer was started although the one before it has not finished for the day."""
 
 
-class DailyRun:
-    """The three layers under ``output``, with a lasting record of those finished for the source's latest day.
+@dataclass(frozen=True)
+class RunOptions:
+    """The choices of a daily run.
 
-    Feeds that fail a gate are held back from silver; if ``strict``, they stop the run instead.
+    Attributes:
+        retry: How often, and after which pauses, a failed page is requested again.
+        strict: A feed that fails a gate stops the run, instead of being held back from silver.
+        prune: Records that a feed no longer lists leave the raw store before its counts are checked.
+        partition_by: The columns that silver is partitioned by.
+        table_format: The Spark data source of silver and gold.
+        history_table: The name of a catalog table that gets a dated snapshot of each day's silver.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        source: FeedSource,
-        output: str,
-        retry: RetryPolicy = RetryPolicy(),
-        strict: bool = False,
-        partition_by: Sequence[str] = tuple(PLACE),
-        table_format: str = "parquet",
-    ):
+    retry: RetryPolicy = RetryPolicy()
+    strict: bool = False
+    prune: bool = False
+    partition_by: Sequence[str] = tuple(PLACE)
+    table_format: str = "parquet"
+    history_table: str | None = None
+
+
+class DailyRun:
+    """The three layers under ``output``, with a lasting record of those finished for the source's latest day."""
+
+    def __init__(self, spark: SparkSession, source: FeedSource, output: str, options: RunOptions = RunOptions()):
         self.spark = spark
-        self.strict = strict
-        self.bronze = Bronze(spark, source, f"{output}/bronze", retry)
-        self.silver = PathTable(spark, f"{output}/silver", partition_by, table_format)
-        self.gold = Gold(spark, f"{output}/gold", table_format)
+        self.options = options
+        self.bronze = Bronze(spark, source, f"{output}/bronze", options.retry)
+        self.silver = PathTable(spark, f"{output}/silver", options.partition_by, options.table_format)
+        self.gold = Gold(spark, f"{output}/gold", options.table_format)
         self.day = source.loads().agg(F.max("load_date")).first()[0]
         self._progress = f"{output}/progress.json"
 
@@ -75,17 +87,29 @@ class DailyRun:
 
     def _run_bronze(self) -> None:
         self.bronze.ingest()
-        self.bronze.verify(self.strict)
+        if self.options.prune:
+            self.bronze.store.prune()
+        self.bronze.verify(self.options.strict)
 
     def _run_silver(self) -> None:
         refresh_silver(self.bronze.passed_records(), self.silver, keep=["feed_id"])
+        if self.options.history_table and self.day:
+            snapshot = self.silver.read().select("feed_id", "id", *TRACKED_FIELDS)
+            History(self.spark, self.options.history_table).record(snapshot, self.day)
 
     def _run_gold(self) -> None:
         self.gold.publish(self.silver.read())
 
 
-def run_daily(spark: SparkSession, source: str, output: str, layers: Sequence[str] = LAYERS) -> DailyRun:
-    """Run the layers with default settings, from a feed's URL or a folder of recordings into ``output``."""
-    daily = DailyRun(spark, open_source(spark, source), output)
+def run_daily(
+    spark: SparkSession, source: str, output: str, layers: Sequence[str] = LAYERS, options: RunOptions = RunOptions()
+) -> DailyRun:
+    """Run the layers from a feed's URL or a folder of recordings into ``output``; returns the run and its tables."""
+    daily = DailyRun(spark, open_source(spark, source), output, options)
     daily.run(layers)
     return daily
+
+
+def raw_store(spark: SparkSession, output: str) -> FeedStore:
+    """The raw store of the daily run under ``output``, for upkeep that needs no source."""
+    return FeedStore(spark, f"{output}/bronze/{STORE_FOLDER}")

@@ -1,4 +1,4 @@
-"""Fetching pages with retries, keeping every answer so that no request is ever sent twice."""
+"""Fetching pages with retries, keeping every answer so that a restart repeats no request that was logged."""
 
 import datetime
 from dataclasses import dataclass
@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lauter.model import PAGE
-from lauter.operators.keyed import latest_by_key
-from lauter.operators.pages import with_outcome
+from lauter.operators.pages import last_outcomes, with_outcome
 from lauter.sources.feeds import FeedSource
 from lauter.sources.tables import AppendTable
 
@@ -45,21 +44,20 @@ class PageFetcher:
         logged = self._log.read()
         return logged.where(F.col("load_date") >= since) if since else logged
 
-    def last_outcomes(self, since: datetime.date | None = None) -> DataFrame:
-        """Each page's last ``attempt``, with its ``records`` if it was good and its ``error`` if not."""
-        return latest_by_key(self.responses(since).select(*PAGE, "attempt", "records", "error"), PAGE, ["attempt"])
-
     def fetch(self, pages: DataFrame, since: datetime.date | None = None) -> None:
         """Request each of ``pages`` until it is good or out of attempts, going on from what is logged.
 
         ``since`` is the pages' earliest load date, if known; the log of earlier days is then not read.
         """
-        failed = F.col("error").isNotNull()
-        for attempt in range(1, self.retry.attempts + 1):
-            settled = self.responses(since).where(~failed | (F.col("attempt") >= attempt))
-            due = pages.select(PAGE).join(settled, PAGE, "left_anti").withColumn("attempt", F.lit(attempt))
-            self.source.wait(self.retry.pause_before(attempt))
-            self._log.append(with_outcome(self.source.pages(due)))
-            is_last = attempt == self.retry.attempts
-            if is_last or self.responses(since).where(failed & (F.col("attempt") == attempt)).isEmpty():
+        self._request(pages.join(self.responses(since), PAGE, "left_anti"), attempt=1)
+        for _ in range(1, self.retry.attempts):
+            failing = last_outcomes(self.responses(since)).where(F.col("error").isNotNull())
+            tried = failing.agg(F.min("attempt")).first()[0]
+            if tried is None or tried >= self.retry.attempts:
                 return
+            self.source.wait(self.retry.pause_before(tried + 1))
+            self._request(failing.where(F.col("attempt") == tried), attempt=tried + 1)
+
+    def _request(self, pages: DataFrame, attempt: int) -> None:
+        requests = pages.select(*PAGE, F.lit(attempt).alias("attempt"))
+        self._log.append(with_outcome(self.source.pages(requests)))

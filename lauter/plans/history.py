@@ -2,13 +2,13 @@
 
 import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lauter.model import TRACKED_FIELDS
 from lauter.operators.clean import with_id
 from lauter.operators.joins import join_null_safe
-from lauter.operators.keyed import delete_keys
+from lauter.operators.keyed import delete_keys, earliest_by_key
 from lauter.operators.snapshots import daily_snapshots
 from lauter.sources.files import materialize
 from lauter.sources.tables import CatalogTable
@@ -17,21 +17,29 @@ SNAPSHOT_DATE = "snapshot_date"
 
 
 class History:
-    """One snapshot per load date, in a catalog table partitioned by ``snapshot_date``."""
+    """One snapshot per load date, in the catalog table ``name``, which is partitioned by ``snapshot_date``.
 
-    def __init__(self, table: CatalogTable):
-        self.table = table
+    A snapshot without rows keeps its partition, so that a reader of that day does not get an older one.
+    """
 
-    def record(self, loads: DataFrame) -> None:
-        """Write the snapshot of every date in ``loads``, replacing those dates and touching no others."""
-        snapshots = daily_snapshots(loads, TRACKED_FIELDS)
-        self.table.replace_partitions(snapshots.withColumnRenamed("load_date", SNAPSHOT_DATE))
-        dates = loads.groupBy(F.col("load_date").alias(SNAPSHOT_DATE)).agg(F.count("id").alias("ids"))
-        self.table.empty_partitions(dates.where("ids = 0"))
+    def __init__(self, spark: SparkSession, name: str):
+        self.table = CatalogTable(spark, name, [SNAPSHOT_DATE])
+
+    def record(self, snapshot: DataFrame, day: datetime.date) -> None:
+        """Make ``snapshot``, rows with an ``id``, that of ``day``. Other dates are not touched."""
+        date = F.lit(day).alias(SNAPSHOT_DATE)
+        self._write(snapshot.select("*", date), sizes=snapshot.agg(date, F.count("*").alias("rows")))
+
+    def record_loads(self, loads: DataFrame) -> None:
+        """Write the snapshot of every date in raw ``loads``, replacing those dates and touching no others."""
+        snapshots = daily_snapshots(loads, TRACKED_FIELDS).withColumnRenamed("load_date", SNAPSHOT_DATE)
+        sizes = loads.groupBy(F.col("load_date").alias(SNAPSHOT_DATE)).agg(F.count("id").alias("rows"))
+        self._write(snapshots, sizes)
 
     def dates(self) -> DataFrame:
         """The ``snapshot_date`` of every snapshot, empty ones included. No data is read."""
-        return self.table.partition_names().select(F.to_date(F.substring_index("partition", "=", -1)).alias(SNAPSHOT_DATE))
+        date = F.to_date(F.substring_index("partition", "=", -1))
+        return self.table.partition_names().select(date.alias(SNAPSHOT_DATE))
 
     def latest_date(self, not_after: datetime.date = datetime.date.max) -> datetime.date | None:
         """The date of the latest snapshot, optionally among those up to a day."""
@@ -39,36 +47,23 @@ class History:
 
     def as_of(self, day: datetime.date) -> DataFrame:
         """The table as it stood on ``day``: the latest snapshot not after it, read from its partition alone."""
-        rows = self.table.read().where(F.col(SNAPSHOT_DATE) == F.lit(self.latest_date(day)))
-        return rows.select("id", SNAPSHOT_DATE, *TRACKED_FIELDS)
+        return self.table.read().where(F.col(SNAPSHOT_DATE) == F.lit(self.latest_date(day)))
 
     def erase(self, requests: DataFrame) -> DataFrame:
-        """Erase the requested ids from all snapshots; dates that hold none of them are not rewritten.
+        """Erase the ids of ``requests`` (removal_id, requested_at, id). Dates that hold none are not rewritten.
 
         Returns a receipt (removal_id, outcome, rows_erased) per request, which holds nothing erased.
         """
         history = self.table.read()
-        first_requests = with_id(requests).groupBy("id")
-        first_requests = first_requests.agg(F.min(F.struct("requested_at", "removal_id"))["removal_id"].alias("first"))
-        marked = history.join(first_requests, "id", "left")
-
-        found = marked.where(F.col("first").isNotNull()).groupBy("id", "first").count()
-        is_first = F.col("first") == F.col("removal_id")
-        outcome = (
-            F.when(F.col("id").isNull(), "no_id")
-            .when(F.col("first").isNull(), "not_found")
-            .when(is_first, "erased")
-            .otherwise("repeat")
-        )
-        receipts = join_null_safe(requests, found, ["id"], "left").select(
-            "removal_id", outcome.alias("outcome"), F.when(is_first, F.col("count")).otherwise(0).alias("rows_erased")
-        )
-        receipts = materialize(receipts)
-
-        dates = marked.groupBy(SNAPSHOT_DATE).agg(F.count("first").alias("erased"), F.count("*").alias("held"))
-        touched = materialize(dates.where("erased > 0"))
-        self.table.replace_partitions(delete_keys(history.join(touched, SNAPSHOT_DATE, "left_semi"), requests, "id"))
-        self.table.drop_partitions(touched.where("erased = held"))
+        first_requests = earliest_by_key(with_id(requests), ["id"], ["requested_at", "removal_id"])
+        erasers = first_requests.select("id", F.col("removal_id").alias("erased_by"))
+        marked = join_null_safe(history, erasers, ["id"], "left")
+        found = marked.where(F.col("erased_by").isNotNull()).groupBy("id", "erased_by").agg(F.count("*").alias("rows"))
+        receipts = materialize(_receipts(requests, found))
+
+        dates = marked.groupBy(SNAPSHOT_DATE).agg(F.count("erased_by").alias("erased"), F.count("*").alias("held"))
+        touched = materialize(dates.where("erased > 0").withColumn("rows", F.col("held") - F.col("erased")))
+        self._write(delete_keys(history.join(touched, SNAPSHOT_DATE, "left_semi"), requests, "id"), sizes=touched)
         return receipts
 
     def expire(self, retention_days: int) -> DataFrame:
@@ -76,6 +71,8 @@ class History:
 
         Returns, per date, ``kept``, ``rows_before`` and ``ids_lost``: the ids that vanish from history with it.
         """
+        if retention_days < 1:
+            raise ValueError("The retention must be at least one day")
         history = self.table.read()
         kept = F.datediff(F.lit(self.latest_date()), SNAPSHOT_DATE) < retention_days
         sizes = history.groupBy(SNAPSHOT_DATE).agg(F.count("*").alias("rows_before"))
@@ -85,3 +82,22 @@ class History:
         report = materialize(dates.join(sizes, SNAPSHOT_DATE, "left").join(lost, SNAPSHOT_DATE, "left").fillna(0))
         self.table.drop_partitions(dates.where("NOT kept"))
         return report
+
+    def _write(self, snapshots: DataFrame, sizes: DataFrame) -> None:
+        """Replace the dates in ``sizes``: by ``snapshots``, or by nothing where ``rows`` is 0."""
+        self.table.replace_partitions(snapshots)
+        self.table.empty_partitions(sizes.where(F.col("rows") == 0))
+
+
+def _receipts(requests: DataFrame, found: DataFrame) -> DataFrame:
+    """``found`` has each requested id's number of ``rows`` in the history, and the request it is ``erased_by``."""
+    is_eraser = F.col("erased_by") == F.col("removal_id")
+    outcome = (
+        F.when(F.col("id").isNull(), "no_id")
+        .when(F.col("erased_by").isNull(), "not_found")
+        .when(is_eraser, "erased")
+        .otherwise("repeat")
+    )
+    rows_erased = F.when(is_eraser, F.col("rows")).otherwise(0)
+    answered = join_null_safe(requests, found, ["id"], "left")
+    return answered.select("removal_id", outcome.alias("outcome"), rows_erased.alias("rows_erased"))

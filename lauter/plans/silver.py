@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lauter.functions.columns import let
 from lauter.functions.json import parse_object, text_fields
 from lauter.model import RECORD_FIELDS
 from lauter.operators.clean import clean_records
@@ -30,29 +31,31 @@ def refresh_silver(
 def refresh_silver_validated(objects: DataFrame, silver: PathTable | CatalogTable, quarantine: PathTable) -> None:
     """Replace ``silver`` with the ``objects`` that fit the declared schema, and ``quarantine`` with the rest.
 
-    Silver gets the declared columns only. Rejected payloads are kept as they are, with the reason.
+    Objects are told apart by ``object_key``. Silver gets the declared columns only. Rejected payloads are
+    kept as they are, with the reason.
     """
-    checked = materialize(validate(objects))
-    accepted = F.col("outcome") == "accepted"
-    quarantine.replace(checked.where(~accepted))
-    refresh_silver(checked.where(accepted), silver, keep=["object_key"], schema=text_fields(RECORD_FIELDS))
+    quarantine.replace(validate(objects).where(F.col("outcome") != "accepted"))
+    accepted = objects.join(quarantine.read(), "object_key", "left_anti")
+    refresh_silver(accepted, silver, keep=["object_key"], schema=text_fields(RECORD_FIELDS))
 
 
 def validate(objects: DataFrame) -> DataFrame:
     """Add each payload's ``outcome`` under the declared schema and, for 'wrong_type', the first ``bad_field``."""
-    fields, bad_field = F.col("fields"), F.col("bad_field")
-    outcome = (
-        F.when(fields.isNull(), "unparsed")
-        .when(fields["id"].isNull() | F.is_variant_null(fields["id"]), "no_id")
-        .when(bad_field.isNotNull(), "wrong_type")
-        .otherwise("accepted")
-    )
-    return (
-        objects.withColumn("fields", parse_object("payload"))
-        .withColumn("bad_field", F.get(wrongly_typed(fields), 0))
-        .withColumn("outcome", outcome)
-        .select(*objects.columns, "outcome", F.when(F.col("outcome") == "wrong_type", bad_field).alias("bad_field"))
-    )
+
+    def verdict(outcome: str, bad_field: Column | None = None) -> Column:
+        return F.struct(F.lit(outcome).alias("outcome"), F.lit(bad_field).cast("string").alias("bad_field"))
+
+    def judge(fields: Column) -> Column:
+        bad_field = F.get(wrongly_typed(fields), 0)
+        return (
+            F.when(fields.isNull(), verdict("unparsed"))
+            .when(fields["id"].isNull() | F.is_variant_null(fields["id"]), verdict("no_id"))
+            .when(bad_field.isNotNull(), verdict("wrong_type", bad_field))
+            .otherwise(verdict("accepted"))
+        )
+
+    # As the output of a generator, the verdict is not computed again by a filter on it.
+    return objects.select("*", F.inline(F.array(let(parse_object("payload"), judge))))
 
 
 def merge_into_silver(snapshot: DataFrame, silver: CatalogTable) -> DataFrame:

@@ -91,15 +91,18 @@ TOTALS = """
 totals AS (
     SELECT DISTINCT feed_id, load_date, by_country,
            CASE WHEN status BETWEEN 200 AND 299 AND json_valid(body)
-                THEN try_cast(regexp_extract(json_extract_string(body, '$.total'), '^[0-9]{1,9}$') AS BIGINT) END AS total
+                THEN try_cast(regexp_extract(json_extract_string(body, '$.total'), '^[0-9]{1,9}$') AS BIGINT)
+                END AS total
     FROM api_totals),
 sizes AS (
-    SELECT feed_id, load_date, total // 50 + 1 AS pages_planned FROM totals WHERE by_country IS NULL AND total IS NOT NULL),
+    SELECT feed_id, load_date, total // 50 + 1 AS pages_planned FROM totals
+    WHERE by_country IS NULL AND total IS NOT NULL),
 planned AS (SELECT feed_id, load_date, unnest(range(1, pages_planned + 1))::INT AS page FROM sizes)"""
 
 RESPONSES = """
 arrays AS MATERIALIZED (
-    SELECT *, CASE WHEN json_valid(body) THEN CASE WHEN json_type(body) = 'ARRAY' THEN json_extract(body, '$[*]') END END AS docs
+    SELECT *, CASE WHEN json_valid(body) THEN CASE WHEN json_type(body) = 'ARRAY' THEN json_extract(body, '$[*]') END
+           END AS docs
     FROM (SELECT DISTINCT * FROM api_pages)),
 responses AS MATERIALIZED (
     SELECT *,
@@ -121,8 +124,10 @@ def ingested(attempts: int) -> str:
     return f"""{TOTALS}, {RESPONSES},
 taken AS (FROM items SEMI JOIN planned USING (feed_id, load_date, page) WHERE is_first AND attempt <= {attempts}),
 lost AS (
-    FROM planned ANTI JOIN (FROM responses WHERE error IS NULL AND attempt <= {attempts}) USING (feed_id, load_date, page)),
-store AS (FROM taken QUALIFY row_number() OVER (PARTITION BY feed_id, id ORDER BY load_date DESC, page DESC, pos DESC) = 1)"""
+    FROM planned ANTI JOIN (FROM responses WHERE error IS NULL AND attempt <= {attempts})
+    USING (feed_id, load_date, page)),
+store AS (FROM taken
+    QUALIFY row_number() OVER (PARTITION BY feed_id, id ORDER BY load_date DESC, page DESC, pos DESC) = 1)"""
 
 
 STATUS = """CASE WHEN expected IS NULL THEN 'unexpected' WHEN actual IS NULL THEN 'missing'

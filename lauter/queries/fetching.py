@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from lauter.functions.responses import total_request
 from lauter.model import LOAD, PAGE, RESPONSE
-from lauter.operators.pages import explode_records, load_sizes, plan_pages, with_outcome
-from lauter.plans.bronze import look_up_totals
+from lauter.operators.pages import explode_records, last_outcomes, load_sizes, plan_pages, with_outcome
+from lauter.plans.control_totals import look_up_totals
 from lauter.plans.fetch import PageFetcher, RetryPolicy
 from lauter.reports import fetching
 from lauter.sources.feeds import RecordedSource
@@ -23,7 +23,8 @@ def _recorded_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fetched(spark: SparkSession, data_dir: str, pages: DataFrame, attempts: int) -> PageFetcher:
-    fetcher = PageFetcher(spark, RecordedSource.at(spark, data_dir), work_folder(spark, "responses"), RetryPolicy(attempts))
+    source = RecordedSource.at(spark, data_dir)
+    fetcher = PageFetcher(spark, source, work_folder(spark, "responses"), RetryPolicy(attempts))
     fetcher.fetch(pages)
     return fetcher
 
@@ -41,7 +42,7 @@ def failed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retry_failed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every planned page's last attempt and outcome, after the failed ones were requested once more."""
-    return _fetched(spark, data_dir, _planned_pages(spark, data_dir), attempts=2).last_outcomes()
+    return last_outcomes(_fetched(spark, data_dir, _planned_pages(spark, data_dir), attempts=2).responses())
 
 
 def page_fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +67,7 @@ def page_retry_backoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request each page up to five times with growing pauses; returns the attempts and waiting that it took."""
     fetcher = _fetched(spark, data_dir, _recorded_pages(spark, data_dir), attempts=5)
     pauses = [fetcher.retry.total_pause(attempts) for attempts in range(1, fetcher.retry.attempts + 1)]
-    return fetcher.last_outcomes().select(
+    return last_outcomes(fetcher.responses()).select(
         *PAGE,
         F.col("attempt").alias("attempts_used"),
         F.col("error").isNull().alias("fetched"),
@@ -79,8 +80,7 @@ def control_total_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ask the source once for the total of every country that a load delivered, showing the escaped request."""
     source = RecordedSource.at(spark, data_dir)
     answers = look_up_totals(source, fetching.countries_delivered(source.recorded_pages))
-    country = F.col("by_country")
-    return answers.select(*LOAD, country.alias("country"), total_request(country).alias("request"), "expected")
+    return answers.select(*LOAD, "country", total_request("country").alias("request"), "expected")
 
 
 def load_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

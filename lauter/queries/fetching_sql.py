@@ -27,7 +27,8 @@ FROM (FROM tried WHERE error IS NULL UNION ALL {_asked(f"(SELECT {_PAGE} FROM tr
 
 PAGE_FETCH_PLAN = f"""
 WITH {TOTALS}
-SELECT {_PAGE}, 'breweries?page=' || page AS request, bool_or(attempt IS NULL) AS planned, count(DISTINCT attempt) AS attempts
+SELECT {_PAGE}, 'breweries?page=' || page AS request, bool_or(attempt IS NULL) AS planned,
+       count(DISTINCT attempt) AS attempts
 FROM (FROM planned UNION ALL BY NAME SELECT {_PAGE}, attempt FROM api_pages)
 GROUP BY {_PAGE}"""
 
@@ -52,7 +53,8 @@ FROM {_RECORDED} LEFT JOIN good USING ({_PAGE})"""
 
 CONTROL_TOTAL_LOOKUP = f"""
 WITH {TOTALS}, {RESPONSES},
-seen AS (SELECT DISTINCT feed_id, load_date, {trimmed("json_extract_string(doc, '$.country')")} AS by_country FROM items)
+seen AS (SELECT DISTINCT feed_id, load_date, {trimmed("json_extract_string(doc, '$.country')")} AS by_country
+    FROM items)
 SELECT feed_id, load_date, by_country AS country,
        'breweries/meta?by_country=' || {form_encoded("by_country")} AS request, total AS expected
 FROM seen LEFT JOIN totals USING (feed_id, load_date, by_country)
@@ -93,7 +95,8 @@ WITH refusals AS (
     SELECT *, epoch_us(fetched_at) - lag(epoch_us(fetched_at)) OVER (PARTITION BY feed_id ORDER BY fetched_at) AS gap
     FROM (SELECT DISTINCT * FROM api_pages WHERE status IN (403, 429))),
 numbered AS (
-    SELECT *, count(*) FILTER (gap > 120000000) OVER (PARTITION BY feed_id ORDER BY fetched_at) AS episode FROM refusals)
+    SELECT *, count(*) FILTER (gap > 120000000) OVER (PARTITION BY feed_id ORDER BY fetched_at) AS episode
+    FROM refusals)
 SELECT feed_id, min(fetched_at) AS started_at, max(fetched_at) AS ended_at, count(*) AS responses,
        count(DISTINCT (load_date, page)) AS pages, bool_or(status = 403) AS banned
 FROM numbered GROUP BY feed_id, episode"""

@@ -5,7 +5,8 @@ from lauter.queries.common_sql import BOX_HOLDS, MISPLACED, RECORDS, VALID_POINT
 COORDINATE_COUNTRY_CHECK = f"""
 WITH {RECORDS},
 judged AS (
-    SELECT *, CASE WHEN latitude IS NULL OR longitude IS NULL THEN 'no_point' WHEN NOT ({VALID_POINT}) THEN 'out_of_range'
+    SELECT *, CASE WHEN latitude IS NULL OR longitude IS NULL THEN 'no_point'
+           WHEN NOT ({VALID_POINT}) THEN 'out_of_range'
                    WHEN NOT EXISTS (FROM country_bounds b WHERE b.country = r.country) THEN 'no_bounds'
                    WHEN {in_own_country()} THEN 'inside' ELSE 'outside' END AS verdict
     FROM records r)
@@ -44,8 +45,10 @@ tried AS (
                 WHEN {in_own_country("-r.latitude", "r.longitude")} THEN 'negate_latitude' ELSE 'none' END AS repair
     FROM records r WHERE {MISPLACED})
 SELECT record_no, repair,
-       CASE repair WHEN 'swap' THEN east WHEN 'negate_longitude' THEN north WHEN 'negate_latitude' THEN -north END AS latitude,
-       CASE repair WHEN 'swap' THEN north WHEN 'negate_longitude' THEN -east WHEN 'negate_latitude' THEN east END AS longitude
+       CASE repair WHEN 'swap' THEN east WHEN 'negate_longitude' THEN north WHEN 'negate_latitude' THEN -north
+            END AS latitude,
+       CASE repair WHEN 'swap' THEN north WHEN 'negate_longitude' THEN -east WHEN 'negate_latitude' THEN east
+            END AS longitude
 FROM tried"""
 
 COORDINATE_CITY_OUTLIERS = f"""
@@ -90,4 +93,5 @@ tied AS (
     FROM sites a JOIN sites b ON b.latitude BETWEEN a.latitude - 0.1 AND a.latitude + 0.1
     WHERE a.id <> b.id AND km <= 10
     QUALIFY km <= min(km) OVER (PARTITION BY a.id) + 0.000001)
-SELECT id, min(other) AS nearest_id, arg_min(km, other) AS distance_km FROM sites LEFT JOIN tied USING (id) GROUP BY id"""
+SELECT id, min(other) AS nearest_id, arg_min(km, other) AS distance_km FROM sites LEFT JOIN tied USING (id)
+GROUP BY id"""

@@ -6,7 +6,7 @@ from lauter.model import COUNT, DIMENSIONS, PLACE
 from lauter.operators.clean import conform
 from lauter.operators.rollup import count_by, kpi_table, roll_up_counts
 from lauter.operators.snapshots import last_two_dates, snapshot_on
-from lauter.plans.bronze import count_raw_by_country
+from lauter.plans.control_totals import count_raw_by_country
 from lauter.plans.gold import Gold, IncrementalKpi
 from lauter.queries.silver import clean_columns, partitioned_table_scan
 from lauter.reports import dashboards

@@ -10,9 +10,11 @@ def _count_by(*keys: str) -> str:
 
 
 _KPI = f"""{RECORDS}, kpi AS ({kpi("records")}),
-legacy AS (SELECT * EXCLUDE (grouping_id) FROM (FROM kpi WHERE grouping_id <> 3 UNION ALL FROM kpi WHERE grouping_id = 2))"""
+legacy AS (SELECT * EXCLUDE (grouping_id)
+    FROM (FROM kpi WHERE grouping_id <> 3 UNION ALL FROM kpi WHERE grouping_id = 2))"""
 
-_UNSUPPORTED = "(q.state IS NOT NULL AND q.country IS NULL OR q.city IS NOT NULL AND (q.country IS NULL OR q.state IS NULL))"
+_UNSUPPORTED = """(q.state IS NOT NULL AND q.country IS NULL
+    OR q.city IS NOT NULL AND (q.country IS NULL OR q.state IS NULL))"""
 _MATCHES = " AND ".join(f"(q.{name} IS NULL OR q.{name} = r.{name})" for name in DIMENSIONS)
 
 COUNT_BY_CITY_TYPE = _count_by(*DIMENSIONS)
@@ -29,7 +31,8 @@ GOLD_CITY_TYPE_TABLE = COUNT_BY_CITY_TYPE
 RAW_COUNT_BY_COUNTRY = f"WITH {PARSED} SELECT trim(country, ' ') AS country, count(id) AS actual FROM raw GROUP BY ALL"
 
 NULL_PAD = f"""
-SELECT country, NULL::VARCHAR AS state, NULL::VARCHAR AS city, brewery_type, NumBreweries FROM ({COUNT_BY_COUNTRY_TYPE})"""
+SELECT country, NULL::VARCHAR AS state, NULL::VARCHAR AS city, brewery_type, NumBreweries
+FROM ({COUNT_BY_COUNTRY_TYPE})"""
 
 ALIGN_COLUMNS = f"""
 SELECT country, NULL::VARCHAR AS state, NULL::VARCHAR AS city, NULL::VARCHAR AS brewery_type, actual AS NumBreweries
@@ -63,7 +66,8 @@ WHERE k.NumBreweries > 0"""
 
 DASHBOARD_KPI_LOOKUP = f"""
 SELECT request_id,
-       CASE WHEN bool_or({_UNSUPPORTED}) THEN 'unsupported' WHEN count(r.NumBreweries) > 0 THEN 'hit' ELSE 'miss' END AS outcome,
+       CASE WHEN bool_or({_UNSUPPORTED}) THEN 'unsupported' WHEN count(r.NumBreweries) > 0 THEN 'hit' ELSE 'miss'
+            END AS outcome,
        CASE WHEN outcome <> 'unsupported' THEN coalesce(sum(r.NumBreweries), 0)::BIGINT END AS NumBreweries
 FROM dashboard_requests q LEFT JOIN ({COUNT_BY_CITY_TYPE}) r ON {_MATCHES}
 GROUP BY request_id"""
@@ -75,13 +79,15 @@ dated AS (
     SELECT *, (SELECT max(load_date) FROM calendar WHERE as_of IS NULL OR load_date <= as_of) AS snapshot_date
     FROM dashboard_requests)
 SELECT request_id, snapshot_date,
-       CASE WHEN snapshot_date IS NOT NULL AND NOT bool_or({_UNSUPPORTED}) THEN coalesce(sum(n), 0)::BIGINT END AS NumBreweries
+       CASE WHEN snapshot_date IS NOT NULL AND NOT bool_or({_UNSUPPORTED}) THEN coalesce(sum(n), 0)::BIGINT
+            END AS NumBreweries
 FROM dated q LEFT JOIN detail r ON r.load_date = q.snapshot_date AND {_MATCHES}
 GROUP BY request_id, snapshot_date"""
 
 KPI_DRILLDOWN_SHARES = f"""
 WITH {_KPI}
-SELECT CASE grouping_id WHEN 7 THEN 'country' WHEN 3 THEN 'state' ELSE 'city' END AS level, country, state, city, NumBreweries,
+SELECT CASE grouping_id WHEN 7 THEN 'country' WHEN 3 THEN 'state' ELSE 'city' END AS level, country, state, city,
+       NumBreweries,
        (sum(NumBreweries) OVER siblings)::BIGINT AS parent_count, NumBreweries / parent_count AS share,
        rank() OVER (siblings ORDER BY NumBreweries DESC) AS sibling_rank
 FROM kpi WHERE grouping_id IN (1, 3, 7) AND NumBreweries > 0
@@ -90,7 +96,8 @@ WINDOW siblings AS (PARTITION BY grouping_id, if(grouping_id < 7, country, NULL)
 TOP_CITIES_PER_COUNTRY = f"""
 WITH {RECORDS}
 SELECT country, brewery_type,
-       (row_number() OVER (PARTITION BY country, brewery_type ORDER BY count(*) DESC, city, state NULLS FIRST))::INT AS position,
+       (row_number() OVER (PARTITION BY country, brewery_type
+                           ORDER BY count(*) DESC, city, state NULLS FIRST))::INT AS position,
        state, city, count(*) AS NumBreweries
 FROM records WHERE list_count([id, country, city, brewery_type]) = 4
 GROUP BY country, brewery_type, state, city QUALIFY position <= 5"""
@@ -98,5 +105,6 @@ GROUP BY country, brewery_type, state, city QUALIFY position <= 5"""
 TYPE_MIX_BY_STATE = f"""
 WITH {RECORDS}
 SELECT country, state, {", ".join(f"count(id) FILTER (brewery_type = '{name}') AS {name}" for name in BREWERY_TYPES)},
-       count(id) FILTER (coalesce(brewery_type, '') NOT IN {tuple(BREWERY_TYPES)}) AS other_types, count(id) AS NumBreweries
+       count(id) FILTER (coalesce(brewery_type, '') NOT IN {tuple(BREWERY_TYPES)}) AS other_types,
+       count(id) AS NumBreweries
 FROM records GROUP BY country, state"""

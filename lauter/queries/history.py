@@ -5,10 +5,11 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lauter.model import TRACKED_FIELDS
 from lauter.plans.history import SNAPSHOT_DATE, History
 from lauter.reports import changes, volumes
 from lauter.sources.inputs import read_input
-from lauter.sources.tables import work_table
+from lauter.sources.tables import work_table_name
 
 
 def _loads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,8 +17,8 @@ def _loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _history_of(loads: DataFrame) -> History:
-    history = History(work_table(loads.sparkSession, "history", [SNAPSHOT_DATE]))
-    history.record(loads)
+    history = History(loads.sparkSession, work_table_name(loads.sparkSession, "history"))
+    history.record_loads(loads)
     return history
 
 
@@ -25,8 +26,8 @@ def snapshot_as_of(spark: SparkSession, data_dir: str, day: datetime.date = date
     """Record every load in the history, the latest a second time as a rerun would, and read it as of ``day``."""
     loads = _loads(spark, data_dir)
     history = _history_of(loads)
-    history.record(loads.where(F.col("load_date") == F.lit(history.latest_date())))
-    return history.as_of(day)
+    history.record_loads(loads.where(F.col("load_date") == F.lit(history.latest_date())))
+    return history.as_of(day).select("id", SNAPSHOT_DATE, *TRACKED_FIELDS)
 
 
 def history_erasure(spark: SparkSession, data_dir: str) -> DataFrame:

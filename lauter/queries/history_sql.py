@@ -7,7 +7,8 @@ _FIELDS = ", ".join(TRACKED_FIELDS)
 _DIFFERING = ", ".join(f"if(a.{name} IS DISTINCT FROM b.{name}, '{name}', NULL)" for name in sorted(TRACKED_FIELDS))
 
 # Each snapshot row under the date of the next load, for comparing with that load's own rows.
-_CARRIED = "(SELECT s.* REPLACE (later AS load_date) FROM snapshots s JOIN calendar USING (load_date) WHERE later IS NOT NULL)"
+_CARRIED = """(SELECT s.* REPLACE (later AS load_date) FROM snapshots s JOIN calendar USING (load_date)
+    WHERE later IS NOT NULL)"""
 
 _SERIES = f"""{SNAPSHOTS},
 series AS (
@@ -23,14 +24,16 @@ HISTORY_ERASURE = f"""
 WITH {SNAPSHOTS}, held AS (SELECT id, count(*) AS n FROM snapshots GROUP BY id)
 SELECT removal_id,
        CASE WHEN id IS NULL THEN 'no_id' WHEN n IS NULL THEN 'not_found'
-            WHEN row_number() OVER (PARTITION BY id ORDER BY requested_at, removal_id) > 1 THEN 'repeat' ELSE 'erased' END AS outcome,
+            WHEN row_number() OVER (PARTITION BY id ORDER BY requested_at, removal_id) > 1 THEN 'repeat' ELSE 'erased'
+            END AS outcome,
        CASE WHEN outcome = 'erased' THEN n ELSE 0 END AS rows_erased,
        (SELECT count(*) FROM snapshots ANTI JOIN removal_requests USING (id)) AS history_rows
 FROM removal_requests LEFT JOIN held USING (id)"""
 
 SNAPSHOT_EXPIRY = f"""
 WITH {SNAPSHOTS}, marked AS (SELECT *, load_date = max(load_date) OVER (PARTITION BY id) AS is_last FROM snapshots)
-SELECT load_date AS snapshot_date, load_date >= (SELECT max(load_date) - 6 FROM calendar) AS kept, count(id) AS rows_before,
+SELECT load_date AS snapshot_date, load_date >= (SELECT max(load_date) - 6 FROM calendar) AS kept,
+       count(id) AS rows_before,
        count(id) FILTER (load_date >= (SELECT max(load_date) - 6 FROM calendar)) AS rows_after,
        count(id) FILTER (is_last AND load_date < (SELECT max(load_date) - 6 FROM calendar)) AS ids_lost
 FROM calendar LEFT JOIN marked USING (load_date) GROUP BY load_date"""
@@ -59,7 +62,8 @@ DAILY_CHURN_BY_COUNTRY = f"""
 WITH {SNAPSHOTS},
 aged AS (SELECT *, load_date > min(load_date) OVER (PARTITION BY id) AS known FROM snapshots),
 paired AS (
-    SELECT load_date, a.id IS NOT NULL AS was, b.id IS NOT NULL AS stays, a.country AS source, b.country AS target, known
+    SELECT load_date, a.id IS NOT NULL AS was, b.id IS NOT NULL AS stays, a.country AS source, b.country AS target,
+           known
     FROM {_CARRIED} a FULL JOIN aged b USING (load_date, id)),
 sides AS (
     SELECT *, source AS country, true AS opens FROM paired WHERE was
@@ -74,13 +78,15 @@ FROM sides GROUP BY load_date, country"""
 
 PRESENCE_GAPS = f"""
 WITH {SNAPSHOTS},
-steps AS (SELECT id, lag(load_date) OVER (PARTITION BY id ORDER BY load_date) AS last_seen, load_date AS seen_again FROM snapshots)
+steps AS (SELECT id, lag(load_date) OVER (PARTITION BY id ORDER BY load_date) AS last_seen, load_date AS seen_again
+    FROM snapshots)
 SELECT steps.*, count(*) AS missed_loads
 FROM steps JOIN calendar ON load_date > last_seen AND load_date < seen_again GROUP BY ALL"""
 
 TYPE_TRANSITIONS = f"""
 WITH {SNAPSHOTS}
-SELECT a.brewery_type AS from_type, b.brewery_type AS to_type, count(*) AS transitions, count(DISTINCT b.id) AS breweries,
+SELECT a.brewery_type AS from_type, b.brewery_type AS to_type, count(*) AS transitions,
+       count(DISTINCT b.id) AS breweries,
        min(b.load_date) AS first_date, max(b.load_date) AS last_date
 FROM snapshots b ASOF JOIN snapshots a ON a.id = b.id AND b.load_date > a.load_date
 WHERE a.brewery_type IS DISTINCT FROM b.brewery_type GROUP BY ALL"""
@@ -88,7 +94,8 @@ WHERE a.brewery_type IS DISTINCT FROM b.brewery_type GROUP BY ALL"""
 LOAD_VOLUME_ALERTS = f"""
 WITH {_SERIES}
 SELECT *, coalesce(breweries < 0.75 * baseline, false) AS alert
-FROM (SELECT *, median(breweries) OVER (PARTITION BY country ORDER BY load_date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS baseline
+FROM (SELECT *, median(breweries) OVER (
+          PARTITION BY country ORDER BY load_date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS baseline
       FROM series)"""
 
 COUNTRY_COUNT_FORECAST = f"""

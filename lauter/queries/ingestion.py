@@ -17,11 +17,8 @@ from lauter.sources.files import work_folder
 from lauter.sources.live import DryRunSource
 
 
-def _empty_bronze(spark: SparkSession, data_dir: str) -> Bronze:
-    return Bronze(spark, RecordedSource.at(spark, data_dir), work_folder(spark, "bronze"))
-
-
-def _ingested(bronze: Bronze) -> Bronze:
+def _ingested(spark: SparkSession, data_dir: str) -> Bronze:
+    bronze = Bronze(spark, RecordedSource.at(spark, data_dir), work_folder(spark, "bronze"))
     bronze.ingest()
     return bronze
 
@@ -33,12 +30,27 @@ def _with_fields(records: DataFrame) -> DataFrame:
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy all loads of every feed into the raw store, retrying failed pages once, and read the records back."""
-    return _with_fields(_ingested(_empty_bronze(spark, data_dir)).records())
+    return _with_fields(_ingested(spark, data_dir).store.records())
 
 
 def bronze_verified_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest every feed and return the gate report: stored counts against the totals of its latest load."""
-    return _ingested(_empty_bronze(spark, data_dir)).verify()
+    return _ingested(spark, data_dir).verify()
+
+
+def bronze_pruned_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest, drop the records that a whole load no longer listed, and return the gate report.
+
+    Without this step a feed fails the count gate for good once one of its breweries has left the directory.
+    """
+    bronze = _ingested(spark, data_dir)
+    bronze.store.prune()
+    return bronze.verify()
+
+
+def feed_freshness_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long ago each feed last delivered a whole load, and how many stored records it no longer lists."""
+    return _ingested(spark, data_dir).store.freshness()
 
 
 def count_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +60,7 @@ def count_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The planned pages of any load that still fail after the retry, on which the page gate fires."""
-    return _ingested(_empty_bronze(spark, data_dir)).failed_pages()
+    return _ingested(spark, data_dir).store.failed_pages()
 
 
 def bronze_ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +71,9 @@ def bronze_ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
         stopped = Bronze(spark, source, path)
         stopped.ingest(until=last_day - datetime.timedelta(days=1))
         stopped.fetch()
-    return _ingested(Bronze(spark, source, path)).ledger()
+    restarted = Bronze(spark, source, path)
+    restarted.ingest()
+    return restarted.store.ledger().drop("total")
 
 
 def live_source_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +82,8 @@ def live_source_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     The recordings stand in for the network. Returns the records of the raw store.
     """
     bronze = Bronze(spark, DryRunSource.at(spark, data_dir), work_folder(spark, "bronze"), RetryPolicy(attempts=5))
-    return _with_fields(_ingested(bronze).records())
+    bronze.ingest()
+    return _with_fields(bronze.store.records())
 
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +98,7 @@ def daily_run_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_daily(spark, data_dir, output)
 
     feeds = run.bronze.report().where("scope = 'overall'").select("feed_id", F.col("feed_passed").alias("passed"))
-    for name, rows in (("bronze_rows", run.bronze.records()), ("silver_rows", run.silver.read())):
+    for name, rows in (("bronze_rows", run.bronze.store.records()), ("silver_rows", run.silver.read())):
         feeds = feeds.join(rows.groupBy("feed_id").agg(F.count("*").alias(name)), "feed_id", "left")
-    return feeds.fillna(0).select("feed_id", "bronze_rows", "passed", "silver_rows", run.gold.total().alias("gold_total"))
+    counted = feeds.fillna(0).select("feed_id", "bronze_rows", "passed", "silver_rows")
+    return counted.withColumn("gold_total", run.gold.total())

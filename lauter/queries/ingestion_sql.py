@@ -3,13 +3,18 @@
 from lauter.model import TRACKED_FIELDS
 from lauter.queries.common_sql import STATUS, cleaned, fields, ingested, kpi
 
-_CHECKED = f"""{ingested(2)},
+
+def _report(store: str) -> str:
+    """The gate report on a relation of stored records."""
+    return f"""
 latest AS (SELECT feed_id, max(load_date) AS load_date FROM api_totals GROUP BY feed_id),
 announced AS (FROM totals SEMI JOIN latest USING (feed_id, load_date) WHERE total IS NOT NULL),
-counted AS (SELECT feed_id, trim(json_extract_string(doc, '$.country'), ' ') AS country, count(*) AS actual FROM store GROUP BY ALL),
+counted AS (
+    SELECT feed_id, trim(json_extract_string(doc, '$.country'), ' ') AS country, count(*) AS actual
+    FROM {store} GROUP BY ALL),
 compared AS (
     SELECT feed_id, 'overall' AS scope, NULL::VARCHAR AS country,
-           (SELECT nullif(count(*), 0) FROM store s WHERE s.feed_id = l.feed_id) AS actual,
+           (SELECT nullif(count(*), 0) FROM {store} s WHERE s.feed_id = l.feed_id) AS actual,
            (SELECT total FROM announced a WHERE a.feed_id = l.feed_id AND by_country IS NULL) AS expected
     FROM latest l
     UNION ALL
@@ -19,17 +24,42 @@ compared AS (
 report AS (
     SELECT *, bool_and(status = 'ok') OVER (PARTITION BY feed_id)
               AND feed_id NOT IN (SELECT feed_id FROM lost SEMI JOIN latest USING (feed_id, load_date)) AS feed_passed
-    FROM (SELECT *, {STATUS} AS status FROM compared)),
-passed AS (SELECT id, {fields("doc", *TRACKED_FIELDS)} FROM store WHERE feed_id IN (SELECT feed_id FROM report WHERE feed_passed))"""
+    FROM (SELECT *, {STATUS} AS status FROM compared))"""
+
+
+_CHECKED = f"""{ingested(2)}, {_report("store")},
+passed AS (
+    SELECT id, {fields("doc", *TRACKED_FIELDS)}
+    FROM store WHERE feed_id IN (SELECT feed_id FROM report WHERE feed_passed))"""
+
+_FEEDS = f"""{ingested(2)},
+whole AS (
+    FROM (SELECT feed_id, load_date, total FROM totals WHERE by_country IS NULL) t
+    ANTI JOIN lost USING (feed_id, load_date)
+    WHERE total = (SELECT count(DISTINCT id) FROM taken WHERE feed_id = t.feed_id AND load_date = t.load_date)),
+feeds AS (
+    SELECT feed_id, max(sizes.load_date) AS latest_load, max(whole.load_date) AS last_whole_load
+    FROM sizes LEFT JOIN whole USING (feed_id) GROUP BY feed_id),
+listed AS (FROM store JOIN feeds USING (feed_id) WHERE last_whole_load IS NULL OR load_date >= last_whole_load)"""
 
 _STORED_RECORDS = f"SELECT feed_id, id, load_date, {fields('doc', *TRACKED_FIELDS)} FROM store"
 
+_OF_LOAD = "feed_id = s.feed_id AND load_date = s.load_date"
+
 BRONZE_INGEST = f"WITH {ingested(2)} {_STORED_RECORDS}"
 
 LIVE_SOURCE_INGEST = f"WITH {ingested(5)} {_STORED_RECORDS}"
 
 BRONZE_VERIFIED_LOAD = f"WITH {_CHECKED} SELECT * FROM report"
 
+BRONZE_PRUNED_LOAD = f"WITH {_FEEDS}, {_report('listed')} SELECT * FROM report"
+
+FEED_FRESHNESS_REPORT = f"""
+WITH {_FEEDS}
+SELECT feeds.*, (latest_load - last_whole_load)::INT AS days_behind, count(id) AS stored,
+       count(id) FILTER (load_date < last_whole_load) AS vanished
+FROM feeds LEFT JOIN store USING (feed_id) GROUP BY ALL"""
+
 COUNT_GATE = f"WITH {_CHECKED} SELECT * EXCLUDE (feed_passed) FROM report WHERE status <> 'ok'"
 
 PAGE_GATE = f"""
@@ -41,9 +71,9 @@ BRONZE_INGEST_RESUME = f"""
 WITH {ingested(2)},
 seen AS (SELECT DISTINCT feed_id, load_date, id, min(load_date) OVER (PARTITION BY feed_id, id) AS since FROM taken)
 SELECT *,
-       (SELECT count(*) FROM lost WHERE feed_id = s.feed_id AND load_date = s.load_date) AS pages_failed,
-       (SELECT count(*) FROM seen WHERE feed_id = s.feed_id AND load_date = s.load_date AND since = load_date) AS inserted,
-       (SELECT count(*) FROM seen WHERE feed_id = s.feed_id AND load_date = s.load_date AND since < load_date) AS replaced,
+       (SELECT count(*) FROM lost WHERE {_OF_LOAD}) AS pages_failed,
+       (SELECT count(*) FROM seen WHERE {_OF_LOAD} AND since = load_date) AS inserted,
+       (SELECT count(*) FROM seen WHERE {_OF_LOAD} AND since < load_date) AS replaced,
        (SELECT count(DISTINCT id) FROM seen WHERE feed_id = s.feed_id AND load_date <= s.load_date) AS stored
 FROM sizes s"""
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lauter.reports import duplicates, quality
+from lauter.reports import curation, duplicates, quality
 from lauter.sources.inputs import read_input
 
 
@@ -38,3 +38,13 @@ def duplicate_listing_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_listing_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids of one brewery, grouped through the phones and web sites that they share within a city."""
     return duplicates.contact_clusters(_records(spark, data_dir))
+
+
+def curated_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per brewery, with duplicate listings merged, city spellings unified and coordinates repaired."""
+    return curation.curate(_records(spark, data_dir), read_input(spark, data_dir, "country_bounds"))
+
+
+def kpi_curated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The KPI table of the curated listings beside the published counts, showing how far dirt distorts them."""
+    return curation.compare_counts(_records(spark, data_dir), curated_listings(spark, data_dir))

@@ -5,6 +5,9 @@ from lauter.queries.common_sql import RECORDS, VALID_POINT, kilometres, number,
 
 _PROFILED = ", ".join(name for name in RECORD_FIELDS if name != "country")
 _COMPARED = sorted(name for name in RECORD_FIELDS if name != "id")
+_DIFFERING = ", ".join(f"if(count(DISTINCT [{name}]) > 1, '{name}', NULL)" for name in _COMPARED)
+_IN_BYTES = "array_to_string(list_transform({}, lambda letter: chr(list_position(used, letter))), '')"
+_BARE_SITE = r"regexp_replace(regexp_replace(lower(website_url), '^https?://', ''), '^www\.', '')"
 
 CLEANING_AUDIT = f"""
 WITH counted AS (
@@ -15,7 +18,8 @@ WITH counted AS (
                 WHEN value LIKE ' %' OR value LIKE '% ' THEN 'trimmed' ELSE 'unchanged' END AS outcome
     FROM brewery_records UNPIVOT INCLUDE NULLS (value FOR field IN (country, state, city, latitude, longitude))
     GROUP BY field, value)
-SELECT field, outcome, sum(n)::BIGINT AS records, count(value) AS distinct_values, first(value ORDER BY n DESC, value) AS example
+SELECT field, outcome, sum(n)::BIGINT AS records, count(value) AS distinct_values,
+       first(value ORDER BY n DESC, value) AS example
 FROM counted GROUP BY field, outcome"""
 
 FIELD_PROFILE = f"""
@@ -27,8 +31,7 @@ GROUP BY ALL"""
 
 REPEATED_ID_REPORT = f"""
 SELECT id, count(*) AS copies, count(DISTINCT [{", ".join(_COMPARED)}]) AS versions,
-       concat_ws(',', {", ".join(f"if(count(DISTINCT [{name}]) > 1, '{name}', NULL)" for name in _COMPARED)}) AS differing_fields,
-       max(record_no) AS latest_record_no
+       concat_ws(',', {_DIFFERING}) AS differing_fields, max(record_no) AS latest_record_no
 FROM brewery_records WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1"""
 
 # DuckDB counts edits in bytes, so each pair's code points are first renamed to single bytes.
@@ -38,13 +41,12 @@ named AS (
     SELECT id, latitude, longitude, string_split(lower({trimmed("name")}), '') AS letters
     FROM listings WHERE {VALID_POINT} AND letters IS NOT NULL),
 near AS MATERIALIZED (
-    SELECT a.id AS id_a, b.id AS id_b, a.letters AS first, b.letters AS second, list_distinct(a.letters || b.letters) AS used,
+    SELECT a.id AS id_a, b.id AS id_b, a.letters AS first, b.letters AS second,
+           list_distinct(a.letters || b.letters) AS used,
            1000 * {kilometres("a.latitude", "a.longitude", "b.latitude", "b.longitude")} AS distance_m
     FROM named a JOIN named b ON b.latitude BETWEEN a.latitude - 0.002 AND a.latitude + 0.002
     WHERE least(a.id, b.id) <> b.id AND distance_m <= 150)
-SELECT id_a, id_b,
-       levenshtein(array_to_string(list_transform(first, lambda letter: chr(list_position(used, letter))), ''),
-                   array_to_string(list_transform(second, lambda letter: chr(list_position(used, letter))), ''))::INT AS name_edits,
+SELECT id_a, id_b, levenshtein({_IN_BYTES.format("first")}, {_IN_BYTES.format("second")})::INT AS name_edits,
        distance_m
 FROM near WHERE name_edits <= 2"""
 
@@ -54,9 +56,7 @@ contacts AS (
     SELECT id, country, state, city, 'phone ' || regexp_replace(phone, '[^0-9]', '', 'g') AS contact
     FROM listings WHERE regexp_matches(phone, '[1-9]')
     UNION ALL
-    SELECT id, country, state, city,
-           'site ' || nullif(rtrim(regexp_replace(regexp_replace(lower(website_url), '^https?://', ''), '^www\.', ''), '/'), '')
-    FROM listings),
+    SELECT id, country, state, city, 'site ' || nullif(rtrim({_BARE_SITE}, '/'), '') FROM listings),
 links AS (SELECT a.id AS source, b.id AS target FROM contacts a JOIN contacts b USING (country, state, city, contact)),
 reached(id, other) AS (SELECT id, id FROM listings UNION SELECT id, target FROM reached JOIN links ON source = other)
 SELECT id, min(other) AS cluster_id, count(*) AS cluster_size FROM reached GROUP BY id"""

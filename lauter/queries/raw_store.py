@@ -53,14 +53,16 @@ def raw_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write an export as a folder of JSON documents, one per id, and read them back."""
     folder = JsonFolder(spark, work_folder(spark, "documents"))
     folder.replace(to_documents(read_input(spark, data_dir, "brewery_records")))
-    stored = folder.read().withColumn("record", extract_fields("payload", ["id", "name", "brewery_type", "city", "latitude"]))
+    record = extract_fields("payload", ["id", "name", "brewery_type", "city", "latitude"])
+    stored = folder.read().withColumn("record", record)
     field_count = F.size(F.json_object_keys("payload")).alias("field_count")
     return stored.select(object_key("record.id").alias("object_key"), "payload", field_count, "record.*").drop("id")
 
 
 def records_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of an export as a JSON document that keeps its null fields."""
-    return read_input(spark, data_dir, "brewery_records").select("record_no", to_document(RECORD_FIELDS).alias("payload"))
+    records = read_input(spark, data_dir, "brewery_records")
+    return records.select("record_no", to_document(RECORD_FIELDS).alias("payload"))
 
 
 def format_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from lauter.reports.quality import partition_layouts
 from lauter.sources.files import work_folder
 from lauter.sources.inputs import read_input
 from lauter.sources.json_folder import JsonFolder
-from lauter.sources.tables import PathTable, work_table
+from lauter.sources.tables import CatalogTable, PathTable, work_table_name
 
 
 def clean_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +65,7 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring silver from the second latest load to the latest by merging; returns the changes per place."""
     loads = read_input(spark, data_dir, "brewery_loads")
     before, latest = last_two_dates(loads)
-    silver = work_table(spark, "silver", PLACE)
+    silver = CatalogTable(spark, work_table_name(spark, "silver"), PLACE)
     silver.replace(snapshot_on(loads, before, TRACKED_FIELDS))
     changes = merge_into_silver(snapshot_on(loads, latest, TRACKED_FIELDS), silver)
     sizes = silver.read().groupBy(PLACE).agg(F.count("*").alias("rows_after"))

@@ -13,7 +13,8 @@ CAST_COORDINATES = f"WITH {RECORDS} SELECT record_no, latitude, longitude FROM r
 
 SILVER_COUNTRY_SCAN = f"""
 WITH {RECORDS}
-SELECT record_no, id, brewery_type, country, state, city, latitude, longitude FROM records WHERE country = 'Tirsk & Ombra'"""
+SELECT record_no, id, brewery_type, country, state, city, latitude, longitude FROM records
+WHERE country = 'Tirsk & Ombra'"""
 
 SILVER_REFRESH = f"""
 WITH {PARSED} SELECT id, name, brewery_type, postal_code, country, state, city, latitude, longitude FROM parsed"""
@@ -25,7 +26,8 @@ judged AS (
                    WHEN wrong IS NOT NULL THEN 'wrong_type' ELSE 'accepted' END AS outcome
     FROM parsed LEFT JOIN (SELECT object_key, min(field) AS wrong FROM entries WHERE {WRONGLY_TYPED} GROUP BY ALL)
     USING (object_key))
-SELECT object_key, outcome, CASE WHEN outcome = 'wrong_type' THEN wrong END AS bad_field FROM judged WHERE outcome <> 'accepted'
+SELECT object_key, outcome, CASE WHEN outcome = 'wrong_type' THEN wrong END AS bad_field FROM judged
+WHERE outcome <> 'accepted'
 UNION ALL BY NAME
 SELECT object_key, outcome, id, country, state, city, latitude, longitude FROM judged WHERE outcome = 'accepted'"""
 
@@ -33,7 +35,8 @@ SILVER_INCREMENTAL_MERGE = f"""
 WITH {SNAPSHOTS}
 SELECT {", ".join(f"coalesce(a.{name}, b.{name}) AS {name}" for name in PLACE)},
        count(*) FILTER (a.id IS NULL) AS inserted,
-       count(*) FILTER (a.id = b.id AND NOT ({same("a", "b", "name", "brewery_type", "latitude", "longitude")})) AS updated,
+       count(*) FILTER (a.id = b.id
+                        AND NOT ({same("a", "b", "name", "brewery_type", "latitude", "longitude")})) AS updated,
        count(*) FILTER (b.id IS NULL) AS deleted, count(b.id) AS rows_after
 FROM yesterday a FULL JOIN today b ON {same("a", "b", "id", *PLACE)}
 GROUP BY ALL"""
@@ -45,5 +48,6 @@ sizes AS (
     UNION ALL SELECT 2, count(*) FROM records GROUP BY country, state
     UNION ALL SELECT 3, count(*) FROM records GROUP BY country, state, city)
 SELECT depth, count(*) AS partitions, count(*) FILTER (size < 100) AS small_partitions,
-       list_sort(list(size))[(count(*) + 1) // 2] AS median_rows, max(size) AS max_rows, max(size) / sum(size) AS max_share
+       list_sort(list(size))[(count(*) + 1) // 2] AS median_rows, max(size) AS max_rows,
+       max(size) / sum(size) AS max_share
 FROM sizes GROUP BY depth"""

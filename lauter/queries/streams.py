@@ -12,49 +12,48 @@ from lauter.streaming.layers import BronzeStream, CurrentRecordsStream, SilverSt
 from lauter.streaming.monitors import CompletenessMonitor, CoordinateMonitor, FailureRateMonitor
 
 
-def _replay(spark: SparkSession, data_dir: str, job: type[StreamJob], *tables: str, **settings) -> DataFrame:
-    inputs = [read_input(spark, data_dir, name) for name in tables]
-    return replay(job(spark, work_folder(spark, "stream"), **settings), inputs)
+def _replay(spark: SparkSession, data_dir: str, job: type[StreamJob], **settings) -> DataFrame:
+    return replay(job(spark, work_folder(spark, "stream"), **settings), data_dir)
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge page responses into the raw store as they arrive, and read the records back."""
-    records = _replay(spark, data_dir, BronzeStream, "api_pages")
+    records = _replay(spark, data_dir, BronzeStream)
     parsed = records.withColumn("record", extract_fields("payload", ["name", "brewery_type", "country"]))
     return parsed.select("feed_id", "id", "load_date", "page", "record.*")
 
 
 def stream_silver_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean raw documents into the partitioned table as they land, each exactly once."""
-    return _replay(spark, data_dir, SilverStream, "bronze_objects").select("object_key", "id", *TRACKED_FIELDS)
+    return _replay(spark, data_dir, SilverStream).select("object_key", "id", *TRACKED_FIELDS)
 
 
 def stream_gold_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the KPI table current as records arrive, moving a brewery's count when its place or type changes."""
-    return _replay(spark, data_dir, KpiStream, "brewery_loads")
+    return _replay(spark, data_dir, KpiStream)
 
 
 def stream_new_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a running count of the breweries that first appeared on each date, per country."""
-    return _replay(spark, data_dir, ArrivalsStream, "brewery_loads")
+    return _replay(spark, data_dir, ArrivalsStream)
 
 
 def stream_load_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match arriving pages with announced totals, to tell when a load is complete."""
-    return _replay(spark, data_dir, CompletenessMonitor, "api_totals", "api_pages")
+    return _replay(spark, data_dir, CompletenessMonitor)
 
 
 def stream_fetch_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the failure rate of page requests in sliding windows."""
-    return _replay(spark, data_dir, FailureRateMonitor, "api_pages")
+    return _replay(spark, data_dir, FailureRateMonitor)
 
 
 def stream_upserts_and_removals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the current records from a stream of deliveries and a stream of removal requests."""
-    return _replay(spark, data_dir, CurrentRecordsStream, "brewery_loads", "removal_requests")
+    return _replay(spark, data_dir, CurrentRecordsStream)
 
 
 def stream_coordinate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise one alert per misplaced position as records arrive."""
     bounds = read_input(spark, data_dir, "country_bounds")
-    return _replay(spark, data_dir, CoordinateMonitor, "brewery_loads", bounds=bounds)
+    return _replay(spark, data_dir, CoordinateMonitor, bounds=bounds)

@@ -11,7 +11,8 @@ QUALIFY row_number() OVER (PARTITION BY feed_id, id ORDER BY load_date DESC, pag
 
 STREAM_SILVER_APPEND = f"""
 WITH {PARSED}
-SELECT object_key, id, name, brewery_type, country, state, city, latitude, longitude FROM parsed WHERE doc IS NOT NULL"""
+SELECT object_key, id, name, brewery_type, country, state, city, latitude, longitude FROM parsed
+WHERE doc IS NOT NULL"""
 
 STREAM_GOLD_KPI = f"WITH {SNAPSHOTS} {kpi(_LATEST)} HAVING count(*) > 0"
 
@@ -24,11 +25,13 @@ STREAM_LOAD_COMPLETENESS = f"""
 WITH {TOTALS}, {RESPONSES},
 good AS (SELECT DISTINCT feed_id, load_date, page FROM responses WHERE error IS NULL),
 holes AS (
-    SELECT feed_id, load_date, min(page) AS first_missing FROM planned ANTI JOIN good USING (feed_id, load_date, page) GROUP BY ALL)
+    SELECT feed_id, load_date, min(page) AS first_missing FROM planned ANTI JOIN good USING (feed_id, load_date, page)
+    GROUP BY ALL)
 SELECT feed_id, load_date, pages_planned AS pages_expected, count(page) AS pages_good, first_missing,
        pages_planned IS NOT NULL AND first_missing IS NULL AS complete
 FROM (SELECT feed_id, load_date FROM api_totals UNION SELECT feed_id, load_date FROM api_pages)
-LEFT JOIN sizes USING (feed_id, load_date) LEFT JOIN holes USING (feed_id, load_date) LEFT JOIN good USING (feed_id, load_date)
+LEFT JOIN sizes USING (feed_id, load_date) LEFT JOIN holes USING (feed_id, load_date)
+LEFT JOIN good USING (feed_id, load_date)
 GROUP BY ALL"""
 
 STREAM_FETCH_FAILURE_ALERTS = f"""
@@ -40,10 +43,12 @@ FROM responses, unnest([0, 15, 30, 45]) AS starts(back) GROUP BY ALL"""
 STREAM_UPSERTS_AND_REMOVALS = f"""
 WITH {SNAPSHOTS},
 judged AS (
-    SELECT id, CASE WHEN removed IS NULL THEN 'live' WHEN received > removed THEN 'restored' ELSE 'removed' END AS status
+    SELECT id, CASE WHEN removed IS NULL THEN 'live' WHEN received > removed THEN 'restored' ELSE 'removed'
+           END AS status
     FROM (SELECT id, max(received_at) AS received FROM deliveries GROUP BY id)
     LEFT JOIN (SELECT id, max(requested_at) AS removed FROM removal_requests GROUP BY id) USING (id))
-SELECT j.id, status, load_date, name, brewery_type FROM judged j LEFT JOIN {_LATEST} l ON l.id = j.id AND status <> 'removed'"""
+SELECT j.id, status, load_date, name, brewery_type FROM judged j
+LEFT JOIN {_LATEST} l ON l.id = j.id AND status <> 'removed'"""
 
 STREAM_COORDINATE_ALERTS = f"""
 WITH {SNAPSHOTS}

@@ -1,6 +1,6 @@
 """What changes from one daily load to the next, brewery by brewery."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lauter.functions.columns import names_where
@@ -9,7 +9,7 @@ from lauter.operators.clean import with_id
 from lauter.operators.snapshots import daily_snapshots, latest_date, timelines, with_calendar
 
 
-def _by_id() -> Window:
+def _by_id() -> WindowSpec:
     return Window.partitionBy("id").orderBy("load_date")
 
 
@@ -17,17 +17,13 @@ def _presences(loads: DataFrame) -> DataFrame:
     return with_id(loads).select("id", "load_date").distinct()
 
 
-def _rows_from(*structs: Column) -> Column:
-    """A row for each of the structs that is not null."""
-    return F.inline(F.array_compact(F.array(*structs)))
-
-
 def listing_spans(loads: DataFrame) -> DataFrame:
     """Per id, its first and last load date, the number of loads that list it, and whether the latest does."""
-    spans = (
-        _presences(loads)
-        .groupBy("id")
-        .agg(F.min("load_date").alias("first_seen"), F.max("load_date").alias("last_seen"), F.count("*").alias("loads_seen"))
+    ids = with_id(loads).groupBy("id")
+    spans = ids.agg(
+        F.min("load_date").alias("first_seen"),
+        F.max("load_date").alias("last_seen"),
+        F.count_distinct("load_date").alias("loads_seen"),
     )
     return spans.withColumn("still_listed", F.col("last_seen") == latest_date(loads))
 
@@ -48,17 +44,18 @@ def change_feed(loads: DataFrame) -> DataFrame:
     """The inserts, updates and deletes that lead from each snapshot to the next."""
 
     def event(date: str, change: str, fields: Column | None = None) -> Column:
-        named = F.lit(None).cast("string") if fields is None else fields
-        return F.struct(F.col(date).alias("load_date"), "id", F.lit(change).alias("change"), named.alias("changed_fields"))
-
-    before, changed = F.col("before"), F.col("changed")
-    differing = names_where({name: ~before[name].eqNullSafe(F.col(name)) for name in TRACKED_FIELDS})
-    on_arrival = F.when(before.isNull(), event("load_date", "insert")).when(changed != "", event("load_date", "update", changed))
-    events = _rows_from(
-        F.when(F.col("previous_load").isNotNull(), on_arrival),
-        F.when(F.col("next_load").isNotNull() & F.col("after").isNull(), event("next_load", "delete")),
+        changed_fields = F.lit(fields).cast("string").alias("changed_fields")
+        return F.struct(F.col(date).alias("load_date"), "id", F.lit(change).alias("change"), changed_fields)
+
+    before, after, changed = F.col("before"), F.col("after"), F.col("changed")
+    events = F.array(
+        F.when(F.col("previous_load").isNotNull() & before.isNull(), event("load_date", "insert")),
+        F.when(before.isNotNull() & (changed != ""), event("load_date", "update", changed)),
+        F.when(F.col("next_load").isNotNull() & after.isNull(), event("next_load", "delete")),
     )
-    return timelines(loads, TRACKED_FIELDS).withColumn("changed", differing).select(events)
+    differing = names_where({name: ~before[name].eqNullSafe(F.col(name)) for name in TRACKED_FIELDS})
+    rows = timelines(loads, TRACKED_FIELDS).withColumn("changed", differing)
+    return rows.select(F.inline(events)).where(F.col("change").isNotNull())
 
 
 def record_versions(loads: DataFrame) -> DataFrame:
@@ -86,7 +83,8 @@ def country_churn(loads: DataFrame) -> DataFrame:
 
     # A snapshot row closes its own load and opens the next.
     rows = timelines(loads, ["country"]).withColumn("is_first", F.lag("load_date").over(_by_id()).isNull())
-    entries = rows.select(country, F.inline(F.array(entry("load_date", "closing", came), entry("next_load", "opening", went))))
+    both = F.array(entry("load_date", "closing", came), entry("next_load", "opening", went))
+    entries = rows.select(country, F.inline(both))
     columns = ("opening", "arrived", "returned", "moved_in", "departed", "moved_out", "closing")
     counts = [F.count_if((F.col("balance") == name) | (F.col("movement") == name)).alias(name) for name in columns]
     return entries.where(F.col("load_date").isNotNull()).groupBy("load_date", "country").agg(*counts)

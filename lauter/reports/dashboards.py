@@ -44,8 +44,8 @@ def kpi_trends(loads: DataFrame) -> DataFrame:
     """``daily_kpi`` with each group's ``change`` since the preceding load; null on the first."""
     kpi = daily_kpi(loads)
     of_group = Window.partitionBy(*DIMENSIONS, LEVEL).orderBy("load_date")
-    previous = F.col("previous_load")
-    before = F.when(F.lag("load_date").over(of_group) == previous, F.lag(COUNT).over(of_group)).when(previous.isNotNull(), 0)
+    was_present = F.lag("load_date").over(of_group) == F.col("previous_load")
+    before = F.when(was_present, F.lag(COUNT).over(of_group)).when(F.col("previous_load").isNotNull(), 0)
     return with_calendar(kpi, loads).select(*kpi.columns, (F.col(COUNT) - before).alias("change"))
 
 

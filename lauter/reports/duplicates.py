@@ -20,7 +20,11 @@ def lookalike_pairs(records: DataFrame, max_distance_m: float = 150.0, max_edits
 
 def contact_clusters(records: DataFrame) -> DataFrame:
     """Every id with its cluster: the ids of its city that chains of shared phones or web sites lead to."""
-    listings = clean_records(current_listings(records, [*PLACE, "phone", "website_url"]))
-    listings = materialize(listings.withColumns({"phone": phone_digits("phone"), "website_url": site_address("website_url")}))
-    contacts = listings.unpivot(["id", *PLACE], ["phone", "website_url"], "kind", "contact").dropna()
-    return cluster_by_shared_keys(listings.select("id"), contacts)
+    return cluster_by_contacts(materialize(clean_records(current_listings(records, [*PLACE, "phone", "website_url"]))))
+
+
+def cluster_by_contacts(listings: DataFrame) -> DataFrame:
+    """``contact_clusters`` for cleaned listings with unique ids, which are read several times."""
+    normalised = listings.withColumns({"phone": phone_digits("phone"), "site": site_address("website_url")})
+    contacts = normalised.unpivot(["id", *PLACE], ["phone", "site"], "kind", "contact").dropna()
+    return cluster_by_shared_keys(listings.select("id"), contacts.select("id", "contact", "kind", *PLACE))

@@ -2,7 +2,7 @@
 
 import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lauter.functions.responses import THROTTLING_STATUSES, page_items, page_request, usable_total
@@ -26,7 +26,7 @@ def plan_coverage(totals: DataFrame, responses: DataFrame) -> DataFrame:
 def retry_outcomes(logged: DataFrame) -> DataFrame:
     """From a fetcher's log of two attempts: the pages that failed at first, and what the retry brought."""
 
-    def on_attempt(attempt: int, name: str):
+    def on_attempt(attempt: int, name: str) -> Column:
         return F.max(F.when(F.col("attempt") == attempt, F.col(name)))
 
     troubled = logged.where(F.col("error").isNotNull() | (F.col("attempt") == 2))
@@ -47,7 +47,7 @@ def countries_delivered(responses: DataFrame) -> DataFrame:
 def reconcile_loads(responses: DataFrame, totals: DataFrame, attempts: int = 2) -> DataFrame:
     """What each single load delivered within ``attempts`` against the source's totals per country."""
     delivered = first_good_records(responses.where(F.col("attempt").between(1, attempts)), ["country"])
-    records = latest_by_key(delivered, [*LOAD, "id"], ["page", "pos"]).withColumn("country", F.trim("country"))
+    records = latest_by_key(delivered, ["id", *LOAD], ["page", "pos"]).withColumn("country", F.trim("country"))
     keys = [*LOAD, "country"]
     expected = totals.withColumnRenamed("by_country", "country").where(F.col("country").isNotNull())
     expected = expected.groupBy(keys).agg(F.max(usable_total()).alias("expected")).dropna()
@@ -95,19 +95,20 @@ def throttle_episodes(responses: DataFrame, gap_seconds: int = 120) -> DataFrame
     Refusals are first grouped into time slots as long as the gap. A slot cannot span two episodes, so
     the window that joins them sees one row per slot, however many requests a feed refused.
     """
-    refusals = responses.where(F.col("status").isin(THROTTLING_STATUSES))
-    seconds = (F.col("fetched_at") - F.expr("TIMESTAMP_NTZ '0001-01-01'")).cast("bigint")
-    refusals = refusals.select(*RESPONSE, "fetched_at", "status", F.floor(seconds / gap_seconds).alias("slot")).distinct()
+    at = F.col("fetched_at")
+    slot = F.floor((at - F.expr("TIMESTAMP_NTZ '0001-01-01'")).cast("bigint") / gap_seconds)
+    refused = responses.where(F.col("status").isin(THROTTLING_STATUSES))
+    refusals = refused.select(*RESPONSE, at, "status", slot.alias("slot")).distinct()
 
-    slots = refusals.groupBy("feed_id", "slot").agg(F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last"))
+    slots = refusals.groupBy("feed_id", "slot").agg(F.min(at).alias("first"), F.max(at).alias("last"))
     in_order = Window.partitionBy("feed_id").orderBy("slot")
     starts_anew = F.col("first") - F.lag("last").over(in_order) > F.lit(datetime.timedelta(seconds=gap_seconds))
     slots = slots.withColumn("starts_anew", starts_anew).withColumn("episode", F.count_if("starts_anew").over(in_order))
 
     episodes = refusals.join(slots, ["feed_id", "slot"]).groupBy("feed_id", "episode")
     return episodes.agg(
-        F.min("fetched_at").alias("started_at"),
-        F.max("fetched_at").alias("ended_at"),
+        F.min(at).alias("started_at"),
+        F.max(at).alias("ended_at"),
         F.count("*").alias("responses"),
         F.count_distinct("load_date", "page").alias("pages"),
         F.bool_or(F.col("status") == 403).alias("banned"),

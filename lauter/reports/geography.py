@@ -1,6 +1,6 @@
 """Checks of coordinates against maps and against each other, and counts for drawing maps."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lauter.functions.columns import commonest
@@ -45,6 +45,20 @@ def misplaced(records: DataFrame, bounds: DataFrame) -> DataFrame:
 
 def coordinate_repairs(records: DataFrame, bounds: DataFrame) -> DataFrame:
     """For each misplaced record, the first single change that moves it into its country."""
+    repaired = misplaced(records, bounds).select("record_no", _first_fitting_repair().alias("fix"))
+    return repaired.select("record_no", "fix.*").fillna({"repair": "none"})
+
+
+def with_plausible_points(cleaned: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Repair the misplaced points of cleaned records where possible, and blank those that stay impossible."""
+    is_plausible = in_range() & (F.col("boxes").isNull() | any_box_holds("boxes", *map(F.col, COORDINATES)))
+    point = F.when(is_plausible, F.struct(COORDINATES)).otherwise(_first_fitting_repair().dropFields("repair"))
+    placed = with_country_boxes(cleaned, bounds, "left").withColumn("point", point)
+    return placed.withColumns({name: F.col("point")[name] for name in COORDINATES}).drop("boxes", "point")
+
+
+def _first_fitting_repair() -> Column:
+    """A struct (repair, latitude, longitude) that puts a point into one of its ``boxes``; null if none does."""
     latitude, longitude = map(F.col, COORDINATES)
     candidates = {
         "swap": (longitude, latitude),
@@ -58,8 +72,7 @@ def coordinate_repairs(records: DataFrame, bounds: DataFrame) -> DataFrame:
         )
         for name, (north, east) in candidates.items()
     ]
-    repaired = misplaced(records, bounds).select("record_no", F.coalesce(*fitting).alias("fix"))
-    return repaired.select("record_no", "fix.*").fillna({"repair": "none"})
+    return F.coalesce(*fitting)
 
 
 def state_verdicts(records: DataFrame, outlines: DataFrame) -> DataFrame:
@@ -69,7 +82,8 @@ def state_verdicts(records: DataFrame, outlines: DataFrame) -> DataFrame:
     points = join_null_safe(located(records), broadcast_if_small(outlined), state, "left")
     own = F.filter("enclosing", lambda ring: (ring["country"] == F.col("country")) & (ring["state"] == F.col("state")))
     placed = with_enclosing_outlines(points, outlines).withColumn("own", F.get(own, 0))
-    verdict = F.when(F.col("outlined").isNull(), "no_outline").when(F.col("own").isNull(), "outside").otherwise("inside")
+    has_outline = F.col("outlined").isNotNull()
+    verdict = F.when(~has_outline, "no_outline").when(F.col("own").isNull(), "outside").otherwise("inside")
     outline = F.coalesce("own", F.get("enclosing", 0))
     return placed.select("record_no", verdict.alias("verdict"), outline["outline_id"].alias("outline_id"))
 
@@ -85,8 +99,8 @@ def city_outliers(records: DataFrame, min_points: int = 5, max_km: float = 100.0
         .agg(*[F.max(F.when(F.col("axis") == axis, F.col("median"))).alias(f"city_{axis}") for axis in COORDINATES])
     )
     distance_km = distance_m(position(), position("city_latitude", "city_longitude")) / 1000
-    measured = join_null_safe(points, centres, PLACE).withColumn("distance_km", distance_km)
-    return measured.where(F.col("distance_km") > max_km).select("record_no", "city_latitude", "city_longitude", "distance_km")
+    far = join_null_safe(points, centres, PLACE).where(distance_km > max_km)
+    return far.select("record_no", "city_latitude", "city_longitude", distance_km.alias("distance_km"))
 
 
 def map_cells(records: DataFrame, zooms: tuple[int, ...] = (1, 4, 16, 64)) -> DataFrame:
@@ -108,10 +122,11 @@ def districts(records: DataFrame, cells_per_degree: int = 16) -> DataFrame:
     """Areas of occupied cells that touch by a side or a corner, each named by its smallest cell."""
     width = 360 * cells_per_degree
 
-    def wrapped(x):
+    def wrapped(x: Column) -> Column:
         return F.pmod(x + width // 2, F.lit(width)) - width // 2
 
-    def node(dx: int, dy: int):
+    def node(dx: int, dy: int) -> Column:
+        """A number for the cell that lies so many steps east and north."""
         return wrapped(F.col("cell_x") + dx).cast("bigint") * width + F.col("cell_y") + dy
 
     indexes = {

@@ -59,18 +59,20 @@ def profile_by_country(records: DataFrame) -> DataFrame:
 def repeated_ids(records: DataFrame) -> DataFrame:
     """The ids with several rows, their number of distinct versions and the fields in which those differ."""
     fields = [name for name in RECORD_FIELDS if name != "id"]
-    versions = with_id(records).groupBy(RECORD_FIELDS).agg(F.count("*").alias("rows"), F.max("record_no").alias("last"))
+    repeated = with_id(records).groupBy("id").count().where(F.col("count") > 1)
+    copies = join_null_safe(with_id(records), repeated, ["id"], "left_semi")
+    versions = copies.groupBy(RECORD_FIELDS).agg(F.count("*").alias("rows"), F.max("record_no").alias("last"))
 
     def varies(name: str) -> Column:
-        return (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)
+        partly_null = F.count(name).between(1, F.count("*") - 1)
+        return (F.min(name) != F.max(name)) | partly_null
 
-    ids = versions.groupBy("id").agg(
+    return versions.groupBy("id").agg(
         F.sum("rows").alias("copies"),
         F.count("*").alias("versions"),
         names_where({name: varies(name) for name in fields}).alias("differing_fields"),
         F.max("last").alias("latest_record_no"),
     )
-    return ids.where(F.col("copies") > 1)
 
 
 def spelling_variants(records: DataFrame) -> DataFrame:
@@ -78,7 +80,8 @@ def spelling_variants(records: DataFrame) -> DataFrame:
     places = clean_records(records).groupBy(PLACE).agg(F.count("*").alias("records"))
     spellings = materialize(places.withColumn("folded", fold_spelling("city"))).where(F.col("folded").isNotNull())
     family = ["country", "state", "folded"]
-    families = spellings.groupBy(family).agg(commonest("city", "records").alias("canonical_city"), F.count("*").alias("n"))
+    canonical = commonest("city", "records").alias("canonical_city")
+    families = spellings.groupBy(family).agg(canonical, F.count("*").alias("n"))
     return join_null_safe(spellings, families.where(F.col("n") > 1), family).select(*PLACE, "records", "canonical_city")
 
 

@@ -47,13 +47,13 @@ def trailing_distinct(sketches: DataFrame, days: int = 7) -> DataFrame:
 
 def country_extents(records: DataFrame) -> DataFrame:
     """Per country, its number of valid points and the 5%, 50% and 95% quantiles of both coordinates."""
-    quantiles = [
-        F.percentile_approx(degrees, list(_EXTENT_QUANTILES.values()), _QUANTILE_ACCURACY)[index].alias(f"{short}_{name}")
-        for short, degrees in (("lat", "latitude"), ("lon", "longitude"))
-        for index, name in enumerate(_EXTENT_QUANTILES)
-    ]
-    points = located(records).where(F.col("country").isNotNull())
-    return points.groupBy("country").agg(F.count("*").alias("points"), *quantiles)
+
+    def quantiles(degrees: str, prefix: str) -> list[Column]:
+        found = F.percentile_approx(degrees, list(_EXTENT_QUANTILES.values()), _QUANTILE_ACCURACY)
+        return [found[index].alias(f"{prefix}_{name}") for index, name in enumerate(_EXTENT_QUANTILES)]
+
+    countries = located(records).where(F.col("country").isNotNull()).groupBy("country")
+    return countries.agg(F.count("*").alias("points"), *quantiles("latitude", "lat"), *quantiles("longitude", "lon"))
 
 
 def popular_filters(requests: DataFrame, min_share: float = 0.0045) -> DataFrame:
@@ -61,7 +61,8 @@ def popular_filters(requests: DataFrame, min_share: float = 0.0045) -> DataFrame
 
     The long tail of rare filters is never shuffled: tasks hand on sketches, which merge in two steps.
     """
-    filters = requests.select(F.to_json(F.struct(DIMENSIONS)).alias("item"), (F.spark_partition_id() % _MERGE_TASKS).alias("part"))
+    part = F.spark_partition_id() % _MERGE_TASKS
+    filters = requests.select(F.to_json(F.struct(DIMENSIONS)).alias("item"), part.alias("part"))
     partial = filters.groupBy("part").agg(
         F.expr(f"approx_top_k_accumulate(item, {_FREQUENT_COUNTERS})").alias("sketch"), F.count("*").alias("total")
     )
@@ -71,5 +72,5 @@ def popular_filters(requests: DataFrame, min_share: float = 0.0045) -> DataFrame
     )
     frequent = merged.select("total", F.inline(F.expr(f"approx_top_k_estimate(sketch, {int(2 / min_share)})")))
     popular = frequent.where(F.col("count") >= min_share * F.col("total"))
-    parsed = popular.select(F.from_json("item", text_fields(DIMENSIONS)).alias("item"), F.col("count").alias("requests"))
-    return parsed.select("item.*", "requests")
+    parsed = popular.withColumn("item", F.from_json("item", text_fields(DIMENSIONS)))
+    return parsed.select("item.*", F.col("count").alias("requests"))

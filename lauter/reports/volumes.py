@@ -10,9 +10,11 @@ from lauter.operators.snapshots import all_dates, daily_snapshots
 def country_series(loads: DataFrame) -> DataFrame:
     """``breweries`` of every country on every load date, 0 where it has none. A series has a row per day."""
     counts = count_by(daily_snapshots(loads, ["country"]), ["load_date", "country"], name="breweries")
-    series = counts.groupBy("country").agg(F.map_from_entries(F.collect_list(F.struct("load_date", "breweries"))).alias("on"))
+    by_date = F.map_from_entries(F.collect_list(F.struct("load_date", "breweries")))
+    series = counts.groupBy("country").agg(by_date.alias("by_date"))
     dated = series.withColumn("dates", all_dates(loads).scalar()).withColumn("load_date", F.explode("dates"))
-    return dated.select("load_date", "country", F.coalesce(F.col("on")[F.col("load_date")], F.lit(0)).alias("breweries"))
+    breweries = F.coalesce(F.try_element_at("by_date", "load_date"), F.lit(0))
+    return dated.select("load_date", "country", breweries.alias("breweries"))
 
 
 def volume_alerts(loads: DataFrame, lookback: int = 7, floor: float = 0.75) -> DataFrame:
@@ -31,7 +33,9 @@ def count_forecast(loads: DataFrame) -> DataFrame:
     def total(value: Column) -> Column:
         return F.sum(value.cast("decimal(28, 0)"))
 
-    series = country_series(loads).withColumn("forecast_date", F.max("load_date").over(Window.partitionBy("country")) + 1)
+    last_load = F.max("load_date").over(Window.partitionBy("country"))
+    series = country_series(loads).withColumn("forecast_date", F.date_add(last_load, 1))
+    # Days are counted from the forecast date, which makes the line's intercept the forecast.
     x, y, n = F.datediff("load_date", "forecast_date").cast("bigint"), F.col("breweries"), F.count("*")
     spread = (n * total(x * x) - total(x) * total(x)).cast("double")
     slope = F.try_divide((n * total(x * y) - total(x) * total(y)).cast("double"), spread)

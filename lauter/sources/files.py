@@ -49,6 +49,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of what a small folder holds; none if it does not exist."""
+    file_system, location = _resolve(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return [entry.getPath().getName() for entry in file_system.listStatus(location)]
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` as an absolute URI."""
     file_system, location = _resolve(spark, path)

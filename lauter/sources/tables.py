@@ -17,6 +17,12 @@ from lauter.sources import files
 _MIN_TASK_BYTES = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 _PARTITIONS_PER_STATEMENT = 200
 
+# Formats that are plain files. Others, such as Delta, keep their own schema and take none from a reader.
+_FILE_FORMATS = ("parquet", "orc", "avro", "json", "csv")
+
+# Whatever the session says, an overwrite replaces all partitions and may change the columns.
+_REPLACE_ALL = {"partitionOverwriteMode": "static", "overwriteSchema": "true"}
+
 
 class UnfinishedTableError(RuntimeError):
     """A table was read that has never been written, or whose last write stopped partway."""
@@ -82,7 +88,7 @@ class PathTable:
         if files.exists(self.spark, self._schema_note):
             files.write_note(self.spark, self._schema_note, {})
         with clustered(df, self.partition_by) as rows:
-            writer = rows.write.format(self.format).mode("overwrite").option("overwriteSchema", True)
+            writer = rows.write.format(self.format).mode("overwrite").options(**_REPLACE_ALL)
             writer.partitionBy(*self.partition_by).save(self.path)
         files.write_note(self.spark, self._schema_note, df.schema.jsonValue())
 
@@ -92,7 +98,10 @@ class PathTable:
         if not note:
             raise UnfinishedTableError(f"{self.path} holds no finished table")
         schema = StructType.fromJson(note)
-        return self.spark.read.format(self.format).schema(schema).load(self.path).to(schema.toNullable())
+        reader = self.spark.read.format(self.format)
+        if self.format in _FILE_FORMATS:
+            reader = reader.schema(schema)
+        return reader.load(self.path).to(schema.toNullable())
 
 
 @dataclass(frozen=True)
@@ -172,8 +181,8 @@ def _literal(text: str | None) -> str:
     return "NULL" if text is None else "'" + re.sub(r"['\\$]", lambda found: f"\\u{ord(found[0]):04x}", text) + "'"
 
 
-def work_table(spark: SparkSession, name: str, partition_by: Sequence[str]) -> CatalogTable:
-    """A catalog table that nothing else uses, kept in the session's shared folder."""
+def work_table_name(spark: SparkSession, name: str) -> str:
+    """A name for a catalog table that nothing else uses, in a new database in the session's shared folder."""
     database = f"lauter_{uuid.uuid4().hex}"
     spark.sql(f"CREATE DATABASE {database} LOCATION {_literal(files.work_folder(spark, name))}")
-    return CatalogTable(spark, f"{database}.{name}", partition_by)
+    return f"{database}.{name}"

@@ -38,9 +38,10 @@ class VersionedFolder:
 
     def versions(self) -> list[Version]:
         """The finished versions that still have their slot, oldest first."""
-        folders = (self._slot(number) for number in range(self.slots))
-        notes = ((folder, files.read_note(self.spark, f"{folder}.json")) for folder in folders)
-        found = [Version(self.spark, folder, **note) for folder, note in notes if note]
+        found = []
+        for name in files.list_names(self.spark, self.path):
+            if name.endswith(".json") and (note := files.read_note(self.spark, f"{self.path}/{name}")):
+                found.append(Version(self.spark, self._slot(note["number"]), note["number"], note["label"]))
         return sorted(found, key=lambda version: version.number)
 
     def latest(self) -> Version | None:

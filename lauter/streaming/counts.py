@@ -20,6 +20,7 @@ class MovingCounts(UpsertingJob):
     stored. Both steps note the batch, so a failure between them neither loses nor repeats a move.
     """
 
+    inputs = ["brewery_loads"]
     keys = ["id"]
 
     def __init__(self, spark: SparkSession, path: str):
@@ -47,7 +48,7 @@ class MovingCounts(UpsertingJob):
         published = self._counts.latest()
         if published and published.label >= batch_id:
             return
-        moves = self.table.last_batch().select(F.col("known.group").alias("before"), F.col("delivery.group").alias("after"))
+        moves = self.table.last_batch().select("known.group", "delivery.group").toDF("before", "after")
         changes = self.to_published_groups(count_changes(moves))
         counts = published.table("counts").read() if published else changes.limit(0)
         updated = add_counts(counts, changes, changes.drop(COUNT).columns)

@@ -8,11 +8,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lauter.sources.files import work_folder
+from lauter.sources.inputs import SCHEMAS, read_input
 from lauter.streaming.upserts import UpsertTable
 
 
 class StreamJob(ABC):
-    """A job that keeps its tables and its progress under ``path``. Started again, it goes on where it was."""
+    """A job that keeps its tables and its progress under ``path``. Started again, it goes on where it was.
+
+    It reads one stream for each of its ``inputs``, with the declared schema of the input table of that name.
+    """
+
+    inputs: Sequence[str]
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -26,6 +32,14 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The result so far."""
 
+    def open(self, *folders: str, files_per_batch: int | None = None) -> list[DataFrame]:
+        """The job's streams, from a folder for each input in which Parquet files land."""
+        options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+        return [
+            self.spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(folder)
+            for name, folder in zip(self.inputs, folders, strict=True)
+        ]
+
     def catch_up(self, *streams: DataFrame) -> None:
         """Process everything that has arrived, then stop."""
         queries = self.start(*streams, availableNow=True)
@@ -63,18 +77,18 @@ class UpsertingJob(StreamJob):
         return self.table.read()
 
 
-def replay(job: StreamJob, tables: Sequence[DataFrame], waves: int = 3) -> DataFrame:
-    """Feed whole stored tables to a job as streams, and return its result.
+def replay(job: StreamJob, data_dir: str, waves: int = 3) -> DataFrame:
+    """Feed a job the whole of its input tables in ``data_dir`` as streams, and return its result.
 
-    The rows land in ``waves``, in no particular order, as in a backfill. The job stops after each wave
+    The rows arrive in ``waves``, in no particular order, as in a backfill. The job stops after each wave
     and resumes from its saved progress for the next.
     """
     landing = work_folder(job.spark, "landing")
-    for wave in range(waves):
-        streams = []
-        for number, table in enumerate(tables):
-            folder = f"{landing}/{number}"
-            table.where(F.pmod(F.xxhash64(*table.columns), F.lit(waves)) == wave).write.mode("append").parquet(folder)
-            streams.append(job.spark.readStream.schema(table.schema).parquet(folder))
-        job.catch_up(*streams)
+    for name in job.inputs:
+        table = read_input(job.spark, data_dir, name)
+        wave = F.pmod(F.xxhash64(*table.columns), F.lit(waves))
+        table.withColumn("wave", wave).write.partitionBy("wave").parquet(f"{landing}/{name}")
+    for last_wave in range(waves):
+        arrived = "wave={" + ",".join(map(str, range(last_wave + 1))) + "}"
+        job.catch_up(*job.open(*[f"{landing}/{name}/{arrived}" for name in job.inputs]))
     return job.read()

@@ -19,7 +19,8 @@ from lauter.streaming.job import StreamJob, UpsertingJob
 class BronzeStream(UpsertingJob):
     """From a stream of page responses to the latest raw record per feed and id. Bad responses are set aside."""
 
-    keys = ["feed_id", "id"]
+    inputs = ["api_pages"]
+    keys = ["id", "feed_id"]
     order = ["load_date", "page", "attempt", "pos"]
 
     def changes(self, responses: DataFrame) -> DataFrame:
@@ -38,6 +39,8 @@ class BronzeStream(UpsertingJob):
 class SilverStream(StreamJob):
     """From a stream of raw objects to cleaned rows, partitioned by place. File sinks append each exactly once."""
 
+    inputs = ["bronze_objects"]
+
     def start(self, objects: DataFrame, **trigger) -> list[StreamingQuery]:
         def append(rows: DataFrame, name: str, partition_by: list[str]) -> StreamingQuery:
             writer = rows.writeStream.format("parquet").partitionBy(partition_by).trigger(**trigger)
@@ -67,6 +70,7 @@ class CurrentRecordsStream(UpsertingJob):
     its record. A delivery received after the last removal restores the record.
     """
 
+    inputs = ["brewery_loads", "removal_requests"]
     keys = ["id"]
 
     def changes(self, deliveries: DataFrame, removals: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Monitors of loads in progress: completeness, failure rates and misplaced coordinates."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lauter.functions.responses import pages_needed, record_count, usable_total
@@ -10,72 +10,72 @@ from lauter.operators.joins import union_all
 from lauter.reports.geography import misplaced
 from lauter.streaming.job import UpsertingJob
 
-_PAGES_PER_WORD = 60
+_PAGES_PER_BLOCK = 60
 
 
 class CompletenessMonitor(UpsertingJob):
     """Tells from streams of totals and of page responses, in either order, which loads have all their pages.
 
-    Good pages are bits in words of state, so a repeated page changes nothing and a huge load is
-    spread over many small keys.
+    The state of a ``block`` of pages is one number whose ``bits`` mark the good ones. So a repeated page
+    changes nothing, and a huge load is spread over many small keys.
     """
 
-    keys = [*LOAD, "word"]
+    inputs = ["api_totals", "api_pages"]
+    keys = [*LOAD, "block"]
 
     def changes(self, totals: DataFrame, responses: DataFrame) -> DataFrame:
         expected = F.when(F.col("by_country").isNull(), pages_needed(usable_total()))
+        announced = totals.select(*LOAD, F.lit(0).alias("block"), expected.alias("pages_expected"))
+
         index = F.col("page").cast("bigint") - 1
-        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(index, F.lit(_PAGES_PER_WORD)).cast("int"))
-        events = union_all(
-            totals.select(*LOAD, F.lit(0).alias("word"), expected.alias("pages_expected")),
-            responses.select(
-                *LOAD, F.floor(index / _PAGES_PER_WORD).alias("word"), F.when(record_count().isNotNull(), bit).alias("bits")
-            ),
-        )
-        return events.groupBy(self.keys).agg(
-            F.max("pages_expected").alias("pages_expected"), F.coalesce(F.bit_or("bits"), F.lit(0)).alias("bits")
-        )
+        block, offset = F.floor(index / _PAGES_PER_BLOCK), F.pmod(index, F.lit(_PAGES_PER_BLOCK))
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), offset.cast("int"))
+        answered = responses.select(*LOAD, block.alias("block"), F.when(record_count().isNotNull(), bit).alias("bits"))
+        return self._merge_blocks(announced, answered)
 
     def read(self) -> DataFrame:
-        word, bits, expected = F.col("word"), F.col("bits"), F.col("pages_expected")
-        # The good pages from 1 on end at the first word that is absent or has a hole.
-        due = F.count_if(word >= 0).over(Window.partitionBy(LOAD).orderBy(word)) - 1
-        low_ones = F.bit_count(bits.bitwiseXOR(bits + 1)) - 1
-        run_ends = (
-            F.when(word < 0, None)
-            .when(word > F.col("due"), F.col("due") * _PAGES_PER_WORD)
-            .when(low_ones < _PAGES_PER_WORD, word * _PAGES_PER_WORD + low_ones)
-        )
-        words = super().read().withColumn("due", due)
-        loads = words.groupBy(LOAD).agg(
+        block, bits, expected = F.col("block"), F.col("bits"), F.col("pages_expected")
+        stored = super().read()
+        # The first hole is in block 0 or in one that follows a stored block, even if nothing is stored for it.
+        blank = stored.select(*LOAD, F.explode(F.array(F.lit(0), block + 1)).alias("block"))
+        first_clear_bit = F.bit_count(bits.bitwiseXOR(bits + 1))
+        hole = F.when((block >= 0) & (first_clear_bit <= _PAGES_PER_BLOCK), block * _PAGES_PER_BLOCK + first_clear_bit)
+        loads = self._merge_blocks(stored, blank).groupBy(LOAD)
+        return loads.agg(
             F.max(expected).alias("pages_expected"),
             F.sum(F.bit_count(bits)).alias("pages_good"),
-            F.coalesce(F.min(run_ends), F.count_if(word >= 0) * _PAGES_PER_WORD).alias("unbroken"),
+            F.when(F.min(hole) <= F.max(expected), F.min(hole).cast("int")).alias("first_missing"),
+            F.coalesce(F.min(hole) > F.max(expected), F.lit(False)).alias("complete"),
+        )
+
+    def _merge_blocks(self, *parts: DataFrame) -> DataFrame:
+        blocks = union_all(*parts).groupBy(self.keys)
+        return blocks.agg(
+            F.max("pages_expected").alias("pages_expected"), F.coalesce(F.bit_or("bits"), F.lit(0)).alias("bits")
         )
-        unbroken = F.col("unbroken")
-        verdict = {
-            "first_missing": F.when(unbroken < expected, unbroken + 1).cast("int"),
-            "complete": F.coalesce(unbroken >= expected, F.lit(False)),
-        }
-        return loads.withColumns(verdict).drop("unbroken")
 
 
 class FailureRateMonitor(UpsertingJob):
     """Counts responses and failures in one-hour windows every quarter of an hour, and flags over 10% failures."""
 
+    inputs = ["api_pages"]
     keys = ["window_start"]
 
     def changes(self, responses: DataFrame) -> DataFrame:
-        judged = responses.select(*RESPONSE, "fetched_at", record_count().isNull().alias("failed")).dropDuplicates(RESPONSE)
-        windows = judged.groupBy(F.window("fetched_at", "1 hour", "15 minutes"))
-        counted = windows.agg(F.count("*").alias("responses"), F.count_if("failed").alias("failures"))
-        alert = F.col("failures") * 10 > F.col("responses")
-        return counted.select(F.col("window.start").alias("window_start"), "responses", "failures", alert.alias("alert"))
+        return (
+            responses.select(*RESPONSE, "fetched_at", record_count().isNull().alias("failed"))
+            .dropDuplicates(RESPONSE)
+            .groupBy(F.window("fetched_at", "1 hour", "15 minutes"))
+            .agg(F.count("*").alias("responses"), F.count_if("failed").alias("failures"))
+            .select(F.col("window.start").alias("window_start"), "responses", "failures")
+            .withColumn("alert", F.col("failures") * 10 > F.col("responses"))
+        )
 
 
 class CoordinateMonitor(UpsertingJob):
     """Keeps one alert per position delivered outside its country's ``bounds``, however many loads repeat it."""
 
+    inputs = ["brewery_loads"]
     keys = ["id", "country", *COORDINATES]
 
     def __init__(self, spark: SparkSession, path: str, bounds: DataFrame):
@@ -84,5 +84,9 @@ class CoordinateMonitor(UpsertingJob):
 
     def changes(self, deliveries: DataFrame) -> DataFrame:
         # Adding zero turns -0.0 into 0.0, which the state would keep apart.
-        wrong = misplaced(with_id(deliveries), self._bounds).withColumns({name: F.col(name) + 0.0 for name in COORDINATES})
-        return wrong.groupBy(self.keys).agg(F.min("load_date").alias("first_load"), F.max("load_date").alias("last_load"))
+        return (
+            misplaced(with_id(deliveries), self._bounds)
+            .withColumns({name: F.col(name) + 0.0 for name in COORDINATES})
+            .groupBy(self.keys)
+            .agg(F.min("load_date").alias("first_load"), F.max("load_date").alias("last_load"))
+        )

@@ -111,7 +111,7 @@ def tables():
             ]
         ],
         "state_outlines": [
-            {"outline_id": n, "country": country, "state": state, "ring": [c and {"lon": c[0], "lat": c[1]} for c in ring]}
+            {"outline_id": n, "country": country, "state": state, "ring": ring}
             for n, country, state, ring in [
                 (5, "Aland", "North", [(20, 10), (22, 10), (22, 12), (21, 11), (20, 12)]),
                 (6, "Aland", "North", [(-1, -1), (1, 1), (1, -1), (-1, 1)]),
@@ -148,9 +148,9 @@ def _record(draw, ids):
 def _objects(draw):
     payloads = [*NOT_OBJECTS, *ODD_OBJECTS, *ODD_OBJECTS[2:], *(json.dumps(_record(draw, 20)) for _ in range(25))]
     keys = ["None", *(f"b{n}" for n in reversed(range(len(payloads) - 1)))]
-    change = datetime.datetime(2025, 2, 15)
+    change, instant = datetime.datetime(2025, 2, 15), datetime.timedelta(microseconds=1)
     return [
-        {"object_key": f"Bronze/{key}", "written_at": change - datetime.timedelta(microseconds=n % 2), "payload": payload}
+        {"object_key": f"Bronze/{key}", "written_at": change - n % 2 * instant, "payload": payload}
         for n, (key, payload) in enumerate(zip(keys, payloads))
     ]
 
@@ -205,7 +205,7 @@ def _feeds(draw):
     count(3, 11, None, 0)
     answer(3, 11, 1, 1, 200, "[]")
 
-    unusable = ['{"total": 1.0}', '{"total": -1}', '{"total": "1234567890"}', '{"total": "1\\n"}', '[{"total": 1}]', "{"]
+    unusable = [1.0, -1, '{"total": "1234567890"}', '{"total": "1\\n"}', '[{"total": 1}]', "{"]
     for feed, body in enumerate(unusable, start=20):
         count(feed, 11, None, body)
     count(30, 11, None, 10, status=503)

@@ -12,7 +12,9 @@ def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
+        # Many short queries finish sooner without the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
     }
@@ -40,7 +42,7 @@ def empty_dir(spark, tmp_path_factory):
 
 
 @pytest.fixture
-def settings(spark):
+def configure(spark):
     """A function that changes session settings until the end of the test."""
     before = {}
 

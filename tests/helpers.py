@@ -3,6 +3,8 @@
 import datetime
 import json
 import math
+import unicodedata
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -102,6 +104,31 @@ def haversine_m(lat_a, lon_a, lat_b, lon_b):
     return 2 * 6_371_000 * math.asin(min(1, math.sqrt(math.sin(north / 2) ** 2 + squeeze * math.sin(east / 2) ** 2)))
 
 
+def folded(text):
+    """Text without regard to case, accents, punctuation and white space."""
+    return "".join(letter for letter in unicodedata.normalize("NFKD", text).lower() if letter.isalnum())
+
+
+def linked_groups(nodes, links):
+    """The sets of nodes that chains of links connect."""
+    group_of = {node: {node} for node in nodes}
+    for a, b in links:
+        if group_of[a] is not group_of[b]:
+            merged = group_of[a] | group_of[b]
+            group_of.update(dict.fromkeys(merged, merged))
+    return {frozenset(group) for group in group_of.values()}
+
+
+def data_files(folder):
+    """The Parquet files under a folder, relative to it."""
+    return {str(path.relative_to(folder)) for path in Path(folder).rglob("*.parquet")}
+
+
+def failing_when_run(df):
+    """The rows of ``df`` as a DataFrame whose tasks fail, as they would if a run stopped partway."""
+    return df.repartition(2).where("assert_true(spark_partition_id() < 0, 'stopped partway') IS NULL")
+
+
 def final_plan(df):
     """The physical plan with which a DataFrame actually ran."""
     df.collect()

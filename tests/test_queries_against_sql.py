@@ -1,6 +1,7 @@
 """Every query that SQL can state returns what DuckDB computes, on generated, awkward and empty tables."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -11,7 +12,7 @@ from tests.helpers import assert_matches_sql
 REWRITE_PAYLOADS = {"page_records", "raw_json_export", "records_to_json"}
 
 # SQL cannot state these, or those of the estimates module; other tests cover them.
-WITHOUT_SQL = {"json_scan_inferred", "place_spelling_variants"}
+WITHOUT_SQL = {"json_scan_inferred", "place_spelling_variants", "curated_listings", "kpi_curated"}
 
 QUERIES = {
     name: query
@@ -20,9 +21,27 @@ QUERIES = {
 }
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_sql(spark, request, name, tables):
-    query, data_dir = QUERIES[name], request.getfixturevalue(tables)
+def compare(spark, name, data_dir):
+    query = QUERIES[name]
     sql = getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper())
     assert_matches_sql(query(spark, data_dir), data_dir, sql, ["payload"] if name in REWRITE_PAYLOADS else [])
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected comparisons, running side by side, because small queries leave most cores idle."""
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (case["name"], case["tables"]): pool.submit(
+            compare, spark, case["name"], request.getfixturevalue(case["tables"])
+        )
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_matches_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()
