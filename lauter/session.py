@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A run compiles more classes than the default cache holds, and retries and batches need them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Noting the Python call site of every expression costs several calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

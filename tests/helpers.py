@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lauter.queries.common_sql import RECORDS
 from lauter.sources.inputs import SCHEMAS
 
 DUCKDB_TYPES = {
@@ -74,7 +75,12 @@ def run_sql(data_dir, sql):
         for name in SCHEMAS:
             db.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         result = db.sql(sql)
-        return [(name, DUCKDB_TYPES[str(kind)]) for name, kind in zip(result.columns, result.types)], result.fetchall()
+        return list(zip(result.columns, map(str, result.types))), result.fetchall()
+
+
+def sql_rows(data_dir, sql):
+    """The rows of a DuckDB query that may use the cleaned ``records``, their ``points`` and the ``listings``."""
+    return run_sql(data_dir, f"WITH {RECORDS} FROM ({sql})")[1]
 
 
 def assert_same_rows(actual, expected):
@@ -89,7 +95,7 @@ def assert_same_rows(actual, expected):
 def assert_matches_sql(df, data_dir, sql, json_columns=()):
     """``df`` has the columns, types and rows of a DuckDB query; ``json_columns`` compare by their parsed value."""
     columns, expected = run_sql(data_dir, sql)
-    assert df.dtypes == columns
+    assert df.dtypes == [(name, DUCKDB_TYPES[kind]) for name, kind in columns]
 
     def comparable(row):
         named = zip(df.columns, row)

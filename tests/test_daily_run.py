@@ -58,7 +58,8 @@ def test_two_days_with_pruning_and_history_then_erasure_and_expiry(spark, tmp_pa
     assert {name.split("/part-")[0] for name in data_files(f"{output}/silver")} == {"country=Aland"}
     assert rows(spark.table(history).groupBy("snapshot_date").count()) == [(day(1), 3), (day(2), 4)]
 
-    folder = write_tables(tmp_path / "asked", removal_requests=[{"removal_id": 1, "requested_at": moment(3), "id": "b"}])
+    request = {"removal_id": 1, "requested_at": moment(3), "id": "b"}
+    folder = write_tables(tmp_path / "asked", removal_requests=[request])
     assert main(["erase", f"{folder}/removal_requests.parquet", output, "--history", history]) == 0
     assert main(["expire", history, "--days", "1"]) == 0
     assert rows(raw_store(spark, output).records(), "id") == [("c",), ("d",), ("e",)]
