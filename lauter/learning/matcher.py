@@ -8,6 +8,7 @@ set of clues are simply the groups by those clues.
 A pattern is a bit mask over ``CLUES``.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -76,19 +77,12 @@ def _known(clues: tuple[str, ...]) -> Column:
 
 def count_patterns(listings: DataFrame) -> list[int]:
     """For each pattern, how many of all pairs of listings agree on exactly its clues."""
-    hashed = listings.select([F.when(F.col(clue).isNotNull(), F.xxhash64(clue)).alias(clue) for clue in CLUES])
-    chosen = [F.bit_get("pattern", F.lit(bit)) == 1 for bit in range(len(CLUES))]
-    keys = (
-        hashed.withColumn("pattern", F.explode(F.lit(list(_PATTERNS))))
-        .where(all_of(~is_chosen | F.col(clue).isNotNull() for is_chosen, clue in zip(chosen, CLUES)))
-        .groupBy("pattern", F.xxhash64(*[F.when(is_chosen, F.col(clue)) for is_chosen, clue in zip(chosen, CLUES)]))
-    )
     size = F.col("count").cast("decimal(15, 0)")
-    sums = keys.count().where(F.col("count") > 1).groupBy("pattern").agg(F.sum(size * (size - 1)))
-    ordered_pairs = dict(sums.take(len(_PATTERNS)))
+    sums = _group_sizes(listings).groupBy("pattern").agg(F.sum(size * (size - 1) / 2))
+    agreeing = dict(sums.take(len(_PATTERNS))) | {0: math.comb(listings.count(), 2)}
 
     # A group holds the pairs that agree on at least its clues; inclusion and exclusion leaves "exactly".
-    pairs = [int(ordered_pairs.get(pattern, 0)) // 2 for pattern in _PATTERNS]
+    pairs = [int(agreeing.get(pattern, 0)) for pattern in _PATTERNS]
     for bit in range(len(CLUES)):
         for pattern in _PATTERNS:
             if not pattern >> bit & 1:
@@ -96,6 +90,23 @@ def count_patterns(listings: DataFrame) -> list[int]:
     return pairs
 
 
+def _group_sizes(listings: DataFrame) -> DataFrame:
+    """For each ``pattern`` but the empty one, the ``count`` of every group of listings that agree on its clues.
+
+    A listing is entered only under the patterns whose first clue it shares with another. Most names,
+    web sites and phones are unique, so most listings skip most patterns.
+    """
+    hashed = listings.select([F.when(F.col(clue).isNotNull(), F.xxhash64(clue)).alias(clue) for clue in CLUES])
+    values = hashed.select("*", F.posexplode(F.array(CLUES)).alias("first_clue", "value")).dropna(subset="value")
+    repeated = values.groupBy("value", "first_clue").count().where(F.col("count") > 1)
+    shared = join_null_safe(values, repeated, ["value", "first_clue"], "left_semi")
+
+    starting_with = F.lit([[p for p in _PATTERNS[1:] if _clues_of(p)[0] == clue] for clue in CLUES])
+    entries = shared.withColumn("pattern", F.explode(F.get(starting_with, "first_clue")))
+    chosen = [F.when(F.bit_get("pattern", F.lit(bit)) == 1, F.col(clue)).otherwise(0) for bit, clue in enumerate(CLUES)]
+    return entries.where(all_of(value.isNotNull() for value in chosen)).groupBy("pattern", F.xxhash64(*chosen)).count()
+
+
 def match_probabilities(pairs: list[int]) -> np.ndarray:
     """Fit the model to ``count_patterns``; returns each pattern's probability of showing one brewery."""
     counts = np.array(pairs, dtype=float)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lauter.model import LOAD, PAGE
-from lauter.operators.joins import join_null_safe, union_all
+from lauter.operators.joins import broadcast_if_small, join_null_safe, union_all
 from lauter.operators.keyed import delete_keys
 from lauter.operators.pages import explode_records, last_outcomes
 from lauter.sources.files import materialize
@@ -69,6 +69,7 @@ class FeedStore:
         pending = materialize(coverage.join(self._current("ledger"), [*LOAD, "pages_failed"], "left_anti"))
         if pending.isEmpty():
             return
+        pending = broadcast_if_small(pending)
 
         def updated(name: str, rows: DataFrame) -> DataFrame:
             return self._current(name).join(pending, LOAD, "left_anti").unionByName(rows)

@@ -23,7 +23,7 @@ class History:
     """
 
     def __init__(self, spark: SparkSession, name: str):
-        self.table = CatalogTable(spark, name, [SNAPSHOT_DATE])
+        self.table = CatalogTable(spark, name, [SNAPSHOT_DATE], rebalance=False)
 
     def record(self, snapshot: DataFrame, day: datetime.date) -> None:
         """Make ``snapshot``, rows with an ``id``, that of ``day``. Other dates are not touched."""
@@ -57,13 +57,15 @@ class History:
         history = self.table.read()
         first_requests = earliest_by_key(with_id(requests), ["id"], ["requested_at", "removal_id"])
         erasers = first_requests.select("id", F.col("removal_id").alias("erased_by"))
-        marked = join_null_safe(history, erasers, ["id"], "left")
-        found = marked.where(F.col("erased_by").isNotNull()).groupBy("id", "erased_by").agg(F.count("*").alias("rows"))
-        receipts = materialize(_receipts(requests, found))
-
-        dates = marked.groupBy(SNAPSHOT_DATE).agg(F.count("erased_by").alias("erased"), F.count("*").alias("held"))
-        touched = materialize(dates.where("erased > 0").withColumn("rows", F.col("held") - F.col("erased")))
-        self._write(delete_keys(history.join(touched, SNAPSHOT_DATE, "left_semi"), requests, "id"), sizes=touched)
+        hits = join_null_safe(history, erasers, ["id"])
+        receipts = materialize(_receipts(requests, hits.groupBy("id", "erased_by").agg(F.count("*").alias("rows"))))
+
+        held = history.groupBy(SNAPSHOT_DATE).agg(F.count("*").alias("held"))
+        erased = hits.groupBy(SNAPSHOT_DATE).agg(F.count("*").alias("erased"))
+        touched = materialize(held.join(erased, SNAPSHOT_DATE).withColumn("rows", F.col("held") - F.col("erased")))
+        # With one row per day at most, the dates are safe to broadcast.
+        affected = history.join(F.broadcast(touched), SNAPSHOT_DATE, "left_semi")
+        self._write(delete_keys(affected, requests, "id"), sizes=touched)
         return receipts
 
     def expire(self, retention_days: int) -> DataFrame:

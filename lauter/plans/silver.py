@@ -10,7 +10,7 @@ from lauter.functions.columns import let
 from lauter.functions.json import parse_object, text_fields
 from lauter.model import RECORD_FIELDS
 from lauter.operators.clean import clean_records
-from lauter.operators.joins import join_null_safe
+from lauter.operators.joins import broadcast_if_small, join_null_safe
 from lauter.operators.json_schema import infer_schema, parse_documents, wrongly_typed
 from lauter.sources.files import materialize
 from lauter.sources.tables import CatalogTable, PathTable
@@ -82,6 +82,6 @@ def merge_into_silver(snapshot: DataFrame, silver: CatalogTable) -> DataFrame:
         )
     )
     touched = changes.where("inserted + updated + deleted > 0")
-    silver.replace_partitions(join_null_safe(snapshot, touched, partition, "left_semi"))
+    silver.replace_partitions(join_null_safe(snapshot, broadcast_if_small(touched), partition, "left_semi"))
     silver.drop_partitions(touched.where("remaining = 0"))
     return changes.drop("remaining")

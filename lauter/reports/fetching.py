@@ -58,13 +58,14 @@ def page_overlaps(responses: DataFrame) -> DataFrame:
     """The ids that one load delivered more than once, with the pages and whether their types disagree."""
     kind = F.col("brewery_type")
     partly_null = F.count(kind).between(1, F.count("*") - 1)
-    ids = first_good_records(responses, ["brewery_type"]).groupBy(*LOAD, "id")
-    return ids.agg(
+    ids = first_good_records(responses, ["brewery_type"]).groupBy("id", *LOAD)
+    counted = ids.agg(
         F.count("*").alias("deliveries"),
         F.min("page").alias("first_page"),
         F.max("page").alias("last_page"),
         (partly_null | ~F.min(kind).eqNullSafe(F.max(kind))).alias("type_differs"),
-    ).where(F.col("deliveries") > 1)
+    )
+    return counted.where("deliveries > 1").select(*LOAD, "id", "deliveries", "first_page", "last_page", "type_differs")
 
 
 def fetch_health(responses: DataFrame) -> DataFrame:

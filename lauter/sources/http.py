@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from lauter.functions.responses import THROTTLING_STATUSES
 
 Answer = tuple[int | None, str | None]
+NO_ANSWER = (None, None)
 
 # Takes a request row, which has a ``url``, and a timeout in seconds. Raises OSError if nothing comes back.
 Transport = Callable[[dict, float], Answer]
@@ -28,12 +29,23 @@ _ANSWERS_PER_BATCH = 256
 
 @dataclass(frozen=True)
 class HttpPolicy:
-    """How hard one feed may be pressed. The rate holds for all executors together."""
+    """How hard one feed may be pressed.
+
+    Attributes:
+        timeout_seconds: How long a request waits for its answer.
+        requests_per_second: The limit for all executors together.
+        throttle_pause_seconds: How long a lane rests after a refusal.
+        max_pauses: After this many pauses in a row, a lane takes itself to be banned. Its remaining requests
+            fail unsent, and are left to the next retry. None means that it never gives up.
+        lanes_per_feed: Into how many independent lanes, and so tasks at most, the requests are divided.
+        threads_per_task: How many requests a task has in flight.
+    """
 
     timeout_seconds: float = 5.0
     requests_per_second: float = 20.0
     throttle_pause_seconds: float = 30.0
-    tasks_per_feed: int = 4
+    max_pauses: int | None = 5
+    lanes_per_feed: int = 4
     threads_per_task: int = 8
 
 
@@ -48,35 +60,55 @@ def http_get(request: dict, timeout: float) -> Answer:
         return response.status, response.read().decode("utf-8", errors="replace")
 
 
-class Pacer:
+class Lane:
     """Spaces out the requests of several threads, and holds all of them back after a refusal."""
 
-    def __init__(self, interval: float):
-        self._interval = interval
-        self._next_start = 0.0
+    def __init__(self, policy: HttpPolicy, transport: Transport):
+        self._policy = policy
+        self._transport = transport
         self._lock = threading.Lock()
+        self._next_start = self._paused_until = 0.0
+        self._pauses_in_a_row = 0
+
+    def send(self, request: dict) -> Answer:
+        """Send a request when its turn has come."""
+        if not self._await_turn():
+            return NO_ANSWER
+        try:
+            status, body = self._transport(request, self._policy.timeout_seconds)
+        except (OSError, http.client.HTTPException):
+            return NO_ANSWER
+        self._react_to(status)
+        return status, body
 
-    def await_turn(self) -> None:
-        """Block until the next request may start."""
+    def _await_turn(self) -> bool:
+        """Block until the next request may start; False if the lane has given up."""
         while True:
             with self._lock:
+                if self._policy.max_pauses is not None and self._pauses_in_a_row > self._policy.max_pauses:
+                    return False
                 now = time.monotonic()
-                delay = self._next_start - now
+                delay = max(self._next_start, self._paused_until) - now
                 if delay <= 0:
-                    self._next_start = now + self._interval
-                    return
+                    self._next_start = now + self._policy.lanes_per_feed / self._policy.requests_per_second
+                    return True
             time.sleep(delay)
 
-    def hold(self, seconds: float) -> None:
-        """Start no request for that long."""
+    def _react_to(self, status: int) -> None:
         with self._lock:
-            self._next_start = max(self._next_start, time.monotonic() + seconds)
+            now = time.monotonic()
+            if status not in THROTTLING_STATUSES:
+                self._pauses_in_a_row = 0
+            elif now >= self._paused_until:
+                # Refusals of requests that were already in flight belong to the same pause.
+                self._pauses_in_a_row += 1
+                self._paused_until = now + self._policy.throttle_pause_seconds
 
 
 def send_requests(requests: DataFrame, policy: HttpPolicy, transport: Transport = http_get) -> DataFrame:
     """Send each row's ``url`` and return the rows with ``status`` and ``body``, both null without an answer.
 
-    A feed's requests are dealt to ``tasks_per_feed`` lanes, each with its share of the rate, so tasks
+    A feed's requests are dealt to ``lanes_per_feed`` lanes, each with its share of the rate, so tasks
     need not talk to each other and parallelism grows with the number of feeds. Every action on the
     result sends the requests again: write it out before using it twice.
     """
@@ -84,29 +116,20 @@ def send_requests(requests: DataFrame, policy: HttpPolicy, transport: Transport
     kept_names = [field.name for field in kept]
     schema = T.StructType(kept).add("status", "integer").add("body", "string")
 
-    def send(request: dict, pacer: Pacer) -> Answer:
-        pacer.await_turn()
-        try:
-            status, body = transport(request, policy.timeout_seconds)
-        except (OSError, http.client.HTTPException):
-            return None, None
-        if status in THROTTLING_STATUSES:
-            pacer.hold(policy.throttle_pause_seconds)
-        return status, body
-
     def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pacers = defaultdict(lambda: Pacer(policy.tasks_per_feed / policy.requests_per_second))
+        lanes = defaultdict(lambda: Lane(policy, transport))
         with ThreadPoolExecutor(policy.threads_per_task) as pool:
             for batch in batches:
                 for start in range(0, batch.num_rows, _ANSWERS_PER_BATCH):
                     part = batch.slice(start, _ANSWERS_PER_BATCH)
                     rows = part.to_pylist()
-                    statuses, bodies = zip(*pool.map(send, rows, [pacers[row["feed_id"], row["lane"]] for row in rows]))
+                    sent = [pool.submit(lanes[row["feed_id"], row["lane"]].send, row) for row in rows]
+                    statuses, bodies = zip(*(request.result() for request in sent))
                     answered = part.select(kept_names).append_column("status", pa.array(statuses, pa.int32()))
                     yield answered.append_column("body", pa.array(bodies, pa.string()))
 
     # Requests are small but slow, so the number of tasks follows the cores, not the bytes.
     tasks = requests.sparkSession.sparkContext.defaultParallelism
-    lanes = requests.withColumn("lane", F.pmod(F.xxhash64("url"), F.lit(policy.tasks_per_feed)))
-    interleaved = lanes.repartition(tasks, "feed_id", "lane").sortWithinPartitions(F.hash("url"))
+    dealt = requests.withColumn("lane", F.pmod(F.xxhash64("url"), F.lit(policy.lanes_per_feed)))
+    interleaved = dealt.repartition(tasks, "feed_id", "lane").sortWithinPartitions(F.hash("url"))
     return interleaved.mapInArrow(send_all, schema)

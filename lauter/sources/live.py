@@ -48,10 +48,11 @@ class LiveSource:
 class DryRunSource(RecordedSource):
     """Runs the HTTP client, with its threads, rate limit and pauses, but takes the answers from recordings.
 
-    The default policy keeps the live timeout and runs the clock a thousand times as fast.
+    The default policy keeps the live timeout and runs the clock a thousand times as fast. It never gives
+    up on a feed, so that the result does not depend on timing.
     """
 
-    policy: HttpPolicy = HttpPolicy(requests_per_second=20_000.0, throttle_pause_seconds=0.03)
+    policy: HttpPolicy = HttpPolicy(requests_per_second=20_000.0, throttle_pause_seconds=0.03, max_pauses=None)
 
     def totals(self, requests: DataFrame) -> DataFrame:
         return self._send(super().totals(requests), total_request("by_country"))

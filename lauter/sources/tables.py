@@ -3,12 +3,12 @@
 import re
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from itertools import batched
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -126,11 +126,15 @@ class AppendTable:
 
 @dataclass(frozen=True)
 class CatalogTable:
-    """A managed, partitioned Parquet table, whose partitions can be replaced and dropped one by one."""
+    """A managed, partitioned Parquet table, whose partitions can be replaced and dropped one by one.
+
+    A table of few, large partitions can do without the shuffle of a ``rebalance`` before each write.
+    """
 
     spark: SparkSession
     name: str
     partition_by: Sequence[str]
+    rebalance: bool = True
 
     def exists(self) -> bool:
         """Whether the catalog knows the table."""
@@ -142,7 +146,8 @@ class CatalogTable:
 
     def replace(self, df: DataFrame) -> None:
         """Make ``df`` the whole content of the table."""
-        with clustered(df, self.partition_by) as rows:
+        with self._arranged(df) as rows:
+            # The table keeps this option, which makes later overwrites replace single partitions.
             writer = rows.write.format("parquet").mode("overwrite").option("partitionOverwriteMode", "dynamic")
             writer.partitionBy(*self.partition_by).saveAsTable(self.name)
 
@@ -151,7 +156,7 @@ class CatalogTable:
         if not self.exists():
             self.replace(df)
             return
-        with clustered(df.to(self.read().schema), self.partition_by) as rows:
+        with self._arranged(df.to(self.read().schema)) as rows:
             rows.write.insertInto(self.name, overwrite=True)
 
     def partition_names(self) -> DataFrame:
@@ -160,20 +165,29 @@ class CatalogTable:
 
     def drop_partitions(self, partitions: DataFrame) -> None:
         """Drop the partitions that the rows of ``partitions`` name."""
-        self._alter(partitions, "DROP IF EXISTS")
+        for specs in self._specs(partitions):
+            self._alter("DROP IF EXISTS " + ", ".join(specs))
 
     def empty_partitions(self, partitions: DataFrame) -> None:
         """Make the partitions that the rows of ``partitions`` name exist and hold nothing."""
-        self._alter(partitions, "DROP IF EXISTS", "ADD IF NOT EXISTS")
+        for specs in self._specs(partitions):
+            self._alter("DROP IF EXISTS " + ", ".join(specs))
+            self._alter("ADD IF NOT EXISTS " + " ".join(specs))
+
+    def _arranged(self, df: DataFrame) -> AbstractContextManager[DataFrame]:
+        return clustered(df, self.partition_by if self.rebalance else ())
+
+    def _specs(self, partitions: DataFrame) -> Iterator[tuple[str, ...]]:
+        """The partitions' SQL clauses, as many at a time as go into one statement."""
+
+        def spec(row: Row) -> str:
+            return "PARTITION (" + ", ".join(f"`{name}` = {_literal(row[name])}" for name in self.partition_by) + ")"
 
-    def _alter(self, partitions: DataFrame, *actions: str) -> None:
         names = partitions.select([F.col(name).cast("string") for name in self.partition_by]).distinct()
-        for batch in batched(names.toLocalIterator(), _PARTITIONS_PER_STATEMENT):
-            specs = (", ".join(f"`{name}` = {_literal(row[name])}" for name in self.partition_by) for row in batch)
-            clauses = [f"PARTITION ({spec})" for spec in specs]
-            for action in actions:
-                listed = (", " if action.startswith("DROP") else " ").join(clauses)
-                self.spark.sql(f"ALTER TABLE IDENTIFIER({_literal(self.name)}) {action} {listed}")
+        return batched(map(spec, names.toLocalIterator()), _PARTITIONS_PER_STATEMENT)
+
+    def _alter(self, action: str) -> None:
+        self.spark.sql(f"ALTER TABLE IDENTIFIER({_literal(self.name)}) {action}")
 
 
 def _literal(text: str | None) -> str:

@@ -43,27 +43,31 @@ class MovingCounts(UpsertingJob):
         delivery = F.struct("load_date", "delivery_no", self.group().alias("group"))
         return clean_records(with_id(deliveries)).select("id", delivery.alias("delivery"))
 
+    def to_stored_rows(self, batch: DataFrame) -> DataFrame:
+        """The moves: ids whose deciding ``delivery`` is in the batch, with the one ``known`` before."""
+        stored = batch.limit(0) if self.table.is_empty() else self.table.read(only=batch)
+        ids = union_all(batch, stored.withColumn("known", F.col("delivery"))).groupBy("id")
+        decided = ids.agg(self.deciding(F.col("delivery")).alias("delivery"), F.max("known").alias("known"))
+        return decided.where(~F.col("delivery").eqNullSafe(F.col("known")))
+
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.apply(self._moves(batch), batch_id)
+        super().merge(batch, batch_id)
         published = self._counts.latest()
         if published and published.label >= batch_id:
             return
-        moves = self.table.last_batch().select("known.group", "delivery.group").toDF("before", "after")
-        changes = self.to_published_groups(count_changes(moves))
+        changes = self._changes_from(self.table.last_batch())
         counts = published.table("counts").read() if published else changes.limit(0)
         updated = add_counts(counts, changes, changes.drop(COUNT).columns)
         with self._counts.publish(label=batch_id) as version:
             version.table("counts").replace(updated.select(changes.columns))
 
     def read(self) -> DataFrame:
-        return self._counts.table("counts").read()
+        published = self._counts.latest()
+        return published.table("counts").read() if published else self._changes_from(self._no_stored_rows())
 
-    def _moves(self, batch: DataFrame) -> DataFrame:
-        """The ids whose deciding ``delivery`` is in the batch, with the one ``known`` before."""
-        stored = batch.limit(0) if self.table.is_empty() else self.table.read(only=batch)
-        ids = union_all(batch, stored.withColumn("known", F.col("delivery"))).groupBy("id")
-        decided = ids.agg(self.deciding(F.col("delivery")).alias("delivery"), F.max("known").alias("known"))
-        return decided.where(~F.col("delivery").eqNullSafe(F.col("known")))
+    def _changes_from(self, moves: DataFrame) -> DataFrame:
+        groups = moves.select(F.col("known.group").alias("before"), F.col("delivery.group").alias("after"))
+        return self.to_published_groups(count_changes(groups))
 
 
 class KpiStream(MovingCounts):

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lauter.sources.files import work_folder
 from lauter.sources.inputs import SCHEMAS, read_input
+from lauter.sources.tables import no_rows
 from lauter.streaming.upserts import UpsertTable
 
 
@@ -50,6 +51,10 @@ class StreamJob(ABC):
             for query in queries:
                 query.stop()
 
+    def _no_input(self) -> list[DataFrame]:
+        """Empty stand-ins for the streams, which give the result its columns before anything has arrived."""
+        return [no_rows(self.spark, SCHEMAS[name]) for name in self.inputs]
+
 
 class UpsertingJob(StreamJob):
     """A job that upserts each batch of changed rows into a ``table`` with one row per ``keys``."""
@@ -63,18 +68,25 @@ class UpsertingJob(StreamJob):
 
     @abstractmethod
     def changes(self, *streams: DataFrame) -> DataFrame:
-        """The stream of rows to merge."""
+        """The stream whose batches are merged."""
+
+    def to_stored_rows(self, batch: DataFrame) -> DataFrame:
+        """The rows that a batch upserts, one to a key."""
+        return batch
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one batch. After a failure the same batch comes again, and must not count twice."""
-        self.table.apply(batch, batch_id)
+        self.table.apply(self.to_stored_rows(batch), batch_id)
 
     def start(self, *streams: DataFrame, **trigger) -> list[StreamingQuery]:
         writer = self.changes(*streams).writeStream.outputMode("update").foreachBatch(self.merge)
         return [writer.option("checkpointLocation", f"{self.path}/progress").trigger(**trigger).start()]
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self._no_stored_rows() if self.table.is_empty() else self.table.read()
+
+    def _no_stored_rows(self) -> DataFrame:
+        return self.to_stored_rows(self.changes(*self._no_input()))
 
 
 def replay(job: StreamJob, data_dir: str, waves: int = 3) -> DataFrame:

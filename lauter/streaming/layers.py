@@ -12,7 +12,7 @@ from lauter.operators.json_schema import parse_documents
 from lauter.operators.keyed import latest_by_key
 from lauter.operators.pages import explode_records, with_outcome
 from lauter.sources.inputs import SCHEMAS
-from lauter.sources.tables import clustered, no_rows
+from lauter.sources.tables import AppendTable, clustered
 from lauter.streaming.job import StreamJob, UpsertingJob
 
 
@@ -26,14 +26,17 @@ class BronzeStream(UpsertingJob):
     def changes(self, responses: DataFrame) -> DataFrame:
         return responses
 
+    def to_stored_rows(self, batch: DataFrame) -> DataFrame:
+        return latest_by_key(explode_records(batch), self.keys, self.order)
+
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         bad = with_outcome(batch).where(F.col("records").isNull()).drop("records")
         bad.write.mode("overwrite").parquet(f"{self.path}/quarantine/batch_id={batch_id}")
-        self.table.apply(latest_by_key(explode_records(batch), self.keys, self.order), batch_id)
+        super().merge(batch, batch_id)
 
     def quarantine(self) -> DataFrame:
         """The responses that were not good, unchanged, with their ``error``."""
-        return self.spark.read.parquet(f"{self.path}/quarantine")
+        return AppendTable(self.spark, f"{self.path}/quarantine", SCHEMAS["api_pages"] + ", error string").read()
 
 
 class SilverStream(StreamJob):
@@ -51,12 +54,11 @@ class SilverStream(StreamJob):
             return [append(records, "silver", PLACE), append(unparsed, "quarantine", [])]
 
     def read(self) -> DataFrame:
-        schema = self._cleaned(no_rows(self.spark, SCHEMAS["bronze_objects"])).schema
-        return self.spark.read.schema(schema).parquet(f"{self.path}/silver")
+        return AppendTable(self.spark, f"{self.path}/silver", self._cleaned(*self._no_input()).schema).read()
 
     def quarantine(self) -> DataFrame:
         """The objects whose payload is not a JSON object, unchanged."""
-        return self.spark.read.schema(SCHEMAS["bronze_objects"]).parquet(f"{self.path}/quarantine")
+        return AppendTable(self.spark, f"{self.path}/quarantine", SCHEMAS["bronze_objects"]).read()
 
     @staticmethod
     def _cleaned(objects: DataFrame) -> DataFrame:

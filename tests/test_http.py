@@ -34,10 +34,10 @@ def test_errors_become_rows_and_the_timeout_is_passed_on(spark):
 
 
 def test_all_tasks_together_keep_to_the_rate(spark):
-    policy = HttpPolicy(requests_per_second=40, tasks_per_feed=4)
+    policy = HttpPolicy(requests_per_second=40, lanes_per_feed=4)
     answers = send_requests(requests(spark, 60), policy, lambda request, timeout: (200, str(time.time())))
     times = [float(body) for (body,) in rows(answers, "body")]
-    assert max(times) - min(times) >= (60 - 2 * policy.tasks_per_feed) / policy.requests_per_second
+    assert max(times) - min(times) >= (60 - 2 * policy.lanes_per_feed) / policy.requests_per_second
 
 
 def test_slow_requests_overlap(spark):
@@ -46,18 +46,24 @@ def test_slow_requests_overlap(spark):
         time.sleep(1)
         return 200, str(start)
 
-    policy = HttpPolicy(requests_per_second=UNLIMITED, tasks_per_feed=1, threads_per_task=8)
+    policy = HttpPolicy(requests_per_second=UNLIMITED, lanes_per_feed=1, threads_per_task=8)
     starts = [float(body) for (body,) in rows(send_requests(requests(spark, 8), policy, transport), "body")]
     assert max(starts) - min(starts) < 3
 
 
 def test_a_refusal_holds_the_next_request_back(spark):
-    policy = HttpPolicy(requests_per_second=UNLIMITED, throttle_pause_seconds=0.3, tasks_per_feed=1, threads_per_task=1)
+    policy = HttpPolicy(requests_per_second=UNLIMITED, throttle_pause_seconds=0.3, lanes_per_feed=1, threads_per_task=1)
     answers = send_requests(requests(spark, 3), policy, lambda request, timeout: (429, str(time.monotonic())))
     times = sorted(float(body) for (body,) in rows(answers, "body"))
     assert all(later - earlier >= 0.3 for earlier, later in pairwise(times))
 
 
+def test_a_banned_lane_stops_sending_but_accounts_for_every_request(spark):
+    policy = HttpPolicy(throttle_pause_seconds=0.01, max_pauses=2, lanes_per_feed=1, threads_per_task=1)
+    answers = send_requests(requests(spark, 50), policy, lambda request, timeout: (403, ""))
+    assert rows(answers.groupBy("status").count()) == [(None, 47), (403, 3)]
+
+
 def test_the_default_transport_returns_an_error_status_with_its_body(monkeypatch):
     def refuse(request, timeout):
         raise urllib.error.HTTPError(request.full_url, 429, "Too Many Requests", {}, io.BytesIO(b"slow down"))

@@ -10,7 +10,7 @@ from lauter.streaming.counts import ArrivalsStream, KpiStream
 from lauter.streaming.layers import BronzeStream, CurrentRecordsStream, SilverStream
 from lauter.streaming.monitors import CompletenessMonitor, FailureRateMonitor
 from lauter.streaming.upserts import UpsertTable
-from tests.helpers import day, frame, input_frame, moment, rows
+from tests.helpers import data_files, day, frame, input_frame, moment, rows
 
 
 def deliver(job, **tables):
@@ -91,6 +91,15 @@ def test_a_batch_that_runs_again_is_not_appended_twice(spark, tmp_path):
     assert rows(job.quarantine(), "object_key", "payload") == [("bad", '{"ci')]
 
 
+def test_a_hot_city_is_appended_by_many_tasks(spark, configure, tmp_path):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"})
+    payload = "to_json(named_struct('id', uuid(), 'city', 'Hot')) AS payload"
+    spark.range(0, 40_000, 1, 8).selectExpr("string(id) AS object_key", payload).write.parquet(f"{tmp_path}/landing")
+    job = SilverStream(spark, str(tmp_path))
+    job.catch_up(*job.open(f"{tmp_path}/landing"))
+    assert len(data_files(tmp_path / "silver")) > 1
+
+
 def test_a_total_may_follow_its_pages_and_a_repeated_page_counts_once(spark, tmp_path):
     job, shown = CompletenessMonitor(spark, str(tmp_path)), ("pages_good", "first_missing", "complete")
     total = {"feed_id": 1, "load_date": day(1), "status": 200, "body": '{"total": 3000}'}
