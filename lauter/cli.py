@@ -66,7 +66,8 @@ def _run(args: argparse.Namespace) -> None:
     )
     daily = DailyRun(spark, source, args.output, options)
     daily.run(args.layers, args.redo)
-    log.info("Finished for %s: %s", daily.day, ", ".join(daily.finished_layers()))
+    progress = daily.progress()
+    log.info("Finished for %s: %s", progress.day, ", ".join(progress.finished))
 
 
 def _stream(args: argparse.Namespace) -> None:

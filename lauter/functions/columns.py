@@ -21,7 +21,10 @@ def quoted(name: str) -> Column:
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate a costly ``value`` once, however often ``body`` uses it."""
+    """Evaluate a costly ``value`` once, however often ``body`` uses it.
+
+    Spark shares no work between the branches of a condition, but a lambda's argument is computed only once.
+    """
     return F.transform(F.array(value), body)[0]
 
 

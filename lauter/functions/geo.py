@@ -63,6 +63,7 @@ def z_order(latitude: ColumnOrName = "latitude", longitude: ColumnOrName = "long
 
     def every_other_bit(degrees: ColumnOrName) -> Column:
         step = F.floor((column(degrees) + 180) * ((2**31 - 1) / 360))
+        # Reading binary digits in base 4 puts a zero bit between each two of them.
         return F.conv(F.bin(step), 4, 10).cast("bigint")
 
     return every_other_bit(latitude) * 2 + every_other_bit(longitude)
@@ -88,6 +89,7 @@ def ring_holds(edges: Column, latitude: Column, longitude: Column) -> Column:
     """
 
     def side(edge: Column) -> Column:
+        """Positive if the point lies west of the edge's line, zero if on it."""
         run, rise = edge["lon2"] - edge["lon1"], edge["lat2"] - edge["lat1"]
         return run * (latitude - edge["lat1"]) - rise * (longitude - edge["lon1"])
 

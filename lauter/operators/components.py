@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lauter.operators.joins import join_null_safe
 from lauter.sources.files import materialize
 
+# A task holds this many edges in memory at a time.
 EDGES_PER_CHUNK = 500_000
 
 
@@ -30,6 +31,7 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
         if links.isEmpty():
             break
 
+    # Follow each node through the passes. Going backwards keeps all joins but the last one small.
     labels = merges.pop()
     for earlier in reversed(merges):
         later = labels.select(F.col("node").alias("component"), F.col("component").alias("final"))
@@ -39,6 +41,8 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
 
 
 def _merge_locally(links: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame:
+    """For each ``node``, the ``component`` it merges into: the one of lowest draw that any chunk proposes."""
+
     def merge_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches, edges_per_chunk):
             yield from _local_components(chunk).to_batches()
@@ -70,6 +74,7 @@ def _local_components(edges: pa.Table) -> pa.Table:
     by_draw = np.argsort(draws)
     a, b = np.split(np.argsort(by_draw)[codes], 2)
 
+    # Nodes are now numbered by draw. Hook each root under the lowest one that it touches, then flatten the trees.
     root = np.arange(len(nodes))
     while (root[a] != root[b]).any():
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
@@ -80,6 +85,7 @@ def _local_components(edges: pa.Table) -> pa.Table:
 
 
 def _contract(links: DataFrame, merged: DataFrame) -> DataFrame:
+    """The distinct edges that remain between merged nodes."""
     for end in "ab":
         renamed = merged.select(F.col("node").alias(end), "component")
         links = links.join(renamed, end).drop(end).withColumnRenamed("component", end)

@@ -45,8 +45,9 @@ def page_gate(failed_pages: DataFrame) -> None:
 def count_gate(report: DataFrame) -> None:
     """Raise a ``GateError`` that names the countries whose count differs in a ``reconcile`` report."""
     keys = report.columns[: report.columns.index("actual")]
-    where = F.concat_ws(" ", *[F.col(key).cast("string") for key in keys])
-    name = F.format_string("feed %s: %s (%s of %s)", where, "status", "actual", "expected")
+    where = F.concat_ws(", ", *[F.concat(F.lit(f"{key} "), F.col(key).cast("string")) for key in keys])
+    actual, expected = F.coalesce("actual", F.lit(0)), F.coalesce(F.col("expected").cast("string"), F.lit("no total"))
+    name = F.format_string("%s: %s (%d against %s)", where, "status", actual, expected)
     _raise_if_any(mismatches(report), keys, name, "counts differ from the source")
 
 

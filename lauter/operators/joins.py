@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 
 from lauter.functions.columns import all_of
 
+# The most items, each of about a hundred bytes, that are sent to every executor.
 BROADCAST_ITEMS = 500_000
+
+# Only this many of the hottest keys are salted, which bounds their broadcast. Any other holds under 0.01% of the rows.
 HOT_KEYS = 10_000
 
 

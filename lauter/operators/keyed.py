@@ -1,12 +1,12 @@
 """One row, or a few, per key.
 
-Spark applies a limit on row numbers in every task before the shuffle, so a key's rows are never gathered
-whole and a hot key is harmless. Rows are sorted by their keys, which is fastest with the most varied key first.
+Every operator reduces a key's rows within each task before the shuffle, so a hot key is harmless. Spark sorts
+the rows by their keys to do so, which is fastest with the most varied key first.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lauter.functions.columns import ColumnOrName
@@ -14,19 +14,28 @@ from lauter.operators.joins import join_null_safe, union_all
 
 
 def top_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], k: int, rank: str) -> DataFrame:
-    """The first ``k`` rows of each group, numbered from 1 in the column ``rank``."""
+    """The first ``k`` rows of each group, numbered from 1 in the column ``rank``.
+
+    Spark applies the limit in every task before the shuffle, so a group is never gathered whole.
+    """
     numbered = df.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return numbered.where(F.col(rank) <= k)
 
 
 def latest_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the whole row that is greatest in ``order``. Null is less than any value."""
-    return top_per_group(df, keys, [F.desc(name) for name in order], 1, "_rank").drop("_rank")
+    return _pick(df, keys, order, F.max_by)
 
 
 def earliest_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the whole row that is least in ``order``."""
-    return top_per_group(df, keys, order, 1, "_rank").drop("_rank")
+    return _pick(df, keys, order, F.min_by)
+
+
+def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[str], choose: Callable[..., Column]) -> DataFrame:
+    values = F.struct([name for name in df.columns if name not in keys])
+    picked = df.groupBy(*keys).agg(choose(values, F.struct(*order)).alias("_row"))
+    return picked.select(*keys, "_row.*").select(df.columns)
 
 
 def upsert(existing: DataFrame, batch: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -13,8 +13,13 @@ from lauter.operators.joins import join_null_safe
 from lauter.operators.keyed import top_per_group
 from lauter.sources.files import materialize
 
+# Each grid is this many times finer than the one before.
 _GRID_STEP = 16
+
+# The places along the curve, relative to a point's own, whose distance bounds its search.
 _CURVE_OFFSETS = (-2, -1, 1, 2)
+
+# Added to every radius, so that rounding cannot exclude the point that set it.
 _FLOAT_SLACK_M = 1e-6
 
 
@@ -74,7 +79,11 @@ def _within_radius(searches: DataFrame) -> DataFrame:
 
 
 def _closest(candidates: DataFrame, tie_m: float) -> DataFrame:
-    """The candidates that tie for each id's least distance. The rank filter thins them before the shuffle."""
+    """The candidates that tie for each id's least distance.
+
+    Measured in steps of ``tie_m``, they lie within the three nearest steps that occur. Spark applies that
+    limit before the shuffle, so a point that sees a whole city at the edge of its radius gathers few rows.
+    """
     of_id, distance = Window.partitionBy("id"), F.col("distance_m")
     near = candidates.withColumn("step", F.dense_rank().over(of_id.orderBy(F.floor(distance / tie_m))))
     near = near.where(F.col("step") <= 3).withColumn("least", F.min(distance).over(of_id))

@@ -7,35 +7,40 @@ from pyspark.sql import functions as F
 
 from lauter.functions.columns import any_of
 from lauter.operators.joins import join_null_safe
+from lauter.sources.files import materialize
 
 
 def exact_percentiles(
-    df: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int], band_width: float
+    df: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int], band_widths: Sequence[float]
 ) -> DataFrame:
     """Per group, the number ``n`` of non-null values and, for each named percent p, that of rank ceil(np/100).
 
-    Values are counted in bands of ``band_width``. Running totals over a group's bands show which band
-    holds a wanted rank, and only that band's distinct values are then put in order.
+    Values are counted in bands, and running totals over the bands show which of them holds a wanted
+    rank. Only that band is divided again, by the next of ``band_widths``, and at last into its distinct
+    values. So no window spans more than the parts of one band. Each width must divide the one before.
     """
-    values = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_rows"))
-    values = values.withColumn("_band", F.floor(F.col(value) / band_width))
+    rows, below = F.col("_rows"), F.col("_below")
 
-    def holds(percent: int, before: Column, size: Column) -> Column:
+    def holds(percent: int) -> Column:
         rank = F.expr(f"(n * {percent:d} + 99) div 100")
-        return (before < rank) & (rank <= before + size)
-
-    group, band_rows = Window.partitionBy(*keys), F.col("_band_rows")
-    bands = values.groupBy(*keys, "_band").agg(F.sum("_rows").alias("_band_rows"))
-    bands = bands.withColumns(
-        {"n": F.sum(band_rows).over(group), "_below": F.sum(band_rows).over(group.orderBy("_band")) - band_rows}
-    )
-    wanted = bands.where(any_of(holds(percent, F.col("_below"), band_rows) for percent in percents.values()))
-
-    rows, in_band = F.col("_rows"), Window.partitionBy(*keys, "_band").orderBy(value)
-    ranked = join_null_safe(values, wanted, [*keys, "_band"])
-    ranked = ranked.withColumn("_below", F.col("_below") + F.sum(rows).over(in_band) - rows)
-    picks = [F.max(F.when(holds(p, F.col("_below"), rows), F.col(value))).alias(name) for name, p in percents.items()]
-    return ranked.groupBy(*keys).agg(F.max("n").alias("n"), *picks)
+        return (below < rank) & (rank <= below + rows)
+
+    def holding_a_rank(parts: DataFrame, order: str) -> DataFrame:
+        """Parts come with the count ``_below`` the band that they divide, and leave with that below themselves."""
+        band = Window.partitionBy(*keys, below)
+        n = F.coalesce("n", F.sum(rows).over(band))
+        placed = parts.withColumns({"n": n, "_below": below + F.sum(rows).over(band.orderBy(order)) - rows})
+        return placed.where(any_of(holds(percent) for percent in percents.values()))
+
+    values = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_rows"))
+    values = values.withColumns({"n": F.lit(None).cast("bigint"), "_below": F.lit(0).cast("bigint")})
+    for width in band_widths:
+        banded = materialize(values).withColumn("_band", F.floor(F.col(value) / width))
+        bands = banded.groupBy(*keys, "n", "_below", "_band").agg(F.sum(rows).alias("_rows"))
+        wanted = holding_a_rank(bands, "_band").drop("_rows")
+        values = join_null_safe(banded.drop("n", "_below"), wanted, [*keys, "_band"])
+    picks = [F.max(F.when(holds(percent), F.col(value))).alias(name) for name, percent in percents.items()]
+    return holding_a_rank(values, value).groupBy(*keys).agg(F.max("n").alias("n"), *picks)
 
 
 def rank_by_count(df: DataFrame, keys: Sequence[str], count: str, rank: str, total: str) -> DataFrame:

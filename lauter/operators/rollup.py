@@ -11,7 +11,8 @@ from lauter.operators.joins import union_all
 LEVEL = "grouping_id"
 
 # Levels by their grouping_id, in which a set bit marks a rolled-up dimension.
-CITY_TYPE, CITY, STATE_TYPE, STATE, COUNTRY_TYPE, COUNTRY, TYPE, OVERALL = LEVELS = (0, 1, 2, 3, 6, 7, 14, 15)
+LEVELS = (0, 1, 2, 3, 6, 7, 14, 15)
+CITY_TYPE, CITY, STATE_TYPE, STATE, COUNTRY_TYPE, COUNTRY, TYPE, OVERALL = LEVELS
 
 
 def count_by(df: DataFrame, keys: Sequence[str], counted: str = "id", name: str = COUNT) -> DataFrame:
@@ -61,14 +62,12 @@ def count_changes(moves: DataFrame, measure: str = COUNT) -> DataFrame:
     Both are structs of the group's columns, null if the thing did not or does not exist.
     """
     moved = moves.where(~F.col("before").eqNullSafe(F.col("after")))
-    sides = [F.struct(F.col(side).alias("group"), F.lit(sign).alias("sign")) for side, sign in _SIGNS.items()]
+    signs = {"before": -1, "after": 1}
+    sides = [F.struct(F.col(side).alias("group"), F.lit(sign).alias("sign")) for side, sign in signs.items()]
     signed = moved.select(F.inline(F.array(*sides))).where(F.col("group").isNotNull()).select("group.*", "sign")
     return signed.groupBy(signed.columns[:-1]).agg(F.sum("sign").alias(measure))
 
 
-_SIGNS = {"before": -1, "after": 1}
-
-
 def filter_level() -> Column:
     """The level that a row's dimensions name when null is read as 'all'. It may be none of ``LEVELS``."""
     bits = [F.col(name).isNull().cast("bigint") * 2**bit for bit, name in enumerate(reversed(DIMENSIONS))]

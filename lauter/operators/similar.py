@@ -16,9 +16,11 @@ from lauter.functions.geo import chord_m, cube_of, cubes_around, distance_m, pos
 from lauter.operators.joins import join_null_safe, join_salted
 from lauter.sources.files import materialize
 
-# Listings in a cube -> the classes that a signature keeps beyond that crowd. More are slower but sharper.
+# For cubes of more than so many listings, the classes that a signature keeps. More cost more signatures per
+# listing, but tell more names apart.
 CLASSES_KEPT = {200: 2, 50_000: 3, 2_000_000: 5}
 
+# At this size a listing visits fewer than three cubes on average.
 _CUBE_SIDE_IN_RADII = 5
 _ROWS_PER_SALT = 1_000
 

@@ -11,7 +11,7 @@ from lauter.model import LOAD
 from lauter.operators.gates import GateError, count_gate, mismatches, page_gate
 from lauter.operators.joins import join_null_safe, union_all
 from lauter.operators.pages import load_sizes, plan_pages
-from lauter.plans.control_totals import overall_requests, reconcile_with_source
+from lauter.plans.control_totals import reconcile_with_source
 from lauter.plans.feed_store import FeedStore
 from lauter.plans.fetch import PageFetcher, RetryPolicy
 from lauter.sources import files
@@ -57,7 +57,8 @@ class Bronze:
         if until:
             loads = loads.where(F.col("load_date") <= until)
         unsized = loads.join(self._sizes.read(), LOAD, "left_anti")
-        self._sizes.append(load_sizes(self.source.totals(overall_requests(unsized)), self.page_size))
+        answers = self.source.totals(unsized.withColumn("by_country", F.lit(None).cast("string")))
+        self._sizes.append(load_sizes(answers, self.page_size))
         sizes = self._sizes.read().join(loads, LOAD, "left_semi")
 
         since = loads.agg(F.min("load_date")).first()[0]
@@ -74,7 +75,8 @@ class Bronze:
         A feed passes if that load got all its pages and the stored counts equal its totals, overall
         and per country. The gates' errors are logged and noted; only if ``strict`` are they raised.
         """
-        latest = self.source.loads().groupBy("feed_id").agg(F.max("load_date").alias("load_date"))
+        dates = self.source.loads().groupBy("feed_id").agg(F.max("load_date").alias("load_date"))
+        latest = files.materialize(dates.join(self._sizes.read(), LOAD, "left"))
         failed_pages = self.store.failed_pages().join(latest, LOAD, "left_semi")
         checks = files.materialize(reconcile_with_source(self.store.records(), self.source, latest))
         failing = union_all(mismatches(checks), failed_pages).select("feed_id", F.lit(False).alias("feed_passed"))

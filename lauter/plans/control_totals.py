@@ -16,11 +16,6 @@ from lauter.sources.feeds import FeedSource
 from lauter.sources.files import materialize
 
 
-def overall_requests(loads: DataFrame) -> DataFrame:
-    """For each load, the request for the count of the whole feed."""
-    return loads.select(*LOAD, F.lit(None).cast("string").alias("by_country"))
-
-
 def look_up_totals(source: FeedSource, requests: DataFrame) -> DataFrame:
     """Ask once for each of ``requests`` (feed_id, load_date, by_country); ``expected`` is the usable total."""
     answers = source.totals(requests.select(*LOAD, "by_country").distinct())
@@ -36,12 +31,13 @@ def count_raw_by_country(documents: DataFrame, within: Sequence[str] = ()) -> Da
 def reconcile_with_source(records: DataFrame, source: FeedSource, loads: DataFrame) -> DataFrame:
     """Compare the counts of ``records`` (feed_id, payload) with the totals of ``loads``, one to a feed.
 
-    Every feed has a row of ``scope`` 'overall', which also shows a country that is missing altogether,
-    and one of scope 'country' for each country that is stored or has a usable total.
+    Every feed has a row of ``scope`` 'overall' against the ``total`` by which its load was planned. That row
+    also shows a country that is missing altogether, or a load that could not be planned. For the rows of
+    scope 'country', the source is asked about every country that is stored or that it is known to count.
     """
     by_country = materialize(count_raw_by_country(records, within=["feed_id"]))
     by_feed = by_country.groupBy("feed_id").agg(F.sum("actual").alias("actual"))
-    feed_totals = look_up_totals(source, overall_requests(loads))
+    feed_totals = loads.withColumnRenamed("total", "expected")
 
     stored = by_country.select("feed_id", F.col("country").alias("by_country")).dropna().join(loads, "feed_id")
     counted = source.counted_countries().join(loads, LOAD, "left_semi")

@@ -1,7 +1,8 @@
 """The daily run: bronze, silver and gold in order, each layer reading what the one before wrote."""
 
+import datetime
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -49,8 +50,16 @@ class RunOptions:
     history_table: str | None = None
 
 
+@dataclass(frozen=True)
+class Progress:
+    """The day of the latest run, and those of its layers that have finished."""
+
+    day: datetime.date | None = None
+    finished: tuple[str, ...] = ()
+
+
 class DailyRun:
-    """The three layers under ``output``, with a lasting record of those finished for the source's latest day."""
+    """The three layers under ``output``, with a lasting record of how far the latest day has come."""
 
     def __init__(self, spark: SparkSession, source: FeedSource, output: str, options: RunOptions = RunOptions()):
         self.spark = spark
@@ -58,32 +67,42 @@ class DailyRun:
         self.bronze = Bronze(spark, source, f"{output}/bronze", options.retry)
         self.silver = PathTable(spark, f"{output}/silver", options.partition_by, options.table_format)
         self.gold = Gold(spark, f"{output}/gold", options.table_format)
-        self.day = source.loads().agg(F.max("load_date")).first()[0]
-        self._progress = f"{output}/progress.json"
+        self._progress_note = f"{output}/progress.json"
 
-    def finished_layers(self) -> list[str]:
-        """The layers that have finished for the day."""
-        note = files.read_note(self.spark, self._progress)
-        return note["finished"] if note and note["day"] == str(self.day) else []
+    def progress(self) -> Progress:
+        """How far the runs into this folder have come."""
+        note = files.read_note(self.spark, self._progress_note)
+        if not note:
+            return Progress()
+        return Progress(note["day"] and datetime.date.fromisoformat(note["day"]), tuple(note["finished"]))
 
     def run(self, layers: Sequence[str] = LAYERS, redo: bool = False) -> None:
-        """Run the given layers. Finished ones are skipped unless ``redo``, which also reopens those after them."""
+        """Run the given layers. Finished ones are skipped unless ``redo``, which also reopens those after them.
+
+        Bronze starts a new day if the source has one. Without bronze, the source is not consulted.
+        """
         if unknown := set(layers) - set(LAYERS):
             raise ValueError(f"Unknown layers {sorted(unknown)}; choose from {LAYERS}")
-        steps = (self._run_bronze, self._run_silver, self._run_gold)
-        for position, (layer, step) in enumerate(zip(LAYERS, steps)):
-            finished = self.finished_layers()
-            if layer not in layers or (layer in finished and not redo):
-                continue
-            if len(finished) < position:
-                raise LayerNotReadyError(f"Cannot run {layer}: {LAYERS[len(finished)]} is unfinished for {self.day}")
-            log.info("Running %s for %s", layer, self.day)
-            self._note_finished(LAYERS[:position])
-            step()
-            self._note_finished(LAYERS[: position + 1])
-
-    def _note_finished(self, layers: Sequence[str]) -> None:
-        files.write_note(self.spark, self._progress, {"day": str(self.day), "finished": list(layers)})
+        if "bronze" in layers:
+            day = self.bronze.source.loads().agg(F.max("load_date")).first()[0]
+            if day != self.progress().day:
+                self._note(day, finished=())
+        steps = {"bronze": self._run_bronze, "silver": self._run_silver, "gold": self._run_gold}
+        for layer in sorted(layers, key=LAYERS.index):
+            if redo or layer not in self.progress().finished:
+                self._run_layer(layer, steps[layer])
+
+    def _run_layer(self, layer: str, step: Callable[[], None]) -> None:
+        progress, earlier = self.progress(), LAYERS[: LAYERS.index(layer)]
+        if unfinished := [name for name in earlier if name not in progress.finished]:
+            raise LayerNotReadyError(f"Cannot run {layer}: {unfinished[0]} is unfinished")
+        log.info("Running %s for %s", layer, progress.day)
+        self._note(progress.day, earlier)
+        step()
+        self._note(progress.day, (*earlier, layer))
+
+    def _note(self, day: datetime.date | None, finished: Sequence[str]) -> None:
+        files.write_note(self.spark, self._progress_note, {"day": day and day.isoformat(), "finished": finished})
 
     def _run_bronze(self) -> None:
         self.bronze.ingest()
@@ -93,9 +112,9 @@ class DailyRun:
 
     def _run_silver(self) -> None:
         refresh_silver(self.bronze.passed_records(), self.silver, keep=["feed_id"])
-        if self.options.history_table and self.day:
+        if self.options.history_table and (day := self.progress().day):
             snapshot = self.silver.read().select("feed_id", "id", *TRACKED_FIELDS)
-            History(self.spark, self.options.history_table).record(snapshot, self.day)
+            History(self.spark, self.options.history_table).record(snapshot, day)
 
     def _run_gold(self) -> None:
         self.gold.publish(self.silver.read())

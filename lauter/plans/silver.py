@@ -45,7 +45,7 @@ def validate(objects: DataFrame) -> DataFrame:
     def verdict(outcome: str, bad_field: Column | None = None) -> Column:
         return F.struct(F.lit(outcome).alias("outcome"), F.lit(bad_field).cast("string").alias("bad_field"))
 
-    def judge(fields: Column) -> Column:
+    def check(fields: Column) -> Column:
         bad_field = F.get(wrongly_typed(fields), 0)
         return (
             F.when(fields.isNull(), verdict("unparsed"))
@@ -55,7 +55,7 @@ def validate(objects: DataFrame) -> DataFrame:
         )
 
     # As the output of a generator, the verdict is not computed again by a filter on it.
-    return objects.select("*", F.inline(F.array(let(parse_object("payload"), judge))))
+    return objects.select("*", F.inline(F.array(let(parse_object("payload"), check))))
 
 
 def merge_into_silver(snapshot: DataFrame, silver: CatalogTable) -> DataFrame:

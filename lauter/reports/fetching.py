@@ -86,7 +86,7 @@ def fetch_health(responses: DataFrame) -> DataFrame:
         )
     )
     timed = responses.select(*RESPONSE, "elapsed_ms").distinct()
-    times = exact_percentiles(timed, keys, "elapsed_ms", {"p50_ms": 50, "p95_ms": 95}, band_width=2**16)
+    times = exact_percentiles(timed, keys, "elapsed_ms", {"p50_ms": 50, "p95_ms": 95}, band_widths=[2**16])
     return counts.join(times.drop("n"), keys, "left")
 
 

@@ -90,16 +90,16 @@ def state_verdicts(records: DataFrame, outlines: DataFrame) -> DataFrame:
 
 def city_outliers(records: DataFrame, min_points: int = 5, max_km: float = 100.0) -> DataFrame:
     """The points more than ``max_km`` from their city's exact median latitude and longitude."""
-    points = materialize(located(records).where(F.col("city").isNotNull()).select("record_no", *PLACE, *COORDINATES))
+    points = located(records).where(F.col("city").isNotNull())
     values = points.unpivot(PLACE, COORDINATES, "axis", "degrees")
-    medians = exact_percentiles(values, [*PLACE, "axis"], "degrees", {"median": 50}, band_width=2**-12)
+    medians = exact_percentiles(values, [*PLACE, "axis"], "degrees", {"median": 50}, band_widths=[2**-8, 2**-26])
     centres = (
         medians.where(F.col("n") >= min_points)
         .groupBy(PLACE)
         .agg(*[F.max(F.when(F.col("axis") == axis, F.col("median"))).alias(f"city_{axis}") for axis in COORDINATES])
     )
     distance_km = distance_m(position(), position("city_latitude", "city_longitude")) / 1000
-    far = join_null_safe(points, centres, PLACE).where(distance_km > max_km)
+    far = join_null_safe(points, broadcast_if_small(materialize(centres)), PLACE).where(distance_km > max_km)
     return far.select("record_no", "city_latitude", "city_longitude", distance_km.alias("distance_km"))
 
 

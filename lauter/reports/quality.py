@@ -96,7 +96,7 @@ def partition_layouts(records: DataFrame, small_rows: int = 100) -> DataFrame:
         F.max("rows").alias("max_rows"),
         (F.max("rows") / F.sum("rows")).alias("max_share"),
     )
-    medians = exact_percentiles(partitions, ["depth"], "rows", {"median_rows": 50}, band_width=2**16)
+    medians = exact_percentiles(partitions, ["depth"], "rows", {"median_rows": 50}, band_widths=[2**16])
     return summary.join(medians, "depth").select(
         "depth", F.col("n").alias("partitions"), "small_partitions", "median_rows", "max_rows", "max_share"
     )

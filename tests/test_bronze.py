@@ -67,13 +67,23 @@ def test_gates_fire_after_the_report_is_written_and_spare_other_feeds(spark, tmp
     recording = Recording().load(1, 1, [brewery("a")]).load(2, 1, THREE_PAGES, failures={3: 2})
     bronze = Bronze(spark, recording.source(spark), str(tmp_path))
     bronze.ingest()
-    with pytest.raises(GateError, match=r"(?s)feed 2 on 2025-03-01: page 3.*Aland.*short \(100 of 120\)"):
+    with pytest.raises(GateError, match=r"(?s)feed 2 on 2025-03-01: page 3.*Aland.*short \(100 against 120\)"):
         bronze.verify(strict=True)
     assert set(rows(bronze.report(), "feed_id", "feed_passed")) == {(1, True), (2, False)}
     assert rows(bronze.passed_records(), "feed_id", "id") == [(1, "a")]
     assert len(json.loads((tmp_path / "gate_errors.json").read_text())["errors"]) == 2
 
 
+def test_a_load_that_could_not_be_planned_fails_even_if_the_counts_agree(spark, tmp_path):
+    recording = Recording().load(1, 1, [brewery("a")]).load(1, 2, [brewery("a")])
+    recovered_source = recording.source(spark)
+    for answer in recording.totals[2:]:
+        answer["status"] = None
+    Bronze(spark, recording.source(spark), str(tmp_path)).ingest()
+    report = Bronze(spark, recovered_source, str(tmp_path)).verify()
+    assert rows(report, "country", "status", "feed_passed") == [(None, "unexpected", False), ("Aland", "ok", False)]
+
+
 def test_pruning_trusts_only_whole_loads_and_deleting_spans_feeds(spark, tmp_path):
     a, b = brewery("a"), brewery("b")
     recording = Recording().load(1, 1, [a, b]).load(1, 2, [a]).load(2, 1, [a, b]).load(2, 2, [a], total=2)

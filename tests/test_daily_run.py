@@ -4,7 +4,7 @@ import pytest
 
 from lauter.cli import main
 from lauter.model import COUNT
-from lauter.plans.daily import LAYERS, DailyRun, LayerNotReadyError, raw_store
+from lauter.plans.daily import LAYERS, DailyRun, LayerNotReadyError, Progress, raw_store
 from lauter.plans.drills import stop_during_silver
 from lauter.plans.gold import Gold
 from lauter.sources.tables import UnfinishedTableError, work_table_name
@@ -24,7 +24,7 @@ def test_a_run_that_stopped_in_silver_is_finished_without_bronze(spark, tmp_path
 
     source = recording.source(spark)
     run = DailyRun(spark, source, str(tmp_path))
-    assert run.finished_layers() == ["bronze"]
+    assert run.progress() == Progress(day(1), ("bronze",))
     with pytest.raises(UnfinishedTableError):
         run.silver.read()
     with pytest.raises(LayerNotReadyError, match="silver is unfinished"):
@@ -36,9 +36,11 @@ def test_a_run_that_stopped_in_silver_is_finished_without_bronze(spark, tmp_path
 
     all_files = data_files(tmp_path)
     run.run()
-    assert (run.finished_layers(), data_files(tmp_path)) == (list(LAYERS), all_files)
-    run.run(["silver"], redo=True)
-    assert run.finished_layers() == ["bronze", "silver"]
+    assert (run.progress().finished, data_files(tmp_path)) == (LAYERS, all_files)
+
+    next_morning = DailyRun(spark, recording.load(1, 2, []).source(spark), str(tmp_path))
+    next_morning.run(["silver"], redo=True)
+    assert next_morning.progress() == Progress(day(1), ("bronze", "silver"))
 
 
 def test_a_strict_run_stops_before_silver(spark, tmp_path):

@@ -78,12 +78,12 @@ def test_moves_adjust_counts_and_emptied_groups_go(spark):
     assert rows(add_counts(counts, changes, ["city"])) == [(None, 1, 0), ("B", 3, 2)]
 
 
-@pytest.mark.parametrize("band_width", [0.5, 7, 10_000])
-def test_percentiles_are_exact_for_any_band_width(spark, band_width):
+@pytest.mark.parametrize("widths", [[0.5], [7], [10_000], [32, 4]], ids=str)
+def test_percentiles_are_exact_for_any_band_widths(spark, widths):
     draw = random.Random(1)
     groups = {key: [draw.randrange(-40, 40) for _ in range(size)] for key, size in [(None, 200), ("a", 21), ("b", 1)]}
     values = [(key, value) for key, members in groups.items() for value in [*members, None]]
-    found = exact_percentiles(frame(spark, "key string, v int", values), ["key"], "v", {"m": 50, "h": 95}, band_width)
+    found = exact_percentiles(frame(spark, "key string, v int", values), ["key"], "v", {"m": 50, "h": 95}, widths)
     assert rows(found) == in_order(
         (key, len(members), *[sorted(members)[math.ceil(len(members) * p / 100) - 1] for p in (50, 95)])
         for key, members in groups.items()

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lauter.operators.joins import broadcast_if_small, join_null_safe
-from lauter.operators.keyed import delete_keys, latest_by_key
+from lauter.operators.keyed import delete_keys, latest_by_key, top_per_group
 from lauter.queries.catalog import all_queries
 from tests.helpers import final_plan
 
@@ -50,9 +50,12 @@ def test_range_conditions_become_equi_joins_in_the_jvm(plan_of, name):
     assert not re.search("Cartesian|NestedLoop|Python|InArrow", plan_of(name))
 
 
-def test_a_key_is_cut_to_one_row_before_the_shuffle(skewed):
-    plan = final_plan(latest_by_key(skewed.where("id < 100"), ["key"], ["id"]))
-    assert re.search(r"WindowGroupLimit .*, 1, Partial", plan.split("Exchange")[1])
+def test_the_rows_of_a_key_are_reduced_before_the_shuffle(skewed):
+    def before_the_shuffle(df):
+        return final_plan(df.where("key = 'hot'")).split("Exchange")[1]
+
+    assert "partial_max_by" in before_the_shuffle(latest_by_key(skewed, ["key"], ["id"]))
+    assert "3, Partial" in before_the_shuffle(top_per_group(skewed, ["key"], ["v"], 3, "rank"))
 
 
 @pytest.mark.parametrize(
