@@ -1,6 +1,7 @@
 """A Spark session for the command line and tests. The library itself works with any session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -31,3 +32,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Get or create a session. Without a ``master``, that of ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("lauter").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def overridden(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting for the length of a ``with`` block, where Spark has no option for a single query."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)

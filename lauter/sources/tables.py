@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lauter.session import overridden
 from lauter.sources import files
 
 _MIN_TASK_BYTES = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
@@ -44,13 +45,8 @@ def clustered(df: DataFrame, partition_by: Sequence[str]) -> Iterator[DataFrame]
     if not partition_by:
         yield df
         return
-    settings = df.sparkSession.conf
-    before = settings.get(_MIN_TASK_BYTES)
-    settings.set(_MIN_TASK_BYTES, "1k")
-    try:
+    with overridden(df.sparkSession, _MIN_TASK_BYTES, "1k"):
         yield df.hint("rebalance", *partition_by)
-    finally:
-        settings.set(_MIN_TASK_BYTES, before)
 
 
 def refuse_own_input(df: DataFrame, path: str) -> None:

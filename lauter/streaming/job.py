@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lauter.session import overridden
 from lauter.sources.files import work_folder
 from lauter.sources.inputs import SCHEMAS, read_input
 from lauter.sources.tables import no_rows
 from lauter.streaming.upserts import UpsertTable
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 class StreamJob(ABC):
     """A job that keeps its tables and its progress under ``path``. Started again, it goes on where it was.
@@ -96,11 +99,19 @@ def replay(job: StreamJob, data_dir: str, waves: int = 3) -> DataFrame:
     and resumes from its saved progress for the next.
     """
     landing = work_folder(job.spark, "landing")
-    for name in job.inputs:
-        table = read_input(job.spark, data_dir, name)
+    tables = [read_input(job.spark, data_dir, name) for name in job.inputs]
+    for name, table in zip(job.inputs, tables):
         wave = F.pmod(F.xxhash64(*table.columns), F.lit(waves))
         table.withColumn("wave", wave).write.partitionBy("wave").parquet(f"{landing}/{name}")
-    for last_wave in range(waves):
-        arrived = "wave={" + ",".join(map(str, range(last_wave + 1))) + "}"
-        job.catch_up(*job.open(*[f"{landing}/{name}/{arrived}" for name in job.inputs]))
+
+    with overridden(job.spark, _SHUFFLE_PARTITIONS, str(_state_partitions(job.spark, tables))):
+        for last_wave in range(waves):
+            arrived = "wave={" + ",".join(map(str, range(last_wave + 1))) + "}"
+            job.catch_up(*job.open(*[f"{landing}/{name}/{arrived}" for name in job.inputs]))
     return job.read()
+
+
+def _state_partitions(spark: SparkSession, tables: Sequence[DataFrame]) -> int:
+    """The session's shuffle partitions, or fewer for small tables: every batch commits each one, even if empty."""
+    useful = max(spark.sparkContext.defaultParallelism, sum(table.rdd.getNumPartitions() for table in tables))
+    return min(useful, int(spark.conf.get(_SHUFFLE_PARTITIONS)))
