@@ -118,7 +118,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
 
     run = commands.add_parser("run", help="run the daily layers, going on from where an earlier run stopped")
-    run.add_argument("source", help="a feed's base URL, or a folder with recorded api_totals and api_pages")
+    run.add_argument("source", help="a feed's base URL, a CSV file of feeds, or a folder of recorded answers")
     run.add_argument("output", help="the folder for bronze, silver and gold")
     run.add_argument("--layers", nargs="+", choices=LAYERS, default=LAYERS, help="run only these layers")
     run.add_argument("--redo", action="store_true", help="run layers again that have finished for the day")

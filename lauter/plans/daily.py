@@ -123,7 +123,7 @@ class DailyRun:
 def run_daily(
     spark: SparkSession, source: str, output: str, layers: Sequence[str] = LAYERS, options: RunOptions = RunOptions()
 ) -> DailyRun:
-    """Run the layers from a feed's URL or a folder of recordings into ``output``; returns the run and its tables."""
+    """Run the layers from a location that ``open_source`` knows into ``output``; returns the run and its tables."""
     daily = DailyRun(spark, open_source(spark, source), output, options)
     daily.run(layers)
     return daily

@@ -59,5 +59,5 @@ class PageFetcher:
             self._request(failing.where(F.col("attempt") == tried), attempt=tried + 1)
 
     def _request(self, pages: DataFrame, attempt: int) -> None:
-        requests = pages.select(*PAGE, F.lit(attempt).alias("attempt"))
-        self._log.append(with_outcome(self.source.pages(requests)))
+        for requests in self.source.portions(pages.select(*PAGE, F.lit(attempt).alias("attempt"))):
+            self._log.append(with_outcome(self.source.pages(requests)))

@@ -1,5 +1,6 @@
 """What the bronze layer needs from paginated feeds, and a source that replays recorded answers."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -26,6 +27,9 @@ class FeedSource(Protocol):
     def pages(self, requests: DataFrame) -> DataFrame:
         """Answer requests (feed_id, load_date, page, attempt)."""
 
+    def portions(self, requests: DataFrame) -> Iterator[DataFrame]:
+        """Divide page requests into portions whose answers are worth saving before the next is sent."""
+
     def wait(self, seconds: float) -> None:
         """Leave the feeds alone for a while."""
 
@@ -56,6 +60,9 @@ class RecordedSource:
         # Bodies compress so well that their size on disk would tempt Spark to broadcast them.
         return requests.join(_one_answer_each(self.recorded_pages, RESPONSE).hint("merge"), RESPONSE, "left")
 
+    def portions(self, requests: DataFrame) -> Iterator[DataFrame]:
+        yield requests
+
     def wait(self, seconds: float) -> None:
         """A recording needs no rest."""
 

@@ -2,6 +2,7 @@
 
 import datetime
 import time
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,18 +10,24 @@ from pyspark.sql import functions as F
 
 from lauter.functions.responses import page_request, total_request
 from lauter.sources.feeds import FeedSource, RecordedSource
+from lauter.sources.files import materialize
 from lauter.sources.http import Answer, HttpPolicy, Transport, http_get, send_requests
 from lauter.sources.tables import no_rows
 
 
 @dataclass(frozen=True)
 class LiveSource:
-    """Today's load of each of ``feeds`` (feed_id, base_url), fetched by the executors."""
+    """Today's load of each of ``feeds`` (feed_id, base_url), fetched by the executors.
+
+    A large feed takes hours at a polite rate. It is fetched ``pages_per_portion`` at a time, so that a
+    lost executor or a stopped run repeats only minutes of requests.
+    """
 
     feeds: DataFrame
     load_date: datetime.date
     policy: HttpPolicy = HttpPolicy()
     transport: Transport = http_get
+    pages_per_portion: int = 10_000
 
     def loads(self) -> DataFrame:
         return self.feeds.select("feed_id", F.lit(self.load_date).alias("load_date"))
@@ -35,6 +42,12 @@ class LiveSource:
     def pages(self, requests: DataFrame) -> DataFrame:
         return self._send(requests, page_request("page"))
 
+    def portions(self, requests: DataFrame) -> Iterator[DataFrame]:
+        due, portion = materialize(requests), F.ceil(F.col("page") / self.pages_per_portion)
+        # A total has at most nine digits, which limits the number of portions.
+        for number in sorted(due.agg(F.collect_set(portion)).first()[0]):
+            yield due.where(portion == number)
+
     def wait(self, seconds: float) -> None:
         time.sleep(seconds)
 
@@ -71,8 +84,17 @@ def _play_back(request: dict, timeout: float) -> Answer:
 
 
 def open_source(spark: SparkSession, location: str, policy: HttpPolicy = HttpPolicy()) -> FeedSource:
-    """The source at ``location``: the base URL of one live feed, or a folder of recordings."""
-    if not location.startswith(("http://", "https://")):
+    """The source at ``location``.
+
+    That is the base URL of one live feed, a CSV file that lists many under the header ``feed_id,base_url``,
+    or a folder of recordings.
+    """
+    if location.startswith(("http://", "https://")):
+        feeds = spark.range(1, 2).select(F.col("id").alias("feed_id"), F.lit(location).alias("base_url"))
+    elif location.endswith(".csv"):
+        feeds = spark.read.csv(location, "feed_id bigint, base_url string", header=True, mode="FAILFAST")
+        if feeds.dropna().select("feed_id").distinct().count() != feeds.count():
+            raise ValueError(f"{location} must give every feed an id of its own and a base URL")
+    else:
         return RecordedSource.at(spark, location)
-    feed = spark.range(1, 2).select(F.col("id").alias("feed_id"), F.lit(location).alias("base_url"))
-    return LiveSource(feed, datetime.datetime.now(datetime.timezone.utc).date(), policy)
+    return LiveSource(feeds, datetime.datetime.now(datetime.UTC).date(), policy)

@@ -99,19 +99,20 @@ def replay(job: StreamJob, data_dir: str, waves: int = 3) -> DataFrame:
     and resumes from its saved progress for the next.
     """
     landing = work_folder(job.spark, "landing")
-    tables = [read_input(job.spark, data_dir, name) for name in job.inputs]
-    for name, table in zip(job.inputs, tables):
+    for name in job.inputs:
+        table = read_input(job.spark, data_dir, name)
         wave = F.pmod(F.xxhash64(*table.columns), F.lit(waves))
         table.withColumn("wave", wave).write.partitionBy("wave").parquet(f"{landing}/{name}")
 
-    with overridden(job.spark, _SHUFFLE_PARTITIONS, str(_state_partitions(job.spark, tables))):
+    with overridden(job.spark, _SHUFFLE_PARTITIONS, str(_state_partitions(job.spark, landing, waves))):
         for last_wave in range(waves):
             arrived = "wave={" + ",".join(map(str, range(last_wave + 1))) + "}"
             job.catch_up(*job.open(*[f"{landing}/{name}/{arrived}" for name in job.inputs]))
     return job.read()
 
 
-def _state_partitions(spark: SparkSession, tables: Sequence[DataFrame]) -> int:
-    """The session's shuffle partitions, or fewer for small tables: every batch commits each one, even if empty."""
-    useful = max(spark.sparkContext.defaultParallelism, sum(table.rdd.getNumPartitions() for table in tables))
+def _state_partitions(spark: SparkSession, landing: str, waves: int) -> int:
+    """The session's shuffle partitions, or fewer for a small input: every batch commits each one, even if empty."""
+    landed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(landing).inputFiles()
+    useful = max(spark.sparkContext.defaultParallelism, len(landed) // waves)
     return min(useful, int(spark.conf.get(_SHUFFLE_PARTITIONS)))

@@ -8,8 +8,11 @@ import urllib.request
 from itertools import pairwise
 from urllib.parse import parse_qs, urlsplit
 
+import pytest
+from pyspark.errors import PythonException
+
 from lauter.plans.bronze import Bronze
-from lauter.plans.fetch import RetryPolicy
+from lauter.plans.fetch import PageFetcher, RetryPolicy
 from lauter.sources.feeds import RecordedSource
 from lauter.sources.http import HttpPolicy, http_get, send_requests
 from lauter.sources.live import LiveSource, open_source
@@ -97,6 +100,33 @@ def test_a_live_feed_is_ingested_and_verified(spark, tmp_path):
     assert rows(bronze.fetcher.responses(), "page", "error") == [(1, None), (2, None), (2, "no_answer"), (3, None)]
 
 
+def test_a_fetch_that_dies_keeps_its_finished_portions(spark, tmp_path):
+    def dying(request, timeout):
+        if request["page"] == 4:
+            raise RuntimeError("stopped partway")
+        return 200, '[{"id": "before"}]'
+
+    def fetch_with(transport):
+        feeds = frame(spark, "feed_id bigint, base_url string", [(1, "https://feed.example")])
+        source = LiveSource(feeds, day(1), transport=transport, pages_per_portion=2)
+        fetcher = PageFetcher(spark, source, str(tmp_path / "log"))
+        fetcher.fetch(frame(spark, "feed_id bigint, load_date date, page int", [(1, day(1), n) for n in range(1, 6)]))
+        return [json.loads(body)[0]["id"] for _, body in rows(fetcher.responses(), "page", "body")]
+
+    with pytest.raises(PythonException, match="stopped partway"):
+        fetch_with(dying)
+    assert fetch_with(lambda request, timeout: (200, '[{"id": "after"}]')) == ["before"] * 2 + ["after"] * 3
+
+
+def test_a_list_of_feeds_needs_distinct_ids(spark, tmp_path):
+    listing = tmp_path / "feeds.csv"
+    listing.write_text("feed_id,base_url\n1,https://a.example\n2,https://b.example\n")
+    assert rows(open_source(spark, str(listing)).loads(), "feed_id") == [(1,), (2,)]
+    listing.write_text("feed_id,base_url\n1,https://a.example\n1,https://b.example\n")
+    with pytest.raises(ValueError, match="id of its own"):
+        open_source(spark, str(listing))
+
+
 def test_a_location_opens_as_a_live_feed_or_as_recordings(spark, empty_dir):
     assert rows(open_source(spark, "https://feed.example/v1").feeds) == [(1, "https://feed.example/v1")]
     assert isinstance(open_source(spark, empty_dir), RecordedSource)
