@@ -4,15 +4,17 @@ Listings meet in cubes of a few hundred metres. A crowded cube is split by name
 is divided into classes, and since an edit touches at most two of them, two similar names are equal
 once the touched classes are left out. Each way of leaving out that many classes gives a signature.
 Unlike a name's segments, every signature draws on the whole name, so common endings do no harm.
+Only a few numbers travel with each signature. Names and positions are looked up for the pairs that remain.
 """
 
+from collections.abc import Mapping
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lauter.functions.columns import let
-from lauter.functions.geo import chord_m, cube_of, cubes_around, distance_m, position
+from lauter.functions.geo import cube_of, cubes_around, distance_m, position
 from lauter.operators.joins import join_null_safe, join_salted
 from lauter.sources.files import materialize
 
@@ -22,42 +24,75 @@ CLASSES_KEPT = {200: 2, 50_000: 3, 2_000_000: 5}
 
 # At this size a listing visits fewer than three cubes on average.
 _CUBE_SIDE_IN_RADII = 5
+_ROUNDING_MARGIN = 1.001
 _ROWS_PER_SALT = 1_000
 
 
 def similar_neighbours(
-    listings: DataFrame, max_distance_m: float, max_edits: int, classes_kept: dict[int, int] = CLASSES_KEPT
+    listings: DataFrame, max_distance_m: float, max_edits: int, classes_kept: Mapping[int, int] = CLASSES_KEPT
 ) -> DataFrame:
     """All pairs of ``listings`` (id, name, latitude, longitude) that are both close and alike in name.
 
     Returns ``id_a`` < ``id_b``, ``name_edits`` and ``distance_m``. ``classes_kept`` affects only speed.
     """
-    side, reach = F.lit(_CUBE_SIDE_IN_RADII * max_distance_m), F.lit(max_distance_m * 1.001)
-    placed = materialize(listings.select("id", "name", position().alias("position")))
-    residents = placed.withColumn("cube", cube_of("position", side))
-    visitors = placed.withColumn("cube", F.explode(cubes_around("position", reach, side)))
-    crowds = residents.groupBy("cube").agg(F.count("*").alias("crowd")).where(F.col("crowd") > min(classes_kept))
-
-    def in_blocks(rows: DataFrame, suffix: str) -> DataFrame:
-        signatures = F.posexplode(_signatures(max_edits, classes_kept)).alias("signature_no", "signature")
-        signed = join_null_safe(rows, crowds, ["cube"], "left").select("*", signatures)
-        carried = [F.col(name).alias(f"{name}_{suffix}") for name in ("id", "name", "position", "signature_no")]
-        return signed.select(F.xxhash64("cube", "signature").alias("block"), *carried)
-
-    met = join_salted(in_blocks(residents, "a"), in_blocks(visitors, "b"), "block", "id_a", _ROWS_PER_SALT)
-    # Equal names share every signature; the first is enough.
-    first_meeting = (F.col("signature_no_a") == 0) | (F.col("name_a") != F.col("name_b"))
-    pairs = met.where(first_meeting & (F.col("id_a") < F.col("id_b")) & (chord_m("position_a", "position_b") <= reach))
+    # The numbers are fixed by the checkpoint, so a retried task cannot change them.
+    derived = {"no": F.monotonically_increasing_id(), "bigrams": _bigrams(), "position": position()}
+    placed = materialize(listings.withColumns(derived).select("id", "name", *derived))
+    visits = _visits(placed, max_distance_m * _ROUNDING_MARGIN)
+    pairs = _candidates(visits, max_edits, classes_kept)
+    for side in "ab":
+        details = placed.select([F.col(name).alias(f"{name}_{side}") for name in ("no", "id", "name", "position")])
+        pairs = pairs.join(details, f"no_{side}")
     measured = pairs.select(
-        "id_a",
-        "id_b",
+        F.least("id_a", "id_b").alias("id_a"),
+        F.greatest("id_a", "id_b").alias("id_b"),
         F.levenshtein("name_a", "name_b", max_edits).alias("name_edits"),
         distance_m("position_a", "position_b").alias("distance_m"),
     )
-    return measured.where((F.col("name_edits") >= 0) & (F.col("distance_m") <= max_distance_m)).distinct()
+    return measured.where((F.col("distance_m") <= max_distance_m) & (F.col("name_edits") >= 0))
 
 
-def _signatures(max_edits: int, classes_kept: dict[int, int]) -> Column:
+def _visits(placed: DataFrame, reach_m: float) -> DataFrame:
+    """Each listing in every occupied ``cube`` within its reach, with the size of the ``crowd`` at home there."""
+    side = F.lit(_CUBE_SIDE_IN_RADII * reach_m)
+    home = cube_of("position", side)
+    crowds = placed.groupBy(home.alias("cube")).agg(F.count("*").alias("crowd"))
+    visits = placed.withColumn("cube", F.explode(cubes_around("position", F.lit(reach_m), side)))
+    return join_null_safe(visits.withColumn("at_home", F.col("cube") == home), crowds, ["cube"])
+
+
+def _candidates(visits: DataFrame, max_edits: int, classes_kept: Mapping[int, int]) -> DataFrame:
+    """The pairs ``no_a`` < ``no_b`` that share a block, which is a signature in the home cube of the first."""
+    blocks = F.transform(_signatures(max_edits, classes_kept), lambda signature: F.xxhash64("cube", signature))
+    signed = materialize(visits.select("no", "bigrams", "at_home", blocks.alias("blocks")))
+
+    def as_side(rows: DataFrame, side: str) -> DataFrame:
+        return rows.select(
+            F.explode("blocks").alias("block"),
+            F.col("no").alias(f"no_{side}"),
+            F.col("bigrams").alias(f"bigrams_{side}"),
+            F.get("blocks", 0).alias(f"first_{side}"),
+        )
+
+    met = join_salted(as_side(signed.where("at_home"), "a"), as_side(signed, "b"), "block", "no_a", _ROWS_PER_SALT)
+    # An edit removes two bigrams at most and adds two at most.
+    may_be_alike = F.bit_count(F.col("bigrams_a").bitwiseXOR(F.col("bigrams_b"))) <= 4 * max_edits
+    # Equal names share every block; the first is enough.
+    met_before = (F.col("first_a") == F.col("first_b")) & (F.col("block") != F.col("first_a"))
+    return met.where((F.col("no_a") < F.col("no_b")) & may_be_alike & ~met_before).select("no_a", "no_b").distinct()
+
+
+def _bigrams() -> Column:
+    """The pairs of adjacent characters in ``name``, hashed into a set of 64 bits."""
+
+    def with_bigram(bits: Column, start: Column) -> Column:
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(F.substring("name", start, 2)))
+        return bits.bitwiseOR(bit)
+
+    return F.aggregate(F.sequence(F.lit(1), F.length("name")), F.lit(0).cast("bigint"), with_bigram)
+
+
+def _signatures(max_edits: int, classes_kept: Mapping[int, int]) -> Column:
     """The signatures of ``name`` that suit the cube's ``crowd``; a single shared one if there is no crowd."""
 
     def keeping(kept: int) -> Column:
