@@ -10,7 +10,7 @@ from lauter.operators.gates import GateError
 from lauter.plans.daily import LAYERS, DailyRun, LayerNotReadyError, RunOptions, raw_store
 from lauter.plans.fetch import RetryPolicy
 from lauter.plans.history import SNAPSHOT_DATE, History
-from lauter.queries.catalog import all_queries
+from lauter.queries.catalog import all_queries, parameters_of, parse_parameters
 from lauter.session import STREAM_SETTINGS, build_session
 from lauter.sources.http import HttpPolicy
 from lauter.sources.inputs import SCHEMAS
@@ -60,6 +60,7 @@ def _run(args: argparse.Namespace) -> None:
         retry=RetryPolicy(args.attempts, args.retry_pause),
         strict=args.strict,
         prune=args.prune,
+        validate=args.validate,
         partition_by=PLACE[: args.depth],
         table_format=args.format,
         history_table=args.history,
@@ -76,10 +77,16 @@ def _stream(args: argparse.Namespace) -> None:
         raise UsageError(f"the job '{args.job}' takes one folder for each of: {', '.join(job_type.inputs)}")
     if (job_type is CoordinateMonitor) != bool(args.bounds):
         raise UsageError("--bounds is needed by the job 'coordinates', and by no other")
+    if args.max_delay and job_type is not FailureRateMonitor:
+        raise UsageError("--max-delay applies only to the job 'failure-rate'")
 
     spark = build_session(settings=STREAM_SETTINGS)
-    maps = [spark.read.schema(SCHEMAS["country_bounds"]).parquet(args.bounds)] if args.bounds else []
-    job = job_type(spark, args.output, *maps)
+    options = {}
+    if args.bounds:
+        options["bounds"] = spark.read.schema(SCHEMAS["country_bounds"]).parquet(args.bounds)
+    if args.max_delay:
+        options["max_delay"] = args.max_delay
+    job = job_type(spark, args.output, **options)
     streams = job.open(*args.inputs, files_per_batch=args.files_per_batch)
     if args.every:
         job.start(*streams, processingTime=args.every)
@@ -101,7 +108,12 @@ def _expire(args: argparse.Namespace) -> None:
 
 
 def _query(args: argparse.Namespace) -> None:
-    result = all_queries()[args.name](build_session(), args.data_dir)
+    query = all_queries()[args.name]
+    try:
+        parameters = parse_parameters(query, args.set)
+    except ValueError as error:
+        raise UsageError(str(error)) from error
+    result = query(build_session(), args.data_dir, **parameters)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -110,7 +122,8 @@ def _query(args: argparse.Namespace) -> None:
 
 def _list(args: argparse.Namespace) -> None:
     for name, query in all_queries().items():
-        print(f"{name:28} {inspect.getdoc(query).splitlines()[0]}")
+        defaults = [f"[{parameter}={default}]" for parameter, default in parameters_of(query).items()]
+        print(f"{name:28}", inspect.getdoc(query).splitlines()[0], *defaults)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -124,6 +137,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--redo", action="store_true", help="run layers again that have finished for the day")
     run.add_argument("--strict", action="store_true", help="fail if any feed fails a gate, instead of holding it back")
     run.add_argument("--prune", action="store_true", help="drop raw records that a whole load no longer lists")
+    run.add_argument("--validate", action="store_true", help="hold silver to the declared schema; quarantine the rest")
     run.add_argument("--history", metavar="TABLE", help="keep a snapshot of each day's silver in this catalog table")
     run.add_argument("--attempts", type=int, default=RetryPolicy.attempts, help="requests per page at most")
     run.add_argument("--retry-pause", type=float, default=RetryPolicy.first_pause_seconds, help="seconds, tripling")
@@ -139,6 +153,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '1 minute', say")
     stream.add_argument("--files-per-batch", type=int, help="take at most this many new files at a time")
     stream.add_argument("--bounds", help="the table of country_bounds, for the job 'coordinates'")
+    stream.add_argument("--max-delay", metavar="INTERVAL", help="how late a row may be for the job 'failure-rate'")
     stream.set_defaults(command=_stream)
 
     erase = commands.add_parser("erase", help="delete requested ids from the raw store and the history")
@@ -156,6 +171,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the command 'list'")
     query.add_argument("data_dir", help="the folder that holds the input tables")
     query.add_argument("--output", help="write the result to this new folder as Parquet, instead of showing its start")
+    query.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="change one of its parameters")
     query.set_defaults(command=_query)
 
     commands.add_parser("list", help="list the ready-made queries").set_defaults(command=_list)

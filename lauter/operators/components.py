@@ -21,7 +21,7 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     In each pass the tasks merge the nodes that are connected within a chunk of their own edges, and
     the graph shrinks to the edges between merged nodes. Edges may be partitioned in any way, so a node
     of huge degree is no burden. Since the surviving node is drawn at random anew in each pass, even
-    the longest chain takes only logarithmically many passes.
+    the longest chain takes only logarithmically many passes (Bögeholz, Brand and Todor, 2020).
     """
     links = materialize(edges.where(F.col("a") != F.col("b")).select("a", "b"))
     merges = []

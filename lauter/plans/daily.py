@@ -14,7 +14,7 @@ from lauter.plans.feed_store import FeedStore
 from lauter.plans.fetch import RetryPolicy
 from lauter.plans.gold import Gold
 from lauter.plans.history import History
-from lauter.plans.silver import refresh_silver
+from lauter.plans.silver import refresh_silver, refresh_silver_validated
 from lauter.sources import files
 from lauter.sources.feeds import FeedSource
 from lauter.sources.live import open_source
@@ -37,6 +37,7 @@ class RunOptions:
         retry: How often, and after which pauses, a failed page is requested again.
         strict: A feed that fails a gate stops the run, instead of being held back from silver.
         prune: Records that a feed no longer lists leave the raw store before its counts are checked.
+        validate: Silver has the declared schema instead of an inferred one; records that break it are quarantined.
         partition_by: The columns that silver is partitioned by.
         table_format: The Spark data source of silver and gold.
         history_table: The name of a catalog table that gets a dated snapshot of each day's silver.
@@ -45,6 +46,7 @@ class RunOptions:
     retry: RetryPolicy = RetryPolicy()
     strict: bool = False
     prune: bool = False
+    validate: bool = False
     partition_by: Sequence[str] = tuple(PLACE)
     table_format: str = "parquet"
     history_table: str | None = None
@@ -66,6 +68,7 @@ class DailyRun:
         self.options = options
         self.bronze = Bronze(spark, source, f"{output}/bronze", options.retry)
         self.silver = PathTable(spark, f"{output}/silver", options.partition_by, options.table_format)
+        self.quarantine = PathTable(spark, f"{output}/quarantine")
         self.gold = Gold(spark, f"{output}/gold", options.table_format)
         self._progress_note = f"{output}/progress.json"
 
@@ -111,7 +114,12 @@ class DailyRun:
         self.bronze.verify(self.options.strict)
 
     def _run_silver(self) -> None:
-        refresh_silver(self.bronze.passed_records(), self.silver, keep=["feed_id"])
+        records = self.bronze.passed_records()
+        if self.options.validate:
+            objects = records.select(F.concat_ws("/", "feed_id", "id").alias("object_key"), "feed_id", "payload")
+            refresh_silver_validated(objects, self.silver, self.quarantine, keep=["feed_id"])
+        else:
+            refresh_silver(records, self.silver, keep=["feed_id"])
         if self.options.history_table and (day := self.progress().day):
             snapshot = self.silver.read().select("feed_id", "id", *TRACKED_FIELDS)
             History(self.spark, self.options.history_table).record(snapshot, day)

@@ -1,6 +1,7 @@
 """Fetching pages with retries, keeping every answer so that a restart repeats no request that was logged."""
 
 import datetime
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from lauter.operators.pages import last_outcomes, with_outcome
 from lauter.sources.feeds import FeedSource
 from lauter.sources.tables import AppendTable
 
+log = logging.getLogger(__name__)
+
 _RESPONSES = "feed_id bigint, page int, attempt int, status int, body string, records int, error string, load_date date"
 
 
@@ -55,7 +58,9 @@ class PageFetcher:
             tried = failing.agg(F.min("attempt")).first()[0]
             if tried is None or tried >= self.retry.attempts:
                 return
-            self.source.wait(self.retry.pause_before(tried + 1))
+            pause = self.retry.pause_before(tried + 1)
+            log.info("Some pages failed in attempt %d; requesting them again in %g s", tried, pause)
+            self.source.wait(pause)
             self._request(failing.where(F.col("attempt") == tried), attempt=tried + 1)
 
     def _request(self, pages: DataFrame, attempt: int) -> None:

@@ -28,15 +28,17 @@ def refresh_silver(
     silver.replace(clean_records(parse_documents(documents, schema, keep)))
 
 
-def refresh_silver_validated(objects: DataFrame, silver: PathTable | CatalogTable, quarantine: PathTable) -> None:
+def refresh_silver_validated(
+    objects: DataFrame, silver: PathTable | CatalogTable, quarantine: PathTable, keep: Sequence[str] = ("object_key",)
+) -> None:
     """Replace ``silver`` with the ``objects`` that fit the declared schema, and ``quarantine`` with the rest.
 
-    Objects are told apart by ``object_key``. Silver gets the declared columns only. Rejected payloads are
-    kept as they are, with the reason.
+    Objects are told apart by ``object_key``. Silver gets only the declared columns and the objects' columns
+    ``keep``. Rejected payloads are kept as they are, with the reason.
     """
     quarantine.replace(validate(objects).where(F.col("outcome") != "accepted"))
     accepted = objects.join(quarantine.read(), "object_key", "left_anti")
-    refresh_silver(accepted, silver, keep=["object_key"], schema=text_fields(RECORD_FIELDS))
+    refresh_silver(accepted, silver, keep, schema=text_fields(RECORD_FIELDS))
 
 
 def validate(objects: DataFrame) -> DataFrame:

@@ -1,13 +1,15 @@
 """All ready-made queries by name, for the command line."""
 
+import datetime
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from lauter.queries import estimates, fetching, geography, gold, history, ingestion, quality, raw_store, silver, streams
 
-Query = Callable[[SparkSession, str], DataFrame]
+# A function of a session, a folder of tables, and perhaps parameters that have defaults.
+Query = Callable[..., DataFrame]
 
 MODULES = (ingestion, fetching, raw_store, silver, gold, history, quality, geography, estimates, streams)
 
@@ -20,3 +22,21 @@ def all_queries() -> dict[str, Query]:
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def parameters_of(query: Query) -> dict[str, object]:
+    """A query's optional parameters with their defaults."""
+    parameters = inspect.signature(query).parameters.values()
+    return {parameter.name: parameter.default for parameter in parameters if parameter.default is not parameter.empty}
+
+
+def parse_parameters(query: Query, assignments: Sequence[str]) -> dict[str, object]:
+    """Read texts of the form ``name=value`` as parameters of a query, each with the type of its default."""
+    defaults, values = parameters_of(query), {}
+    for assignment in assignments:
+        name, _, text = assignment.partition("=")
+        if name not in defaults:
+            raise ValueError(f"{query.__name__} has no parameter '{name}'; it has {', '.join(defaults) or 'none'}")
+        kind = type(defaults[name])
+        values[name] = datetime.date.fromisoformat(text) if kind is datetime.date else kind(text)
+    return values

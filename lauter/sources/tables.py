@@ -1,5 +1,6 @@
 """Output tables: replaced whole, appended to, or changed partition by partition."""
 
+import logging
 import re
 import uuid
 from collections.abc import Iterator, Sequence
@@ -15,6 +16,8 @@ from pyspark.sql.types import StructType
 from lauter.session import overridden
 from lauter.sources import files
 
+log = logging.getLogger(__name__)
+
 _MIN_TASK_BYTES = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 _PARTITIONS_PER_STATEMENT = 200
 
@@ -56,6 +59,8 @@ def refuse_own_input(df: DataFrame, path: str) -> None:
         parts = urlsplit(uri)
         return f"{parts.scheme}://{parts.netloc}{unquote(parts.path).rstrip('/')}/"
 
+    if not files.exists(df.sparkSession, path):
+        return
     target = location(files.qualified(df.sparkSession, path))
     if any(location(name).startswith(target) for name in df.inputFiles()):
         raise ValueError(f"Cannot replace {path} with rows that are read from it")
@@ -87,6 +92,7 @@ class PathTable:
             writer = rows.write.format(self.format).mode("overwrite").options(**_REPLACE_ALL)
             writer.partitionBy(*self.partition_by).save(self.path)
         files.write_note(self.spark, self._schema_note, df.schema.jsonValue())
+        log.info("Wrote %s", self.path)
 
     def read(self) -> DataFrame:
         """The table's rows, with the columns in the order in which they were written."""

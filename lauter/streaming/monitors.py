@@ -56,18 +56,29 @@ class CompletenessMonitor(UpsertingJob):
 
 
 class FailureRateMonitor(UpsertingJob):
-    """Counts responses and failures in one-hour windows every quarter of an hour, and flags over 10% failures."""
+    """Counts responses and failures in one-hour windows every quarter of an hour, and flags over 10% failures.
+
+    To count a repeated response once, it remembers them all. With a ``max_delay`` such as '3 days' it forgets
+    older ones, which bounds its state, and in return ignores a response that arrives later than that.
+    """
 
     inputs = ["api_pages"]
     keys = ["window_start"]
 
+    def __init__(self, spark: SparkSession, path: str, max_delay: str | None = None):
+        super().__init__(spark, path)
+        self._max_delay = max_delay
+
     def changes(self, responses: DataFrame) -> DataFrame:
+        outcomes = responses.select(*RESPONSE, "fetched_at", record_count().isNull().alias("failed"))
+        if self._max_delay:
+            zoned = outcomes.withColumn("fetched_at", F.col("fetched_at").cast("timestamp_ltz"))
+            outcomes = zoned.withWatermark("fetched_at", self._max_delay)
         return (
-            responses.select(*RESPONSE, "fetched_at", record_count().isNull().alias("failed"))
-            .dropDuplicates(RESPONSE)
+            outcomes.dropDuplicates([*RESPONSE, "fetched_at"])
             .groupBy(F.window("fetched_at", "1 hour", "15 minutes"))
             .agg(F.count("*").alias("responses"), F.count_if("failed").alias("failures"))
-            .select(F.col("window.start").alias("window_start"), "responses", "failures")
+            .select(F.col("window.start").cast("timestamp_ntz").alias("window_start"), "responses", "failures")
             .withColumn("alert", F.col("failures") * 10 > F.col("responses"))
         )
 

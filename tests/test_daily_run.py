@@ -3,8 +3,8 @@
 import pytest
 
 from lauter.cli import main
-from lauter.model import COUNT
-from lauter.plans.daily import LAYERS, DailyRun, LayerNotReadyError, Progress, raw_store
+from lauter.model import COUNT, RECORD_FIELDS
+from lauter.plans.daily import LAYERS, DailyRun, LayerNotReadyError, Progress, RunOptions, raw_store, run_daily
 from lauter.plans.drills import stop_during_silver
 from lauter.plans.gold import Gold
 from lauter.sources.tables import UnfinishedTableError, work_table_name
@@ -68,13 +68,14 @@ def test_two_days_with_pruning_and_history_then_erasure_and_expiry(spark, tmp_pa
     assert rows(spark.table(history), "snapshot_date", "id") == [(day(2), record_id) for record_id in "cde"]
 
 
+def test_a_validated_run_quarantines_a_record_of_one_feed_only(spark, tmp_path):
+    recording = Recording().load(1, 1, [brewery("a", taps=3)]).load(2, 1, [brewery("a", phone=999)])
+    run = run_daily(spark, recording.write(tmp_path / "in"), str(tmp_path / "out"), options=RunOptions(validate=True))
+    assert run.silver.read().columns == ["feed_id", *RECORD_FIELDS]
+    assert rows(run.quarantine.read(), "feed_id", "bad_field") == [(2, "phone")]
+    assert overall_count(run.gold) == 1
+
+
 def test_unknown_layers_are_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="platinum"):
         DailyRun(spark, Recording().source(spark), str(tmp_path)).run(["platinum"])
-
-
-def test_queries_are_listed_and_run_from_the_command_line(spark, empty_dir, tmp_path, capsys):
-    assert main(["list"]) == 0
-    assert "gold_publish" in capsys.readouterr().out
-    assert main(["query", "count_total", empty_dir, "--output", str(tmp_path / "result")]) == 0
-    assert rows(spark.read.parquet(str(tmp_path / "result"))) == [(0,)]

@@ -108,6 +108,14 @@ def test_a_total_may_follow_its_pages_and_a_repeated_page_counts_once(spark, tmp
     assert rows(deliver(job, api_pages=[response(61)]), *shown) == [(61, None, True)]
 
 
+@pytest.mark.parametrize("max_delay, windows", [(None, 8), ("1 day", 4)])
+def test_a_very_late_response_counts_unless_a_delay_is_set(spark, tmp_path, max_delay, windows):
+    job = FailureRateMonitor(spark, str(tmp_path), max_delay)
+    deliver(job, api_pages=[response(1, date=9)])
+    starts = rows(deliver(job, api_pages=[response(1, date=1)]), "window_start")
+    assert (len(starts), starts[-1]) == (windows, (moment(9),))
+
+
 def test_the_command_line_counts_a_response_once_over_several_batches(spark, configure, tmp_path):
     configure(STREAM_SETTINGS)
     landing, output = str(tmp_path / "landing"), str(tmp_path / "out")
