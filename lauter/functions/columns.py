@@ -38,6 +38,11 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(or_, conditions, F.lit(False))
 
 
+def single_bit(position: Column) -> Column:
+    """The 64-bit number in which only the bit at ``position`` is set."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), position.cast("int"))
+
+
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names whose condition holds, in alphabetical order and joined by commas."""
     return F.concat_ws(",", *[F.when(conditions[name], name) for name in sorted(conditions)])

@@ -13,7 +13,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lauter.functions.columns import let
+from lauter.functions.columns import let, single_bit
 from lauter.functions.geo import cube_of, cubes_around, distance_m, position
 from lauter.operators.joins import join_null_safe, join_salted
 from lauter.sources.files import materialize
@@ -85,11 +85,13 @@ def _candidates(visits: DataFrame, max_edits: int, classes_kept: Mapping[int, in
 def _bigrams() -> Column:
     """The pairs of adjacent characters in ``name``, hashed into a set of 64 bits."""
 
-    def with_bigram(bits: Column, start: Column) -> Column:
-        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(F.substring("name", start, 2)))
-        return bits.bitwiseOR(bit)
+    def hashes(characters: Column) -> Column:
+        return F.transform(characters, lambda character, index: F.hash(character, F.get(characters, index + 1)))
 
-    return F.aggregate(F.sequence(F.lit(1), F.length("name")), F.lit(0).cast("bigint"), with_bigram)
+    def with_bit(bits: Column, number: Column) -> Column:
+        return bits.bitwiseOR(single_bit(F.pmod(number, F.lit(64))))
+
+    return F.aggregate(let(F.split("name", ""), hashes), F.lit(0).cast("bigint"), with_bit)
 
 
 def _signatures(max_edits: int, classes_kept: Mapping[int, int]) -> Column:

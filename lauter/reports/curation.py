@@ -44,5 +44,6 @@ def _corrected_listings(records: DataFrame, bounds: DataFrame) -> DataFrame:
 
 def compare_counts(records: DataFrame, curated: DataFrame) -> DataFrame:
     """On all eight levels, the count of ``curated`` breweries beside the ``uncurated`` count of the raw records."""
-    detail = union_all(count_by(curated, DIMENSIONS), count_by(clean_records(records), DIMENSIONS, name="uncurated"))
+    uncurated = count_by(clean_records(with_id(records)), DIMENSIONS, name="uncurated")
+    detail = union_all(count_by(curated, DIMENSIONS), uncurated)
     return roll_up(detail.fillna(0), F.sum(COUNT).alias(COUNT), F.sum("uncurated").alias("uncurated"))

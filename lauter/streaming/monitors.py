@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lauter.functions.columns import single_bit
 from lauter.functions.responses import pages_needed, record_count, usable_total
 from lauter.model import COORDINATES, LOAD, RESPONSE
 from lauter.operators.clean import with_id
@@ -28,8 +29,7 @@ class CompletenessMonitor(UpsertingJob):
         announced = totals.select(*LOAD, F.lit(0).alias("block"), expected.alias("pages_expected"))
 
         index = F.col("page").cast("bigint") - 1
-        block, offset = F.floor(index / _PAGES_PER_BLOCK), F.pmod(index, F.lit(_PAGES_PER_BLOCK))
-        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), offset.cast("int"))
+        block, bit = F.floor(index / _PAGES_PER_BLOCK), single_bit(F.pmod(index, F.lit(_PAGES_PER_BLOCK)))
         answered = responses.select(*LOAD, block.alias("block"), F.when(record_count().isNotNull(), bit).alias("bits"))
         return self._merge_blocks(announced, answered)
 

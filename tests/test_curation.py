@@ -1,28 +1,80 @@
-"""Spelling variants against plain Python, and the curated listings on a small export that is made up for the test."""
+"""Spelling variants and curated listings, against the same rules in plain Python."""
 
-from collections import defaultdict
+import re
+from collections import Counter, defaultdict
+from itertools import combinations
 
-from lauter.model import COUNT
+from lauter.model import COORDINATES, DIMENSIONS, PLACE, RECORD_FIELDS
 from lauter.operators.rollup import LEVELS
 from lauter.queries import quality
-from tests.helpers import folded, in_order, rows, sql_rows, write_tables
+from lauter.queries.geography_sql import COORDINATE_REPAIR
+from tests.helpers import folded, in_order, linked_groups, rows, sql_rows, write_tables
 
 
-def test_spelling_variants(spark, data_dir):
+def expected_variants(data_dir):
     counting = "SELECT country, state, city, count(*) FROM records WHERE city IS NOT NULL GROUP BY ALL"
     families = defaultdict(dict)
     for country, state, city, records in sql_rows(data_dir, counting):
         families[country, state, folded(city)][city] = records
-    expected = [
+    return [
         (country, state, city, records, min(family, key=lambda name: (-family[name], name)))
         for (country, state, form), family in families.items()
         for city, records in family.items()
         if form and len(family) > 1
     ]
-    assert rows(quality.place_spelling_variants(spark, data_dir)) == in_order(expected)
+
+
+def cleaned_rows(data_dir, relation):
+    """The rows that have an id, latest first."""
+    names = ["record_no", *RECORD_FIELDS]
+    query = f"SELECT {', '.join(names)} FROM {relation} WHERE id IS NOT NULL ORDER BY record_no DESC"
+    return [dict(zip(names, row)) for row in sql_rows(data_dir, query)]
+
+
+def corrected_listings(data_dir):
+    spellings = {row[:3]: row[4] for row in expected_variants(data_dir)}
+    points = {row[0]: row[1:] for row in sql_rows(data_dir, "SELECT record_no, latitude, longitude FROM points")}
+    points |= {row[0]: row[2:] for row in sql_rows(data_dir, COORDINATE_REPAIR)}
+    listings = cleaned_rows(data_dir, "listings")
+    for listing in listings:
+        listing["city"] = spellings.get(tuple(listing[name] for name in PLACE), listing["city"])
+        listing["brewery_type"] = (listing["brewery_type"] or "").strip(" ").lower()
+        listing.update(zip(COORDINATES, points.get(listing["record_no"], (None, None))))
+    return listings
+
+
+def contacts(listing):
+    place = tuple(listing[name] for name in PLACE)
+    phone = re.sub("[^0-9]", "", listing["phone"] or "")
+    site = re.sub("^https?://", "", (listing["website_url"] or "").lower()).removeprefix("www.").rstrip("/")
+    known = {"phone": phone.strip("0") and phone, "site": site}
+    return {(place, kind, value) for kind, value in known.items() if value and all(place)}
+
+
+def expected_breweries(data_dir):
+    listings = corrected_listings(data_dir)
+    known, numbers = [contacts(listing) for listing in listings], range(len(listings))
+    for group in linked_groups(numbers, [(a, b) for a, b in combinations(numbers, 2) if known[a] & known[b]]):
+        values = {name: [listings[number][name] for number in sorted(group)] for name in RECORD_FIELDS}
+        filled = {name: [v for v in values[name] if v is not None and str(v).strip(" ")] for name in RECORD_FIELDS}
+        latest = {name: found[0] if found else None for name, found in filled.items()}
+        yield latest | {"id": min(values["id"]), "listings": len(group)}
+
+
+def counts_on_all_levels(records):
+    return Counter(
+        (*[None if level >> (3 - bit) & 1 else record[name] for bit, name in enumerate(DIMENSIONS)], level)
+        for record in records
+        for level in LEVELS
+    )
+
+
+def test_spelling_variants(spark, data_dir):
+    assert rows(quality.place_spelling_variants(spark, data_dir)) == in_order(expected_variants(data_dir))
 
 
 def test_listings_are_corrected_and_then_merged(spark, tmp_path):
+    # The listings and their phone numbers are made up for the test.
     fields = ["id", "name", "brewery_type", "city", "latitude", "longitude", "phone"]
     export = [
         ("b", "Hop Inn", "micro", "Bree", "20.5", "10.5", "999 1"),
@@ -41,9 +93,10 @@ def test_listings_are_corrected_and_then_merged(spark, tmp_path):
     ]
 
 
-def test_curation_accounts_for_every_id_on_every_level(spark, data_dir):
-    ((with_id, ids),) = sql_rows(data_dir, "SELECT count(id), count(DISTINCT id) FROM records")
-    merged = dict(rows(quality.curated_listings(spark, data_dir), "id", "listings"))
-    assert sum(merged.values()) == ids
-    levels = quality.kpi_curated(spark, data_dir).groupBy("grouping_id").sum(COUNT, "uncurated")
-    assert rows(levels) == [(level, len(merged), with_id) for level in LEVELS if ids]
+def test_curated_listings_and_their_counts(spark, data_dir):
+    breweries = list(expected_breweries(data_dir))
+    assert rows(quality.curated_listings(spark, data_dir)) == in_order(tuple(row.values()) for row in breweries)
+
+    curated, uncurated = counts_on_all_levels(breweries), counts_on_all_levels(cleaned_rows(data_dir, "records"))
+    expected = [(*group[:-1], curated[group], uncurated[group], group[-1]) for group in curated | uncurated]
+    assert rows(quality.kpi_curated(spark, data_dir)) == in_order(expected)

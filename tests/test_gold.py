@@ -1,11 +1,13 @@
 """The gold tables: replacement, agreement between the levels, and incremental updates."""
 
+import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from lauter.model import COUNT, DIMENSIONS
 from lauter.operators.rollup import LEVEL, LEVELS, count_by, roll_up_counts
 from lauter.plans.gold import Gold, IncrementalKpi
-from tests.helpers import day, frame, rows
+from tests.helpers import day, failing_when_run, frame, rows
 
 SILVER = "id string, country string, state string, city string, brewery_type string"
 MONDAY = [("a", "A", "N", "X", "micro"), ("b", "A", None, "X", None), ("c", "B", "N", "X", "nano")]
@@ -26,6 +28,15 @@ def test_publishing_replaces_both_tables_and_all_levels_agree(spark, tmp_path):
     assert rows(detail.where("country = 'C'"), COUNT) == [(0,)]
 
 
+def test_a_failure_while_counting_leaves_the_published_tables_alone(spark, tmp_path):
+    gold = Gold(spark, str(tmp_path))
+    gold.publish(frame(spark, SILVER, MONDAY))
+    published = rows(gold.city_type.read()), rows(gold.kpi.read())
+    with pytest.raises(SparkRuntimeException, match="stopped partway"):
+        gold.publish(failing_when_run(frame(spark, SILVER, TUESDAY)))
+    assert (rows(gold.city_type.read()), rows(gold.kpi.read())) == published
+
+
 def test_incremental_updates_equal_a_recount_and_a_day_applies_once(spark, tmp_path):
     monday, tuesday, wednesday = (frame(spark, SILVER, listed) for listed in (MONDAY, TUESDAY, WEDNESDAY))
     IncrementalKpi(spark, str(tmp_path)).recount(monday, day(3))

@@ -48,6 +48,31 @@ def test_states_belong_to_the_country_and_are_mostly_right(spark, data_dir):
         assert share(row["state"] == row["predicted_state"] for row in with_role(found, "test")) >= 0.85
 
 
+def test_a_telling_word_decides_the_type_whatever_its_case(spark):
+    endings = {"brewpub": "Inn", "micro": "Bräu", "nano": "Small Batch"}
+    kinds = [list(endings)[n % 3] for n in range(90)]
+    named = [{"name": f"Brand{n} {endings[kind]}", "brewery_type": f" {kind.title()}"} for n, kind in enumerate(kinds)]
+    odd = [{"name": "NEW 😀 BRÄU", "brewery_type": ""}, {"name": None}, {"name": ""}]
+    records = input_frame(spark, "brewery_records", [row | {"record_no": n} for n, row in enumerate(named + odd)])
+    *labelled, unlabelled, unnamed, blank = suggest_types(records).orderBy("record_no").collect()
+    assert share(row["label"] == row["predicted_type"] for row in with_role(labelled, "test")) == 1
+    assert (unlabelled["role"], unlabelled["predicted_type"]) == ("predict", "micro")
+    assert unnamed["predicted_type"] == blank["predicted_type"]
+
+
+def test_a_slanting_border_is_learned_despite_wrong_labels(spark):
+    draw, records = random.Random(4), []
+    for n in range(1500):
+        north, east = draw.uniform(-3, 3), draw.uniform(174, 180)
+        is_wrong = n % 20 == 1
+        state = "Upper" if (north > east - 177) != is_wrong else "007"
+        records.append({"record_no": n, "country": "A", "state": state, "latitude": str(north), "longitude": str(east)})
+    records.append({"record_no": -1, "country": "Unlabelled", "latitude": "0", "longitude": "177"})
+    found = suggest_states(input_frame(spark, "brewery_records", records)).collect()
+    assert share(row["state"] == row["predicted_state"] for row in with_role(found, "test")) >= 0.9
+    assert [row["predicted_state"] for row in with_role(found, "predict")] == [None]
+
+
 def test_nothing_is_learned_from_held_out_rows(spark):
     record = {"name": "Hop Inn", "country": "A", "latitude": "1", "longitude": "1"}
     labelled = [record | {"record_no": n, "state": "held", "brewery_type": "held"} for n in (5, 10, 15)]
