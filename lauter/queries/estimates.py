@@ -20,7 +20,11 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many different breweries were ever listed in each place and type."""
+    """About how many different breweries were ever listed in each place and type.
+
+    An id counts once in every group that it was ever in. The groups are exact, and the counts are typically off by
+    under 1%.
+    """
     return sketches.distinct_kpi(read_input(spark, data_dir, "brewery_loads"))
 
 
@@ -37,32 +41,54 @@ def approx_country_extents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_popular_filters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The filters that dashboards ask for most, for deciding which counts to keep ready."""
+    """The filters that dashboards ask for most, for deciding which counts to keep ready.
+
+    Every filter with half a percent of all requests is sure to appear, and none with less than 0.4% does.
+    """
     return sketches.popular_filters(read_input(spark, data_dir, "dashboard_requests"))
 
 
 def audit_sample(spark: SparkSession, data_dir: str, size: int = 10, seed: int = 42) -> DataFrame:
-    """A repeatable random sample of ten records from every country and type, for checking by hand."""
+    """A repeatable random sample of ten records from every country and type, for checking by hand.
+
+    A row's weight is the number of records that it stands for, so findings can be scaled up to the whole export.
+    """
     records = clean_records(_records(spark, data_dir).select("record_no", "id", "name", "country", "brewery_type"))
     return stratified_sample(records, ["country", "brewery_type"], "record_no", size, seed)
 
 
 def brewery_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn a brewery's type from its name, and suggest one for every record."""
+    """Learn a brewery's type from its name, and suggest one for every record.
+
+    Rows of the role 'test' were held out and show the accuracy; those of the role 'predict' have no type of their
+    own.
+    """
     return suggest_types(_records(spark, data_dir))
 
 
 def state_from_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn states from coordinates, and suggest one for every located record."""
+    """Learn states from coordinates, and suggest one for every located record.
+
+    Rows of the role 'test' were held out and show the accuracy; those of the role 'predict' have no state of their
+    own.
+    """
     return suggest_states(_records(spark, data_dir))
 
 
 def brewery_hubs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Divide all located records among up to 20 geographic hubs."""
+    """Divide all located records among up to 20 geographic hubs.
+
+    This groups breweries without trusting place names. Each record comes with its nearest hub and the distance to
+    it.
+    """
     points = located(_records(spark, data_dir).select("record_no", *COORDINATES))
     return assign_hubs(points, fit_hubs(points)).drop(*COORDINATES)
 
 
 def learned_listing_matcher(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn which agreements of name, address, contacts and position mark one brewery, and cluster ids by them."""
+    """Learn which agreements of name, address, contacts and position mark one brewery, and cluster ids by them.
+
+    It needs no labels. Unlike the fixed rules, it can link listings whose contacts differ and keep the sites of a
+    chain apart. Each linked id comes with the clues of its strongest link and that link's probability.
+    """
     return match_listings(_records(spark, data_dir))

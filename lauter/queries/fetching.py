@@ -46,7 +46,10 @@ def retry_failed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The requests that each load needs, set against those that were answered."""
+    """The requests that each load needs, set against those that were answered.
+
+    A planned page with 0 attempts was never answered; a page that is not planned lies beyond the announced total.
+    """
     return fetching.plan_coverage(read_input(spark, data_dir, "api_totals"), read_input(spark, data_dir, "api_pages"))
 
 
@@ -64,7 +67,10 @@ def page_retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_retry_backoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Request each page up to five times with growing pauses; returns the attempts and waiting that it took."""
+    """Request each page up to five times with growing pauses; returns the attempts and waiting that it took.
+
+    Each retry covers only the pages that still fail. The pauses are reported but, on recordings, not waited for.
+    """
     fetcher = _fetched(spark, data_dir, _recorded_pages(spark, data_dir), attempts=5)
     pauses = [fetcher.retry.total_pause(attempts) for attempts in range(1, fetcher.retry.attempts + 1)]
     return last_outcomes(fetcher.responses()).select(
@@ -94,10 +100,18 @@ def page_overlap_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fetch_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failures and response times of page requests per day and attempt."""
+    """Failures and response times of page requests per day and attempt.
+
+    Every response is counted as good, timed out, throttled, another HTTP error, or a bad body under status 2xx. The
+    two percentiles are exact.
+    """
     return fetching.fetch_health(read_input(spark, data_dir, "api_pages"))
 
 
 def throttle_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches in which a feed throttled or banned the loader, for sizing the pauses between retries."""
+    """The stretches in which a feed throttled or banned the loader, for sizing the pauses between retries.
+
+    An episode is a run of answers with status 429 or 403 that are at most two minutes apart. One 403 makes it a
+    ban.
+    """
     return fetching.throttle_episodes(read_input(spark, data_dir, "api_pages"))

@@ -15,22 +15,38 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coordinate_country_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each brewery's coordinates lie within its stated country."""
+    """Whether each brewery's coordinates lie within its stated country.
+
+    The verdict is 'inside', 'outside', 'no_bounds', 'out_of_range' or 'no_point'. A point that its own country does
+    not hold comes with the country that does, if any.
+    """
     return geography.country_verdicts(_records(spark, data_dir), read_input(spark, data_dir, "country_bounds"))
 
 
 def coordinate_state_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each brewery's coordinates lie within the border of its stated state, and where they really lie."""
+    """Whether each brewery's coordinates lie within the border of its stated state, and where they really lie.
+
+    Every valid point gets the verdict 'inside', 'outside' or 'no_outline', and an outline that holds it, its own
+    state's if possible.
+    """
     return geography.state_verdicts(_records(spark, data_dir), read_input(spark, data_dir, "state_outlines"))
 
 
 def coordinate_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Corrections for coordinates that miss their country because they were swapped or lost a sign."""
+    """Corrections for coordinates that miss their country because they were swapped or lost a sign.
+
+    The repair is 'swap', 'negate_longitude' or 'negate_latitude', whichever first lands in the country, or else
+    'none'.
+    """
     return geography.coordinate_repairs(_records(spark, data_dir), read_input(spark, data_dir, "country_bounds"))
 
 
 def coordinate_city_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Breweries more than 100 km from the rest of their city, found without a map."""
+    """Breweries more than 100 km from the rest of their city, found without a map.
+
+    A city's centre is its median latitude and longitude, which outliers do not shift. Cities of fewer than five
+    points are skipped.
+    """
     return geography.city_outliers(_records(spark, data_dir))
 
 
@@ -40,12 +56,19 @@ def map_grid_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def brewery_districts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Contiguous areas of breweries, from coordinates alone."""
+    """Contiguous areas of breweries, from coordinates alone.
+
+    The map is cut into cells of a sixteenth of a degree, and occupied cells that touch form one district.
+    """
     return geography.districts(_records(spark, data_dir))
 
 
 def nearest_brewery(spark: SparkSession, data_dir: str, max_km: float = 10.0) -> DataFrame:
-    """Each brewery's nearest neighbour within 10 km."""
+    """Each brewery's nearest neighbour within 10 km.
+
+    Every id with a valid point has a row, with nulls if nothing is that close. Among equally near ones, the
+    smallest id wins.
+    """
     points = located(current_listings(_records(spark, data_dir), COORDINATES))
     nearest = nearest_neighbours(points, max_km * 1000)
     return nearest.select("id", "nearest_id", (F.col("distance_m") / 1000).alias("distance_km"))

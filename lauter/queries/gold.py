@@ -83,7 +83,11 @@ def gold_city_type_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish both gold tables from the partitioned silver table, and read the KPI table back."""
+    """Publish both gold tables from the partitioned silver table, and read the KPI table back.
+
+    The KPI table holds each of the eight levels once. Its grouping_id tells a null that means 'all' from one that
+    means 'unknown'.
+    """
     gold = Gold(spark, work_folder(spark, "gold"))
     gold.publish(partitioned_table_scan(spark, data_dir))
     return gold.kpi.read()
@@ -95,7 +99,10 @@ def gold_kpi_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kpi_legacy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard filters that get a missing, doubled or ambiguous answer from the legacy layout."""
+    """The dashboard filters that get a missing, doubled or ambiguous answer from the legacy layout.
+
+    Each has its true count, and the number and sum of the legacy rows that a dashboard would find for it.
+    """
     return dashboards.legacy_errors(kpi_rollup(spark, data_dir))
 
 
@@ -105,7 +112,10 @@ def kpi_daily_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kpi_incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the KPI table of the second latest load, then update it from the latest load's changes alone."""
+    """Publish the KPI table of the second latest load, then update it from the latest load's changes alone.
+
+    The result equals a recount, and also shows each group's previous count. Groups that emptied are gone.
+    """
     loads = read_input(spark, data_dir, "brewery_loads")
     before, latest = last_two_dates(loads)
     earlier = snapshot_on(loads, before, DIMENSIONS)
@@ -117,14 +127,22 @@ def kpi_incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_kpi_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer every dashboard request from a table of precomputed counts."""
+    """Answer every dashboard request from a table of precomputed counts.
+
+    A null in a request means 'all'. The outcome is 'hit', 'miss' or, if the request names a place without the one
+    above it, 'unsupported'.
+    """
     kpi = PathTable(spark, work_folder(spark, "kpi"))
     kpi.replace(roll_up_counts(count_by_city_type(spark, data_dir)))
     return dashboards.answer_requests(read_input(spark, data_dir, "dashboard_requests"), kpi.read())
 
 
 def dashboard_as_of_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer every dashboard request from the counts as they stood on the date that it asks for."""
+    """Answer every dashboard request from the counts as they stood on the date that it asks for.
+
+    A request without a date gets the latest snapshot. The count is null before the first load and for a place named
+    without the one above it.
+    """
     requests = read_input(spark, data_dir, "dashboard_requests")
     return dashboards.answer_requests_as_of(requests, read_input(spark, data_dir, "brewery_loads"))
 

@@ -23,7 +23,10 @@ def _history_of(loads: DataFrame) -> History:
 
 
 def snapshot_as_of(spark: SparkSession, data_dir: str, day: datetime.date = datetime.date(2025, 3, 9)) -> DataFrame:
-    """Record every load in the history, the latest a second time as a rerun would, and read it as of ``day``."""
+    """Record every load in the history, the latest a second time as a rerun would, and read it as of ``day``.
+
+    A day without a load shows the snapshot before it. Ids are never carried over from older snapshots.
+    """
     loads = _loads(spark, data_dir)
     history = _history_of(loads)
     history.record_loads(loads.where(F.col("load_date") == F.lit(history.latest_date())))
@@ -31,7 +34,11 @@ def snapshot_as_of(spark: SparkSession, data_dir: str, day: datetime.date = date
 
 
 def history_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Erase the requested ids from every snapshot; returns a receipt per request with the history's new size."""
+    """Erase the requested ids from every snapshot; returns a receipt per request with the history's new size.
+
+    The outcome is 'erased' for the first request for an id in the history and 'repeat' for later ones, else
+    'not_found' or 'no_id'.
+    """
     history = _history_of(_loads(spark, data_dir))
     receipts = history.erase(read_input(spark, data_dir, "removal_requests"))
     return receipts.withColumn("history_rows", history.table.read().agg(F.count("*")).scalar())
@@ -52,17 +59,28 @@ def first_seen_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily full loads as a feed of inserts, updates and deletes."""
+    """The daily full loads as a feed of inserts, updates and deletes.
+
+    Records are compared after cleaning, so new padding or a trailing zero is no update. An update names the fields
+    that changed.
+    """
     return changes.change_feed(_loads(spark, data_dir))
 
 
 def record_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per version of each brewery, with the dates between which it was valid."""
+    """One row per version of each brewery, with the dates between which it was valid.
+
+    A change or a missed load ends a version. Its valid_to is the first load in which it no longer held, and null
+    while it does.
+    """
     return changes.record_versions(_loads(spark, data_dir))
 
 
 def daily_churn_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's change in a country's count, explained by who entered, returned, left or moved."""
+    """Each day's change in a country's count, explained by who entered, returned, left or moved.
+
+    The books balance: closing = opening + arrived + returned + moved_in - departed - moved_out.
+    """
     return changes.country_churn(_loads(spark, data_dir))
 
 
@@ -77,7 +95,10 @@ def type_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every country's count per load, flagged where it fell far below its recent level."""
+    """Every country's count per load, flagged where it fell far below its recent level.
+
+    The baseline is the median of the seven loads before, and a count under three quarters of it raises the alert.
+    """
     return volumes.volume_alerts(_loads(spark, data_dir))
 
 

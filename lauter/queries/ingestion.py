@@ -29,12 +29,20 @@ def _with_fields(records: DataFrame) -> DataFrame:
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy all loads of every feed into the raw store, retrying failed pages once, and read the records back."""
+    """Copy all loads of every feed into the raw store, retrying failed pages once, and read the records back.
+
+    Returns one row per feed and id, uncleaned, from its latest delivery. An id that later loads no longer list
+    stays in the store.
+    """
     return _with_fields(_ingested(spark, data_dir).store.records())
 
 
 def bronze_verified_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest every feed and return the gate report: stored counts against the totals of its latest load."""
+    """Ingest every feed and return the gate report: stored counts against the totals of its latest load.
+
+    A feed has one row overall and one per country. The status is 'ok', 'short', 'excess', 'missing' (no records) or
+    'unexpected' (no total). A feed passes only if all its rows are 'ok' and that load lost no page.
+    """
     return _ingested(spark, data_dir).verify()
 
 
@@ -64,7 +72,11 @@ def page_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop an ingest after the last day's pages are fetched, start it again, and return the ledger of loads."""
+    """Stop an ingest after the last day's pages are fetched, start it again, and return the ledger of loads.
+
+    Per load, the ledger has the pages planned and failed, the ids inserted and replaced, and the feed's size
+    afterwards. It is the same as without the stop.
+    """
     source, path = RecordedSource.at(spark, data_dir), work_folder(spark, "bronze")
     last_day = source.loads().agg(F.max("load_date")).first()[0]
     if last_day:
@@ -87,12 +99,20 @@ def live_source_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run bronze, silver and gold, holding back feeds that fail a gate, and return the KPI table."""
+    """Run bronze, silver and gold, holding back feeds that fail a gate, and return the KPI table.
+
+    All passing feeds are counted together, so an id in two of them counts twice. If none passes, only the overall
+    row is left, with 0.
+    """
     return run_daily(spark, data_dir, work_folder(spark, "daily")).gold.kpi.read()
 
 
 def daily_run_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restart a daily run that stopped with silver half written, and count each feed's rows in every layer."""
+    """Restart a daily run that stopped with silver half written, and count each feed's rows in every layer.
+
+    This rehearses recovery: a feed that passed must have as many rows in silver as in bronze, and gold's total must
+    be their sum.
+    """
     output = work_folder(spark, "daily")
     stop_during_silver(spark, RecordedSource.at(spark, data_dir), output)
     run = run_daily(spark, data_dir, output)

@@ -11,7 +11,10 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What silver's cleaning changes or silently loses in each column."""
+    """What silver's cleaning changes or silently loses in each column.
+
+    A place is 'unchanged', 'trimmed', 'emptied' or 'null'; a coordinate is 'parsed', 'lost' or 'null'.
+    """
     return quality.cleaning_outcomes(_records(spark, data_dir))
 
 
@@ -26,17 +29,28 @@ def repeated_id_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def place_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """City spellings that split one city's counts, with one spelling proposed for each."""
+    """City spellings that split one city's counts, with one spelling proposed for each.
+
+    Spellings within one state are variants if only case, accents, punctuation or white space differ. The commonest
+    is proposed.
+    """
     return quality.spelling_variants(_records(spark, data_dir))
 
 
 def duplicate_listing_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of ids within 150 metres whose names differ by at most two edits."""
+    """Pairs of ids within 150 metres whose names differ by at most two edits.
+
+    Such ids are probably one brewery. Each id counts with its last row, and names compare in lower case.
+    """
     return duplicates.lookalike_pairs(_records(spark, data_dir))
 
 
 def duplicate_listing_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids of one brewery, grouped through the phones and web sites that they share within a city."""
+    """The ids of one brewery, grouped through the phones and web sites that they share within a city.
+
+    Every id has a row, with the smallest id of its cluster and the cluster's size. Counting clusters counts each
+    brewery once.
+    """
     return duplicates.contact_clusters(_records(spark, data_dir))
 
 

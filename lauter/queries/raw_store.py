@@ -27,7 +27,11 @@ def _store(spark: SparkSession, data_dir: str) -> ObjectStore:
 
 
 def bronze_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge all loads into the raw store, and show for every object whether it was inserted, replaced or kept."""
+    """Merge all loads into the raw store, and show for every object whether it was inserted, replaced or kept.
+
+    An id's delivery from its latest load replaces the whole document. Objects that were never delivered keep their
+    text.
+    """
     store = _store(spark, data_dir)
     before = store.read().select("object_key", F.lit(True).alias("existed"))
     store.merge(read_input(spark, data_dir, "brewery_loads"))
@@ -38,19 +42,31 @@ def bronze_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_delete_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delete the requested ids from the raw store, and return the objects that remain."""
+    """Delete the requested ids from the raw store, and return the objects that remain.
+
+    Ids match exactly, so a padded or upper-case one deletes nothing. Remaining payloads are untouched, broken ones
+    too.
+    """
     store = _store(spark, data_dir)
     store.delete(read_input(spark, data_dir, "removal_requests"))
     return store.read().select("object_key", "payload")
 
 
 def bronze_prune_vanished(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delete the objects that the latest load no longer lists, which would inflate counts, and return them."""
+    """Delete the objects that the latest load no longer lists, which would inflate counts, and return them.
+
+    Each comes with the last load that listed it, if any did, and the day it was last written. Without any load,
+    nothing is deleted.
+    """
     return _store(spark, data_dir).prune(read_input(spark, data_dir, "brewery_loads"))
 
 
 def raw_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write an export as a folder of JSON documents, one per id, and read them back."""
+    """Write an export as a folder of JSON documents, one per id, and read them back.
+
+    Of the rows with one id, the last wins. All twelve fields are written, nulls included, and any text comes back
+    as it went in.
+    """
     folder = JsonFolder(spark, work_folder(spark, "documents"))
     folder.replace(to_documents(read_input(spark, data_dir, "brewery_records")))
     record = extract_fields("payload", ["id", "name", "brewery_type", "city", "latitude"])
@@ -87,17 +103,29 @@ def json_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def json_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The schema that the raw store implies: every field, its kind and how often it is filled."""
+    """The schema that the raw store implies: every field, its kind and how often it is filled.
+
+    A field whose values are of mixed kinds, or all null, is a 'string'. Whole and fractional numbers together make
+    a 'double'.
+    """
     return field_census(read_input(spark, data_dir, "bronze_objects")).drop("shape")
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where stored documents depart from the declared schema, day by day."""
+    """Where stored documents depart from the declared schema, day by day.
+
+    An issue is an 'unknown' or 'missing' field, one of a 'wrong_type', or a document that stays 'unparsed'. Each
+    comes with an object to look at.
+    """
     return schema_drift(read_input(spark, data_dir, "bronze_objects"))
 
 
 def table_schema_overwrite(spark: SparkSession, data_dir: str, day: datetime.date = SCHEMA_CHANGE_DAY) -> DataFrame:
-    """Replace a table of the documents written before ``day`` by the later ones, and compare the columns."""
+    """Replace a table of the documents written before ``day`` by the later ones, and compare the columns.
+
+    Shows what a refresh with an inferred schema would do to readers: each column is 'added', 'dropped', 'retyped'
+    or 'kept'.
+    """
     table = PathTable(spark, work_folder(spark, "table"))
 
     def replace_with(documents: DataFrame) -> DataFrame:

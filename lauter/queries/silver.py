@@ -44,7 +44,11 @@ def silver_country_scan(spark: SparkSession, data_dir: str, country: str = "Tirs
 
 
 def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild silver from a folder of the raw documents, with an inferred schema, and read it back."""
+    """Rebuild silver from a folder of the raw documents, with an inferred schema, and read it back.
+
+    Every document gives a row, of nulls if it is not a JSON object. The table has all fields; the main ones are
+    returned.
+    """
     folder = work_folder(spark, "silver")
     documents, silver = JsonFolder(spark, f"{folder}/raw"), PathTable(spark, f"{folder}/table", PLACE)
     documents.replace(read_input(spark, data_dir, "bronze_objects"))
@@ -53,7 +57,11 @@ def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_validated_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild silver against the declared schema; returns every object from either silver or the quarantine."""
+    """Rebuild silver against the declared schema; returns every object from either silver or the quarantine.
+
+    The outcome is 'accepted', 'unparsed', 'no_id' or 'wrong_type'. Undeclared fields are left out, so drifting JSON
+    cannot reshape the table.
+    """
     folder = work_folder(spark, "silver")
     silver, quarantine = PathTable(spark, f"{folder}/table", PLACE), PathTable(spark, f"{folder}/quarantine")
     refresh_silver_validated(read_input(spark, data_dir, "bronze_objects"), silver, quarantine)
@@ -62,7 +70,11 @@ def silver_validated_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring silver from the second latest load to the latest by merging; returns the changes per place."""
+    """Bring silver from the second latest load to the latest by merging; returns the changes per place.
+
+    Only partitions that differ are rewritten. A brewery that moved counts as deleted in one place and inserted in
+    the other.
+    """
     loads = read_input(spark, data_dir, "brewery_loads")
     before, latest = last_two_dates(loads)
     silver = CatalogTable(spark, work_table_name(spark, "silver"), PLACE)

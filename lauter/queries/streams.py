@@ -17,14 +17,20 @@ def _replay(spark: SparkSession, data_dir: str, job: type[StreamJob], **settings
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge page responses into the raw store as they arrive, and read the records back."""
+    """Merge page responses into the raw store as they arrive, and read the records back.
+
+    Bad responses go to a quarantine. A late page of an older load never replaces a newer record.
+    """
     records = _replay(spark, data_dir, BronzeStream)
     parsed = records.withColumn("record", extract_fields("payload", ["name", "brewery_type", "country"]))
     return parsed.select("feed_id", "id", "load_date", "page", "record.*")
 
 
 def stream_silver_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean raw documents into the partitioned table as they land, each exactly once."""
+    """Clean raw documents into the partitioned table as they land, each exactly once.
+
+    Documents that are not JSON objects go to a quarantine.
+    """
     return _replay(spark, data_dir, SilverStream).select("object_key", "id", *TRACKED_FIELDS)
 
 
@@ -34,26 +40,43 @@ def stream_gold_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_new_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a running count of the breweries that first appeared on each date, per country."""
+    """Keep a running count of the breweries that first appeared on each date, per country.
+
+    A late row of an earlier load moves an arrival that was already counted.
+    """
     return _replay(spark, data_dir, ArrivalsStream)
 
 
 def stream_load_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match arriving pages with announced totals, to tell when a load is complete."""
+    """Match arriving pages with announced totals, to tell when a load is complete.
+
+    Either may come first. Until every expected page has had a good response, the load shows the first that is
+    missing.
+    """
     return _replay(spark, data_dir, CompletenessMonitor)
 
 
 def stream_fetch_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch the failure rate of page requests in sliding windows."""
+    """Watch the failure rate of page requests in sliding windows.
+
+    Windows last an hour and start every quarter of an hour. More than one failure in ten raises the alert.
+    """
     return _replay(spark, data_dir, FailureRateMonitor)
 
 
 def stream_upserts_and_removals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the current records from a stream of deliveries and a stream of removal requests."""
+    """Keep the current records from a stream of deliveries and a stream of removal requests.
+
+    An id is 'live' if nobody asked to remove it, 'restored' if it was delivered after the last request, and
+    otherwise 'removed'.
+    """
     return _replay(spark, data_dir, CurrentRecordsStream)
 
 
 def stream_coordinate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raise one alert per misplaced position as records arrive."""
+    """Raise one alert per misplaced position as records arrive.
+
+    When later loads repeat the position, only the alert's first and last load date change.
+    """
     bounds = read_input(spark, data_dir, "country_bounds")
     return _replay(spark, data_dir, CoordinateMonitor, bounds=bounds)

@@ -1 +1 @@
-"""Reports: pure functions from DataFrames to a DataFrame."""
+"""Reports: functions from DataFrames to a DataFrame, which change no table."""
