@@ -121,9 +121,11 @@ def _query(args: argparse.Namespace) -> None:
 
 
 def _list(args: argparse.Namespace) -> None:
+    lines = []
     for name, query in all_queries().items():
-        defaults = [f"[{parameter}={default}]" for parameter, default in parameters_of(query).items()]
-        print(f"{name:28}", inspect.getdoc(query).splitlines()[0], *defaults)
+        defaults = "".join(f" [{parameter}={default}]" for parameter, default in parameters_of(query).items())
+        lines.append(f"{name:28} {inspect.getdoc(query).splitlines()[0]}{defaults}\n")
+    print("".join(lines), end="")
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -85,7 +85,11 @@ def _local_components(edges: pa.Table) -> pa.Table:
 
 
 def _contract(links: DataFrame, merged: DataFrame) -> DataFrame:
-    """The distinct edges that remain between merged nodes."""
+    """The distinct edges that remain between merged nodes.
+
+    A hub is best given as end ``a``. That end is renamed first, while the hub's edges still differ and so
+    are large enough in the shuffle for Spark to split them.
+    """
     for end in "ab":
         renamed = merged.select(F.col("node").alias(end), "component")
         links = links.join(renamed, end).drop(end).withColumnRenamed("component", end)
@@ -100,8 +104,8 @@ def cluster_by_shared_keys(ids: DataFrame, keys: DataFrame) -> DataFrame:
     so a key with a million holders gives a million links. A cluster is named by its smallest id.
     """
     key_columns = [name for name in keys.columns if name != "id"]
-    holders = keys.groupBy(key_columns).agg(F.min("id").alias("b"), F.count("*").alias("holders"))
-    edges = join_null_safe(keys, holders.where(F.col("holders") > 1), key_columns).withColumnRenamed("id", "a")
+    holders = keys.groupBy(key_columns).agg(F.min("id").alias("a"), F.count("*").alias("holders"))
+    edges = join_null_safe(keys, holders.where(F.col("holders") > 1), key_columns).withColumnRenamed("id", "b")
 
     members = connected_components(edges).withColumnRenamed("node", "id")
     clusters = members.groupBy("component").agg(F.min("id").alias("cluster_id"), F.count("*").alias("cluster_size"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lauter.functions.responses import PAGE_SIZE
 from lauter.model import LOAD
 from lauter.operators.gates import GateError, count_gate, mismatches, page_gate
-from lauter.operators.joins import join_null_safe, union_all
+from lauter.operators.joins import broadcast_if_small, join_null_safe, union_all
 from lauter.operators.pages import load_sizes, plan_pages
 from lauter.plans.control_totals import reconcile_with_source
 from lauter.plans.feed_store import FeedStore
@@ -77,7 +77,7 @@ class Bronze:
         """
         dates = self.source.loads().groupBy("feed_id").agg(F.max("load_date").alias("load_date"))
         latest = files.materialize(dates.join(self._sizes.read(), LOAD, "left"))
-        failed_pages = self.store.failed_pages().join(latest, LOAD, "left_semi")
+        failed_pages = self.store.failed_pages().join(broadcast_if_small(latest), LOAD, "left_semi")
         checks = files.materialize(reconcile_with_source(self.store.records(), self.source, latest))
         failing = union_all(mismatches(checks), failed_pages).select("feed_id", F.lit(False).alias("feed_passed"))
         self._report.replace(join_null_safe(checks, failing.distinct(), ["feed_id"], "left").fillna(True))

@@ -53,8 +53,9 @@ class FeedStore:
     def freshness(self) -> DataFrame:
         """Per feed: its latest load, its last whole one, and how many ``stored`` records had ``vanished`` by then."""
         feeds = self._feeds()
-        dated = join_null_safe(self._current("records"), feeds, ["feed_id"])
-        sizes = dated.groupBy("feed_id").agg(F.count("*").alias("stored"), F.count_if(_vanished()).alias("vanished"))
+        by_load = self._current("records").groupBy(LOAD).count().join(feeds, "feed_id")
+        vanished = F.sum(F.when(_vanished(), F.col("count")))
+        sizes = by_load.groupBy("feed_id").agg(F.sum("count").alias("stored"), vanished.alias("vanished"))
         lagging = feeds.withColumn("days_behind", F.datediff("latest_load", "last_whole_load"))
         return lagging.join(sizes, "feed_id", "left").fillna(0, ["stored", "vanished"])
 

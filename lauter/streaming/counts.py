@@ -53,7 +53,7 @@ class MovingCounts(UpsertingJob):
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         super().merge(batch, batch_id)
         published = self._counts.latest()
-        if published and published.label >= batch_id:
+        if published and published.label == batch_id:
             return
         changes = self._changes_from(self.table.last_batch())
         counts = published.table("counts").read() if published else changes.limit(0)

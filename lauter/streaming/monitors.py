@@ -1,25 +1,34 @@
-"""Monitors of loads in progress: completeness, failure rates and misplaced coordinates."""
+"""Monitors of loads in progress: completeness, failure rates and misplaced coordinates.
+
+Pages are remembered as bits, one number to a block of pages. So a repeated page changes nothing, copies
+merge within each task before the shuffle, and a huge load is spread over many small keys.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lauter.functions.columns import single_bit
 from lauter.functions.responses import pages_needed, record_count, usable_total
-from lauter.model import COORDINATES, LOAD, RESPONSE
+from lauter.model import COORDINATES, LOAD
 from lauter.operators.clean import with_id
 from lauter.operators.joins import union_all
 from lauter.reports.geography import misplaced
 from lauter.streaming.job import UpsertingJob
 
 _PAGES_PER_BLOCK = 60
+_QUARTER = "15 minutes"
 
 
-class CompletenessMonitor(UpsertingJob):
-    """Tells from streams of totals and of page responses, in either order, which loads have all their pages.
+def _with_page_bits(responses: DataFrame) -> DataFrame:
+    """Add the ``block`` that a response's page belongs to, and its ``bit`` there."""
+    index = F.col("page").cast("bigint") - 1
+    return responses.withColumns(
+        {"block": F.floor(index / _PAGES_PER_BLOCK), "bit": single_bit(F.pmod(index, F.lit(_PAGES_PER_BLOCK)))}
+    )
 
-    The state of a ``block`` of pages is one number whose ``bits`` mark the good ones. So a repeated page
-    changes nothing, and a huge load is spread over many small keys.
-    """
+
+class CompletenessMonitor(UpsertingJob):
+    """Tells from streams of totals and of page responses, in either order, which loads have all their pages."""
 
     inputs = ["api_totals", "api_pages"]
     keys = [*LOAD, "block"]
@@ -27,10 +36,8 @@ class CompletenessMonitor(UpsertingJob):
     def changes(self, totals: DataFrame, responses: DataFrame) -> DataFrame:
         expected = F.when(F.col("by_country").isNull(), pages_needed(usable_total()))
         announced = totals.select(*LOAD, F.lit(0).alias("block"), expected.alias("pages_expected"))
-
-        index = F.col("page").cast("bigint") - 1
-        block, bit = F.floor(index / _PAGES_PER_BLOCK), single_bit(F.pmod(index, F.lit(_PAGES_PER_BLOCK)))
-        answered = responses.select(*LOAD, block.alias("block"), F.when(record_count().isNotNull(), bit).alias("bits"))
+        good = F.when(record_count().isNotNull(), F.col("bit"))
+        answered = _with_page_bits(responses).select(*LOAD, "block", good.alias("bits"))
         return self._merge_blocks(announced, answered)
 
     def read(self) -> DataFrame:
@@ -58,27 +65,35 @@ class CompletenessMonitor(UpsertingJob):
 class FailureRateMonitor(UpsertingJob):
     """Counts responses and failures in one-hour windows every quarter of an hour, and flags over 10% failures.
 
-    To count a repeated response once, it remembers them all. With a ``max_delay`` such as '3 days' it forgets
-    older ones, which bounds its state, and in return ignores a response that arrives later than that.
+    The state marks the pages that were answered, and those that failed, in each quarter of an hour. With a
+    ``max_delay`` such as '3 days' it forgets older quarters, and in return ignores responses that are later.
     """
 
     inputs = ["api_pages"]
-    keys = ["window_start"]
+    keys = ["quarter", *LOAD, "attempt", "block"]
 
     def __init__(self, spark: SparkSession, path: str, max_delay: str | None = None):
         super().__init__(spark, path)
         self._max_delay = max_delay
 
     def changes(self, responses: DataFrame) -> DataFrame:
-        outcomes = responses.select(*RESPONSE, "fetched_at", record_count().isNull().alias("failed"))
         if self._max_delay:
-            zoned = outcomes.withColumn("fetched_at", F.col("fetched_at").cast("timestamp_ltz"))
-            outcomes = zoned.withWatermark("fetched_at", self._max_delay)
+            zoned = responses.withColumn("fetched_at", F.col("fetched_at").cast("timestamp_ltz"))
+            responses = zoned.withWatermark("fetched_at", self._max_delay)
+        failed = F.when(record_count().isNull(), F.col("bit"))
+        return (
+            _with_page_bits(responses)
+            .groupBy(F.window("fetched_at", _QUARTER).alias("quarter"), *self.keys[1:])
+            .agg(F.bit_or("bit").alias("answered"), F.coalesce(F.bit_or(failed), F.lit(0)).alias("failed"))
+            .withColumn("quarter", F.col("quarter.start").cast("timestamp_ntz"))
+        )
+
+    def read(self) -> DataFrame:
+        quarters = super().read()
         return (
-            outcomes.dropDuplicates([*RESPONSE, "fetched_at"])
-            .groupBy(F.window("fetched_at", "1 hour", "15 minutes"))
-            .agg(F.count("*").alias("responses"), F.count_if("failed").alias("failures"))
-            .select(F.col("window.start").cast("timestamp_ntz").alias("window_start"), "responses", "failures")
+            quarters.groupBy(F.window("quarter", "1 hour", _QUARTER))
+            .agg(F.sum(F.bit_count("answered")).alias("responses"), F.sum(F.bit_count("failed")).alias("failures"))
+            .select(F.col("window.start").alias("window_start"), "responses", "failures")
             .withColumn("alert", F.col("failures") * 10 > F.col("responses"))
         )
 

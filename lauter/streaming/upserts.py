@@ -1,4 +1,4 @@
-"""An idempotent upsert sink on plain Parquet, whose cost per batch follows the batch and not the table."""
+"""An idempotent upsert sink on plain Parquet, in which a batch seldom has to rewrite the table."""
 
 from collections.abc import Sequence
 
@@ -13,6 +13,10 @@ from lauter.sources.versions import Version, VersionedFolder
 _BATCH = "batch_id"
 
 
+class LostProgressError(RuntimeError):
+    """A stream has started over, so its batch numbers no longer tell what its table already holds."""
+
+
 class UpsertTable:
     """One row per ``keys``: the greatest in ``order``, by default that of the latest batch.
 
@@ -29,9 +33,11 @@ class UpsertTable:
         self._compact_every = compact_every
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
-        """Upsert a batch, unless it has been applied before."""
+        """Upsert a batch, unless it is the latest one, which a stream repeats after a failure."""
         live = self._live_versions()
-        if live and live[-1].label >= batch_id:
+        if live and live[-1].label > batch_id:
+            raise LostProgressError(f"{self._folder.path} is at batch {live[-1].label}, but the stream sent {batch_id}")
+        if live and live[-1].label == batch_id:
             # A stateful query commits its state only once the batch has been computed.
             rows.write.format("noop").mode("append").save()
             return
@@ -50,7 +56,9 @@ class UpsertTable:
         live = self._live_versions()
         if not live:
             raise UnfinishedTableError(f"No batch has reached {self._folder.path}")
-        rows = _rows_of(live) if only is None else _rows_of(live).join(only, self._keys, "left_semi")
+        rows = _rows_of(live)
+        if only is not None:
+            rows = rows.join(only.select(self._keys).distinct(), self._keys, "left_semi")
         return latest_by_key(rows, self._keys, self._order).drop(_BATCH)
 
     def last_batch(self) -> DataFrame:

@@ -9,7 +9,7 @@ from lauter.session import STREAM_SETTINGS
 from lauter.streaming.counts import ArrivalsStream, KpiStream
 from lauter.streaming.layers import BronzeStream, CurrentRecordsStream, SilverStream
 from lauter.streaming.monitors import CompletenessMonitor, FailureRateMonitor
-from lauter.streaming.upserts import UpsertTable
+from lauter.streaming.upserts import LostProgressError, UpsertTable
 from tests.helpers import data_files, day, frame, input_frame, moment, rows
 
 
@@ -43,6 +43,13 @@ def test_the_upsert_table_ignores_a_repeated_batch_and_survives_compaction(spark
     assert len(list(tmp_path.glob("slot-*.json"))) == 4
 
 
+def test_a_stream_that_has_started_over_is_refused_and_not_ignored(spark, tmp_path):
+    table, batch = UpsertTable(spark, str(tmp_path), ["key"]), frame(spark, "key string", [("a",)])
+    table.apply(batch, 7)
+    with pytest.raises(LostProgressError, match="at batch 7"):
+        table.apply(batch, 0)
+
+
 def test_a_failure_between_storing_a_move_and_counting_it_counts_it_once(spark, tmp_path):
     class Failing(KpiStream):
         def to_published_groups(self, changes):
