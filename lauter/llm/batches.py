@@ -72,6 +72,11 @@ def as_bytes(texts: pa.Array) -> list[bytes]:
     return texts.cast(pa.large_binary()).to_pylist()
 
 
+def as_list(texts: pa.Array) -> list:
+    """Like ``to_pylist``, but many times faster on short strings."""
+    return texts.to_numpy(zero_copy_only=False).tolist()
+
+
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in a row, and the bounds of each text in them."""
     texts = texts.cast(pa.large_binary())

@@ -3,15 +3,32 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lauter.llm import cascade, line_dedup, packing, simhash
+from lauter.llm import cascade, licences, line_dedup, neighbours, packing, sentence_pieces, simhash
 from lauter.llm.quality_classifier import THRESHOLD, QualityModel, fit_quality_model
 from lauter.llm.quality_rules import MAX_REPEAT_PERCENT, MIN_WORDS
+from lauter.llm.segmentation import WordModel
 from lauter.llm.tables import read_table, tokenizer_file
+from lauter.llm.token_counts import PieceAutomaton, count_tokens
 from lauter.llm.tokenizing import token_pieces
+from lauter.llm.url_filter import SEED_WORDS, UrlRule, judge_urls, page_text
 
 BYTE_LEVEL_TOKENIZER = "byte_bpe_50k.json"
+SENTENCEPIECE_MODEL = "piece_bpe_32k.model"
 SEQUENCE_TOKENS = 2048
 
+URL_RULES = (
+    UrlRule("allow", "org", "/"),
+    UrlRule("block", "example.org", "/es/"),
+    UrlRule("block", "example.org", "/en/1"),
+    UrlRule("allow", "com", "/fr/"),
+    UrlRule("block", "com", "/de/"),
+)
+
+
+def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence that each document states, if any, how closely its wording matches, and all licences it names."""
+    return licences.scan_licences(read_table(spark, data_dir, "documents"))
+
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash of three-word shingles in hex, and the smallest id among its near duplicates."""
@@ -19,6 +36,29 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to allow or block each page's URL. Host names are split into the words that all pages use."""
+    pages = read_table(spark, data_dir, "pages")
+    return judge_urls(pages, WordModel.fit(pages, page_text(F.col("html")), SEED_WORDS), URL_RULES)
+
+
+def sentencepiece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's SentencePiece ids, their number, and whether decoding them gives the text back."""
+    model = tokenizer_file(SENTENCEPIECE_MODEL, tokenizer_dir)
+    original = F.struct("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("hash"))
+    docs = read_table(spark, data_dir, "documents").select(original.alias("original"), "text")
+    round_trip = F.xxhash64(sentence_pieces.decode(F.col("ids"), model)) == F.col("original.hash")
+    return sentence_pieces.encode(docs, model, id_col="original").select(
+        "original.doc_id", "ids", F.size("ids").cast("bigint").alias("n_tokens"), round_trip.alias("round_trip")
+    )
+
+
+def word_piece_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's number of words, of greedily matched word pieces, and of words that no pieces spell."""
+    automaton = PieceAutomaton.from_sentencepiece(tokenizer_file(SENTENCEPIECE_MODEL, tokenizer_dir))
+    return count_tokens(read_table(spark, data_dir, "documents"), automaton)
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the lines that it shares with an earlier one, and the numbers of those lines."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -34,6 +74,12 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *measures, ((F.col("n_words") < MIN_WORDS) | repetitive).alias("base_failed"), "kept")
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each embedding whose id is divisible by 20, the 20 others of greatest inner product that the graph finds."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return neighbours.build_index(embeddings).search(embeddings.where(F.col("vec_id") % 20 == 0), k=20)
+
+
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its token ids."""
     return packing_manifest(read_table(spark, data_dir, "documents"))
