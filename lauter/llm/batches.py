@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 # Texts are handled this many bytes at a time, which bounds a task's memory. A longer text is handled alone.
 SLICE_BYTES = 2 << 20
 
-# A task forgets the words it has seen once they and their results take this many bytes.
-MEMO_BYTES = 32 << 20
+# A task remembers words and their results until they take this many bytes. Frequent words are met early.
+MEMO_BYTES = 6 << 20
 
 WHITESPACE = b" \t\n\v\f\r"
 
@@ -33,7 +33,9 @@ def map_texts_with(text: Column, prepare: Callable[[], ArrayFunction], result_ty
         function = None
         for texts in batches:
             function = function or prepare()
-            yield from map(function, slices(texts, pc.binary_length(texts).to_numpy()))
+            for part in slices(texts, pc.binary_length(texts).to_numpy()):
+                yield function(part)
+                pa.default_memory_pool().release_unused()
 
     return mapped(F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit(""))))
 
@@ -69,7 +71,7 @@ def as_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
 
 def as_bytes(texts: pa.Array) -> list[bytes]:
     """Each text in UTF-8."""
-    return texts.cast(pa.large_binary()).to_pylist()
+    return as_list(texts.cast(pa.large_binary()))
 
 
 def as_list(texts: pa.Array) -> list:
@@ -125,19 +127,19 @@ class Words:
 
 
 def memoized(function: ArrayFunction) -> ArrayFunction:
-    """Wrap a function of distinct words so that it is asked only about the words it has not lately seen."""
+    """Wrap a function of distinct words so that it is not asked again about the first words that it saw."""
     known = pa.array([], pa.large_string())
     results = function(known)
 
     def look_up(words: pa.Array) -> pa.Array:
         nonlocal known, results
-        if known.nbytes + results.nbytes > MEMO_BYTES:
-            known, results = known[:0], results[:0]
         words = words.cast(known.type)
         places = pc.index_in(words, known).fill_null(-1).to_numpy().copy()
         unseen = words.filter(places < 0)
         places[places < 0] = len(known) + np.arange(len(unseen))
-        known, results = pa.concat_arrays([known, unseen]), pa.concat_arrays([results, function(unseen)])
-        return results.take(places)
+        answers = pa.concat_arrays([results, function(unseen)])
+        if known.nbytes + results.nbytes < MEMO_BYTES:
+            known, results = pa.concat_arrays([known, unseen]), answers
+        return answers.take(places)
 
     return look_up

@@ -1,6 +1,7 @@
 """Token ids from a file of the ``tokenizers`` library, and their division into pieces that fit a training sequence."""
 
 import json
+import os
 from pathlib import Path
 
 import numpy as np
@@ -10,13 +11,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lauter.functions.columns import quoted
-from lauter.llm.batches import ArrayFunction, Words, map_texts_with, memoized
+from lauter.llm.batches import ArrayFunction, Words, as_list, map_texts_with, memoized
 
 # Token ids are stored as little-endian unsigned 32-bit numbers, which a training loop can map into memory.
 ID_TYPE = np.dtype("<u4")
 
 # The library holds about a kilobyte for every string of a call, so it gets no more than this many at once.
-_STRINGS_PER_CALL = 4_096
+_STRINGS_PER_CALL = 512
 
 
 def token_pieces(
@@ -57,15 +58,16 @@ def token_pieces(
 
 def _encoder(definition: str, by_words: bool) -> ArrayFunction:
     """A function from texts to lists of ids. With ``by_words``, it tokenizes each distinct word only once."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # A task has one core.
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
     def encode(texts: pa.Array) -> pa.Array:
-        calls = (texts[at : at + _STRINGS_PER_CALL].to_pylist() for at in range(0, len(texts), _STRINGS_PER_CALL))
-        ids = [each.ids for call in calls for each in tokenizer.encode_batch_fast(call, add_special_tokens=False)]
-        return pa.array(ids, pa.list_(pa.int32()))
+        calls = (as_list(texts[at : at + _STRINGS_PER_CALL]) for at in range(0, len(texts) + 1, _STRINGS_PER_CALL))
+        encoded = (tokenizer.encode_batch_fast(call, add_special_tokens=False) for call in calls)
+        return pa.concat_arrays(pa.array([each.ids for each in call], pa.list_(pa.int32())) for call in encoded)
 
     encode_words = memoized(encode)
 
