@@ -5,6 +5,8 @@ return the columns that they were given, extra ones included, whatever their nam
 they are, and an empty table passes through every stage.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from lauter.llm.line_dedup import remove_copied_lines
 from lauter.llm.queries import packing_manifest, quality_model
 from lauter.llm.simhash import drop_near_duplicates
 from lauter.llm.tables import read_table
-from lauter.sources.files import exists, work_folder
+from lauter.sources.files import read_note, work_folder, write_note
 
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,15 +64,17 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply all stages to the ``documents`` of ``sf_dir``, and return where their pieces lie in the sequences.
 
-    Each stage is written as Parquet to a folder of its name under ``output``, by default a new folder in shared
-    storage, and read from there by the next. Given the ``output`` of a run that stopped, finished stages are not
-    run again.
+    Each stage is written as Parquet to a new folder under ``output``, by default in shared storage, and read from
+    there by the next. Once it is complete, ``STAGE.json`` names that folder. So given the ``output`` of a run that
+    stopped, finished stages are not run again, and nothing is overwritten.
     """
     output = output or work_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        folder = f"{output}/{name}"
-        if not exists(spark, f"{folder}/_SUCCESS"):
-            stage(spark, docs, sf_dir).write.mode("overwrite").parquet(folder)
-        docs = spark.read.parquet(folder)
+        finished = read_note(spark, f"{output}/{name}.json")
+        if not finished:
+            finished = {"folder": f"{name}-{uuid.uuid4().hex}"}
+            stage(spark, docs, sf_dir).write.parquet(f"{output}/{finished['folder']}")
+            write_note(spark, f"{output}/{name}.json", finished)
+        docs = spark.read.parquet(f"{output}/{finished['folder']}")
     return docs
