@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lauter.functions.columns import ColumnOrName
 from lauter.operators.joins import join_null_safe
 from lauter.sources.files import materialize
 
@@ -22,12 +23,20 @@ KNOWN_WORD_PROBABILITY = 1e-5
 # An unseen word is as improbable as if at least this many words had been counted, so a tiny corpus still splits names.
 _LEAST_TOTAL = 1_000_000
 
+# Each further letter of an unseen word is taken to be drawn from this many.
+ALPHABET_SIZE = 26
 
-def letter_runs(text: Column) -> Column:
+
+def letter_runs(text: ColumnOrName) -> Column:
     """A text's runs of letters, in lower case."""
     return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0)
 
 
+def digest(*texts: ColumnOrName) -> Column:
+    """A short key for texts. The parts of a text carry this instead of the text, whose length would multiply theirs."""
+    return F.unhex(F.md5(F.concat(*texts))).alias("digest")
+
+
 @dataclass(frozen=True)
 class WordModel:
     """The ``count`` of every ``word`` of a corpus, their ``total``, and words to know even if the corpus lacks them."""
@@ -48,29 +57,29 @@ class WordModel:
         floors = dict.fromkeys(self.known_words, math.log(KNOWN_WORD_PROBABILITY))
         unseen = -math.log(max(self.total, _LEAST_TOTAL))
 
-        def of_name(name: str, found: list[dict]) -> list[str]:
-            scores = {each["word"]: max(each["score"], floors.get(each["word"], -math.inf)) for each in found}
+        def of_name(name: str, found: list[dict] | None) -> list[str]:
+            scores = {each["word"]: max(each["score"], floors.get(each["word"], -math.inf)) for each in found or ()}
             return best_split(name, floors | scores, unseen)
 
         @F.arrow_udf("array<string>")
         def split(batch: pa.Array, found: pa.Array) -> pa.Array:
             return pa.array(map(of_name, batch.to_pylist(), found.to_pylist()), pa.list_(pa.string()))
 
-        parts = names.select("name").distinct().where(F.length("name") > 0)
-        parts = parts.withColumn("word", F.explode(_substrings(F.col("name"))))
-        scored = F.when(F.col("count") > 0, F.struct("word", F.log(F.col("count") / self.total).alias("score")))
-        lattices = join_null_safe(parts, self.counts, ["word"], "left").groupBy("name")
-        return lattices.agg(F.collect_list(scored).alias("found")).select("name", split("name", "found").alias("words"))
+        names = names.select("name").distinct().where(F.length("name") > 0).withColumn("digest", digest("name"))
+        parts = names.select("digest", F.explode(_substrings(F.col("name"))).alias("word"))
+        scored = F.collect_list(F.struct("word", F.log(F.col("count") / self.total).alias("score")))
+        lattices = join_null_safe(parts, self.counts, ["word"]).groupBy("digest").agg(scored.alias("found"))
+        return names.join(lattices, "digest", "left").select("name", split("name", "found").alias("words"))
 
 
 def best_split(name: str, scores: Mapping[str, float], unseen: float) -> list[str]:
     """The words that make up ``name`` with the greatest sum of log probabilities, by the Viterbi algorithm.
 
-    A word outside ``scores`` scores ``unseen``, and is ten times less probable with each further letter.
+    A word outside ``scores`` scores ``unseen``, and less with each further letter.
     """
 
     def score(word: str) -> float:
-        return scores.get(word, unseen - (len(word) - 1) * math.log(10))
+        return scores.get(word, unseen - (len(word) - 1) * math.log(ALPHABET_SIZE))
 
     best = [(0.0, 0)]
     for end in range(1, len(name) + 1):

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lauter.functions.columns import quoted
-from lauter.llm.segmentation import WordModel, letter_runs
+from lauter.llm.segmentation import WordModel, digest, letter_runs
 from lauter.operators.joins import join_null_safe
 from lauter.sources.files import materialize
 
@@ -99,17 +99,19 @@ def page_text(html: Column) -> Column:
 
 
 def _tokenized(located: DataFrame, words: WordModel) -> DataFrame:
-    """Each distinct ``host`` and ``path`` with its ``host_words`` and ``tokens``: those, and the path's after a "/"."""
+    """Each distinct ``host`` and ``path`` with a ``digest``, the ``host_words``, and ``tokens`` for all words of both."""
     addresses = materialize(located.select("host", "path").distinct())
-    names = addresses.select("host").distinct().select("host", F.posexplode(letter_runs("host")).alias("at", "name"))
+    runs = F.posexplode(letter_runs("host")).alias("at", "name")
+    names = addresses.select("host").distinct().withColumn("digest", digest("host")).select("digest", runs)
     segmented = join_null_safe(names, words.segment(names), ["name"])
     in_order = F.sort_array(F.collect_list(F.struct("at", "words")))["words"]
-    hosts = segmented.groupBy("host").agg(F.flatten(in_order).alias("host_words"))
+    hosts = segmented.groupBy("digest").agg(F.flatten(in_order).alias("host_words"))
 
     host_words = F.coalesce("host_words", F.array().cast("array<string>"))
     tokens = F.concat(host_words, F.transform(letter_runs("path"), lambda word: F.concat(F.lit("/"), word)))
-    joined = join_null_safe(addresses, hosts, ["host"], "left")
-    return materialize(joined.withColumns({"host_words": host_words, "tokens": tokens}))
+    joined = join_null_safe(addresses.withColumn("digest", digest("host")), hosts, ["digest"], "left")
+    columns = {"host_words": host_words, "tokens": tokens, "digest": digest("host", "path")}
+    return materialize(joined.withColumns(columns))
 
 
 def _with_log_odds(addresses: DataFrame, examples: DataFrame) -> DataFrame:
@@ -123,6 +125,7 @@ def _with_log_odds(addresses: DataFrame, examples: DataFrame) -> DataFrame:
 
     ratio = (F.count_if(blocked) / share + SMOOTHING) / (F.count_if(~blocked) / (1 - share) + SMOOTHING)
     weights = examples.withColumn("token", F.explode("tokens")).groupBy("token").agg(F.log(ratio).alias("weight"))
-    weighed = join_null_safe(addresses.withColumn("token", F.explode_outer("tokens")), weights, ["token"], "left")
-    log_odds = prior + F.coalesce(F.sum("weight"), F.lit(0.0))
-    return weighed.groupBy("host", "path", "host_words").agg(F.round(log_odds, 9).alias("block_log_odds"))
+    weighed = join_null_safe(addresses.select("digest", F.explode("tokens").alias("token")), weights, ["token"])
+    evidence = weighed.groupBy("digest").agg(F.sum("weight").alias("evidence"))
+    log_odds = F.round(prior + F.coalesce("evidence", F.lit(0.0)), 9).alias("block_log_odds")
+    return addresses.join(evidence, "digest", "left").select("host", "path", "host_words", log_odds)
