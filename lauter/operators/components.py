@@ -21,15 +21,17 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     In each pass the tasks merge the nodes that are connected within a chunk of their own edges, and
     the graph shrinks to the edges between merged nodes. Edges may be partitioned in any way, so a node
     of huge degree is no burden. Since the surviving node is drawn at random anew in each pass, even
-    the longest chain takes only logarithmically many passes (Bögeholz, Brand and Todor, 2020).
+    the longest chain takes only logarithmically many passes (Bögeholz, Brand and Todor, 2020). Edges
+    are gathered into full chunks, so the last passes of a shrinking graph collapse into one.
     """
     links = materialize(edges.where(F.col("a") != F.col("b")).select("a", "b"))
     merges = []
     for seed in count():
-        merges.append(materialize(_merge_locally(links, seed, edges_per_chunk)))
-        links = materialize(_contract(links, merges[-1]))
-        if links.isEmpty():
+        chunks = links.count() // edges_per_chunk + 1
+        merges.append(materialize(_merge_locally(links.coalesce(chunks), seed, edges_per_chunk)))
+        if chunks == 1:
             break
+        links = materialize(_contract(links, merges[-1]))
 
     # Follow each node through the passes. Going backwards keeps all joins but the last one small.
     labels = merges.pop()
