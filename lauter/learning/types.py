@@ -2,58 +2,58 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lauter.functions.columns import commonest
 from lauter.functions.text import trim_to_null
 from lauter.learning.roles import role
+from lauter.operators.joins import join_null_safe
+from lauter.sources.files import materialize
 
-# The model has a weight per type and word; these bound its size whatever the data holds.
-MAX_TYPES = 100
-MAX_WORDS = 2**15
+# A word's rate within a type is blended with its overall rate, and outweighs it by this much.
+_OWN_RATE_WEIGHT = 20
 
-# A word in fewer names than this says more about one brewery than about a type.
-_MIN_NAMES_PER_WORD = 5
+# Each word's overall rate is taken over this many more names, so that a rare word says little.
+_SHRINKAGE = 50
 
 
 def _words() -> Column:
-    """The distinct words of ``name``, and always the empty word, so that no vocabulary is empty."""
-    return F.array_union(F.split(F.lower(F.coalesce("name", F.lit(""))), r"[^\p{L}\p{N}]+"), F.lit([""]))
+    """A row for each distinct word of ``name``, and one for the empty word, which every name has."""
+    return F.explode(F.array_union(F.split(F.lower(F.coalesce("name", F.lit(""))), r"[^\p{L}\p{N}]+"), F.lit([""])))
 
 
 @dataclass(frozen=True)
 class TypeModel:
-    """Predicts one of ``types`` from a name. With fewer than two types there is nothing to learn."""
+    """A table with the ``weight`` of each ``word`` for each ``label`` that has used it, and that label's ``prior``.
 
-    types: list[str]
-    classifier: PipelineModel | None
+    Smoothing towards a word's overall rate makes it weigh nothing for the labels that never used it. So a name can
+    only go to a label with which it shares a word, or to the commonest, and no number of labels or words is too many.
+    """
+
+    weights: DataFrame
 
     @classmethod
     def fit(cls, examples: DataFrame) -> "TypeModel":
         """Learn from rows with a ``name`` and a non-null ``label``."""
-        counts = examples.groupBy("label").count().orderBy(F.desc("count"), "label").take(MAX_TYPES)
-        types = [label for label, _ in counts]
-        if len(types) < 2:
-            return cls(types, None)
-        target = F.array_position(F.lit(types), F.col("label")) - 1
-        rows = examples.select(_words().alias("words"), target.alias("target")).where(F.col("target") >= 0)
-        min_names = min(_MIN_NAMES_PER_WORD, counts[0]["count"])
-        stages = [
-            CountVectorizer(inputCol="words", outputCol="features", vocabSize=MAX_WORDS, minDF=min_names),
-            NaiveBayes(labelCol="target", smoothing=0.5, rawPredictionCol="", probabilityCol=""),
-        ]
-        return cls(types, Pipeline(stages=stages).fit(rows))
+        counts = materialize(examples.withColumn("word", _words()).groupBy("word", "label").count())
+        labels = counts.where(F.col("word") == "").select("label", F.col("count").alias("names"))
+        total, fallback = labels.agg(F.sum("names"), commonest("label", "names")).first()
+        words = counts.groupBy("word").agg(F.sum("count").alias("uses"))
+        own_rate, overall_rate = F.col("count") / F.col("names"), (F.col("uses") + _SHRINKAGE) / F.lit(total)
+        weight = F.when(F.col("word") == "", 0.0).otherwise(F.log1p(_OWN_RATE_WEIGHT * own_rate / overall_rate))
+        known = join_null_safe(join_null_safe(counts, labels, ["label"]), words, ["word"])
+        known = known.where((F.col("word") != "") | (F.col("label") == fallback))
+        # Decimals add up alike in any order, so that ties fall the same way in every run.
+        exact = [weight.cast("decimal(12,6)").alias("weight"), F.log("names").cast("decimal(12,6)").alias("prior")]
+        return cls(known.select("word", "label", *exact))
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``predicted_type`` to rows with a ``name``, without a shuffle."""
-        types = F.lit(self.types).cast("array<string>")
-        if self.classifier is None:
-            return rows.withColumn("predicted_type", F.get(types, 0))
-        scored = self.classifier.transform(rows.withColumn("words", _words()))
-        return scored.select(*rows.columns, F.get(types, F.col("prediction").cast("int")).alias("predicted_type"))
+        """Add ``predicted_type`` to rows with a ``name``. Each distinct name is scored once."""
+        evidence = join_null_safe(rows.select("name").distinct().withColumn("word", _words()), self.weights, ["word"])
+        scores = evidence.groupBy("name", "label").agg((F.max("prior") + F.sum("weight")).alias("score"))
+        best = scores.groupBy("name").agg(commonest("label", "score").alias("predicted_type"))
+        return join_null_safe(rows, best, ["name"], "left")
 
 
 def suggest_types(records: DataFrame) -> DataFrame:

@@ -156,3 +156,10 @@ def test_the_matcher_gives_every_id_one_consistent_cluster(spark, data_dir):
     sizes = Counter(row["cluster_id"] for row in found)
     assert all(row["cluster_size"] == sizes[row["cluster_id"]] for row in found)
     assert all((row["evidence"] is None) == (row["cluster_size"] == 1) for row in found)
+
+
+def test_the_rarest_of_many_labels_can_be_predicted(spark):
+    named = [{"name": f"Word{n % 150} Brewing", "brewery_type": f"type {n % 150}"} for n in range(1_199)]
+    numbered = [row | {"record_no": 5 * n + 1} for n, row in enumerate(named)]
+    found = suggest_types(input_frame(spark, "brewery_records", numbered)).collect()
+    assert all(row["predicted_type"] == row["label"] for row in found)
