@@ -9,7 +9,7 @@ from lauter.operators.clean import clean_records, with_id
 from lauter.operators.joins import join_null_safe, union_all
 from lauter.operators.keyed import latest_by_key
 from lauter.operators.rollup import count_by, roll_up
-from lauter.reports.duplicates import cluster_by_contacts
+from lauter.reports.duplicates import cluster_by_premises
 from lauter.reports.geography import with_plausible_points
 from lauter.reports.quality import spelling_variants
 from lauter.sources.files import materialize
@@ -19,11 +19,11 @@ def curate(records: DataFrame, bounds: DataFrame) -> DataFrame:
     """One row per brewery of a raw export, with the number of ``listings`` that were merged into it.
 
     Cities take their commonest spelling, types are lower-cased, and misplaced points are repaired or
-    blanked. Then the ids that share a phone or web site within a city merge under the smallest of them,
-    and each field takes its latest value that is not blank.
+    blanked. Then the ids of a city that share a phone, or a web site and a street or position, merge under the
+    smallest of them, and each field takes its latest value that is not blank. The sites of a chain stay apart.
     """
     listings = materialize(_corrected_listings(records, bounds))
-    members = listings.join(cluster_by_contacts(listings), "id")
+    members = listings.join(cluster_by_premises(listings), "id")
 
     def latest_filled(name: str) -> Column:
         # A listing has both coordinates or neither, so the two always come from the same one.

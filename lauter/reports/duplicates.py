@@ -1,15 +1,21 @@
 """Fixed rules for finding one brewery that is listed under several ids."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lauter.functions.text import phone_digits, site_address, trim_to_null
+from lauter.functions.geo import grid_index
+from lauter.functions.text import letters_and_digits, phone_digits, site_address, trim_to_null
 from lauter.model import COORDINATES, PLACE
 from lauter.operators.clean import clean_records, current_listings, located
 from lauter.operators.components import cluster_by_shared_keys
 from lauter.operators.similar import similar_neighbours
 from lauter.sources.files import materialize
 
+# Positions agree if they share a cell of this grid, about 200 m wide, or of one that is shifted by half a cell.
+_CELLS_PER_DEGREE = 500
+
 
 def lookalike_pairs(records: DataFrame, max_distance_m: float = 150.0, max_edits: int = 2) -> DataFrame:
     """Pairs of ids that lie close together and whose lower-cased names are nearly the same."""
@@ -20,11 +26,25 @@ def lookalike_pairs(records: DataFrame, max_distance_m: float = 150.0, max_edits
 
 def contact_clusters(records: DataFrame) -> DataFrame:
     """Every id with its cluster: the ids of its city that chains of shared phones or web sites lead to."""
-    return cluster_by_contacts(materialize(clean_records(current_listings(records, [*PLACE, "phone", "website_url"]))))
+    listings = materialize(clean_records(current_listings(records, [*PLACE, "phone", "website_url"])))
+    return _cluster(listings, [phone_digits("phone"), site_address("website_url")])
+
+
+def cluster_by_premises(listings: DataFrame) -> DataFrame:
+    """Like ``contact_clusters``, for cleaned listings with unique ids, but keeping the sites of a chain apart.
+
+    A chain has one web site for all its premises, so a web site links two ids only if their streets or their
+    positions agree as well.
+    """
+    shifts = (0, 0.5 / _CELLS_PER_DEGREE)
+    rows, columns = ([grid_index(F.col(name) + shift, _CELLS_PER_DEGREE) for shift in shifts] for name in COORDINATES)
+    cells = [F.concat(row, F.lit(","), column) for row in rows for column in columns]
+    spots = [letters_and_digits("street"), *cells]
+    sites = [F.concat(spot, F.lit(" "), site_address("website_url")) for spot in spots]
+    return _cluster(listings, [phone_digits("phone"), *sites])
 
 
-def cluster_by_contacts(listings: DataFrame) -> DataFrame:
-    """``contact_clusters`` for cleaned listings with unique ids, which are read several times."""
-    normalised = listings.withColumns({"phone": phone_digits("phone"), "site": site_address("website_url")})
-    contacts = normalised.unpivot(["id", *PLACE], ["phone", "site"], "kind", "contact").dropna()
-    return cluster_by_shared_keys(listings.select("id"), contacts.select("id", "contact", "kind", *PLACE))
+def _cluster(listings: DataFrame, contacts: Sequence[Column]) -> DataFrame:
+    """Link the ids of a city that agree in any of ``contacts``."""
+    keys = listings.select("id", F.posexplode(F.array(*contacts)).alias("kind", "contact"), *PLACE).dropna()
+    return cluster_by_shared_keys(listings.select("id"), keys.select("id", "contact", "kind", *PLACE))

@@ -1,8 +1,9 @@
 """Spelling variants and curated listings, against the same rules in plain Python."""
 
+import math
 import re
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, product
 
 from lauter.model import COORDINATES, DIMENSIONS, PLACE, RECORD_FIELDS
 from lauter.operators.rollup import LEVELS
@@ -47,7 +48,10 @@ def contacts(listing):
     place = tuple(listing[name] for name in PLACE)
     phone = re.sub("[^0-9]", "", listing["phone"] or "")
     site = re.sub("^https?://", "", (listing["website_url"] or "").lower()).removeprefix("www.").rstrip("/")
-    known = {"phone": phone.strip("0") and phone, "site": site}
+    spots = {"street": "".join(filter(str.isalnum, (listing["street"] or "").lower()))}
+    for shifts in product((0, 0.001), repeat=2) if listing["latitude"] is not None else ():
+        spots[shifts] = tuple(math.floor((listing[name] + shift) * 500) for name, shift in zip(COORDINATES, shifts))
+    known = {"phone": phone.strip("0") and phone} | {kind: site and spot and (site, spot) for kind, spot in spots.items()}
     return {(place, kind, value) for kind, value in known.items() if value and all(place)}
 
 
@@ -100,3 +104,19 @@ def test_curated_listings_and_their_counts(spark, data_dir):
     curated, uncurated = counts_on_all_levels(breweries), counts_on_all_levels(cleaned_rows(data_dir, "records"))
     expected = [(*group[:-1], curated[group], uncurated[group], group[-1]) for group in curated | uncurated]
     assert rows(quality.kpi_curated(spark, data_dir)) == in_order(expected)
+
+
+def test_the_sites_of_a_chain_stay_apart_and_duplicates_at_one_address_merge(spark, tmp_path):
+    fields = ["id", "street", "latitude", "longitude"]
+    export = [
+        ("a", "1 Mill Lane", "10.1", "20.1"),
+        ("b", "1 mill lane.", None, None),
+        ("c", "Mill Ln", "10.0999", "20.1001"),
+        ("d", "7 Quay", "10.12", "20.1"),
+        ("e", None, None, None),
+        ("f", None, None, None),
+    ]
+    chain = {"country": "Aland", "state": "North", "city": "Bree", "website_url": "chain.example"}
+    records = [dict(zip(fields, row), record_no=n, **chain) for n, row in enumerate(export)]
+    curated = quality.curated_listings(spark, write_tables(tmp_path, brewery_records=records))
+    assert rows(curated, "id", "listings") == [("a", 3), ("d", 1), ("e", 1), ("f", 1)]
