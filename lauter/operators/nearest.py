@@ -4,12 +4,15 @@ A fixed grid would compare all pairs in a dense city. Here every point first lea
 look, from the points beside it on a space-filling curve, and then searches a grid of matching size.
 """
 
+from math import inf
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lauter.functions.geo import chord_m, cube_of, cubes_around, distance_m, position, z_order
 from lauter.model import COORDINATES
-from lauter.operators.joins import join_null_safe
+from lauter.operators.joins import join_null_safe, join_salted
 from lauter.operators.keyed import top_per_group
 from lauter.sources.files import materialize
 
@@ -22,6 +25,9 @@ _CURVE_OFFSETS = (-2, -1, 1, 2)
 # Added to every radius, so that rounding cannot exclude the point that set it.
 _FLOAT_SLACK_M = 1e-6
 
+# A cube with more points, such as a coarse one around a city, is searched by several tasks.
+POINTS_PER_TASK = 2_000
+
 
 def nearest_neighbours(points: DataFrame, max_distance_m: float, tie_m: float = 0.001) -> DataFrame:
     """For each of ``points`` (id, latitude, longitude), ``nearest_id`` and ``distance_m``, or nulls.
@@ -30,8 +36,7 @@ def nearest_neighbours(points: DataFrame, max_distance_m: float, tie_m: float =
     one spot only the two smallest can be anyone's answer, and the others share the second one's.
     """
     heads = top_per_group(points, COORDINATES, ["id"], 2, "head_no").withColumn("position", position())
-    searches = materialize(_with_search_radius(heads, max_distance_m, tie_m))
-    candidates = _within_radius(searches).where(F.col("distance_m") <= max_distance_m)
+    candidates = _within_radius(comparisons(heads, max_distance_m, tie_m)).where(F.col("distance_m") <= max_distance_m)
 
     answer = F.struct("nearest_id", "distance_m")
     spots = (
@@ -49,7 +54,10 @@ def nearest_neighbours(points: DataFrame, max_distance_m: float, tie_m: float =
 
 def _with_search_radius(heads: DataFrame, max_distance_m: float, tie_m: float) -> DataFrame:
     """Add a ``radius`` sure to hold the answer, and the ``side`` of the finest grid that suits it."""
-    curve = heads.withColumn("z", z_order()).repartitionByRange("z").withColumn("stretch", F.spark_partition_id())
+    curve = materialize(heads.withColumn("z", z_order()))
+    tasks = int(heads.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cuts = curve.approxQuantile("z", [n / tasks for n in range(tasks)], 0.1 / tasks)
+    curve = Bucketizer(splits=sorted({-inf, 0.0, *cuts, inf}), inputCol="z", outputCol="stretch").transform(curve)
     along = Window.partitionBy("stretch").orderBy("z", *COORDINATES)
     beside = {f"beside_{n}": F.lag("position", offset).over(along) for n, offset in enumerate(_CURVE_OFFSETS)}
     known = F.least(*[distance_m("position", other) for other in beside])
@@ -62,8 +70,9 @@ def _with_search_radius(heads: DataFrame, max_distance_m: float, tie_m: float) -
     return curve.withColumns(beside).select(*heads.columns, radius.alias("radius")).withColumn("side", side)
 
 
-def _within_radius(searches: DataFrame) -> DataFrame:
-    """Pair each point with the others within its radius. A point is entered in every grid in use."""
+def comparisons(heads: DataFrame, max_distance_m: float, tie_m: float) -> DataFrame:
+    """Pair each point with a ``position`` with those in the cubes that it searches. All enter every grid in use."""
+    searches = materialize(_with_search_radius(heads, max_distance_m, tie_m))
     sides_in_use = searches.select("side").distinct().agg(F.collect_list("side")).scalar()
     entries = searches.withColumn("sides", sides_in_use).select("id", "position", F.explode("sides").alias("side"))
     targets = entries.select(
@@ -72,9 +81,12 @@ def _within_radius(searches: DataFrame) -> DataFrame:
         cube_of("position", F.col("side")).alias("cube"),
     )
     probes = searches.withColumn("cube", F.explode(cubes_around("position", F.col("radius"), F.col("side"))))
+    return join_salted(targets, probes, "cube", spread_by="nearest_id", rows_per_salt=POINTS_PER_TASK)
+
+
+def _within_radius(pairs: DataFrame) -> DataFrame:
     close = (chord_m("position", "target") <= F.col("radius")) & (F.col("id") != F.col("nearest_id"))
-    pairs = targets.join(probes.hint("merge"), "cube").where(close)
-    measured = pairs.withColumn("distance_m", distance_m("position", "target"))
+    measured = pairs.where(close).withColumn("distance_m", distance_m("position", "target"))
     return measured.select("id", *COORDINATES, "head_no", "nearest_id", "distance_m")
 
 

@@ -4,8 +4,10 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
-from lauter.operators.nearest import nearest_neighbours
+from lauter.functions.geo import position
+from lauter.operators.nearest import comparisons, nearest_neighbours
 from lauter.operators.similar import CLASSES_KEPT, similar_neighbours
 from tests.helpers import assert_same_rows, frame, haversine_m
 
@@ -63,3 +65,13 @@ def test_splitting_crowds_by_name_loses_no_pair(spark, classes_kept):
     listed = frame(spark, "id string, name string, latitude double, longitude double", listings)
     found = similar_neighbours(listed, 150.0, 2, classes_kept)
     assert_same_rows(map(tuple, found.collect()), [pair for pair in measured if pair[2] <= 2])
+
+
+def test_the_search_from_a_sparse_fringe_into_a_dense_city_is_shared_among_tasks(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "32"})
+    spread = F.when(F.col("id") < 100, 0.4).otherwise(0.02)
+    at = {"latitude": 48 + (F.rand(1) - 0.5) * spread, "longitude": 11 + (F.rand(2) - 0.5) * spread}
+    pairs = comparisons(spark.range(0, 60_000, 1, 4).withColumns(at).withColumn("position", position()), 10_000, 0.001)
+    from_fringe = [count for _, count in pairs.where("id < 100").groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(from_fringe) > 500_000
+    assert max(from_fringe) < sum(from_fringe) / 5
