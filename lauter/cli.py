@@ -5,17 +5,22 @@ import inspect
 import logging
 from collections.abc import Sequence
 
+from pyspark.sql.types import StructType
+
 from lauter.model import PLACE
 from lauter.operators.gates import GateError
-from lauter.plans.daily import LAYERS, DailyRun, LayerNotReadyError, RunOptions, raw_store
+from lauter.operators.json_schema import TooManyFieldsError
+from lauter.plans.daily import LAYERS, DailyRun, LayerNotReadyError, RunOptions, erase
+from lauter.plans.documents import DocumentRun
 from lauter.plans.fetch import RetryPolicy
 from lauter.plans.history import SNAPSHOT_DATE, History
 from lauter.queries.catalog import all_queries, parameters_of, parse_parameters
 from lauter.session import STREAM_SETTINGS, build_session
 from lauter.sources.http import HttpPolicy
 from lauter.sources.inputs import SCHEMAS
-from lauter.sources.live import open_source
-from lauter.streaming.counts import ArrivalsStream, KpiStream
+from lauter.sources.json_folder import read_documents
+from lauter.sources.live import FeedListError, open_source
+from lauter.streaming.counts import ArrivalsStream, KpiStream, MovingCounts
 from lauter.streaming.layers import BronzeStream, CurrentRecordsStream, SilverStream
 from lauter.streaming.monitors import CompletenessMonitor, CoordinateMonitor, FailureRateMonitor
 
@@ -38,16 +43,16 @@ class UsageError(ValueError):
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit status: 1 if a gate or an unfinished layer stopped it."""
+    """Run one command and return the exit status: 1 if the data or an unfinished layer stopped it."""
     parser = _parser()
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
         args.command(args)
-    except UsageError as error:
+    except (UsageError, FeedListError) as error:
         parser.error(str(error))
-    except (GateError, LayerNotReadyError) as error:
+    except (GateError, LayerNotReadyError, TooManyFieldsError) as error:
         log.error("%s", error)
         return 1
     return 0
@@ -61,6 +66,7 @@ def _run(args: argparse.Namespace) -> None:
         strict=args.strict,
         prune=args.prune,
         validate=args.validate,
+        max_columns=args.max_columns,
         partition_by=PLACE[: args.depth],
         table_format=args.format,
         history_table=args.history,
@@ -71,6 +77,13 @@ def _run(args: argparse.Namespace) -> None:
     log.info("Finished for %s: %s", progress.day, ", ".join(progress.finished))
 
 
+def _build(args: argparse.Namespace) -> None:
+    spark = build_session()
+    schema = StructType.fromDDL(args.schema) if args.schema else None
+    run = DocumentRun(spark, args.output, schema, PLACE[: args.depth], args.format, args.max_columns)
+    run.publish(read_documents(spark, args.raw_folder))
+
+
 def _stream(args: argparse.Namespace) -> None:
     job_type = STREAMS[args.job]
     if len(args.inputs) != len(job_type.inputs):
@@ -79,6 +92,8 @@ def _stream(args: argparse.Namespace) -> None:
         raise UsageError("--bounds is needed by the job 'coordinates', and by no other")
     if args.max_delay and job_type is not FailureRateMonitor:
         raise UsageError("--max-delay applies only to the job 'failure-rate'")
+    if args.expected_ids and not issubclass(job_type, MovingCounts):
+        raise UsageError("--expected-ids applies only to the jobs 'kpi' and 'arrivals'")
 
     spark = build_session(settings=STREAM_SETTINGS)
     options = {}
@@ -86,6 +101,8 @@ def _stream(args: argparse.Namespace) -> None:
         options["bounds"] = spark.read.schema(SCHEMAS["country_bounds"]).parquet(args.bounds)
     if args.max_delay:
         options["max_delay"] = args.max_delay
+    if args.expected_ids:
+        options["expected_ids"] = args.expected_ids
     job = job_type(spark, args.output, **options)
     streams = job.open(*args.inputs, files_per_batch=args.files_per_batch)
     if args.every:
@@ -98,7 +115,7 @@ def _stream(args: argparse.Namespace) -> None:
 def _erase(args: argparse.Namespace) -> None:
     spark = build_session()
     requests = spark.read.schema(SCHEMAS["removal_requests"]).parquet(args.requests)
-    raw_store(spark, args.output).delete(requests)
+    erase(spark, args.output, requests)
     if args.history:
         History(spark, args.history).erase(requests).groupBy("outcome").count().show()
 
@@ -132,7 +149,12 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("lauter", description="Bronze, silver and gold jobs for a brewery directory.")
     commands = parser.add_subparsers(required=True)
 
-    run = commands.add_parser("run", help="run the daily layers, going on from where an earlier run stopped")
+    tables = argparse.ArgumentParser(add_help=False)
+    tables.add_argument("--depth", type=int, choices=range(4), default=3, help="levels of place to partition silver by")
+    tables.add_argument("--format", default=RunOptions.table_format, help="the Spark data source of silver and gold")
+    tables.add_argument("--max-columns", type=int, default=RunOptions.max_columns, help="fields to infer at most")
+
+    run = commands.add_parser("run", parents=[tables], help="run the daily layers, going on from where a run stopped")
     run.add_argument("source", help="a feed's base URL, a CSV file of feeds, or a folder of recorded answers")
     run.add_argument("output", help="the folder for bronze, silver and gold")
     run.add_argument("--layers", nargs="+", choices=LAYERS, default=LAYERS, help="run only these layers")
@@ -144,10 +166,14 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--attempts", type=int, default=RetryPolicy.attempts, help="requests per page at most")
     run.add_argument("--retry-pause", type=float, default=RetryPolicy.first_pause_seconds, help="seconds, tripling")
     run.add_argument("--rate", type=float, default=HttpPolicy.requests_per_second, help="requests a second per feed")
-    run.add_argument("--depth", type=int, choices=range(4), default=3, help="levels of place to partition silver by")
-    run.add_argument("--format", default=RunOptions.table_format, help="the Spark data source of silver and gold")
     run.set_defaults(command=_run)
 
+    build = commands.add_parser("build", parents=[tables], help="build silver and gold from a folder of raw JSON")
+    build.add_argument("raw_folder", help="files of one record each, or of one record to a line; it is only read")
+    build.add_argument("output", help="the folder for silver and gold")
+    build.add_argument("--schema", metavar="DDL", help="further fields, like 'taps bigint', instead of inferring them")
+    build.set_defaults(command=_build)
+
     stream = commands.add_parser("stream", help="feed the files that have landed in folders to a streaming job")
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("output", help="the folder for the job's tables and progress")
@@ -156,13 +182,14 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--files-per-batch", type=int, help="take at most this many new files at a time")
     stream.add_argument("--bounds", help="the table of country_bounds, for the job 'coordinates'")
     stream.add_argument("--max-delay", metavar="INTERVAL", help="how late a row may be for the job 'failure-rate'")
+    stream.add_argument("--expected-ids", type=int, help="sizes the state of 'kpi' and 'arrivals' at their first run")
     stream.set_defaults(command=_stream)
 
-    erase = commands.add_parser("erase", help="delete requested ids from the raw store and the history")
-    erase.add_argument("requests", help="a table of removal_requests")
-    erase.add_argument("output", help="the output folder of the daily run")
-    erase.add_argument("--history", metavar="TABLE", help="the catalog table of snapshots")
-    erase.set_defaults(command=_erase)
+    erasure = commands.add_parser("erase", help="erase requested ids; silver and gold follow at the next run")
+    erasure.add_argument("requests", help="a table of removal_requests")
+    erasure.add_argument("output", help="the output folder of the daily run")
+    erasure.add_argument("--history", metavar="TABLE", help="the catalog table of snapshots")
+    erasure.set_defaults(command=_erase)
 
     expire = commands.add_parser("expire", help="drop old snapshots from the history")
     expire.add_argument("history", metavar="table", help="the catalog table of snapshots")

@@ -1,20 +1,26 @@
 """Strict JSON parsing and lossless JSON writing.
 
 Spark's JSON functions forgive too much for a raw layer: they ignore text after the first value, read
-an object where an array was asked for, and return the readable part of a broken document.
+an object where an array was asked for, return the readable part of a broken document, and round numbers.
 """
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lauter.functions.columns import ColumnOrName, let
+from lauter.functions.columns import ColumnOrName, column, let
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 
-ANY_OBJECT = T.MapType(T.StringType(), T.VariantType())
+# A word that no document can hold, because nobody knows it beforehand. It never reaches a result.
+MARK = f"m{secrets.token_hex(8)}"
+
+# A value with a fraction or an exponent, and all the text before it since the last such value.
+_FRACTION = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*+[,\]}])"
+_UP_TO_FRACTION = rf'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?!{_FRACTION})[\d-][\d.eE+-]*+)*+)({_FRACTION})'
 
 
 def text_fields(names: Sequence[str]) -> T.StructType:
@@ -22,39 +28,77 @@ def text_fields(names: Sequence[str]) -> T.StructType:
     return T.StructType([T.StructField(name, T.StringType()) for name in names])
 
 
-def parse_as_array(text: ColumnOrName, value_type: T.DataType) -> Column:
-    """``[value]`` if ``text`` is exactly one JSON value of the type, else null.
+def parse_strict(text: ColumnOrName, value_type: T.DataType) -> Column:
+    """The value that ``text`` spells; null unless it is exactly one JSON value of the type.
 
-    Exploding this keeps the rows that parse, whereas a filter would make Spark parse them twice.
-    The text is embedded in a frame, which only closes if nothing is missing from it or follows it.
+    The text is embedded in a frame, which only closes if nothing is missing from it or follows it. The
+    frame's names are the secret mark, so the text can neither close the frame itself nor open another.
     """
-    frame = T.StructType().add("values", T.ArrayType(value_type)).add("closed", "boolean").add("corrupt", "string")
-    framed = F.from_json(F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}')), frame, _STRICT)
-    return let(framed, lambda f: F.when(f["closed"] & f["corrupt"].isNull() & (F.size(f["values"]) == 1), f["values"]))
+    frame = T.StructType().add(MARK, T.MapType(T.StringType(), T.ArrayType(value_type))).add("corrupt", "string")
+    framed = F.concat(F.lit(f'{{"{MARK}":{{"value":['), text, F.lit(f'],"{MARK}":[]}}}}'))
 
+    def only_value(parsed: Column) -> Column:
+        closed = (F.size(parsed[MARK]) == 2) & parsed[MARK][MARK].isNotNull() & parsed["corrupt"].isNull()
+        return F.when(closed & (F.size(parsed[MARK]["value"]) == 1), parsed[MARK]["value"][0])
+
+    return let(F.from_json(framed, frame, _STRICT), only_value)
+
+
+def quote_fractions(text: ColumnOrName) -> Column:
+    """JSON in which the numbers that parsing would round are marked strings. Broken JSON stays broken."""
+    return F.regexp_replace(text, _UP_TO_FRACTION, f'$1"{MARK}$2{MARK}"')
+
+
+def unquote_fractions(text: Column) -> Column:
+    """Undo ``quote_fractions`` in a value that was read from its result as text."""
+    return F.when(text.contains(MARK), F.regexp_replace(text, f'"?{MARK}(.*?){MARK}"?', "$1")).otherwise(text)
 
-def parse_strict(text: ColumnOrName, value_type: T.DataType) -> Column:
-    """The value that ``text`` spells; null unless it is exactly one JSON value of the type."""
-    return parse_as_array(text, value_type)[0]
+
+def unquote_fields(record: Column, names: Sequence[str]) -> Column:
+    """``unquote_fractions`` for each field of a struct of ``text_fields``."""
+    return F.when(record.isNotNull(), F.struct(*[unquote_fractions(record[name]).alias(name) for name in names]))
 
 
 def extract_fields(text: ColumnOrName, names: Sequence[str]) -> Column:
     """A struct of an object's named top-level fields as text; null if ``text`` is not a JSON object."""
-    return parse_strict(text, text_fields(names))
+    return let(parse_strict(quote_fractions(text), text_fields(names)), lambda record: unquote_fields(record, names))
+
+
+def is_object(text: ColumnOrName) -> Column:
+    """Whether ``text`` is exactly one JSON object. All parsing of objects agrees with this."""
+    return parse_strict(text, text_fields(["id"])).isNotNull()
 
 
 def parse_object(text: ColumnOrName) -> Column:
     """An object's fields as a map of variants; null if ``text`` is not a JSON object.
 
-    Of a repeated name the last value counts, as it does when parsing with a schema.
+    Of a repeated name the last value counts, as it does when parsing with a schema. No variant can hold a nested
+    value that repeats a name, so such a value is shown by a stand-in of its kind that has the field ``MARK``.
     """
 
-    def last_of_each_name(fields: Column) -> Column:
-        names = F.reverse(F.map_keys(fields))
-        entries = F.filter(F.reverse(F.map_entries(fields)), lambda e, i: F.array_position(names, e["key"]) == i + 1)
-        return F.when(F.size(F.array_distinct(names)) < F.size(fields), F.map_from_entries(entries)).otherwise(fields)
+    def last_of_each_name(entries: Column) -> Column:
+        names = F.reverse(entries["key"])
+        last = F.filter(F.reverse(entries), lambda entry, at: F.array_position(names, entry["key"]) == at + 1)
+        return F.map_from_entries(F.when(F.size(F.array_distinct(names)) < F.size(entries), last).otherwise(entries))
+
+    entries = F.map_entries(parse_strict(text, T.MapType(T.StringType(), T.VariantType())))
+    return let(F.coalesce(entries, _entries_one_by_one(column(text))), last_of_each_name)
+
+
+def _entries_one_by_one(text: Column) -> Column:
+    """An object's entries, with each value parsed from its own text."""
+
+    def parsed(entry: Column, is_string: Column) -> Column:
+        stand_in = F.when(entry["value"].startswith("["), f'[{{"{MARK}":0}}]').otherwise(f'{{"{MARK}":0}}')
+        other = F.coalesce(F.try_parse_json(F.coalesce(entry["value"], F.lit("null"))), F.parse_json(stand_in))
+        return entry.withField("value", F.when(is_string, entry["value"].cast("variant")).otherwise(other))
+
+    def all_parsed(flat: Column) -> Column:
+        entries = F.map_entries(parse_strict(text, T.MapType(T.StringType(), T.StringType())))
+        return F.transform(entries, lambda entry, at: parsed(entry, value_kind(F.get(flat, 2 * at + 1)) == "string"))
 
-    return let(parse_strict(text, ANY_OBJECT), last_of_each_name)
+    # Text cannot tell a string from nested JSON. With objects rewritten as arrays of names and values, a variant can.
+    return let(F.try_parse_json(F.translate(text, "{:}", "[,]")).try_cast("array<variant>"), all_parsed)
 
 
 def value_kind(value: Column) -> Column:

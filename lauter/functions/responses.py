@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lauter.functions.columns import ColumnOrName, let
-from lauter.functions.json import extract_fields, parse_strict, text_fields
+from lauter.functions.json import extract_fields, parse_strict, quote_fractions, text_fields, unquote_fields
 
 # A feed's page size and its request paths, relative to its base address.
 PAGE_SIZE = 50
@@ -52,14 +52,20 @@ def page_items(fields: Sequence[str] = ()) -> Column:
 
     A good response has status 2xx and a body that is a JSON array of only objects with a non-null id.
     """
-    items = parse_strict("body", T.ArrayType(text_fields(["id", *fields])))
+    names = ["id", *fields]
+    return F.transform(items_if_good(quote_fractions("body"), names), lambda item: unquote_fields(item, names))
+
+
+def items_if_good(body: ColumnOrName, names: Sequence[str]) -> Column:
+    """The named fields, among them ``id``, of each record in ``body``; null unless the response is good."""
+    items = parse_strict(body, T.ArrayType(text_fields(names)))
     complete = let(items, lambda parsed: F.when(F.forall(parsed, lambda item: item["id"].isNotNull()), parsed))
     return F.when(status_ok(), complete)
 
 
 def record_count() -> Column:
     """The number of records in a good response; null for any other response."""
-    return F.array_size(page_items())
+    return F.array_size(items_if_good("body", ["id"]))
 
 
 def page_error(records: Column) -> Column:

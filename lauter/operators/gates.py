@@ -1,18 +1,36 @@
 """Reconciling counts with a source's totals, and the gates that stop a run when a load is incomplete."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lauter.model import PAGE
+from lauter.sources.files import work_folder
+from lauter.sources.tables import PathTable
 
-# An error names this many offenders and counts the rest. The gate's input lists them all.
-NAMED_OFFENDERS = 20
+# The text of an error quotes this many of its messages. The error and its table hold them all.
+QUOTED_MESSAGES = 20
 
 
 class GateError(ValueError):
-    """A load is incomplete."""
+    """A load is incomplete.
+
+    Attributes:
+        offenders: A row with the ``gate`` and a ``message`` for every page or count at fault.
+        path: The table that holds those rows.
+    """
+
+    def __init__(self, table: PathTable):
+        self.offenders, self.path = table.read(), table.path
+        quoted = [row["message"] for row in self._in_order().take(QUOTED_MESSAGES)]
+        super().__init__(f"The gates found {self.offenders.count()} faults, all named in {self.path}: {'; '.join(quoted)}")
+
+    def messages(self) -> Iterator[str]:
+        """Every offender's message, fetched a partition at a time."""
+        return (row["message"] for row in self._in_order().toLocalIterator())
+
+    def _in_order(self) -> DataFrame:
+        return self.offenders.orderBy(F.desc("gate"), "message")
 
 
 def reconcile(counts: DataFrame, totals: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -36,24 +54,35 @@ def mismatches(report: DataFrame) -> DataFrame:
     return report.where(F.col("status") != "ok")
 
 
-def page_gate(failed_pages: DataFrame) -> None:
-    """Raise a ``GateError`` that names the pages in ``failed_pages``, if there are any."""
-    name = F.format_string("feed %d on %s: page %d", "feed_id", F.col("load_date").cast("string"), "page")
-    _raise_if_any(failed_pages, PAGE, name, "pages still fail")
+def page_faults(failed_pages: DataFrame) -> DataFrame:
+    """The ``gate`` and a ``message`` for each of ``failed_pages``."""
+    page = ["feed_id", F.col("load_date").cast("string"), "page"]
+    message = F.format_string("feed %d on %s: page %d still fails", *page)
+    return failed_pages.select(F.lit("page").alias("gate"), message.alias("message"))
 
 
-def count_gate(report: DataFrame) -> None:
-    """Raise a ``GateError`` that names the countries whose count differs in a ``reconcile`` report."""
+def count_faults(report: DataFrame) -> DataFrame:
+    """The ``gate`` and a ``message`` for each count that differs in a ``reconcile`` report."""
     keys = report.columns[: report.columns.index("actual")]
     where = F.concat_ws(", ", *[F.concat(F.lit(f"{key} "), F.col(key).cast("string")) for key in keys])
     actual, expected = F.coalesce("actual", F.lit(0)), F.coalesce(F.col("expected").cast("string"), F.lit("no total"))
-    name = F.format_string("%s: %s (%d against %s)", where, "status", actual, expected)
-    _raise_if_any(mismatches(report), keys, name, "counts differ from the source")
+    message = F.format_string("%s: %s (%d against %s)", where, "status", actual, expected)
+    return mismatches(report).select(F.lit("count").alias("gate"), message.alias("message"))
+
+
+def raise_on(faults: DataFrame, path: str | None = None) -> None:
+    """Write ``faults`` to a table, by default a new one in the shared folder, and raise a ``GateError`` for any."""
+    table = PathTable(faults.sparkSession, path or work_folder(faults.sparkSession, "gate-errors"))
+    table.replace(faults)
+    if not table.read().isEmpty():
+        raise GateError(table)
+
+
+def page_gate(failed_pages: DataFrame, path: str | None = None) -> None:
+    """Raise a ``GateError`` that names every page in ``failed_pages``, if there are any."""
+    raise_on(page_faults(failed_pages), path)
 
 
-def _raise_if_any(offenders: DataFrame, order: Sequence[str], name: Column, problem: str) -> None:
-    named = [row[0] for row in offenders.orderBy(*order).select(name).take(NAMED_OFFENDERS)]
-    if named:
-        total = offenders.count() if len(named) == NAMED_OFFENDERS else len(named)
-        rest = f"; and {total - len(named)} more" if total > len(named) else ""
-        raise GateError(f"{total} {problem}: {'; '.join(named)}{rest}")
+def count_gate(report: DataFrame, path: str | None = None) -> None:
+    """Raise a ``GateError`` that names every country whose count differs in a ``reconcile`` report."""
+    raise_on(count_faults(report), path)

@@ -10,10 +10,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lauter.functions.json import parse_as_array, parse_object, text_fields, value_kind
+from lauter.functions.json import (
+    MARK,
+    parse_object,
+    parse_strict,
+    quote_fractions,
+    text_fields,
+    unquote_fractions,
+    value_kind,
+)
 from lauter.model import COORDINATES, RECORD_FIELDS
+from lauter.operators.joins import join_null_safe
+from lauter.sources.files import materialize
 
-# Documents that use data as field names imply no sensible table; inference refuses them.
+# Documents that use data as field names imply no sensible table; by default, inference refuses more than this.
 MAX_COLUMNS = 10_000
 
 # Column metadata: the field's name in the documents, which the column cannot always keep.
@@ -35,6 +45,10 @@ _STORED_AS = {"OBJECT<>": "MAP<STRING, STRING>", "OBJECT": "STRUCT", "VOID": "ST
 _TYPE_OR_NAME = re.compile(r"`(?:[^`]|``)*`|\w+:|OBJECT<>|DECIMAL\(\d+,\d+\)|\w+")
 
 
+class TooManyFieldsError(ValueError):
+    """Documents have more different fields than a table was allowed columns."""
+
+
 def field_census(documents: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:
     """One row per top-level field of the documents that are JSON objects.
 
@@ -53,22 +67,42 @@ def field_census(documents: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def infer_schema(documents: DataFrame, as_text: Sequence[str] = ()) -> T.StructType:
-    """The union of all documents' fields. Those in ``as_text`` come first and are always there, as text."""
+def infer_schema(documents: DataFrame, as_text: Sequence[str] = (), max_columns: int = MAX_COLUMNS) -> T.StructType:
+    """The union of all documents' fields. Those in ``as_text`` come first and are always there, as text.
+
+    More than ``max_columns`` others raise a ``TooManyFieldsError``; no field is ever left out.
+    """
     fields = field_census(documents, ignore=as_text).select("field", "kind", "shape").orderBy("field")
-    found = fields.take(MAX_COLUMNS + 1)
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"The documents have more than {MAX_COLUMNS} different fields; declare a schema instead")
+    found = fields.take(max_columns + 1)
+    if len(found) > max_columns:
+        raise TooManyFieldsError(f"The documents have over {max_columns} different fields; declare a schema instead")
     schema = text_fields(as_text)
     for name, kind, shape in found:
         schema.add(name, _SCALAR_TYPES.get(kind) or _nested_type(shape))
     return schema
 
 
+def too_wide(documents: DataFrame, key: str, as_text: Sequence[str] = (), max_columns: int = MAX_COLUMNS) -> DataFrame:
+    """The groups of documents, by ``key``, without which ``infer_schema`` succeeds, with their number of ``fields``.
+
+    Groups are admitted from the narrowest on, for as long as the union of their fields fits.
+    """
+    names = documents.select(key, F.explode(F.map_keys(parse_object("payload"))).alias("field"))
+    used = materialize(names.where(~F.col("field").isin(*as_text)).distinct())
+    widths, turn = used.groupBy(key).agg(F.count("*").alias("fields")), F.struct("fields", key)
+    arrivals = join_null_safe(used, widths, [key]).groupBy("field").agg(F.min(turn).alias("turn"))
+    first_refused = arrivals.orderBy("turn").limit(max_columns + 1).offset(max_columns).select("turn")
+    return widths.where(turn >= first_refused.scalar())
+
+
 def _nested_type(shape: str) -> T.DataType:
+    """The type for nested values of a merged shape. If one of them has no shape, their parts are kept as JSON text."""
+
     def stored(token: re.Match) -> str:
         return "DOUBLE" if token[0].startswith("DECIMAL(") else _STORED_AS.get(token[0], token[0])
 
+    if MARK in shape:
+        shape = "ARRAY<VARIANT>" if shape.startswith("ARRAY") else "OBJECT<>"
     return T.DataType.fromDDL(_TYPE_OR_NAME.sub(stored, shape))
 
 
@@ -82,12 +116,23 @@ def parse_documents(
 ) -> DataFrame:
     """The columns ``keep`` and one per field of ``schema``, for a batch or a stream.
 
-    A payload that is not a JSON object gives null fields or, with ``objects_only``, no row. Tables ignore
-    the case of column names and JSON does not, so a field whose name is taken gets underscores appended.
+    A payload that is not a JSON object gives null fields or, with ``objects_only``, no row. Fields are read
+    as text and converted one by one, so a value that does not fit its type is null and costs no other. Tables
+    ignore the case of column names and JSON does not, so a field whose name is taken gets underscores appended.
     """
-    records = F.array_compact(parse_as_array("payload", schema)).cast(T.ArrayType(_with_distinct_names(schema, keep)))
+    columns = _with_distinct_names(schema, keep)
+    texts = parse_strict(quote_fractions("payload"), text_fields(schema.names)).cast(text_fields(columns.names))
+    # Exploding keeps the rows that parse, whereas a filter would make Spark parse them twice.
     explode = F.explode if objects_only else F.explode_outer
-    return documents.select(*keep, explode(records).alias("_record")).select(*keep, "_record.*")
+    parsed = documents.select(*keep, explode(F.array_compact(F.array(texts))).alias("_record"))
+    return parsed.select(*keep, *[_converted(F.col("_record"), *pair) for pair in zip(schema, columns)])
+
+
+def _converted(record: Column, field: T.StructField, column: T.StructField) -> Column:
+    value = unquote_fractions(record[column.name])
+    if not isinstance(field.dataType, T.AtomicType):
+        value = F.from_json(value, field.dataType, {"columnNameOfCorruptRecord": MARK})
+    return value.try_cast(column.dataType).alias(column.name, metadata=column.metadata)
 
 
 def _with_distinct_names(data_type: T.DataType, taken: Sequence[str] = ()) -> T.DataType:

@@ -6,7 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lauter.functions.columns import let
-from lauter.functions.responses import PAGE_SIZE, page_error, page_items, pages_needed, record_count, usable_total
+from lauter.functions.json import quote_fractions, unquote_fields
+from lauter.functions.responses import (
+    PAGE_SIZE,
+    items_if_good,
+    page_error,
+    page_items,
+    pages_needed,
+    record_count,
+    usable_total,
+)
 from lauter.model import LOAD, PAGE, RESPONSE
 from lauter.operators.keyed import earliest_by_key, latest_by_key
 
@@ -43,6 +52,12 @@ def last_outcomes(judged: DataFrame) -> DataFrame:
     return latest_by_key(judged.select(*RESPONSE, "records", "error"), PAGE, ["attempt"])
 
 
+def unfetched(pages: DataFrame, judged: DataFrame) -> DataFrame:
+    """Those of ``pages`` without a good response, with their last ``attempt`` and ``error``, or 0 and 'not_sent'."""
+    missing = pages.join(last_outcomes(judged), PAGE, "left").where(F.col("records").isNull())
+    return missing.select(*RESPONSE, "error").fillna({"attempt": 0, "error": "not_sent"})
+
+
 def first_good_records(responses: DataFrame, fields: Sequence[str]) -> DataFrame:
     """``pos``, ``id`` and ``fields`` of the records in each page's first good response."""
     good = F.explode(F.filter(F.array(page_items(fields)), lambda items: items.isNotNull()))
@@ -52,10 +67,12 @@ def first_good_records(responses: DataFrame, fields: Sequence[str]) -> DataFrame
 
 def explode_records(responses: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
     """One row per record of every good response: its origin, ``pos``, ``id``, ``fields`` and JSON ``payload``."""
-    payloads = F.from_json("body", "array<string>")
 
-    def with_payloads(items: Column) -> Column:
-        return F.zip_with(items, payloads, lambda item, payload: item.withField("payload", payload))
+    def record(item: Column, payload: Column) -> Column:
+        return unquote_fields(item.withField("payload", payload), ["id", *fields, "payload"])
+
+    def records_of(body: Column) -> Column:
+        return F.zip_with(items_if_good(body, ["id", *fields]), F.from_json(body, "array<string>"), record)
 
-    records = let(page_items(fields), lambda items: F.when(items.isNotNull(), with_payloads(items)))
+    records = let(quote_fractions("body"), records_of)
     return responses.select(*RESPONSE, F.posexplode(records).alias("pos", "item")).select(*RESPONSE, "pos", "item.*")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lauter.functions.responses import PAGE_SIZE
 from lauter.model import LOAD
-from lauter.operators.gates import GateError, count_gate, mismatches, page_gate
+from lauter.operators.gates import GateError, count_faults, mismatches, page_faults, raise_on
 from lauter.operators.joins import broadcast_if_small, join_null_safe, union_all
 from lauter.operators.pages import load_sizes, plan_pages
 from lauter.plans.control_totals import reconcile_with_source
@@ -46,7 +46,7 @@ class Bronze:
         self.store = FeedStore(spark, f"{path}/{STORE_FOLDER}")
         self._sizes = AppendTable(spark, f"{path}/load_sizes", _SIZES)
         self._report = PathTable(spark, f"{path}/gate_report")
-        self._gate_errors = f"{path}/gate_errors.json"
+        self._gate_errors = f"{path}/gate_errors"
 
     def fetch(self, until: datetime.date | None = None) -> tuple[DataFrame, DataFrame]:
         """Fetch what is still missing of the source's loads, optionally only up to a date. The store stays as it is.
@@ -73,27 +73,28 @@ class Bronze:
         """Check every feed against its latest load, write the report, and then run both gates.
 
         A feed passes if that load got all its pages and the stored counts equal its totals, overall
-        and per country. The gates' errors are logged and noted; only if ``strict`` are they raised.
+        and per country. Every fault is written to the table ``gate_errors``. The gates' error is
+        logged, and raised only if ``strict``.
         """
-        dates = self.source.loads().groupBy("feed_id").agg(F.max("load_date").alias("load_date"))
-        latest = files.materialize(dates.join(self._sizes.read(), LOAD, "left"))
+        latest = files.materialize(self.latest_loads().join(self._sizes.read(), LOAD, "left"))
         failed_pages = self.store.failed_pages().join(broadcast_if_small(latest), LOAD, "left_semi")
-        checks = files.materialize(reconcile_with_source(self.store.records(), self.source, latest))
+        checks = files.materialize(reconcile_with_source(self.store.delivered(), self.source, latest))
         failing = union_all(mismatches(checks), failed_pages).select("feed_id", F.lit(False).alias("feed_passed"))
         self._report.replace(join_null_safe(checks, failing.distinct(), ["feed_id"], "left").fillna(True))
 
-        report, errors = self.report(), []
-        for gate, rows in ((page_gate, failed_pages), (count_gate, report)):
-            try:
-                gate(rows)
-            except GateError as error:
-                log.warning("%s", error)
-                errors.append(str(error))
-        files.write_note(self.spark, self._gate_errors, {"errors": errors})
-        if errors and strict:
-            raise GateError("\n".join(errors))
+        report = self.report()
+        try:
+            raise_on(page_faults(failed_pages).union(count_faults(report)), self._gate_errors)
+        except GateError as error:
+            if strict:
+                raise
+            log.warning("%s", error)
         return report
 
+    def latest_loads(self) -> DataFrame:
+        """Each feed's latest load, the one that the gates judge."""
+        return self.source.loads().groupBy("feed_id").agg(F.max("load_date").alias("load_date"))
+
     def report(self) -> DataFrame:
         """The report that ``verify`` wrote last."""
         return self._report.read()

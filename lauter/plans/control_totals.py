@@ -22,20 +22,24 @@ def look_up_totals(source: FeedSource, requests: DataFrame) -> DataFrame:
     return answers.select(*LOAD, F.col("by_country").alias("country"), usable_total().alias("expected"))
 
 
-def count_raw_by_country(documents: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """``actual``: the documents with an id per country, trimmed but otherwise as the source spells it."""
-    records = parse_documents(documents, text_fields(["id", "country"]), keep=within)
+def count_raw_by_country(documents: DataFrame) -> DataFrame:
+    """``count_by_raw_country`` for documents that have only their ``payload``."""
+    return count_by_raw_country(parse_documents(documents, text_fields(["id", "country"])))
+
+
+def count_by_raw_country(records: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """``actual``: the records with an id per country, trimmed but otherwise as the source spells it."""
     return count_by(records.withColumn("country", F.trim("country")), [*within, "country"], name="actual")
 
 
 def reconcile_with_source(records: DataFrame, source: FeedSource, loads: DataFrame) -> DataFrame:
-    """Compare the counts of ``records`` (feed_id, payload) with the totals of ``loads``, one to a feed.
+    """Compare the counts of ``records`` (feed_id, id, country) with the totals of ``loads``, one to a feed.
 
     Every feed has a row of ``scope`` 'overall' against the ``total`` by which its load was planned. That row
     also shows a country that is missing altogether, or a load that could not be planned. For the rows of
     scope 'country', the source is asked about every country that is stored or that it is known to count.
     """
-    by_country = materialize(count_raw_by_country(records, within=["feed_id"]))
+    by_country = materialize(count_by_raw_country(records, within=["feed_id"]))
     by_feed = by_country.groupBy("feed_id").agg(F.sum("actual").alias("actual"))
     feed_totals = loads.withColumnRenamed("total", "expected")
 

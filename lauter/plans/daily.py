@@ -3,12 +3,13 @@
 import datetime
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lauter.model import PLACE, TRACKED_FIELDS
+from lauter.model import PLACE, RECORD_FIELDS, TRACKED_FIELDS
+from lauter.operators.json_schema import MAX_COLUMNS, TooManyFieldsError, too_wide
 from lauter.plans.bronze import STORE_FOLDER, Bronze
 from lauter.plans.feed_store import FeedStore
 from lauter.plans.fetch import RetryPolicy
@@ -18,7 +19,8 @@ from lauter.plans.silver import refresh_silver, refresh_silver_validated
 from lauter.sources import files
 from lauter.sources.feeds import FeedSource
 from lauter.sources.live import open_source
-from lauter.sources.tables import PathTable
+from lauter.sources.tables import no_rows
+from lauter.sources.versions import PublishedTable
 
 log = logging.getLogger(__name__)
 
@@ -38,6 +40,7 @@ class RunOptions:
         strict: A feed that fails a gate stops the run, instead of being held back from silver.
         prune: Records that a feed no longer lists leave the raw store before its counts are checked.
         validate: Silver has the declared schema instead of an inferred one; records that break it are quarantined.
+        max_columns: How many undeclared fields silver may infer. Feeds that would exceed it are held back.
         partition_by: The columns that silver is partitioned by.
         table_format: The Spark data source of silver and gold.
         history_table: The name of a catalog table that gets a dated snapshot of each day's silver.
@@ -47,6 +50,7 @@ class RunOptions:
     strict: bool = False
     prune: bool = False
     validate: bool = False
+    max_columns: int = MAX_COLUMNS
     partition_by: Sequence[str] = tuple(PLACE)
     table_format: str = "parquet"
     history_table: str | None = None
@@ -54,10 +58,25 @@ class RunOptions:
 
 @dataclass(frozen=True)
 class Progress:
-    """The day of the latest run, and those of its layers that have finished."""
+    """The day of the latest run, those of its layers that have finished, and whether an erasure has yet to reach gold."""
 
     day: datetime.date | None = None
     finished: tuple[str, ...] = ()
+    erasing: bool = False
+
+    @classmethod
+    def load(cls, spark: SparkSession, output: str) -> "Progress":
+        """How far the runs into a folder have come."""
+        note = files.read_note(spark, f"{output}/progress.json")
+        if not note:
+            return cls()
+        day = note["day"] and datetime.date.fromisoformat(note["day"])
+        return cls(day, tuple(note["finished"]), note.get("erasing", False))
+
+    def save(self, spark: SparkSession, output: str) -> None:
+        """Make this the progress of the runs into a folder."""
+        note = {"day": self.day and self.day.isoformat(), "finished": self.finished, "erasing": self.erasing}
+        files.write_note(spark, f"{output}/progress.json", note)
 
 
 class DailyRun:
@@ -67,17 +86,21 @@ class DailyRun:
         self.spark = spark
         self.options = options
         self.bronze = Bronze(spark, source, f"{output}/bronze", options.retry)
-        self.silver = PathTable(spark, f"{output}/silver", options.partition_by, options.table_format)
-        self.quarantine = PathTable(spark, f"{output}/quarantine")
+        self.silver = PublishedTable(spark, f"{output}/silver", options.partition_by, options.table_format)
+        self.quarantine = PublishedTable(spark, f"{output}/quarantine")
         self.gold = Gold(spark, f"{output}/gold", options.table_format)
-        self._progress_note = f"{output}/progress.json"
+        self._too_wide = PublishedTable(spark, f"{output}/too_wide")
+        self._output = output
 
     def progress(self) -> Progress:
         """How far the runs into this folder have come."""
-        note = files.read_note(self.spark, self._progress_note)
-        if not note:
-            return Progress()
-        return Progress(note["day"] and datetime.date.fromisoformat(note["day"]), tuple(note["finished"]))
+        return Progress.load(self.spark, self._output)
+
+    def too_wide_feeds(self) -> DataFrame:
+        """The feeds that silver last held back for having too many different ``fields``."""
+        if self._too_wide.folder.latest() is None:
+            return no_rows(self.spark, "feed_id bigint, fields bigint")
+        return self._too_wide.read()
 
     def run(self, layers: Sequence[str] = LAYERS, redo: bool = False) -> None:
         """Run the given layers. Finished ones are skipped unless ``redo``, which also reopens those after them.
@@ -89,7 +112,7 @@ class DailyRun:
         if "bronze" in layers:
             day = self.bronze.source.loads().agg(F.max("load_date")).first()[0]
             if day != self.progress().day:
-                self._note(day, finished=())
+                self._note(day=day, finished=())
         steps = {"bronze": self._run_bronze, "silver": self._run_silver, "gold": self._run_gold}
         for layer in sorted(layers, key=LAYERS.index):
             if redo or layer not in self.progress().finished:
@@ -100,12 +123,12 @@ class DailyRun:
         if unfinished := [name for name in earlier if name not in progress.finished]:
             raise LayerNotReadyError(f"Cannot run {layer}: {unfinished[0]} is unfinished")
         log.info("Running %s for %s", layer, progress.day)
-        self._note(progress.day, earlier)
+        self._note(finished=earlier)
         step()
-        self._note(progress.day, (*earlier, layer))
+        self._note(finished=(*earlier, layer))
 
-    def _note(self, day: datetime.date | None, finished: Sequence[str]) -> None:
-        files.write_note(self.spark, self._progress_note, {"day": day and day.isoformat(), "finished": finished})
+    def _note(self, **changes) -> None:
+        replace(self.progress(), **changes).save(self.spark, self._output)
 
     def _run_bronze(self) -> None:
         self.bronze.ingest()
@@ -115,17 +138,35 @@ class DailyRun:
 
     def _run_silver(self) -> None:
         records = self.bronze.passed_records()
+        if self._too_wide.folder.latest():
+            self._too_wide.replace(self.too_wide_feeds().limit(0))
         if self.options.validate:
             objects = records.select(F.concat_ws("/", "feed_id", "id").alias("object_key"), "feed_id", "payload")
             refresh_silver_validated(objects, self.silver, self.quarantine, keep=["feed_id"])
         else:
-            refresh_silver(records, self.silver, keep=["feed_id"])
+            self._refresh_inferred(records)
         if self.options.history_table and (day := self.progress().day):
             snapshot = self.silver.read().select("feed_id", "id", *TRACKED_FIELDS)
             History(self.spark, self.options.history_table).record(snapshot, day)
 
+    def _refresh_inferred(self, records: DataFrame) -> None:
+        limit = self.options.max_columns
+        try:
+            refresh_silver(records, self.silver, keep=["feed_id"], max_columns=limit)
+        except TooManyFieldsError:
+            self._too_wide.replace(too_wide(records, "feed_id", RECORD_FIELDS, limit))
+            log.warning("Feeds with too many different fields are held back; see %s", self._too_wide.path)
+            others = records.join(self.too_wide_feeds(), "feed_id", "left_anti")
+            refresh_silver(others, self.silver, keep=["feed_id"], max_columns=limit)
+
     def _run_gold(self) -> None:
         self.gold.publish(self.silver.read())
+        if self.progress().erasing:
+            if self.quarantine.folder.latest() and not self.options.validate:
+                self.quarantine.replace(self.quarantine.read().limit(0))
+            for table in (self.silver, self.quarantine, self.gold.city_type, self.gold.kpi):
+                table.folder.blank_idle_slots()
+            self._note(erasing=False)
 
 
 def run_daily(
@@ -140,3 +181,10 @@ def run_daily(
 def raw_store(spark: SparkSession, output: str) -> FeedStore:
     """The raw store of the daily run under ``output``, for upkeep that needs no source."""
     return FeedStore(spark, f"{output}/bronze/{STORE_FOLDER}")
+
+
+def erase(spark: SparkSession, output: str, ids: DataFrame) -> None:
+    """Erase ids from the raw store under ``output``, and have the next run rebuild silver and gold without them."""
+    progress = Progress.load(spark, output)
+    replace(progress, finished=progress.finished[:1], erasing=True).save(spark, output)
+    raw_store(spark, output).erase(ids)

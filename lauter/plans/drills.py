@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from lauter.plans.daily import DailyRun
 from lauter.sources.feeds import FeedSource
-from lauter.sources.tables import PathTable, clustered
+from lauter.sources.tables import PathTable
+from lauter.sources.versions import PublishedTable
 
 
 class DrillStop(Exception):
@@ -16,13 +17,14 @@ class DrillStop(Exception):
 
 
 @dataclass(frozen=True)
-class _StoppingTable(PathTable):
+class _StoppingTable(PublishedTable):
     """A table whose writer dies when about half of the partitions are in place."""
 
     def replace(self, df: DataFrame) -> None:
-        with clustered(df.where(F.hash(*self.partition_by) >= 0), self.partition_by) as rows:
-            rows.write.format(self.format).mode("overwrite").partitionBy(*self.partition_by).save(self.path)
-        raise DrillStop(self.path)
+        with self.folder.publish() as version:
+            half = df.where(F.hash(*self.partition_by) >= 0)
+            PathTable(self.spark, version.path, self.partition_by, self.format).replace(half)
+            raise DrillStop(self.path)
 
 
 def stop_during_silver(spark: SparkSession, source: FeedSource, output: str) -> None:

@@ -3,19 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lauter.model import LOAD, PAGE
+from lauter.model import LOAD
 from lauter.operators.joins import broadcast_if_small, join_null_safe, union_all
-from lauter.operators.keyed import delete_keys
-from lauter.operators.pages import explode_records, last_outcomes
+from lauter.operators.pages import explode_records, plan_pages, unfetched
 from lauter.sources.files import materialize
 from lauter.sources.tables import no_rows
 from lauter.sources.versions import VersionedFolder
 
 # The tables that are published together. A record's first_load is the load that inserted it, and
-# its merged_loads are those that delivered it in the latest merge.
+# its merged_loads are those that delivered it in the latest merge. An erased record has no payload.
 _TABLES = {
     "records": (
-        "feed_id bigint, id string, load_date date, page int, pos int, payload string, "
+        "feed_id bigint, id string, load_date date, page int, pos int, country string, payload string, "
         "first_load date, merged_loads array<date>"
     ),
     "ledger": (
@@ -39,7 +38,11 @@ class FeedStore:
 
     def records(self) -> DataFrame:
         """One row per feed and id, with its JSON ``payload`` and the first and last load that delivered it."""
-        return self._current("records").select("feed_id", "id", "load_date", "first_load", "payload")
+        return self._current("records").where(~_erased()).select("feed_id", "id", "load_date", "first_load", "payload")
+
+    def delivered(self) -> DataFrame:
+        """The ``feed_id``, ``id`` and raw ``country`` of all records, erased ones too, since their feeds count them."""
+        return self._current("records").select("feed_id", "id", "country")
 
     def ledger(self) -> DataFrame:
         """What each merged load did: its pages, the ids it inserted and replaced, and all ``stored`` up to it."""
@@ -70,22 +73,30 @@ class FeedStore:
         pending = materialize(coverage.join(self._current("ledger"), [*LOAD, "pages_failed"], "left_anti"))
         if pending.isEmpty():
             return
+        failed = unfetched(plan_pages(pending.where(F.col("pages_failed") > 0)), responses).drop("attempt")
         pending = broadcast_if_small(pending)
 
         def updated(name: str, rows: DataFrame) -> DataFrame:
             return self._current(name).join(pending, LOAD, "left_anti").unionByName(rows)
 
-        delivered = explode_records(good.join(pending, LOAD, "left_semi"))
-        failed = last_outcomes(responses).where(F.col("error").isNotNull()).select(*PAGE, "error")
+        delivered = explode_records(good.join(pending, LOAD, "left_semi"), ["country"])
         with self._folder.publish() as version:
             records = version.table("records")
             records.replace(_merge_records(self._current("records"), delivered))
             version.table("ledger").replace(updated("ledger", _ledger_entries(pending, records.read())))
-            version.table("failed_pages").replace(updated("failed_pages", failed.join(pending, LOAD, "left_semi")))
+            version.table("failed_pages").replace(updated("failed_pages", failed))
+
+    def erase(self, ids: DataFrame) -> None:
+        """Erase the records of exactly these ids from all feeds and from the store's earlier version.
 
-    def delete(self, ids: DataFrame) -> None:
-        """Delete the records of exactly these ids from all feeds. A later load may store them again."""
-        self._replace_records(delete_keys(self._current("records"), ids, "id"))
+        The id and country stay for as long as a feed lists the record. So the feed still passes the count gate,
+        and its later loads do not bring the record back.
+        """
+        unwanted = ids.select("id", F.lit(True).alias("unwanted")).distinct()
+        marked = join_null_safe(self._current("records"), unwanted, ["id"], "left")
+        payload = F.when(F.col("unwanted").isNull(), F.col("payload"))
+        self._replace_records(marked.withColumn("payload", payload).drop("unwanted"))
+        self._folder.blank_idle_slots()
 
     def prune(self) -> None:
         """Delete the records that a whole load no longer listed. A load with gaps proves nothing and deletes none."""
@@ -112,6 +123,10 @@ class FeedStore:
                 version.table(name).replace(records if name == "records" else self._current(name))
 
 
+def _erased() -> Column:
+    return F.col("payload").isNull()
+
+
 def _vanished() -> Column:
     return F.coalesce(F.col("load_date") < F.col("last_whole_load"), F.lit(False))
 
@@ -123,12 +138,14 @@ def _merge_records(stored: DataFrame, delivered: DataFrame) -> DataFrame:
         union_all(stored.drop("merged_loads"), delivered.drop("attempt"))
         .groupBy("id", "feed_id")
         .agg(
-            F.max(F.struct("load_date", "page", "pos", "payload")).alias("latest"),
+            F.max(F.struct("load_date", "page", "pos", "country", "payload")).alias("latest"),
+            F.max(_erased()).alias("erased"),
             F.coalesce(F.min("first_load"), F.min("load_date")).alias("first_load"),
             F.collect_set(F.when(is_delivery, F.col("load_date"))).alias("merged_loads"),
         )
     )
-    return merged.select("feed_id", "id", "latest.*", "first_load", "merged_loads")
+    records = merged.select("feed_id", "id", "latest.*", "first_load", "merged_loads", "erased")
+    return records.withColumn("payload", F.when(~F.col("erased"), F.col("payload"))).drop("erased")
 
 
 def _ledger_entries(loads: DataFrame, merged: DataFrame) -> DataFrame:

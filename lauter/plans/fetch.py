@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lauter.model import PAGE
-from lauter.operators.pages import last_outcomes, with_outcome
+from lauter.operators.pages import unfetched, with_outcome
 from lauter.sources.feeds import FeedSource
+from lauter.sources.files import materialize
 from lauter.sources.tables import AppendTable
 
 log = logging.getLogger(__name__)
@@ -50,19 +51,22 @@ class PageFetcher:
     def fetch(self, pages: DataFrame, since: datetime.date | None = None) -> None:
         """Request each of ``pages`` until it is good or out of attempts, going on from what is logged.
 
-        ``since`` is the pages' earliest load date, if known; the log of earlier days is then not read.
+        A page that the source left unsent is charged no attempt. It is offered again with every retry, and
+        after the last stays pending for the next run. ``since`` is the pages' earliest load date, if known;
+        the log of earlier days is then not read.
         """
         self._request(pages.join(self.responses(since), PAGE, "left_anti"), attempt=1)
-        for _ in range(1, self.retry.attempts):
-            failing = last_outcomes(self.responses(since)).where(F.col("error").isNotNull())
-            tried = failing.agg(F.min("attempt")).first()[0]
-            if tried is None or tried >= self.retry.attempts:
+        for retry in range(2, self.retry.attempts + 1):
+            due = materialize(unfetched(pages, self.responses(since)).where(F.col("attempt") < self.retry.attempts))
+            attempts_made = sorted(due.agg(F.collect_set("attempt")).first()[0])
+            if not attempts_made:
                 return
-            pause = self.retry.pause_before(tried + 1)
-            log.info("Some pages failed in attempt %d; requesting them again in %g s", tried, pause)
+            pause = self.retry.pause_before(max(retry, attempts_made[-1] + 1))
+            log.info("Some pages are still missing; requesting them again in %g s", pause)
             self.source.wait(pause)
-            self._request(failing.where(F.col("attempt") == tried), attempt=tried + 1)
+            for made in attempts_made:
+                self._request(due.where(F.col("attempt") == made), attempt=made + 1)
 
     def _request(self, pages: DataFrame, attempt: int) -> None:
-        for requests in self.source.portions(pages.select(*PAGE, F.lit(attempt).alias("attempt"))):
-            self._log.append(with_outcome(self.source.pages(requests)))
+        for portion in self.source.portions(pages.select(PAGE)):
+            self._log.append(with_outcome(self.source.pages(portion.withColumn("attempt", F.lit(attempt)))))

@@ -7,21 +7,22 @@ from pyspark.sql import functions as F
 
 from lauter.model import COUNT, DIMENSIONS
 from lauter.operators.rollup import LEVEL, OVERALL, add_counts, count_by, count_changes, kpi_table, roll_up_counts
-from lauter.sources.files import materialize
-from lauter.sources.tables import PathTable
-from lauter.sources.versions import VersionedFolder
+from lauter.sources.versions import PublishedTable, VersionedFolder
 
 
 class Gold:
-    """Two tables under ``path``: ``city_type`` with counts per city and type, ``kpi`` with all eight levels."""
+    """Two tables under ``path``: ``city_type`` with counts per city and type, ``kpi`` with all eight levels.
+
+    A write that fails leaves the table's earlier rows in place.
+    """
 
     def __init__(self, spark: SparkSession, path: str, table_format: str = "parquet"):
-        self.city_type = PathTable(spark, f"{path}/city_type", format=table_format)
-        self.kpi = PathTable(spark, f"{path}/kpi", format=table_format)
+        self.city_type = PublishedTable(spark, f"{path}/city_type", format=table_format)
+        self.kpi = PublishedTable(spark, f"{path}/kpi", format=table_format)
 
     def publish_city_type(self, silver: DataFrame) -> None:
-        """Replace the detail table with the counts of cleaned records. It stays readable while they are counted."""
-        self.city_type.replace(materialize(count_by(silver, DIMENSIONS)))
+        """Replace the detail table with the counts of cleaned records."""
+        self.city_type.replace(count_by(silver, DIMENSIONS))
 
     def publish(self, silver: DataFrame) -> None:
         """Replace both tables. Silver is scanned once; the coarser levels are sums of the detail table."""

@@ -29,12 +29,12 @@ class ObjectStore:
     """
 
     def __init__(self, spark: SparkSession, path: str, initial: DataFrame):
-        self._folder = VersionedFolder(spark, path)
+        self.folder = VersionedFolder(spark, path)
         self._initial = initial
 
     def read(self) -> DataFrame:
         """The current objects. Those that came from a load also have its ``load_date`` and ``delivery_no``."""
-        version = self._folder.latest()
+        version = self.folder.latest()
         return version.table("objects").read() if version else self._initial
 
     def merge(self, loads: DataFrame) -> None:
@@ -46,11 +46,11 @@ class ObjectStore:
             to_document([name for name in RECORD_FIELDS if name in loads.columns]).alias("payload"),
             *_DELIVERY_ORDER,
         )
-        self._publish(upsert(self.read(), documents, [_KEY], _DELIVERY_ORDER))
+        self.replace(upsert(self.read(), documents, [_KEY], _DELIVERY_ORDER))
 
     def delete(self, ids: DataFrame) -> None:
         """Delete the objects of exactly these ids."""
-        self._publish(delete_keys(self.read(), with_id(ids).select(object_key("id").alias(_KEY)), _KEY))
+        self.replace(delete_keys(self.read(), with_id(ids).select(object_key("id").alias(_KEY)), _KEY))
 
     def prune(self, loads: DataFrame) -> DataFrame:
         """Delete the objects that the latest load does not list, and return them with their last dates."""
@@ -58,12 +58,13 @@ class ObjectStore:
         objects = self.read()
         dated = objects.join(listed, _KEY, "left").withColumn("latest", latest_date(loads))
         gone = dated.where(F.col("latest").isNotNull() & ~F.col("last_listed").eqNullSafe(F.col("latest")))
-        with self._folder.publish() as version:
+        with self.folder.publish() as version:
             pruned = version.table("pruned")
             pruned.replace(gone.select(_KEY, "last_listed", F.to_date("written_at").alias("last_written")))
             version.table("objects").replace(delete_keys(objects, pruned.read(), _KEY))
         return pruned.read()
 
-    def _publish(self, objects: DataFrame) -> None:
-        with self._folder.publish() as version:
+    def replace(self, objects: DataFrame) -> None:
+        """Make ``objects`` the whole content of the store."""
+        with self.folder.publish() as version:
             version.table("objects").replace(objects)

@@ -11,25 +11,35 @@ from lauter.functions.json import parse_object, text_fields
 from lauter.model import RECORD_FIELDS
 from lauter.operators.clean import clean_records
 from lauter.operators.joins import broadcast_if_small, join_null_safe
-from lauter.operators.json_schema import infer_schema, parse_documents, wrongly_typed
+from lauter.operators.json_schema import MAX_COLUMNS, infer_schema, parse_documents, wrongly_typed
 from lauter.sources.files import materialize
 from lauter.sources.tables import CatalogTable, PathTable
+from lauter.sources.versions import PublishedTable
+
+Table = PublishedTable | PathTable | CatalogTable
 
 
 def refresh_silver(
-    documents: DataFrame, silver: PathTable | CatalogTable, keep: Sequence[str] = (), schema: StructType | None = None
+    documents: DataFrame,
+    silver: Table,
+    keep: Sequence[str] = (),
+    schema: StructType | None = None,
+    max_columns: int = MAX_COLUMNS,
 ) -> None:
     """Replace ``silver`` with one cleaned row per ``payload``, plus the documents' columns ``keep``.
 
-    Without a ``schema``, which saves a pass, every field of any document becomes a column. The record
-    fields are always read as text, so that a stray number cannot change their type.
+    Without a ``schema``, which saves a pass, every field of any document becomes a column, unless
+    there are over ``max_columns`` undeclared ones. The record fields are always there and read as text, so
+    that a stray number cannot change their type.
     """
-    schema = schema or infer_schema(documents, as_text=RECORD_FIELDS)
-    silver.replace(clean_records(parse_documents(documents, schema, keep)))
+    if schema is None:
+        schema = infer_schema(documents, RECORD_FIELDS, max_columns)
+    fields = [*text_fields(RECORD_FIELDS), *(field for field in schema if field.name not in RECORD_FIELDS)]
+    silver.replace(clean_records(parse_documents(documents, StructType(fields), keep)))
 
 
 def refresh_silver_validated(
-    objects: DataFrame, silver: PathTable | CatalogTable, quarantine: PathTable, keep: Sequence[str] = ("object_key",)
+    objects: DataFrame, silver: Table, quarantine: Table, keep: Sequence[str] = ("object_key",)
 ) -> None:
     """Replace ``silver`` with the ``objects`` that fit the declared schema, and ``quarantine`` with the rest.
 

@@ -6,12 +6,24 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from lauter.queries import estimates, fetching, geography, gold, history, ingestion, quality, raw_store, silver, streams
+from lauter.queries import (
+    documents,
+    estimates,
+    fetching,
+    geography,
+    gold,
+    history,
+    ingestion,
+    quality,
+    raw_store,
+    silver,
+    streams,
+)
 
 # A function of a session, a folder of tables, and perhaps parameters that have defaults.
 Query = Callable[..., DataFrame]
 
-MODULES = (ingestion, fetching, raw_store, silver, gold, history, quality, geography, estimates, streams)
+MODULES = (ingestion, fetching, raw_store, silver, gold, documents, history, quality, geography, estimates, streams)
 
 
 def all_queries() -> dict[str, Query]:

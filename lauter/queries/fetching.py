@@ -8,10 +8,12 @@ from lauter.model import LOAD, PAGE, RESPONSE
 from lauter.operators.pages import explode_records, last_outcomes, load_sizes, plan_pages, with_outcome
 from lauter.plans.control_totals import look_up_totals
 from lauter.plans.fetch import PageFetcher, RetryPolicy
+from lauter.plans.refetch import Refetch
 from lauter.reports import fetching
 from lauter.sources.feeds import RecordedSource
 from lauter.sources.files import work_folder
-from lauter.sources.inputs import read_input
+from lauter.sources.inputs import SCHEMAS, read_input
+from lauter.sources.tables import no_rows
 
 
 def _planned_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,6 +101,16 @@ def page_overlap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetching.page_overlaps(read_input(spark, data_dir, "api_pages"))
 
 
+def page_refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Request the pages that share an id again, and recover the records that their shifting had skipped.
+
+    Returns each such page with its number of shared ids and, if it could be fetched within two attempts, the number of
+    ids that it now holds and that the load had missed. The recovered records are written as uncleaned JSON.
+    """
+    later = RecordedSource(no_rows(spark, SCHEMAS["api_totals"]), read_input(spark, data_dir, "api_refetches"))
+    return Refetch(spark, later, work_folder(spark, "refetch")).run(read_input(spark, data_dir, "api_pages"))
+
+
 def fetch_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failures and response times of page requests per day and attempt.
 

@@ -100,3 +100,20 @@ numbered AS (
 SELECT feed_id, min(fetched_at) AS started_at, max(fetched_at) AS ended_at, count(*) AS responses,
        count(DISTINCT (load_date, page)) AS pages, bool_or(status = 403) AS banned
 FROM numbered GROUP BY feed_id, episode"""
+
+PAGE_REFETCH_PLAN = f"""
+WITH held AS (WITH {RESPONSES} SELECT DISTINCT {_PAGE}, id FROM items WHERE is_first),
+answers AS (
+    WITH {RESPONSES.replace("api_pages", "api_refetches")}
+    SELECT {_PAGE}, arg_min(docs, attempt) AS docs FROM responses WHERE error IS NULL AND attempt <= 2 GROUP BY ALL),
+recovered AS (
+    FROM (SELECT {_PAGE}, json_extract_string(unnest(docs), '$.id') AS id FROM answers)
+    ANTI JOIN held USING (feed_id, load_date, id)),
+overlapping AS (
+    SELECT {_PAGE}, count(*) AS overlapping_ids
+    FROM (FROM held QUALIFY count(*) OVER (PARTITION BY feed_id, load_date, id) > 1) GROUP BY ALL),
+gains AS (
+    SELECT {_PAGE}, count(DISTINCT id) AS recovered_ids FROM answers LEFT JOIN recovered USING ({_PAGE}) GROUP BY ALL)
+SELECT {_PAGE}, 'breweries?page=' || page AS request, overlapping_ids, recovered_ids IS NOT NULL AS refetched,
+       recovered_ids
+FROM overlapping LEFT JOIN gains USING ({_PAGE})"""

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lauter.functions.json import extract_fields
-from lauter.model import TRACKED_FIELDS
+from lauter.model import LOAD, TRACKED_FIELDS
 from lauter.operators.gates import mismatches
+from lauter.operators.joins import join_null_safe
 from lauter.plans.bronze import Bronze
 from lauter.plans.daily import run_daily
 from lauter.plans.drills import stop_during_silver
@@ -67,8 +68,13 @@ def count_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The planned pages of any load that still fail after the retry, on which the page gate fires."""
-    return _ingested(spark, data_dir).store.failed_pages()
+    """The planned pages of any load that still fail after the retry.
+
+    The page gate judges only each feed's latest load; ``fires_gate`` marks the pages that belong to it.
+    """
+    bronze = _ingested(spark, data_dir)
+    judged = bronze.latest_loads().withColumn("fires_gate", F.lit(True))
+    return join_null_safe(bronze.store.failed_pages(), judged, LOAD, "left").fillna(False)
 
 
 def bronze_ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,7 +64,8 @@ COUNT_GATE = f"WITH {_CHECKED} SELECT * EXCLUDE (feed_passed) FROM report WHERE
 
 PAGE_GATE = f"""
 WITH {ingested(2)}
-SELECT feed_id, load_date, page, coalesce(error, 'no_answer') AS error
+SELECT feed_id, load_date, page, coalesce(error, 'no_answer') AS error,
+       load_date = (SELECT max(t.load_date) FROM api_totals t WHERE t.feed_id = lost.feed_id) AS fires_gate
 FROM lost LEFT JOIN (FROM responses WHERE attempt = 2) USING (feed_id, load_date, page)"""
 
 BRONZE_INGEST_RESUME = f"""

@@ -12,7 +12,8 @@ from lauter.reports.quality import partition_layouts
 from lauter.sources.files import work_folder
 from lauter.sources.inputs import read_input
 from lauter.sources.json_folder import JsonFolder
-from lauter.sources.tables import CatalogTable, PathTable, work_table_name
+from lauter.sources.tables import CatalogTable, work_table_name
+from lauter.sources.versions import PublishedTable
 
 
 def clean_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +33,7 @@ def cast_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partitioned_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the cleaned export partitioned by place, and read all of it back."""
-    silver = PathTable(spark, work_folder(spark, "silver"), PLACE)
+    silver = PublishedTable(spark, work_folder(spark, "silver"), PLACE)
     silver.replace(clean_columns(spark, data_dir))
     return silver.read()
 
@@ -50,7 +51,7 @@ def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     returned.
     """
     folder = work_folder(spark, "silver")
-    documents, silver = JsonFolder(spark, f"{folder}/raw"), PathTable(spark, f"{folder}/table", PLACE)
+    documents, silver = JsonFolder(spark, f"{folder}/raw"), PublishedTable(spark, f"{folder}/table", PLACE)
     documents.replace(read_input(spark, data_dir, "bronze_objects"))
     refresh_silver(documents.read(), silver)
     return silver.read().select("id", "name", "brewery_type", "postal_code", *PLACE, *COORDINATES)
@@ -63,7 +64,7 @@ def silver_validated_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     cannot reshape the table.
     """
     folder = work_folder(spark, "silver")
-    silver, quarantine = PathTable(spark, f"{folder}/table", PLACE), PathTable(spark, f"{folder}/quarantine")
+    silver, quarantine = PublishedTable(spark, f"{folder}/table", PLACE), PublishedTable(spark, f"{folder}/quarantine")
     refresh_silver_validated(read_input(spark, data_dir, "bronze_objects"), silver, quarantine)
     both = union_all(silver.read().withColumn("outcome", F.lit("accepted")), quarantine.read())
     return both.select("object_key", "outcome", "bad_field", "id", *PLACE, *COORDINATES)

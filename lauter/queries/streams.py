@@ -1,19 +1,25 @@
 """Queries that replay whole tables through the streaming jobs, in several batches with a restart after each."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lauter.functions.json import extract_fields
 from lauter.model import TRACKED_FIELDS
 from lauter.sources.files import work_folder
 from lauter.sources.inputs import read_input
-from lauter.streaming.counts import ArrivalsStream, KpiStream
+from lauter.streaming.counts import ArrivalsStream, KpiStream, MovingCounts
 from lauter.streaming.job import StreamJob, replay
 from lauter.streaming.layers import BronzeStream, CurrentRecordsStream, SilverStream
 from lauter.streaming.monitors import CompletenessMonitor, CoordinateMonitor, FailureRateMonitor
 
 
 def _replay(spark: SparkSession, data_dir: str, job: type[StreamJob], **settings) -> DataFrame:
-    return replay(job(spark, work_folder(spark, "stream"), **settings), data_dir)
+    return replay(spark, partial(job, path=work_folder(spark, "stream"), **settings), data_dir)
+
+
+def _replay_counts(spark: SparkSession, data_dir: str, job: type[MovingCounts]) -> DataFrame:
+    return _replay(spark, data_dir, job, expected_ids=read_input(spark, data_dir, "brewery_loads").count())
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +42,7 @@ def stream_silver_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_gold_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the KPI table current as records arrive, moving a brewery's count when its place or type changes."""
-    return _replay(spark, data_dir, KpiStream)
+    return _replay_counts(spark, data_dir, KpiStream)
 
 
 def stream_new_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +50,7 @@ def stream_new_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A late row of an earlier load moves an arrival that was already counted.
     """
-    return _replay(spark, data_dir, ArrivalsStream)
+    return _replay_counts(spark, data_dir, ArrivalsStream)
 
 
 def stream_load_completeness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """A Spark session for the command line and tests. The library itself works with any session."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Writing many small partitions costs files, not bytes, so they should not be merged into fewer tasks than cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A run compiles more classes than the default cache holds, and retries and batches need them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -34,12 +35,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-@contextmanager
-def overridden(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change a setting for the length of a ``with`` block, where Spark has no option for a single query."""
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
+def child_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for ``settings``, where Spark has no option for a single query."""
+    child = spark.newSession()
+    for key, value in {**dict(spark.conf.getAll.items() - child.conf.getAll.items()), **settings}.items():
+        child.conf.set(key, value)
+    return child

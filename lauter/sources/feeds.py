@@ -13,7 +13,10 @@ from lauter.sources.inputs import read_input
 
 
 class FeedSource(Protocol):
-    """Answers whole DataFrames of requests. An answer is its request's row plus ``status`` and ``body``."""
+    """Answers whole DataFrames of requests. An answer is its request's row plus ``status`` and ``body``.
+
+    A request that could not be sent gets no row, and may be made again as if it were new.
+    """
 
     def loads(self) -> DataFrame:
         """The distinct loads (feed_id, load_date) on offer."""
@@ -28,7 +31,7 @@ class FeedSource(Protocol):
         """Answer requests (feed_id, load_date, page, attempt)."""
 
     def portions(self, requests: DataFrame) -> Iterator[DataFrame]:
-        """Divide page requests into portions whose answers are worth saving before the next is sent."""
+        """Divide the pages to request into portions whose answers are worth saving before the next is sent."""
 
     def wait(self, seconds: float) -> None:
         """Leave the feeds alone for a while."""
@@ -57,8 +60,12 @@ class RecordedSource:
         return join_null_safe(requests, _one_answer_each(self.recorded_totals, keys), keys, "left")
 
     def pages(self, requests: DataFrame) -> DataFrame:
-        # Bodies compress so well that their size on disk would tempt Spark to broadcast them.
-        return requests.join(_one_answer_each(self.recorded_pages, RESPONSE).hint("merge"), RESPONSE, "left")
+        # With one key for both, dropping the copies and joining share a shuffle. Comparing the attempt as well lets
+        # a constant one reach the scan. Bodies compress so well that Spark would be tempted to broadcast them.
+        key = F.struct(RESPONSE)
+        answers = _one_answer_each(self.recorded_pages.withColumn("answers", key), ["answers"]).hint("merge")
+        same = (F.col("answers") == key) & (F.col("answers.attempt") == F.col("attempt"))
+        return requests.join(answers, same, "left").drop("answers")
 
     def portions(self, requests: DataFrame) -> Iterator[DataFrame]:
         yield requests

@@ -36,7 +36,7 @@ class HttpPolicy:
         requests_per_second: The limit for all executors together.
         throttle_pause_seconds: How long a lane rests after a refusal.
         max_pauses: After this many pauses in a row, a lane takes itself to be banned. Its remaining requests
-            fail unsent, and are left to the next retry. None means that it never gives up.
+            are not sent and stay pending. None means that it never gives up.
         lanes_per_feed: Into how many independent lanes, and so tasks at most, the requests are divided.
         threads_per_task: How many requests a task has in flight.
     """
@@ -70,13 +70,13 @@ class Lane:
         self._next_start = self._paused_until = 0.0
         self._pauses_in_a_row = 0
 
-    def send(self, request: dict) -> Answer:
-        """Send a request when its turn has come."""
+    def send(self, request: dict) -> Answer | None:
+        """Send a request when its turn has come; None if the lane has given up before that."""
         if not self._await_turn():
-            return NO_ANSWER
+            return None
         try:
             status, body = self._transport(request, self._policy.timeout_seconds)
-        except (OSError, http.client.HTTPException):
+        except (OSError, ValueError, http.client.HTTPException):  # A redirect to a bad address is a ValueError.
             return NO_ANSWER
         self._react_to(status)
         return status, body
@@ -108,6 +108,8 @@ class Lane:
 def send_requests(requests: DataFrame, policy: HttpPolicy, transport: Transport = http_get) -> DataFrame:
     """Send each row's ``url`` and return the rows with ``status`` and ``body``, both null without an answer.
 
+    A request that was not sent, because its lane is banned, has no row.
+
     A feed's requests are dealt to ``lanes_per_feed`` lanes, each with its share of the rate, so tasks
     need not talk to each other and parallelism grows with the number of feeds. Every action on the
     result sends the requests again: write it out before using it twice.
@@ -123,10 +125,11 @@ def send_requests(requests: DataFrame, policy: HttpPolicy, transport: Transport
                 for start in range(0, batch.num_rows, _ANSWERS_PER_BATCH):
                     part = batch.slice(start, _ANSWERS_PER_BATCH)
                     rows = part.to_pylist()
-                    sent = [pool.submit(lanes[row["feed_id"], row["lane"]].send, row) for row in rows]
-                    statuses, bodies = zip(*(request.result() for request in sent))
+                    answers = list(pool.map(Lane.send, [lanes[row["feed_id"], row["lane"]] for row in rows], rows))
+                    statuses, bodies = zip(*(answer or NO_ANSWER for answer in answers))
                     answered = part.select(kept_names).append_column("status", pa.array(statuses, pa.int32()))
-                    yield answered.append_column("body", pa.array(bodies, pa.string()))
+                    answered = answered.append_column("body", pa.array(bodies, pa.string()))
+                    yield answered.filter([answer is not None for answer in answers])
 
     # Requests are small but slow, so the number of tasks follows the cores, not the bytes.
     tasks = requests.sparkSession.sparkContext.defaultParallelism

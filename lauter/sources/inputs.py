@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lauter.model import RECORD_FIELDS
 
+_PAGE_RESPONSES = (
+    "feed_id bigint, load_date date, page int, attempt int, fetched_at timestamp_ntz, "
+    "elapsed_ms int, status int, body string"
+)
+
 SCHEMAS = {
-    "api_pages": (
-        "feed_id bigint, load_date date, page int, attempt int, fetched_at timestamp_ntz, "
-        "elapsed_ms int, status int, body string"
-    ),
+    "api_pages": _PAGE_RESPONSES,
+    "api_refetches": _PAGE_RESPONSES,
     "api_totals": (
         "feed_id bigint, load_date date, by_country string, fetched_at timestamp_ntz, status int, body string"
     ),

@@ -1,12 +1,16 @@
-"""Raw documents as a folder of JSON Lines files, which scales where a file per record does not."""
+"""Raw documents in folders: written as JSON Lines, which scales, and read from a file per record too."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lauter.functions.json import on_one_line
+from lauter.functions.json import is_object, on_one_line
 from lauter.sources.tables import refuse_own_input
 
+# A document that spans several lines has a file of its own, of at most this size by default.
+MAX_DOCUMENT_BYTES = 16 << 20
+
 
 @dataclass(frozen=True)
 class JsonFolder:
@@ -23,3 +27,18 @@ class JsonFolder:
     def read(self) -> DataFrame:
         """Every document, unparsed, as ``payload``."""
         return self.spark.read.text(self.path).toDF("payload")
+
+
+def read_documents(spark: SparkSession, folder: str, max_document_bytes: int = MAX_DOCUMENT_BYTES) -> DataFrame:
+    """Every document, unparsed, as ``payload``, from a folder that someone else laid out, subfolders included.
+
+    A file that is one JSON object is one document, however many lines it has. Any other file has a document on each
+    line, and one of over ``max_document_bytes`` is read by many tasks. Names play no part, except that Spark skips
+    those that start with a dot or an underscore.
+    """
+    text, is_small = F.col("value"), F.col("_metadata.file_size") <= max_document_bytes
+    small = spark.read.text(folder, wholetext=True, recursiveFileLookup=True).where(is_small & (text != ""))
+    large = spark.read.text(folder, recursiveFileLookup=True).where(~is_small)
+    lines = F.split(F.regexp_replace(text, r"\r?\n\z", ""), r"\r?\n")
+    documents = F.explode(F.when(is_object(text), F.array(text)).otherwise(lines))
+    return small.select(documents).union(large.select(text)).toDF("payload")

@@ -8,19 +8,29 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lauter.functions.responses import page_request, total_request
+from lauter.functions.responses import page_request, total_request, usable_total
+from lauter.model import RESPONSE
+from lauter.operators.joins import join_null_safe, union_all
 from lauter.sources.feeds import FeedSource, RecordedSource
 from lauter.sources.files import materialize
 from lauter.sources.http import Answer, HttpPolicy, Transport, http_get, send_requests
 from lauter.sources.tables import no_rows
 
+# A scheme, a host name or bracketed address, perhaps a port, and a path of visible ASCII without query or fragment.
+_BASE_URL = r"(?i)\Ahttps?://(?:[\w.-]+|\[[0-9a-f:.]+\])(?::\d{1,5})?(?:/[!-~&&[^?#]]*)?\z"
+
+
+class FeedListError(ValueError):
+    """A list of feeds has a missing or repeated id, or an address to which no request can be sent."""
+
 
 @dataclass(frozen=True)
 class LiveSource:
     """Today's load of each of ``feeds`` (feed_id, base_url), fetched by the executors.
 
     A large feed takes hours at a polite rate. It is fetched ``pages_per_portion`` at a time, so that a
-    lost executor or a stopped run repeats only minutes of requests.
+    lost executor or a stopped run repeats only minutes of requests. A total that cannot be used is asked
+    for again after each of ``total_retry_pauses``, in seconds.
     """
 
     feeds: DataFrame
@@ -28,6 +38,7 @@ class LiveSource:
     policy: HttpPolicy = HttpPolicy()
     transport: Transport = http_get
     pages_per_portion: int = 10_000
+    total_retry_pauses: tuple[float, ...] = (5.0, 15.0)
 
     def loads(self) -> DataFrame:
         return self.feeds.select("feed_id", F.lit(self.load_date).alias("load_date"))
@@ -37,7 +48,15 @@ class LiveSource:
         return no_rows(self.feeds.sparkSession, "feed_id bigint, load_date date, by_country string")
 
     def totals(self, requests: DataFrame) -> DataFrame:
-        return self._send(requests, total_request("by_country"))
+        settled = []
+        for pause in self.total_retry_pauses:
+            answers = materialize(self._send(requests, total_request("by_country")))
+            settled.append(answers.where(usable_total().isNotNull()))
+            requests = materialize(join_null_safe(requests, settled[-1], requests.columns, "left_anti"))
+            if requests.isEmpty():
+                return union_all(*settled)
+            self.wait(pause)
+        return union_all(*settled, self._send(requests, total_request("by_country")))
 
     def pages(self, requests: DataFrame) -> DataFrame:
         return self._send(requests, page_request("page"))
@@ -59,42 +78,52 @@ class LiveSource:
 
 @dataclass(frozen=True)
 class DryRunSource(RecordedSource):
-    """Runs the HTTP client, with its threads, rate limit and pauses, but takes the answers from recordings.
+    """Requests pages through a ``LiveSource``, with its portions, rate limit and pauses, but without a network.
 
-    The default policy keeps the live timeout and runs the clock a thousand times as fast. It never gives
-    up on a feed, so that the result does not depend on timing.
+    The client sees each recorded status, and the bodies are attached to the requests that it has sent. The default
+    policy keeps the live timeout and runs the clock a thousand times as fast. It waits out every ban, so that one
+    run leaves no page pending and the result does not depend on timing.
     """
 
     policy: HttpPolicy = HttpPolicy(requests_per_second=20_000.0, throttle_pause_seconds=0.03, max_pauses=None)
 
-    def totals(self, requests: DataFrame) -> DataFrame:
-        return self._send(super().totals(requests), total_request("by_country"))
-
     def pages(self, requests: DataFrame) -> DataFrame:
-        return self._send(super().pages(requests), page_request("page"))
+        statuses = self.recorded_pages.groupBy(RESPONSE).agg(F.max("status").alias("status"))
+        sent = self._client().pages(requests.join(statuses, RESPONSE, "left"))
+        return super().pages(join_null_safe(requests, sent, RESPONSE, "left_semi"))
 
-    def _send(self, recorded: DataFrame, path: Column) -> DataFrame:
-        return send_requests(recorded.withColumn("url", F.concat_ws("/", "feed_id", path)), self.policy, _play_back)
+    def portions(self, requests: DataFrame) -> Iterator[DataFrame]:
+        return self._client().portions(requests)
+
+    def _client(self) -> LiveSource:
+        feeds = self.loads().select("feed_id", F.format_string("https://feed-%d.invalid", "feed_id").alias("base_url"))
+        return LiveSource(feeds.distinct(), _today(), self.policy, _play_back)
 
 
 def _play_back(request: dict, timeout: float) -> Answer:
     if request["status"] is None:
         raise TimeoutError(f"No answer to {request['url']} within {timeout} s")
-    return request["status"], request["body"]
+    return request["status"], None
 
 
 def open_source(spark: SparkSession, location: str, policy: HttpPolicy = HttpPolicy()) -> FeedSource:
     """The source at ``location``.
 
     That is the base URL of one live feed, a CSV file that lists many under the header ``feed_id,base_url``,
-    or a folder of recordings.
+    or a folder of recordings. A faulty list of feeds raises a ``FeedListError`` before any request is sent.
     """
     if location.startswith(("http://", "https://")):
         feeds = spark.range(1, 2).select(F.col("id").alias("feed_id"), F.lit(location).alias("base_url"))
     elif location.endswith(".csv"):
         feeds = spark.read.csv(location, "feed_id bigint, base_url string", header=True, mode="FAILFAST")
         if feeds.dropna().select("feed_id").distinct().count() != feeds.count():
-            raise ValueError(f"{location} must give every feed an id of its own and a base URL")
+            raise FeedListError(f"{location} must give every feed an id of its own and a base URL")
     else:
         return RecordedSource.at(spark, location)
-    return LiveSource(feeds, datetime.datetime.now(datetime.UTC).date(), policy)
+    if faulty := feeds.where(~F.col("base_url").rlike(_BASE_URL)).first():
+        raise FeedListError(f"Feed {faulty.feed_id} needs a base URL like https://host/path, not {faulty.base_url!r}")
+    return LiveSource(feeds, _today(), policy)
+
+
+def _today() -> datetime.date:
+    return datetime.datetime.now(datetime.UTC).date()

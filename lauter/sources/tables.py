@@ -4,7 +4,6 @@ import logging
 import re
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from itertools import batched
 from urllib.parse import unquote, urlsplit
@@ -13,12 +12,11 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lauter.session import overridden
 from lauter.sources import files
+from lauter.sources.folders import clustered, from_folders, to_folders
 
 log = logging.getLogger(__name__)
 
-_MIN_TASK_BYTES = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 _PARTITIONS_PER_STATEMENT = 200
 
 # Formats that are plain files. Others, such as Delta, keep their own schema and take none from a reader.
@@ -37,21 +35,6 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-@contextmanager
-def clustered(df: DataFrame, partition_by: Sequence[str]) -> Iterator[DataFrame]:
-    """Arrange rows for a partitioned write that runs inside the ``with`` block.
-
-    Rebalancing gives a small partition one file and splits a large one among many tasks. Opening
-    files, not writing bytes, is the cost of many small partitions, so while the block runs Spark is
-    kept from merging them into fewer tasks than there are cores.
-    """
-    if not partition_by:
-        yield df
-        return
-    with overridden(df.sparkSession, _MIN_TASK_BYTES, "1k"):
-        yield df.hint("rebalance", *partition_by)
-
-
 def refuse_own_input(df: DataFrame, path: str) -> None:
     """Raise if ``df`` reads from ``path``, which an overwrite would empty before it is read."""
 
@@ -88,10 +71,11 @@ class PathTable:
         refuse_own_input(df, self.path)
         if files.exists(self.spark, self._schema_note):
             files.write_note(self.spark, self._schema_note, {})
-        with clustered(df, self.partition_by) as rows:
-            writer = rows.write.format(self.format).mode("overwrite").options(**_REPLACE_ALL)
-            writer.partitionBy(*self.partition_by).save(self.path)
-        files.write_note(self.spark, self._schema_note, df.schema.jsonValue())
+        rows = clustered(to_folders(df, self.partition_by), self.partition_by)
+        writer = rows.write.format(self.format).mode("overwrite").options(**_REPLACE_ALL)
+        writer.partitionBy(*self.partition_by).save(self.path)
+        layout = {"partition_by": list(self.partition_by), "format": self.format}
+        files.write_note(self.spark, self._schema_note, rows.schema.jsonValue() | layout)
         log.info("Wrote %s", self.path)
 
     def read(self) -> DataFrame:
@@ -99,11 +83,11 @@ class PathTable:
         note = files.read_note(self.spark, self._schema_note)
         if not note:
             raise UnfinishedTableError(f"{self.path} holds no finished table")
-        schema = StructType.fromJson(note)
-        reader = self.spark.read.format(self.format)
-        if self.format in _FILE_FORMATS:
+        schema, table_format = StructType.fromJson(note), note.get("format", self.format)
+        reader = self.spark.read.format(table_format)
+        if table_format in _FILE_FORMATS:
             reader = reader.schema(schema)
-        return reader.load(self.path).to(schema.toNullable())
+        return from_folders(reader.load(self.path).to(schema.toNullable()), note.get("partition_by", ()))
 
 
 @dataclass(frozen=True)
@@ -144,22 +128,20 @@ class CatalogTable:
 
     def read(self) -> DataFrame:
         """The table's rows."""
-        return self.spark.table(self.name)
+        return from_folders(self.spark.table(self.name), self.partition_by)
 
     def replace(self, df: DataFrame) -> None:
         """Make ``df`` the whole content of the table."""
-        with self._arranged(df) as rows:
-            # The table keeps this option, which makes later overwrites replace single partitions.
-            writer = rows.write.format("parquet").mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            writer.partitionBy(*self.partition_by).saveAsTable(self.name)
+        writer = self._arranged(df).write.format("parquet").mode("overwrite").partitionBy(*self.partition_by)
+        # The table keeps this option, which makes later overwrites replace single partitions.
+        writer.option("partitionOverwriteMode", "dynamic").saveAsTable(self.name)
 
     def replace_partitions(self, df: DataFrame) -> None:
         """Replace the partitions for which ``df`` has rows, and leave all others untouched."""
         if not self.exists():
             self.replace(df)
             return
-        with self._arranged(df.to(self.read().schema)) as rows:
-            rows.write.insertInto(self.name, overwrite=True)
+        self._arranged(df).to(self.spark.table(self.name).schema).write.insertInto(self.name, overwrite=True)
 
     def partition_names(self) -> DataFrame:
         """The partitions as ``column=value`` paths, from the catalog and without reading any data."""
@@ -176,8 +158,8 @@ class CatalogTable:
             self._alter("DROP IF EXISTS " + ", ".join(specs))
             self._alter("ADD IF NOT EXISTS " + " ".join(specs))
 
-    def _arranged(self, df: DataFrame) -> AbstractContextManager[DataFrame]:
-        return clustered(df, self.partition_by if self.rebalance else ())
+    def _arranged(self, df: DataFrame) -> DataFrame:
+        return clustered(to_folders(df, self.partition_by), self.partition_by if self.rebalance else ())
 
     def _specs(self, partitions: DataFrame) -> Iterator[tuple[str, ...]]:
         """The partitions' SQL clauses, as many at a time as go into one statement."""
@@ -185,7 +167,8 @@ class CatalogTable:
         def spec(row: Row) -> str:
             return "PARTITION (" + ", ".join(f"`{name}` = {_literal(row[name])}" for name in self.partition_by) + ")"
 
-        names = partitions.select([F.col(name).cast("string") for name in self.partition_by]).distinct()
+        folders = to_folders(partitions, self.partition_by)
+        names = folders.select([F.col(name).cast("string") for name in self.partition_by]).distinct()
         return batched(map(spec, names.toLocalIterator()), _PARTITIONS_PER_STATEMENT)
 
     def _alter(self, action: str) -> None:

@@ -1,13 +1,13 @@
-"""Replacing data that its own next version is computed from, without a moment in which it is lost."""
+"""Replacing data without a moment in which it is lost, even if its next version is computed from it."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from lauter.sources import files
-from lauter.sources.tables import PathTable, UnfinishedTableError
+from lauter.sources.tables import PathTable, UnfinishedTableError, no_rows
 
 
 @dataclass(frozen=True)
@@ -48,12 +48,16 @@ class VersionedFolder:
         """The current version; None before the first is finished."""
         return next(reversed(self.versions()), None)
 
-    def table(self, name: str) -> PathTable:
-        """A table of the current version."""
+    def current(self) -> Version:
+        """The current version, which must exist."""
         version = self.latest()
         if version is None:
             raise UnfinishedTableError(f"{self.path} holds no finished version")
-        return version.table(name)
+        return version
+
+    def table(self, name: str) -> PathTable:
+        """A table of the current version."""
+        return self.current().table(name)
 
     @contextmanager
     def publish(self, label: int | str | None = None) -> Iterator[Version]:
@@ -66,5 +70,37 @@ class VersionedFolder:
         yield Version(self.spark, folder, number, label)
         files.write_note(self.spark, f"{folder}.json", {"number": number, "label": label})
 
+    def blank_idle_slots(self) -> None:
+        """Write an empty table over every earlier or unfinished version, as an erasure requires."""
+        current = self.latest()
+        for folder in map(self._slot, range(self.slots)):
+            if files.exists(self.spark, folder) and not (current and folder == current.path):
+                files.write_note(self.spark, f"{folder}.json", {})
+                PathTable(self.spark, folder).replace(no_rows(self.spark, "blank boolean"))
+
     def _slot(self, number: int) -> str:
         return f"{self.path}/slot-{number % self.slots}"
+
+
+@dataclass(frozen=True)
+class PublishedTable:
+    """A table that is replaced whole, and whose earlier rows can be read until the new ones are all in place."""
+
+    spark: SparkSession
+    path: str
+    partition_by: Sequence[str] = ()
+    format: str = "parquet"
+
+    @property
+    def folder(self) -> VersionedFolder:
+        """The slots. ``folder.current().path`` is a plain table for any reader."""
+        return VersionedFolder(self.spark, self.path)
+
+    def replace(self, df: DataFrame) -> None:
+        """Make ``df`` the whole content of the table. It may be computed from the table."""
+        with self.folder.publish() as version:
+            PathTable(self.spark, version.path, self.partition_by, self.format).replace(df)
+
+    def read(self) -> DataFrame:
+        """The rows of the last write that finished."""
+        return PathTable(self.spark, self.folder.current().path).read()

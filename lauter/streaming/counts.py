@@ -1,84 +1,120 @@
 """Running counts of ids in which a later delivery can move an id from one group to another."""
 
 from abc import abstractmethod
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lauter.model import COUNT, DIMENSIONS
 from lauter.operators.clean import clean_records, with_id
-from lauter.operators.joins import union_all
 from lauter.operators.rollup import add_counts, count_changes, roll_up_counts
+from lauter.sources import files
+from lauter.sources.tables import no_rows
 from lauter.sources.versions import VersionedFolder
-from lauter.streaming.job import UpsertingJob
+from lauter.streaming.job import StreamJob
+from lauter.streaming.upserts import is_repeat
 
+# Ids share an entry of the state store in buckets of about this many, because each entry costs a call into Python.
+IDS_PER_BUCKET = 1_000
 
-class MovingCounts(UpsertingJob):
+_STATE = "deliveries array<struct<id: string, day: bigint, number: bigint, group: string>>"
+_MOVES = "before string, after string"
+
+
+class MovingCounts(StreamJob):
     """Counts each id of a stream of deliveries once, in the group of the delivery that decides.
 
-    A batch first stores the moves that it causes, and the counts are then adjusted from what was
-    stored. Both steps note the batch, so a failure between them neither loses nor repeats a move.
+    Spark's state store keeps each id's deciding delivery and only the moves come out of it, so a batch touches
+    no more of the state than the buckets of its own ids. The first run fixes their number from ``expected_ids``.
+    The counts note the batch that they include, so a batch that is run again does not count twice.
     """
 
     inputs = ["brewery_loads"]
-    keys = ["id"]
+    latest_decides: bool
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, expected_ids: int = 10_000_000):
         super().__init__(spark, path)
+        self._expected_ids = expected_ids
         self._counts = VersionedFolder(spark, f"{path}/counts")
 
     @abstractmethod
     def group(self) -> Column:
         """The struct that names a cleaned delivery's group."""
 
-    @abstractmethod
-    def deciding(self, deliveries: Column) -> Column:
-        """Aggregate: which of an id's deliveries, ordered by load date and number, decides its group."""
-
     def to_published_groups(self, changes: DataFrame) -> DataFrame:
         """Turn changes per group into changes per row of the published table."""
         return changes
 
-    def changes(self, deliveries: DataFrame) -> DataFrame:
-        delivery = F.struct("load_date", "delivery_no", self.group().alias("group"))
-        return clean_records(with_id(deliveries)).select("id", delivery.alias("delivery"))
+    def start(self, deliveries: DataFrame, **trigger) -> list[StreamingQuery]:
+        order = {"day": F.unix_date("load_date").cast("bigint"), "number": F.col("delivery_no")}
+        ranks = [(value if self.latest_decides else F.bitwise_not(value)).alias(name) for name, value in order.items()]
+        ranked = clean_records(with_id(deliveries)).select("id", *ranks, F.to_json(self.group()).alias("group"))
+        bucket = F.pmod(F.xxhash64("id"), F.lit(self._buckets()))
+        buckets = ranked.mapInPandas(_best_of_each_id, ranked.schema).withColumn("bucket", bucket).groupBy("bucket")
+        moves = buckets.applyInPandasWithState(_track, _MOVES, _STATE, "append", GroupStateTimeout.NoTimeout)
+        writer = moves.writeStream.foreachBatch(self._count).option("checkpointLocation", f"{self.path}/progress")
+        return [writer.trigger(**trigger).start()]
 
-    def to_stored_rows(self, batch: DataFrame) -> DataFrame:
-        """The moves: ids whose deciding ``delivery`` is in the batch, with the one ``known`` before."""
-        stored = batch.limit(0) if self.table.is_empty() else self.table.read(only=batch)
-        ids = union_all(batch, stored.withColumn("known", F.col("delivery"))).groupBy("id")
-        decided = ids.agg(self.deciding(F.col("delivery")).alias("delivery"), F.max("known").alias("known"))
-        return decided.where(~F.col("delivery").eqNullSafe(F.col("known")))
+    def read(self) -> DataFrame:
+        published = self._counts.latest()
+        return published.table("counts").read() if published else self._changes_from(no_rows(self.spark, _MOVES))
+
+    def _buckets(self) -> int:
+        note = f"{self.path}/buckets.json"
+        if not files.read_note(self.spark, note):
+            files.write_note(self.spark, note, {"buckets": self._expected_ids // IDS_PER_BUCKET + 1})
+        return files.read_note(self.spark, note)["buckets"]
 
-    def merge(self, batch: DataFrame, batch_id: int) -> None:
-        super().merge(batch, batch_id)
+    def _count(self, moves: DataFrame, batch_id: int) -> None:
         published = self._counts.latest()
-        if published and published.label == batch_id:
+        if is_repeat(published, moves, batch_id):
             return
-        changes = self._changes_from(self.table.last_batch())
+        changes = self._changes_from(moves)
         counts = published.table("counts").read() if published else changes.limit(0)
         updated = add_counts(counts, changes, changes.drop(COUNT).columns)
         with self._counts.publish(label=batch_id) as version:
             version.table("counts").replace(updated.select(changes.columns))
 
-    def read(self) -> DataFrame:
-        published = self._counts.latest()
-        return published.table("counts").read() if published else self._changes_from(self._no_stored_rows())
-
     def _changes_from(self, moves: DataFrame) -> DataFrame:
-        groups = moves.select(F.col("known.group").alias("before"), F.col("delivery.group").alias("after"))
+        (group,) = self._no_input()[0].select(self.group()).schema
+        groups = moves.withColumns({side: F.from_json(side, group.dataType) for side in moves.columns})
         return self.to_published_groups(count_changes(groups))
 
 
+def _best_of_each_id(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Drop outranked deliveries before the shuffle, so that a hot id is no burden."""
+    for batch in batches:
+        yield batch.sort_values(["day", "number"]).drop_duplicates("id", keep="last")
+
+
+def _track(bucket: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep the highest ranked delivery of each id in a bucket, and give the groups that ids have left and entered."""
+    known = {delivery[0]: tuple(delivery) for delivery in state.get[0]} if state.exists else {}
+    before = {}
+    for batch in batches:
+        for delivery in zip(*(batch[name].tolist() for name in ("id", "day", "number", "group"))):
+            held = known.get(delivery[0])
+            if held is None or delivery > held:
+                before.setdefault(delivery[0], held and held[-1])
+                known[delivery[0]] = delivery
+    if before:
+        state.update((list(known.values()),))
+    if moves := [(group, known[key][-1]) for key, group in before.items() if group != known[key][-1]]:
+        yield pd.DataFrame(moves, columns=["before", "after"])
+
+
 class KpiStream(MovingCounts):
     """The KPI table on all eight levels, counting every id under its latest delivery."""
 
+    latest_decides = True
+
     def group(self) -> Column:
         return F.struct(DIMENSIONS)
 
-    def deciding(self, deliveries: Column) -> Column:
-        return F.max(deliveries)
-
     def to_published_groups(self, changes: DataFrame) -> DataFrame:
         return roll_up_counts(changes)
 
@@ -86,11 +122,10 @@ class KpiStream(MovingCounts):
 class ArrivalsStream(MovingCounts):
     """Ids by the date and country of their earliest delivery. A late row corrects an arrival already counted."""
 
+    latest_decides = False
+
     def group(self) -> Column:
         return F.struct(F.col("load_date").alias("first_seen"), "country")
 
-    def deciding(self, deliveries: Column) -> Column:
-        return F.min(deliveries)
-
     def read(self) -> DataFrame:
         return super().read().withColumnRenamed(COUNT, "arrivals")

@@ -1,13 +1,13 @@
 """What the streaming jobs have in common, and a replay of stored tables through any of them."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lauter.session import overridden
+from lauter.session import child_session
 from lauter.sources.files import work_folder
 from lauter.sources.inputs import SCHEMAS, read_input
 from lauter.sources.tables import no_rows
@@ -92,27 +92,24 @@ class UpsertingJob(StreamJob):
         return self.to_stored_rows(self.changes(*self._no_input()))
 
 
-def replay(job: StreamJob, data_dir: str, waves: int = 3) -> DataFrame:
+def replay(spark: SparkSession, new_job: Callable[[SparkSession], StreamJob], data_dir: str, waves: int = 3) -> DataFrame:
     """Feed a job the whole of its input tables in ``data_dir`` as streams, and return its result.
 
-    The rows arrive in ``waves``, in no particular order, as in a backfill. The job stops after each wave
-    and resumes from its saved progress for the next.
+    The rows arrive in ``waves``, in no particular order, as in a backfill. The job stops after each wave,
+    and a ``new_job`` resumes from its saved progress for the next.
     """
-    landing = work_folder(job.spark, "landing")
+    job, landing, scan_tasks = new_job(spark), work_folder(spark, "landing"), 0
     for name in job.inputs:
-        table = read_input(job.spark, data_dir, name)
+        table = read_input(spark, data_dir, name)
         wave = F.pmod(F.xxhash64(*table.columns), F.lit(waves))
         table.withColumn("wave", wave).write.partitionBy("wave").parquet(f"{landing}/{name}")
-
-    with overridden(job.spark, _SHUFFLE_PARTITIONS, str(_state_partitions(job.spark, landing, waves))):
-        for last_wave in range(waves):
-            arrived = "wave={" + ",".join(map(str, range(last_wave + 1))) + "}"
-            job.catch_up(*job.open(*[f"{landing}/{name}/{arrived}" for name in job.inputs]))
+        scan_tasks += table.rdd.getNumPartitions()
+
+    # Every batch commits each partition of the state, even an empty one, so a small input gets few of them.
+    partitions = min(max(spark.sparkContext.defaultParallelism, scan_tasks), int(spark.conf.get(_SHUFFLE_PARTITIONS)))
+    session = child_session(spark, {_SHUFFLE_PARTITIONS: str(partitions)})
+    for last_wave in range(waves):
+        arrived = "wave={" + ",".join(map(str, range(last_wave + 1))) + "}"
+        resumed = new_job(session)
+        resumed.catch_up(*resumed.open(*[f"{landing}/{name}/{arrived}" for name in job.inputs]))
     return job.read()
-
-
-def _state_partitions(spark: SparkSession, landing: str, waves: int) -> int:
-    """The session's shuffle partitions, or fewer for a small input: every batch commits each one, even if empty."""
-    landed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(landing).inputFiles()
-    useful = max(spark.sparkContext.defaultParallelism, len(landed) // waves)
-    return min(useful, int(spark.conf.get(_SHUFFLE_PARTITIONS)))

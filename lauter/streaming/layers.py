@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lauter.functions.json import extract_fields, text_fields
+from lauter.functions.json import is_object, text_fields
 from lauter.model import PLACE, RECORD_FIELDS
 from lauter.operators.clean import clean_records, with_id
 from lauter.operators.joins import union_all
 from lauter.operators.json_schema import parse_documents
 from lauter.operators.keyed import latest_by_key
 from lauter.operators.pages import explode_records, with_outcome
+from lauter.sources.folders import clustered, from_folders, to_folders
 from lauter.sources.inputs import SCHEMAS
-from lauter.sources.tables import AppendTable, clustered
+from lauter.sources.tables import AppendTable
 from lauter.streaming.job import StreamJob, UpsertingJob
 
 
@@ -49,20 +50,21 @@ class SilverStream(StreamJob):
             writer = rows.writeStream.format("parquet").partitionBy(partition_by).trigger(**trigger)
             return writer.option("checkpointLocation", f"{self.path}/progress/{name}").start(f"{self.path}/{name}")
 
-        unparsed = objects.where(extract_fields("payload", ["id"]).isNull())
-        with clustered(self._cleaned(objects), PLACE) as records:
-            return [append(records, "silver", PLACE), append(unparsed, "quarantine", [])]
+        unparsed = objects.where(~is_object("payload"))
+        return [append(clustered(self._stored(objects), PLACE), "silver", PLACE), append(unparsed, "quarantine", [])]
 
     def read(self) -> DataFrame:
-        return AppendTable(self.spark, f"{self.path}/silver", self._cleaned(*self._no_input()).schema).read()
+        table = AppendTable(self.spark, f"{self.path}/silver", self._stored(*self._no_input()).schema)
+        return from_folders(table.read(), PLACE)
 
     def quarantine(self) -> DataFrame:
         """The objects whose payload is not a JSON object, unchanged."""
         return AppendTable(self.spark, f"{self.path}/quarantine", SCHEMAS["bronze_objects"]).read()
 
     @staticmethod
-    def _cleaned(objects: DataFrame) -> DataFrame:
-        return clean_records(parse_documents(objects, text_fields(RECORD_FIELDS), ["object_key"], objects_only=True))
+    def _stored(objects: DataFrame) -> DataFrame:
+        records = parse_documents(objects, text_fields(RECORD_FIELDS), ["object_key"], objects_only=True)
+        return to_folders(clean_records(records), PLACE)
 
 
 class CurrentRecordsStream(UpsertingJob):

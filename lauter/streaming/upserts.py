@@ -17,6 +17,17 @@ class LostProgressError(RuntimeError):
     """A stream has started over, so its batch numbers no longer tell what its table already holds."""
 
 
+def is_repeat(published: Version | None, batch: DataFrame, batch_id: int) -> bool:
+    """Whether a batch is the one last ``published``, which a stream sends again after a failure."""
+    if published is None or published.label < batch_id:
+        return False
+    if published.label > batch_id:
+        raise LostProgressError(f"{published.path} is at batch {published.label}, but the stream sent {batch_id}")
+    # A stateful query commits its state only once the batch has been computed.
+    batch.write.format("noop").mode("append").save()
+    return True
+
+
 class UpsertTable:
     """One row per ``keys``: the greatest in ``order``, by default that of the latest batch.
 
@@ -35,11 +46,7 @@ class UpsertTable:
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         """Upsert a batch, unless it is the latest one, which a stream repeats after a failure."""
         live = self._live_versions()
-        if live and live[-1].label > batch_id:
-            raise LostProgressError(f"{self._folder.path} is at batch {live[-1].label}, but the stream sent {batch_id}")
-        if live and live[-1].label == batch_id:
-            # A stateful query commits its state only once the batch has been computed.
-            rows.write.format("noop").mode("append").save()
+        if is_repeat(live[-1] if live else None, rows, batch_id):
             return
         rows = rows.withColumn(_BATCH, F.lit(batch_id).cast("bigint"))
         if len(live) == self._compact_every:
@@ -51,20 +58,12 @@ class UpsertTable:
         """Whether no batch has been applied yet."""
         return self._folder.latest() is None
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, optionally just those whose keys occur in ``only``."""
+    def read(self) -> DataFrame:
+        """The current rows."""
         live = self._live_versions()
         if not live:
             raise UnfinishedTableError(f"No batch has reached {self._folder.path}")
-        rows = _rows_of(live)
-        if only is not None:
-            rows = rows.join(only.select(self._keys).distinct(), self._keys, "left_semi")
-        return latest_by_key(rows, self._keys, self._order).drop(_BATCH)
-
-    def last_batch(self) -> DataFrame:
-        """The rows that the latest batch stored."""
-        version = self._folder.latest()
-        return _rows_of([version]).where(F.col(_BATCH) == version.label).drop(_BATCH)
+        return latest_by_key(_rows_of(live), self._keys, self._order).drop(_BATCH)
 
     def _live_versions(self) -> list[Version]:
         """The latest whole copy and the batches after it."""

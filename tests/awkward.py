@@ -58,6 +58,10 @@ NOT_OBJECTS = [
     "{'id': 'single'}",
     '{"id": "raw\nbreak"}',
     '{"id": "a", "broken": [1 2], "name": "after"}',
+    '{"id": "frame", "city": "X"}], "more": [1',
+    '{"id": "frame"}], "closed": true}',
+    '{"id": "frame"}], "k": []}, "other": {"value": [1',
+    '{"id": "a", 1.5: 2}',
 ]
 ODD_OBJECTS = [
     "{}",
@@ -69,6 +73,9 @@ ODD_OBJECTS = [
     '{"id": "k", "whole": 3, "mixed": 3, "big": 9223372036854775808, "void": null, "a.b": 1, "empty": {}, "none": []}',
     '{"id": "k", "whole": 3.0, "mixed": "3", "big": 1, "flag": false, "deep": {"x y": [{"Z": 1.5, "z": null}]}}',
     '{"id": "num", "latitude": 10.25, "longitude": 20, "country": " Aland", "object_key": "clash"}',
+    '{"id": "3", "n": 1}',
+    '{"id": "4", "n": "x", "geo": {"k": 1, "k": 2}, "name": "{\\"k\\": 1}", "street": null, "latitude": 1.5}',
+    json.dumps({"id": "places", "city": "é" * 3000, "state": "__HIVE_DEFAULT_PARTITION__", "country": "a._COPYING_"}),
 ]
 BAD_BODIES = [
     None,
@@ -84,6 +91,7 @@ BAD_BODIES = [
     '[{"id": "a"}, {"ID": "b"}]',
     '[{"id": "a"}, "{\\"id\\": \\"b\\"}"]',
     '[[{"id": "a"}]]',
+    '[{"id": "a"}]], "meta": [1',
 ]
 
 
@@ -93,6 +101,7 @@ def tables():
     return {
         "api_pages": pages + pages[::9],
         "api_totals": totals + totals[::5],
+        "api_refetches": 2 * _feeds(random.Random(8))[0],
         "bronze_objects": _objects(draw),
         "brewery_records": [{"record_no": n - 3, **_record(draw, 150)} for n in range(260)],
         "brewery_loads": _loads(draw),

@@ -139,3 +139,8 @@ def final_plan(df):
     """The physical plan with which a DataFrame actually ran."""
     df.collect()
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def files_holding(folder, text):
+    """The Parquet files under a folder in which some value holds a text."""
+    return [path for path in Path(folder).rglob("*.parquet") if text in str(pq.ParquetFile(path).read().to_pydict())]

@@ -7,9 +7,10 @@ import pytest
 from lauter.operators.gates import GateError
 from lauter.plans import feed_store
 from lauter.plans.bronze import Bronze
+from lauter.plans.control_totals import count_by_raw_country
 from lauter.plans.fetch import RetryPolicy
 from tests.feeds import Recording, brewery
-from tests.helpers import data_files, day, frame, rows
+from tests.helpers import data_files, day, final_plan, frame, rows
 
 THREE_PAGES = [brewery(f"b{n}") for n in range(120)]
 
@@ -71,7 +72,7 @@ def test_gates_fire_after_the_report_is_written_and_spare_other_feeds(spark, tmp
         bronze.verify(strict=True)
     assert set(rows(bronze.report(), "feed_id", "feed_passed")) == {(1, True), (2, False)}
     assert rows(bronze.passed_records(), "feed_id", "id") == [(1, "a")]
-    assert len(json.loads((tmp_path / "gate_errors.json").read_text())["errors"]) == 2
+    assert rows(spark.read.parquet(f"{tmp_path}/gate_errors").groupBy("gate").count()) == [("count", 2), ("page", 1)]
 
 
 def test_a_load_that_could_not_be_planned_fails_even_if_the_counts_agree(spark, tmp_path):
@@ -84,7 +85,7 @@ def test_a_load_that_could_not_be_planned_fails_even_if_the_counts_agree(spark,
     assert rows(report, "country", "status", "feed_passed") == [(None, "unexpected", False), ("Aland", "ok", False)]
 
 
-def test_pruning_trusts_only_whole_loads_and_deleting_spans_feeds(spark, tmp_path):
+def test_pruning_trusts_only_whole_loads_and_erasing_spans_feeds(spark, tmp_path):
     a, b = brewery("a"), brewery("b")
     recording = Recording().load(1, 1, [a, b]).load(1, 2, [a]).load(2, 1, [a, b]).load(2, 2, [a], total=2)
     bronze = Bronze(spark, recording.source(spark), str(tmp_path))
@@ -93,5 +94,13 @@ def test_pruning_trusts_only_whole_loads_and_deleting_spans_feeds(spark, tmp_pat
     assert rows(store.freshness(), "feed_id", "days_behind", "stored", "vanished") == [(1, 0, 2, 1), (2, 1, 2, 0)]
     store.prune()
     assert rows(store.records(), "feed_id", "id") == [(1, "a"), (2, "a"), (2, "b")]
-    store.delete(frame(spark, "id string", [("a",), ("B",), (None,)]))
+    store.erase(frame(spark, "id string", [("a",), ("B",), (None,)]))
     assert rows(store.records(), "feed_id", "id") == [(2, "b")]
+
+
+def test_the_count_check_reads_no_payload(spark, tmp_path):
+    bronze = Bronze(spark, Recording().load(1, 1, [brewery("a")]).source(spark), str(tmp_path))
+    bronze.ingest()
+    counts = count_by_raw_country(bronze.store.delivered(), ["feed_id"])
+    assert "payload" not in final_plan(counts)
+    assert rows(counts) == [(1, "Aland", 1)]

@@ -1,15 +1,18 @@
 """The daily run and its command line: order of layers, restarts, gates and history."""
 
+import json
+
 import pytest
 
 from lauter.cli import main
 from lauter.model import COUNT, RECORD_FIELDS
-from lauter.plans.daily import LAYERS, DailyRun, LayerNotReadyError, Progress, RunOptions, raw_store, run_daily
+from lauter.plans.daily import LAYERS, DailyRun, LayerNotReadyError, Progress, RunOptions, erase, raw_store, run_daily
+from lauter.plans.documents import DocumentRun
 from lauter.plans.drills import stop_during_silver
 from lauter.plans.gold import Gold
 from lauter.sources.tables import UnfinishedTableError, work_table_name
 from tests.feeds import Recording, brewery
-from tests.helpers import data_files, day, moment, rows, write_tables
+from tests.helpers import data_files, day, files_holding, frame, moment, rows, write_tables
 
 
 def overall_count(gold):
@@ -57,7 +60,7 @@ def test_two_days_with_pruning_and_history_then_erasure_and_expiry(spark, tmp_pa
         recorded = recording.load(1, date, [brewery(record_id) for record_id in ids]).write(tmp_path / f"day-{date}")
         assert main(["run", recorded, output, "--prune", "--depth", "1", "--history", history]) == 0
     assert overall_count(Gold(spark, f"{output}/gold")) == 4
-    assert {name.split("/part-")[0] for name in data_files(f"{output}/silver")} == {"country=Aland"}
+    assert {tuple(name.split("/")[1:-1]) for name in data_files(f"{output}/silver")} == {("country=Aland",)}
     assert rows(spark.table(history).groupBy("snapshot_date").count()) == [(day(1), 3), (day(2), 4)]
 
     request = {"removal_id": 1, "requested_at": moment(3), "id": "b"}
@@ -79,3 +82,48 @@ def test_a_validated_run_quarantines_a_record_of_one_feed_only(spark, tmp_path):
 def test_unknown_layers_are_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="platinum"):
         DailyRun(spark, Recording().source(spark), str(tmp_path)).run(["platinum"])
+
+
+def test_erasing_one_id_lowers_gold_by_one_for_good(spark, tmp_path):
+    listed = [brewery("a"), brewery("b", name="Forget Me"), brewery("c")]
+    recording = Recording().load(1, 1, listed)
+    run = DailyRun(spark, recording.source(spark), str(tmp_path))
+    run.run()
+    erase(spark, str(tmp_path), frame(spark, "id string", [("b",)]))
+    run.run()
+    assert (overall_count(run.gold), run.progress()) == (2, Progress(day(1), LAYERS))
+    assert files_holding(tmp_path, "Forget Me") == files_holding(tmp_path / "bronze/responses", "Forget Me")
+
+    next_day = DailyRun(spark, recording.load(1, 2, listed).source(spark), str(tmp_path), RunOptions(strict=True))
+    next_day.run()
+    assert rows(next_day.silver.read(), "id") == [("a",), ("c",)]
+
+
+def test_feeds_with_too_many_fields_do_not_stop_the_others(spark, tmp_path):
+    recording = Recording()
+    for feed, extra_fields in enumerate(["", "ab", "cdefg", "bc", "xyz"], start=1):
+        recording.load(feed, 1, [brewery("a", **dict.fromkeys(extra_fields, 1))])
+    run = DailyRun(spark, recording.source(spark), str(tmp_path), RunOptions(max_columns=4))
+    run.run()
+    assert rows(run.too_wide_feeds()) == [(3, 5), (5, 3)]
+    assert rows(run.silver.read(), "feed_id") == [(1,), (2,), (4,)]
+
+
+@pytest.mark.parametrize("schema, taps", [([], 3), (["--schema", "taps string"], "3")], ids=["inferred", "given"])
+def test_silver_and_gold_are_built_from_a_folder_of_any_layout(spark, tmp_path, schema, taps):
+    # The cut-off document is made up for the test.
+    contents = {
+        "a": json.dumps(brewery("a", taps=3)),
+        "b": json.dumps(brewery("b"), indent=2),
+        "broken": '{"id": "bro',
+        "more/lines.json": f"{json.dumps(brewery('c'))}\r\n{json.dumps(brewery('d'))}\n",
+    }
+    raw, output = tmp_path / "Bronze", str(tmp_path / "out")
+    (raw / "more").mkdir(parents=True)
+    for name, text in contents.items():
+        (raw / name).write_bytes(text.encode())
+    assert main(["build", str(raw), output, *schema]) == 0
+    run = DocumentRun(spark, output)
+    assert rows(run.silver.read(), "id", "taps") == [(None, None), ("a", taps), ("b", None), ("c", None), ("d", None)]
+    assert rows(run.gold.city_type.read()) == [(None, None, None, None, 0), ("Aland", "North", "007", "micro", 4)]
+    assert {name: (raw / name).read_bytes().decode() for name in contents} == contents

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from lauter.functions.json import extract_fields, parse_object
 from lauter.functions.responses import page_error, record_count
+from lauter.operators.pages import explode_records
 from lauter.plans.silver import refresh_silver
 from lauter.sources.tables import PathTable
-from tests.helpers import frame, rows
+from tests.helpers import frame, input_frame, rows
 
 FRAGMENTS = ["", "", *'{}[]",:\\ 01e.-\n\t`', "null", "true", '"id"', "[]", "{}", "NaN"]
 
@@ -81,3 +82,9 @@ def test_no_value_is_lost_however_the_shapes_of_a_field_conflict(spark, tmp_path
     refresh_silver(frame(spark, "payload string", zip(map(json.dumps, documents))), silver)
     stored = rows(silver.read().select("id", F.to_json(F.struct("*"))))
     assert [(name, leaves(text)) for name, text in stored] == [(given["id"], leaves(given)) for given in documents]
+
+
+def test_splitting_a_page_keeps_every_digit(spark):
+    records = ['{"id":1.10,"at":[45.123456789012345678901,-1e400]}', '{"id":1.1,"note":"' + '\\"0.50,' * 50_000 + '"}']
+    responses = input_frame(spark, "api_pages", [{"status": 200, "body": f"[{', '.join(records)}]"}])
+    assert rows(explode_records(responses), "pos", "id", "payload") == [(0, "1.10", records[0]), (1, "1.1", records[1])]

@@ -15,7 +15,7 @@ from lauter.plans.bronze import Bronze
 from lauter.plans.fetch import PageFetcher, RetryPolicy
 from lauter.sources.feeds import RecordedSource
 from lauter.sources.http import HttpPolicy, http_get, send_requests
-from lauter.sources.live import LiveSource, open_source
+from lauter.sources.live import FeedListError, LiveSource, open_source
 from tests.feeds import brewery
 from tests.helpers import day, frame, rows
 
@@ -61,10 +61,10 @@ def test_a_refusal_holds_the_next_request_back(spark):
     assert all(later - earlier >= 0.3 for earlier, later in pairwise(times))
 
 
-def test_a_banned_lane_stops_sending_but_accounts_for_every_request(spark):
+def test_a_banned_lane_stops_sending_and_answers_only_what_it_sent(spark):
     policy = HttpPolicy(throttle_pause_seconds=0.01, max_pauses=2, lanes_per_feed=1, threads_per_task=1)
     answers = send_requests(requests(spark, 50), policy, lambda request, timeout: (403, ""))
-    assert rows(answers.groupBy("status").count()) == [(None, 47), (403, 3)]
+    assert rows(answers.groupBy("status").count()) == [(403, 3)]
 
 
 def test_the_default_transport_returns_an_error_status_with_its_body(monkeypatch):
@@ -130,3 +130,42 @@ def test_a_list_of_feeds_needs_distinct_ids(spark, tmp_path):
 def test_a_location_opens_as_a_live_feed_or_as_recordings(spark, empty_dir):
     assert rows(open_source(spark, "https://feed.example/v1").feeds) == [(1, "https://feed.example/v1")]
     assert isinstance(open_source(spark, empty_dir), RecordedSource)
+
+
+@pytest.mark.parametrize("address", ["feed.example/v1", "file:///etc", "https://", "https://a b", "http://a.example?x=1"])
+def test_a_bad_address_is_refused_before_any_request(spark, tmp_path, address):
+    listing = tmp_path / "feeds.csv"
+    listing.write_text(f"feed_id,base_url\n1,https://a.example:8443/v1\n2,{address}\n")
+    with pytest.raises(FeedListError, match="Feed 2 needs a base URL"):
+        open_source(spark, str(listing))
+
+
+def test_a_total_that_times_out_is_asked_for_again(spark, tmp_path):
+    def transport(request, timeout):
+        asked = tmp_path / str(request["by_country"])
+        with asked.open("a") as marks:
+            marks.write("x")
+        if request["by_country"] is None and asked.read_text() == "x":
+            raise TimeoutError
+        return 200, '{"total": 3}'
+
+    feeds = frame(spark, "feed_id bigint, base_url string", [(1, "https://feed.example")])
+    source = LiveSource(feeds, day(1), transport=transport, total_retry_pauses=(0, 0))
+    asking = frame(spark, "feed_id bigint, load_date date, by_country string", [(1, day(1), None), (1, day(1), "A")])
+    assert rows(source.totals(asking), "by_country", "status") == [(None, 200), ("A", 200)]
+    assert {path.name: path.read_text() for path in tmp_path.iterdir()} == {"None": "xx", "A": "x"}
+
+
+def test_a_page_that_a_ban_left_unsent_keeps_its_attempts(spark, tmp_path):
+    def ingest(page_status):
+        def transport(request, timeout):
+            return (page_status, "[]") if "page" in request else (200, '{"total": 499}')
+
+        feeds = frame(spark, "feed_id bigint, base_url string", [(1, "https://feed.example")])
+        policy = HttpPolicy(throttle_pause_seconds=0, max_pauses=1, lanes_per_feed=1, threads_per_task=1)
+        bronze = Bronze(spark, LiveSource(feeds, day(1), policy, transport), str(tmp_path), RetryPolicy(attempts=1))
+        bronze.ingest()
+        return rows(bronze.store.failed_pages().groupBy("error").count())
+
+    assert ingest(403) == [("http_status", 2), ("not_sent", 8)]
+    assert ingest(200) == [("http_status", 2)]

@@ -5,8 +5,9 @@ import json
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from lauter.plans.documents import DocumentRun
 from lauter.plans.object_store import ObjectStore
-from tests.helpers import day, failing_when_run, frame, input_frame, moment, rows
+from tests.helpers import day, failing_when_run, files_holding, frame, input_frame, moment, rows
 
 # The cut-off document is made up for the test.
 STORED = {"Bronze/a": '{"id": "a", "phone": "1"}', "Bronze/broken": '{ "id": "bro\n'}
@@ -51,3 +52,17 @@ def test_a_deletion_that_stops_partway_loses_nothing(spark, store):
     with pytest.raises(SparkRuntimeException, match="stopped partway"):
         store.delete(failing_when_run(frame(spark, "id string", [("broken",)])))
     assert payloads(store) == {"Bronze/broken": STORED["Bronze/broken"]}
+
+
+def test_an_erasure_leaves_no_copy_in_any_layer_or_version(spark, tmp_path):
+    places = {"a": "Lonely Town", "b": "Bree"}
+    objects = [{"object_key": f"Bronze/{key}", "payload": json.dumps({"id": key, "city": places[key]})} for key in places]
+    store = ObjectStore(spark, f"{tmp_path}/raw", input_frame(spark, "bronze_objects", objects))
+    run = DocumentRun(spark, str(tmp_path))
+    store.replace(store.read())
+    run.publish(store.read())
+    assert files_holding(tmp_path, "Lonely Town") and list(tmp_path.rglob("*Lonely*"))
+
+    run.erase(store, frame(spark, "id string", [("a",)]))
+    assert files_holding(tmp_path, "Lonely Town") == list(tmp_path.rglob("*Lonely*")) == []
+    assert (list(payloads(store)), rows(run.gold.city_type.read(), "city")) == (["Bronze/b"], [("Bree",)])

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from lauter.model import COUNT
 from lauter.operators.clean import conform
-from lauter.operators.gates import NAMED_OFFENDERS, GateError, count_gate, page_gate, reconcile
+from lauter.operators.gates import QUOTED_MESSAGES, GateError, count_gate, page_gate, reconcile
 from lauter.operators.joins import join_null_safe, join_salted
 from lauter.operators.keyed import delete_keys, earliest_by_key, latest_by_key, upsert
 from lauter.operators.pages import plan_pages
@@ -107,14 +107,18 @@ def test_the_count_gate_names_every_kind_of_difference(spark):
     report = reconcile(counts, totals, ["country"])
     statuses = {None: "unexpected", "Fine": "ok", "Gone": "missing", "High": "excess", "Low": "short"}
     assert dict(rows(report, "country", "status")) == statuses
-    with pytest.raises(GateError, match="4 counts differ.*Gone.*missing.*High.*excess.*Low.*short"):
+    with pytest.raises(GateError, match="4 faults.*Gone.*missing.*High.*excess.*Low.*short"):
         count_gate(report)
     count_gate(report.where("country = 'Fine'"))
 
 
-def test_the_page_gate_names_the_first_pages_and_counts_the_rest(spark):
-    failed = [(7, day(1), page) for page in range(1, NAMED_OFFENDERS + 4)]
-    pages = frame(spark, "feed_id bigint, load_date date, page int", failed)
-    with pytest.raises(GateError, match="feed 7 on 2025-03-01: page 1;.*and 3 more"):
+def test_the_page_gate_names_every_page_however_many_fail(spark):
+    numbers = range(1, 7 * QUOTED_MESSAGES)
+    pages = frame(spark, "feed_id bigint, load_date date, page int", [(7, day(1), page) for page in numbers])
+    with pytest.raises(GateError, match=f"{len(numbers)} faults.*feed 7 on 2025-03-01: page 1 still fails;") as caught:
         page_gate(pages)
+    error, expected = caught.value, sorted(f"feed 7 on 2025-03-01: page {page} still fails" for page in numbers)
+    assert list(error.messages()) == expected
+    assert error.path in str(error)
+    assert rows(spark.read.parquet(error.path), "message") == rows(error.offenders, "message") == list(zip(expected))
     page_gate(pages.limit(0))

@@ -1,13 +1,16 @@
 """Properties of physical plans that small results cannot show, but on which large runs depend."""
 
 import re
+from itertools import takewhile
 
 import pytest
 from pyspark.sql import functions as F
 
+from lauter.model import RESPONSE
 from lauter.operators.joins import broadcast_if_small, join_null_safe
 from lauter.operators.keyed import delete_keys, latest_by_key, top_per_group
 from lauter.queries.catalog import all_queries
+from lauter.sources.live import DryRunSource
 from tests.helpers import final_plan
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -77,3 +80,18 @@ def test_a_hot_key_is_split_when_rows_meet_their_groups(configure, skewed, join)
 @pytest.mark.parametrize("limit, strategy", [(10, "BroadcastHashJoin"), (9, "SortMergeJoin")])
 def test_only_a_side_that_proves_small_is_broadcast(spark, limit, strategy):
     assert strategy in final_plan(spark.range(100).join(broadcast_if_small(spark.range(10), limit=limit), "id"))
+
+
+def test_page_bodies_are_shuffled_once_and_only_those_of_the_attempt(plan_of):
+    lines = plan_of("rest_page_scan").splitlines()
+    (scan,) = [number for number, line in enumerate(lines) if "api_pages" in line]
+    above = list(takewhile(lambda line: not line.lstrip().startswith(":"), reversed(lines[:scan])))
+    assert sum("Exchange" in line for line in above) == 1
+    assert "EqualTo(attempt,1)" in lines[scan]
+
+
+def test_a_dry_run_sends_no_body_through_the_client(spark, awkward_dir):
+    source = DryRunSource.at(spark, awkward_dir)
+    plan = final_plan(source.pages(source.recorded_pages.select(RESPONSE).distinct()))
+    (arguments,) = re.findall(r"MapInArrow send_all\((.*?)\)", plan)
+    assert "status" in arguments and "body" not in arguments

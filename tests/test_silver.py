@@ -1,6 +1,7 @@
 """What the silver jobs write, beyond the columns that their queries show. All documents are made up for the tests."""
 
 import pytest
+from pyspark.sql.types import StructType
 
 from lauter.model import PLACE, RECORD_FIELDS
 from lauter.operators import json_schema
@@ -31,10 +32,9 @@ def test_unknown_fields_pass_through_with_their_types(spark, tmp_path):
     assert (silver.read().columns, rows(silver.read(), "id")) == (RECORD_FIELDS, [("c",)])
 
 
-def test_documents_that_use_data_as_field_names_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(json_schema, "MAX_COLUMNS", 2)
+def test_documents_that_use_data_as_field_names_are_refused(spark):
     with pytest.raises(ValueError, match="declare a schema"):
-        json_schema.infer_schema(objects(spark, '{"a": 1, "b": 2}', '{"c": 3}'))
+        json_schema.infer_schema(objects(spark, '{"a": 1, "b": 2}', '{"c": 3}'), max_columns=2)
 
 
 def test_the_inferred_scan_holds_every_value_that_the_census_counts(spark, data_dir):
@@ -73,3 +73,22 @@ def test_a_merge_rewrites_only_the_partitions_that_differ(spark):
 
     merge_into_silver(frame(spark, schema, after), silver)
     assert set(silver.read().inputFiles()) == merged_files
+
+
+def test_a_name_repeated_in_a_nested_value_costs_no_field(spark, tmp_path):
+    silver = PathTable(spark, str(tmp_path))
+    refresh_silver(objects(spark, '{"id":"3","n":1}', '{"id":"4","n":"x","geo":{"k":1,"k":2}}'), silver)
+    assert rows(silver.read(), "id", "n", "geo") == [("3", "1", None), ("4", "x", {"k": "2"})]
+
+
+def test_a_value_that_does_not_fit_the_given_schema_costs_no_other(spark, tmp_path):
+    silver, schema = PathTable(spark, str(tmp_path)), StructType.fromDDL("taps int, hours array<int>, open boolean")
+    refresh_silver(objects(spark, '{"taps": "many", "hours": [9, {}], "open": true, "id": "a"}'), silver, schema=schema)
+    assert rows(silver.read(), "id", "taps", "hours", "open") == [("a", None, None, True)]
+
+
+def test_numbers_that_are_read_as_text_keep_their_digits(spark, tmp_path):
+    silver = PathTable(spark, str(tmp_path))
+    documents = objects(spark, '{"id": 1.10, "name": [1e400, "2.50"], "latitude": 1.50}', '{"id": 1.1, "name": "0.10]"}')
+    refresh_silver(documents, silver)
+    assert rows(silver.read(), "id", "name", "latitude") == [("1.1", "0.10]", None), ("1.10", '[1e400,"2.50"]', 1.5)]

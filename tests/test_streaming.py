@@ -5,7 +5,7 @@ from pyspark.errors import StreamingQueryException
 
 from lauter.cli import main
 from lauter.model import COUNT
-from lauter.session import STREAM_SETTINGS
+from lauter.session import STREAM_SETTINGS, child_session
 from lauter.streaming.counts import ArrivalsStream, KpiStream
 from lauter.streaming.layers import BronzeStream, CurrentRecordsStream, SilverStream
 from lauter.streaming.monitors import CompletenessMonitor, FailureRateMonitor
@@ -50,7 +50,7 @@ def test_a_stream_that_has_started_over_is_refused_and_not_ignored(spark, tmp_pa
         table.apply(batch, 0)
 
 
-def test_a_failure_between_storing_a_move_and_counting_it_counts_it_once(spark, tmp_path):
+def test_a_failure_between_finding_a_move_and_counting_it_counts_it_once(spark, tmp_path):
     class Failing(KpiStream):
         def to_published_groups(self, changes):
             raise InterruptedError
@@ -137,3 +137,23 @@ def test_the_command_line_says_what_a_job_lacks(tmp_path, capsys, job, complaint
     with pytest.raises(SystemExit):
         main(["stream", job, str(tmp_path), str(tmp_path)])
     assert complaint in capsys.readouterr().err
+
+
+def test_a_batch_of_one_row_touches_one_bucket_of_the_stored_ids(spark, tmp_path):
+    job, landing = KpiStream(spark, str(tmp_path), expected_ids=49_999), f"{tmp_path}/landing/brewery_loads"
+    deliver(job, brewery_loads=[delivery(n, 1) | {"id": f"b{n}"} for n in range(2_000)])
+    input_frame(spark, "brewery_loads", [delivery(2_000, 2, "B") | {"id": "b7"}]).write.mode("append").parquet(landing)
+    restarted = KpiStream(spark, str(tmp_path))
+    (query,) = restarted.start(*restarted.open(landing), availableNow=True)
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert (state.numRowsUpdated, state.numRowsTotal) == (1, 50)
+    assert rows(job.read().where("grouping_id = 7"), "country", COUNT) == [("A", 1_999), ("B", 1)]
+
+
+def test_a_child_session_inherits_settings_and_changes_none_of_its_parent(spark, configure):
+    configure({"spark.sql.caseSensitive": "true"})
+    before = spark.conf.getAll
+    child = child_session(spark, {"spark.sql.shuffle.partitions": "3"})
+    assert (child.conf.get("spark.sql.caseSensitive"), child.conf.get("spark.sql.shuffle.partitions")) == ("true", "3")
+    assert spark.conf.getAll == before

@@ -6,12 +6,13 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from lauter.sources import files
-from lauter.sources.json_folder import JsonFolder
+from lauter.sources.json_folder import JsonFolder, read_documents
 from lauter.sources.tables import AppendTable, CatalogTable, PathTable, UnfinishedTableError, work_table_name
-from lauter.sources.versions import VersionedFolder
+from lauter.sources.versions import PublishedTable, VersionedFolder
 from tests.helpers import data_files, failing_when_run, frame, rows
 
 ODD_NAMES = ["007", "1e3", "A/B", "x=1", "100% O'Neil: ?", "${env:HOME}\\", "\tÉ😀", "_hidden", "null", None]
+ODD_NAMES += ["é" * 3000, "/" * 83, "/" * 84, "__HIVE_DEFAULT_PARTITION__", "", "a\x00b", "x._COPYING_", "~sha256~"]
 
 
 def cities(spark, names, size=1):
@@ -110,3 +111,19 @@ def test_a_cluster_gets_no_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         files.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_published_table_keeps_its_rows_when_a_write_fails(spark, tmp_path):
+    table = PublishedTable(spark, str(tmp_path), ["city"])
+    for name in ("first", "second"):
+        table.replace(cities(spark, [name]))
+        with pytest.raises(SparkRuntimeException, match="stopped partway"):
+            table.replace(failing_when_run(cities(spark, ["lost"])))
+        assert rows(table.read(), "city") == [(name,)]
+
+
+def test_a_large_file_of_documents_is_read_line_by_line(spark, tmp_path):
+    (tmp_path / "large").write_text('{"id": 1}\n{"id": 2}\n')
+    (tmp_path / "small").write_text('{\n"id": 3}')
+    documents = read_documents(spark, str(tmp_path), max_document_bytes=10)
+    assert rows(documents) == [('{\n"id": 3}',), ('{"id": 1}',), ('{"id": 2}',)]
