@@ -26,8 +26,9 @@ from lauter.sources.files import materialize
 # Documents that use data as field names imply no sensible table; by default, inference refuses more than this.
 MAX_COLUMNS = 10_000
 
-# Column metadata: the field's name in the documents, which the column cannot always keep.
+# Column metadata: the field's name and inferred kind in the documents, which the column cannot always keep.
 JSON_NAME = "json_name"
+JSON_KIND = "json_kind"
 
 # The kinds of value that a field of each kind can hold, narrowest first. A string field holds any.
 _KINDS_HELD = {
@@ -78,7 +79,7 @@ def infer_schema(documents: DataFrame, as_text: Sequence[str] = (), max_columns:
         raise TooManyFieldsError(f"The documents have over {max_columns} different fields; declare a schema instead")
     schema = text_fields(as_text)
     for name, kind, shape in found:
-        schema.add(name, _SCALAR_TYPES.get(kind) or _nested_type(shape))
+        schema.add(name, _SCALAR_TYPES.get(kind) or _nested_type(shape), metadata={JSON_KIND: kind})
     return schema
 
 
@@ -96,19 +97,12 @@ def too_wide(documents: DataFrame, key: str, as_text: Sequence[str] = (), max_co
 
 
 def _nested_type(shape: str) -> T.DataType:
-    """The type for nested values of a merged shape. If one of them has no shape, their parts are kept as JSON text."""
+    """The type for nested values of a merged shape. If one of them repeats a name, all stay JSON text."""
 
     def stored(token: re.Match) -> str:
         return "DOUBLE" if token[0].startswith("DECIMAL(") else _STORED_AS.get(token[0], token[0])
 
-    if MARK in shape:
-        shape = "ARRAY<VARIANT>" if shape.startswith("ARRAY") else "OBJECT<>"
-    return T.DataType.fromDDL(_TYPE_OR_NAME.sub(stored, shape))
-
-
-def kind_of(data_type: T.DataType) -> str:
-    """The ``field_census`` kind of a column that ``infer_schema`` gave this type."""
-    return "struct" if isinstance(data_type, T.MapType) else data_type.typeName()
+    return T.StringType() if MARK in shape else T.DataType.fromDDL(_TYPE_OR_NAME.sub(stored, shape))
 
 
 def parse_documents(
@@ -146,7 +140,7 @@ def _with_distinct_names(data_type: T.DataType, taken: Sequence[str] = ()) -> T.
         while name.lower() in used:
             name += "_"
         used.add(name.lower())
-        renamed.add(name, _with_distinct_names(field.dataType), metadata={JSON_NAME: field.name})
+        renamed.add(name, _with_distinct_names(field.dataType), metadata=field.metadata | {JSON_NAME: field.name})
     return renamed
 
 

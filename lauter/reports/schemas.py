@@ -7,7 +7,7 @@ from pyspark.sql.types import StructField, StructType
 from lauter.functions.columns import let, quoted
 from lauter.functions.json import parse_object
 from lauter.model import RECORD_FIELDS
-from lauter.operators.json_schema import JSON_NAME, kind_of, wrongly_typed
+from lauter.operators.json_schema import JSON_KIND, JSON_NAME, wrongly_typed
 
 
 def schema_drift(objects: DataFrame) -> DataFrame:
@@ -41,8 +41,8 @@ def column_changes(old_schema: StructType, table: DataFrame) -> DataFrame:
     entries = [
         F.struct(
             F.lit(name),
-            F.lit(kind_of(old[name].dataType) if name in old else None).cast("string"),
-            F.lit(kind_of(new[name].dataType) if name in new else None).cast("string"),
+            F.lit(old[name].metadata.get(JSON_KIND, "string") if name in old else None).cast("string"),
+            F.lit(new[name].metadata.get(JSON_KIND, "string") if name in new else None).cast("string"),
             F.count(quoted(new[name].name)) if name in new else F.lit(None).cast("bigint"),
         )
         for name in old | new

@@ -78,7 +78,7 @@ def test_a_merge_rewrites_only_the_partitions_that_differ(spark):
 def test_a_name_repeated_in_a_nested_value_costs_no_field(spark, tmp_path):
     silver = PathTable(spark, str(tmp_path))
     refresh_silver(objects(spark, '{"id":"3","n":1}', '{"id":"4","n":"x","geo":{"k":1,"k":2}}'), silver)
-    assert rows(silver.read(), "id", "n", "geo") == [("3", "1", None), ("4", "x", {"k": "2"})]
+    assert rows(silver.read(), "id", "n", "geo") == [("3", "1", None), ("4", "x", '{"k":1,"k":2}')]
 
 
 def test_a_value_that_does_not_fit_the_given_schema_costs_no_other(spark, tmp_path):
