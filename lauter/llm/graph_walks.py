@@ -11,11 +11,6 @@ from lauter.llm.batches import owners
 _STRIDE = 8
 
 
-def in_single_precision(vectors: np.ndarray, axis: int | None = None) -> np.ndarray:
-    """Vectors scaled so that their products cannot overflow 32 bits: all alike, or each on its own along axis 1."""
-    return (vectors / np.abs(vectors).max(axis=axis, keepdims=True)).astype(np.float32)
-
-
 def padded(values: np.ndarray, bounds: np.ndarray, fillers: np.ndarray) -> np.ndarray:
     """A matrix with a row for each run of ``values``, filled up with that row's filler."""
     row = owners(bounds)
@@ -28,42 +23,60 @@ def nearest_among(vectors: np.ndarray, nodes: np.ndarray, candidates: np.ndarray
     """The ``k`` nearest distinct others in each node's row of candidates. The node itself fills up a shorter list."""
     candidates = np.sort(candidates, axis=1)
     candidates = np.where(_first_of_equals(candidates), candidates, nodes[:, None])
-    scores = (vectors[candidates] @ vectors[nodes, :, None])[:, :, 0]
+    scores = np.array([vectors[row] @ vectors[node] for node, row in zip(nodes, candidates)])
     scores[candidates == nodes[:, None]] = -np.inf
     return np.take_along_axis(candidates, np.argpartition(-scores, k - 1, axis=1)[:, :k], axis=1)
 
 
-def greedy_search(vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, beam: int) -> np.ndarray:
+def entry_points(links: np.ndarray, at_least: int) -> np.ndarray:
+    """Nodes from which every other is one link away, so that no cluster, however far from the rest, is out of reach."""
+    chosen, covered = [], np.zeros(len(links), bool)
+    for node in range(len(links)):
+        if node < at_least or not covered[node]:
+            chosen.append(node)
+            covered[links[node]] = True
+    return np.array(chosen)
+
+
+def greedy_search(
+    vectors: np.ndarray, links: np.ndarray, entries: np.ndarray, queries: np.ndarray, beam: int
+) -> np.ndarray:
     """For each query the ``beam`` best nodes that a walk along ``links`` finds, or all nodes if they are fewer.
 
-    The walk starts from evenly spread nodes. It looks at the neighbours of its best nodes, keeps the best of all that
-    it has seen, and ends when it has looked around every one of those.
+    The walk starts from the best of ``entries``. It looks at the neighbours of its best nodes, keeps the best of all
+    that it has seen, and ends when it has looked around every one of those.
     """
-    beam, rows = min(beam, len(vectors)), np.arange(len(queries))[:, None]
+    rows = np.arange(len(queries))[:, None]
     seen = np.zeros((len(queries), len(vectors)), bool)
-    best, scores, is_open = (np.empty((len(queries), 0), kind) for kind in (np.int64, np.float32, bool))
-    reached = np.tile(np.arange(beam) * len(vectors) // beam, (len(queries), 1))
+    seen[:, entries] = True
+    best, scores = np.tile(entries, (len(queries), 1)), queries @ vectors[entries].T
+    is_open = np.ones(best.shape, bool)
     while True:
-        is_new = _first_of_equals(reached) & ~seen[rows, reached]
-        seen[rows, reached] = True
-        found = np.full(reached.shape, -np.inf, np.float32)
-        found[is_new] = np.einsum("ij,ij->i", queries[np.nonzero(is_new)[0]], vectors[reached[is_new]])
-
-        merged = [np.hstack(parts) for parts in ((best, reached), (scores, found), (is_open, is_new))]
-        kept = np.argsort(-merged[1], axis=1, kind="stable")[:, :beam]
-        best, scores, is_open = (values[rows, kept] for values in merged)
+        kept = np.argsort(-scores, axis=1, kind="stable")[:, : min(beam, len(entries))]
+        best, scores, is_open = best[rows, kept], scores[rows, kept], is_open[rows, kept]
         if not is_open.any():
             return best
         expanded = np.argsort(~is_open, axis=1, kind="stable")[:, :_STRIDE]
         is_open[rows, expanded] = False
+
         reached = np.sort(links[best[rows, expanded]].reshape(len(queries), -1), axis=1)
+        is_new = _first_of_equals(reached) & ~seen[rows, reached]
+        seen[rows, reached] = True
+        found = np.full(reached.shape, -np.inf)
+        found[is_new] = np.concatenate([vectors[row[new]] @ query for row, new, query in zip(reached, is_new, queries)])
+        best, scores, is_open = np.hstack([best, reached]), np.hstack([scores, found]), np.hstack([is_open, is_new])
+
 
+def exact_best(
+    vectors: np.ndarray, queries: np.ndarray, candidates: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each query's ``k`` best candidates and their scores, with ties to the lowest.
 
-def exact_best(vectors: np.ndarray, queries: np.ndarray, candidates: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each query's ``k`` best candidates and their scores, summed in order in double precision. Ties go to the lowest."""
-    scores = np.zeros(candidates.shape)
-    for of_nodes, of_queries in zip(vectors.T, queries.T):
-        scores += of_nodes[candidates] * of_queries.astype(np.float64)[:, None]
+    Products are summed in order, so that a score does not depend on how a library happens to group them.
+    """
+    scores = np.empty(candidates.shape)
+    for row, query in enumerate(queries):
+        scores[row] = np.cumsum(vectors[candidates[row]] * query, axis=1)[:, -1]
     order = np.lexsort((candidates, -scores), axis=1)[:, :k]
     return np.take_along_axis(candidates, order, axis=1), np.take_along_axis(scores, order, axis=1)
 

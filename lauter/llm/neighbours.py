@@ -1,8 +1,8 @@
 """Approximate nearest neighbours by inner product, over a graph built by NN-descent (Dong, Charikar and Li, 2011).
 
 Equal vectors become one node. Nodes are dealt by a hash into shards of bounded size, and edges stay within a shard,
-so a walk needs no shuffle per step, no cluster of vectors can crowd a task, and recall does not fall as the table grows.
-The price is that every query walks every shard. The graph starts random, and each pass joins it with itself to
+so a walk needs no shuffle per step, no cluster of vectors can crowd a task, and recall does not fall as the table
+grows. The price is that every query walks every shard. The graph starts random, and each pass joins it with itself to
 propose the neighbours of neighbours, of which each node keeps the nearest.
 """
 
@@ -10,15 +10,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lauter.functions.columns import quoted
 from lauter.llm.batches import as_lists, bounds_of
-from lauter.llm.graph_walks import exact_best, greedy_search, in_single_precision, nearest_among, padded
+from lauter.llm.graph_walks import entry_points, exact_best, greedy_search, nearest_among, padded
 from lauter.operators.joins import join_null_safe, union_all
 from lauter.operators.keyed import top_per_group
-from lauter.sources.files import materialize
+from lauter.sources.files import materialize, read_note, write_note
 
 SHARD_SIZE = 16_384
 DEGREE = 20
@@ -36,6 +36,20 @@ class GraphIndex:
     members: DataFrame
     shards: int
 
+    def save(self, path: str) -> None:
+        """Write the index to a new folder, so that it outlives the session."""
+        self.nodes.write.parquet(f"{path}/nodes")
+        self.members.write.parquet(f"{path}/members")
+        write_note(self.nodes.sparkSession, f"{path}/index.json", {"shards": self.shards})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "GraphIndex":
+        """The index that ``save`` wrote."""
+        note = read_note(spark, f"{path}/index.json")
+        if not note:
+            raise FileNotFoundError(f"{path} holds no finished index")
+        return cls(spark.read.parquet(f"{path}/nodes"), spark.read.parquet(f"{path}/members"), note["shards"])
+
     def search(
         self,
         queries: DataFrame,
@@ -46,7 +60,7 @@ class GraphIndex:
         id_col: str = "vec_id",
         vector_col: str = "embedding",
     ) -> DataFrame:
-        """Each query's ``k`` nearest rows found, or all if fewer: ``query_id``, ``rank`` from 1, their id and ``score``.
+        """Each query's ``k`` nearest rows found, or all if fewer: ``query_id``, ``rank`` from 1, id and ``score``.
 
         The score is the exact inner product in double precision, and ties go to the smaller id. A wider ``beam`` finds
         more, and None compares with every row. With ``exclude_own``, the row of a query's own id is no answer. Queries
@@ -160,7 +174,7 @@ def _dealt(df: DataFrame, *keys: str) -> GroupedData:
 def _keep_nearest(shard: pa.Table, proposals: pa.Table) -> pa.Table:
     """Give each node of a shard the nearest of its present and its proposed neighbours."""
     shard, proposals = shard.sort_by("slot"), proposals.sort_by("slot")
-    vectors, before, slots = in_single_precision(_matrix(shard["vector"])), _matrix(shard["near"]), shard["slot"].to_numpy()
+    vectors, before, slots = _vectors(shard), _matrix(shard["near"]), shard["slot"].to_numpy()
     proposed = proposals["proposed"].combine_chunks()
     bounds = proposed.offsets.to_numpy()[np.searchsorted(proposals["slot"].to_numpy(), np.arange(len(slots) + 1))]
     near = np.empty_like(before)
@@ -179,19 +193,23 @@ def _search_shard(shard: pa.Table, block: pa.Table, k: int, beam: int | None) ->
     if not len(shard) or not len(block):
         return schema.empty_table()
     shard = shard.sort_by("slot")
-    exact, slots, lists = _matrix(shard["vector"]), shard["slot"].to_numpy(), shard["links"].combine_chunks()
-    vectors, links = in_single_precision(exact), padded(lists.values.to_numpy(), lists.offsets.to_numpy(), slots)
-    exact, answers = np.asfortranarray(exact), []
+    vectors, slots, lists = _vectors(shard), shard["slot"].to_numpy(), shard["links"].combine_chunks()
+    links = padded(lists.values.to_numpy(), lists.offsets.to_numpy(), slots)
+    entries, answers = entry_points(links, at_least=beam or 0), []
     for at in range(0, len(block), _BATCH):
-        ids, queries = block["id"][at : at + _BATCH].to_numpy(), _matrix(block["vector"][at : at + _BATCH])
+        ids, queries = block["id"][at : at + _BATCH].to_numpy(), _vectors(block[at : at + _BATCH])
         if beam is None:
             candidates = np.tile(slots, (len(queries), 1))
         else:
-            candidates = greedy_search(vectors, links, in_single_precision(queries, axis=1), beam)
-        best, scores = exact_best(exact, queries, candidates, k)
+            candidates = greedy_search(vectors, links, entries, queries, beam)
+        best, scores = exact_best(vectors, queries, candidates, k)
         answers.append(pa.table([ids.repeat(best.shape[1]), shard["node"].take(best.ravel()), scores.ravel()], schema))
     return pa.concat_tables(answers)
 
 
+def _vectors(table: pa.Table) -> np.ndarray:
+    return _matrix(table["vector"]).astype(np.float64)
+
+
 def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
     return lists.combine_chunks().flatten().to_numpy().reshape(len(lists), -1)

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from lauter.llm import queries
-from lauter.llm.neighbours import build_index
+from lauter.llm.neighbours import GraphIndex, build_index
 from lauter.llm.tables import read_table
 from tests.helpers import assert_same_rows, frame, rows
 from tests.llm.corpus import with_clashing_columns
@@ -55,6 +55,16 @@ def test_descent_links_true_neighbours_and_search_copes_with_shards_lengths_and_
     assert_same_rows(rows(index.search(asked, 10, beam=None, queries_per_block=50)), expected)
 
 
+def test_a_saved_index_finds_neighbours_in_tight_clusters_that_no_edge_joins(spark, tmp_path):
+    draw = np.random.default_rng(2)
+    matrix = np.repeat(draw.normal(size=(150, 32)), 30, axis=0) + 1e-4 * draw.normal(size=(4_500, 32))
+    vectors = dict(enumerate((matrix / np.linalg.norm(matrix, axis=1, keepdims=True)).tolist()))
+    table = frame(spark, EMBEDDINGS, vectors.items())
+    build_index(table).save(str(tmp_path))
+    found = GraphIndex.load(spark, str(tmp_path)).search(table.where("vec_id % 20 = 0"), 10, beam=30)
+    assert recall(rows(found), list(true_nearest(vectors, range(0, 4_500, 20), 10))) >= 0.98
+
+
 def test_odd_rows(spark):
     usable = {-5: [1, 0], 0: [1, 0], 1: [1, -0.0], 2: [1, 5], 3: [-1, 0], 4: [3e38, 3e38], 5: [1e-40, 0], 6: [2, 2]}
     unusable = [None, [], [0, 0], [1, None], [math.nan, 1], [1, -math.inf]]
