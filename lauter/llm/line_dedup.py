@@ -69,11 +69,10 @@ def _shared_hashes(docs: DataFrame, passage_chars: int, id_col: str, text_col: s
     hashed = docs.select(
         document_key(id_col, text_col).alias("doc"), _hashes(quoted(text_col), passage_chars).alias("hashes")
     )
-    held = materialize(hashed).select("doc", F.size("hashes").alias("size"), "hashes")
+    held = materialize(hashed.dropDuplicates(["doc"])).select("doc", F.size("hashes").alias("size"), "hashes")
     held = held.select("doc", "size", F.inline("hashes"))
     counts = held.groupBy("hash").agg(F.count("*").alias("holders"), F.min(F.struct("doc", "size")).alias("first"))
-    shared = join_null_safe(held, counts.where(F.col("holders") > 1), ["hash"])
-    return materialize(shared.dropDuplicates(["doc", "hash"]))
+    return materialize(join_null_safe(held, counts.where(F.col("holders") > 1), ["hash"]))
 
 
 def _hashes(text: Column, passage_chars: int) -> Column:
