@@ -73,7 +73,7 @@ def _character_counts(words: Words, passages: np.ndarray) -> np.ndarray:
 
 
 def _repetition_counts(words: Words, passages: np.ndarray) -> np.ndarray:
-    """Words that echo the previous word, that the passage already used, and that end a trigram the text already used."""
+    """Words that echo the one before, that the passage has used, and that end a trigram which the text has used."""
     codes, text = words.codes.astype(np.uint64) + np.uint64(1), owners(words.bounds)
     place = np.arange(len(codes)) - words.bounds[text]
     previous, before = (np.roll(codes, back) * (place >= back) for back in (1, 2))

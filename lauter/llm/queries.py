@@ -71,7 +71,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     judged = cascade.judge(read_table(spark, data_dir, "documents"), measures=measures)
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
-    return judged.select("doc_id", *measures, ((F.col("n_words") < MIN_WORDS) | repetitive).alias("base_failed"), "kept")
+    base_failed = (F.col("n_words") < MIN_WORDS) | repetitive
+    return judged.select("doc_id", *measures, base_failed.alias("base_failed"), "kept")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

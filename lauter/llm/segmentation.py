@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lauter.functions.columns import ColumnOrName
+from lauter.llm.batches import as_list, map_texts
 from lauter.operators.joins import join_null_safe
 from lauter.sources.files import materialize
 
@@ -93,8 +94,7 @@ def best_split(name: str, scores: Mapping[str, float], unseen: float) -> list[st
 
 
 def _substrings(name: Column) -> Column:
-    def from_here(start: Column) -> Column:
-        lengths = F.sequence(F.lit(1), F.least(F.length(name) - start + 1, F.lit(MAX_WORD_CHARS)))
-        return F.transform(lengths, lambda length: F.substring(name, start, length))
+    def of_name(text: str) -> set[str]:
+        return {text[at : at + length] for at in range(len(text)) for length in range(1, MAX_WORD_CHARS + 1)}
 
-    return F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(1), F.length(name)), from_here)))
+    return map_texts(name, lambda names: pa.array(map(of_name, as_list(names)), pa.list_(pa.string())), "array<string>")

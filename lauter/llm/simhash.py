@@ -23,7 +23,7 @@ from lauter.sources.files import materialize
 BITS = 64
 HASH_SEED = 42
 
-# A join key is made of this many blocks. At distance 2 that is 38 bits, so few of billions of fingerprints meet by chance.
+# A join key is made of this many blocks. At distance 2 that is 38 bits, on which few fingerprints agree by chance.
 BLOCKS_PER_KEY = 3
 
 

@@ -87,7 +87,9 @@ class PieceAutomaton:
             self.links[node], self.pops[node] = self.children[target][character], popped
 
 
-def count_tokens(docs: DataFrame, automaton: PieceAutomaton, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def count_tokens(
+    docs: DataFrame, automaton: PieceAutomaton, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
     """For every row its id, ``n_words``, ``n_tokens`` and ``n_unknown_words``. Nothing is shuffled.
 
     Words end at ASCII white space and may be of any length. One that the vocabulary cannot spell is one token, as

@@ -79,7 +79,7 @@ def _encoder(definition: str, by_words: bool) -> ArrayFunction:
 
 
 def _is_plain_byte_level(definition: dict) -> bool:
-    """Whether the tokenizer splits unchanged text by the usual byte-level pattern, as ``_sure_token_starts`` assumes."""
+    """Whether it splits unchanged text by the usual byte-level pattern, as ``_sure_token_starts`` assumes."""
     splitter = definition["pre_tokenizer"] or {}
     usual = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
     return usual and not definition["normalizer"] and all(token["special"] for token in definition["added_tokens"])

@@ -99,7 +99,7 @@ def page_text(html: Column) -> Column:
 
 
 def _tokenized(located: DataFrame, words: WordModel) -> DataFrame:
-    """Each distinct ``host`` and ``path`` with a ``digest``, the ``host_words``, and ``tokens`` for all words of both."""
+    """Each distinct ``host`` and ``path`` with a ``digest``, its ``host_words``, and all words as ``tokens``."""
     addresses = materialize(located.select("host", "path").distinct())
     runs = F.posexplode(letter_runs("host")).alias("at", "name")
     names = addresses.select("host").distinct().withColumn("digest", digest("host")).select("digest", runs)

@@ -22,7 +22,7 @@ def expected_scan(id_and_text, templates, min_dice):
     known = [(licence, bigrams(text)) for licence, text in templates]
     for doc_id, text in id_and_text:
         spans = filter(None, map(bigrams, {text, *text.split("\n\n"), *text.split("\n")}))
-        best = [min((-2 * len(span & other) / (len(span) + len(other)), name) for name, other in known) for span in spans]
+        best = [min((-2 * len(a & b) / (len(a) + len(b)), name) for name, b in known) for a in spans]
         if found := [match for match in best if -match[0] >= min_dice]:
             yield doc_id, min(found)[1], -min(found)[0], sorted({name for _, name in found})
         else:
@@ -56,7 +56,7 @@ def test_licences_are_recognised_through_comment_marks_line_breaks_and_copyright
         f"Released under the MIT licence\n{body}\nLicensed under CC BY-SA 4.0": ["CC-BY-SA-4.0", "MIT"],
         "This work is licensed under the table, and we talked about the MIT License at length over lunch.": [],
     }
-    assert [found for _, found in rows(scan_licences(documents(spark, cases)), "doc_id", "licences")] == [*cases.values()]
+    assert rows(scan_licences(documents(spark, cases)), "doc_id", "licences") == list(enumerate(cases.values()))
 
 
 def test_the_query_runs_no_python_and_finds_what_all_comparisons_find(spark, sample_dir):

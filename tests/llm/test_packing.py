@@ -99,7 +99,8 @@ def test_assembled_sequences_of_many_shares_hold_each_piece_at_its_offset(spark)
 def test_a_piece_that_fits_no_sequence_is_not_placed(spark):
     pieces = frame(spark, "size int, offset string", [(None, "x"), (0, "x"), (11, "x"), (10, "x")])
     packed = pack(with_clashing_columns(pieces), 10, "size")
-    assert rows(packed, "size", "offset", "row") == [(size, 0 if size == 10 else None, "mine") for size in (None, 0, 10, 11)]
+    assert rows(packed, "size", "offset") == [(None, None), (0, None), (10, 0), (11, None)]
+    assert set(rows(packed, "row", "length")) == {("mine", "mine")}
 
 
 def test_odd_rows(spark):

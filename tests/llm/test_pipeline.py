@@ -45,8 +45,8 @@ def test_junk_copies_and_shared_passages_go_and_clean_documents_stay(spark, samp
 @pytest.mark.parametrize("odd_rows", [ODD_ROWS, []], ids=["odd", "empty"])
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES, ids=STAGE_NAMES)
 def test_every_stage_takes_odd_rows_and_empty_tables(spark, sample_dir, name, stage, odd_rows):
-    blanks = {"lang": "string", "source": "string", "n_chars": "bigint"}
-    docs = odd_documents(spark, odd_rows).withColumns({column: F.lit(None).cast(kind) for column, kind in blanks.items()})
+    blanks = ["string(null) AS lang", "string(null) AS source", "bigint(null) AS n_chars"]
+    docs = odd_documents(spark, odd_rows).selectExpr("*", *blanks)
     result = stage(spark, docs, sample_dir)
     assert name == STAGE_NAMES[-1] or result.dtypes == docs.dtypes
     assert {row["doc_id"] for row in result.collect()} <= {doc_id for doc_id, _ in odd_rows}

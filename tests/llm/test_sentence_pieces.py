@@ -46,7 +46,8 @@ def test_the_scan_finds_the_best_of_all_paths(spark):
     assert np.allclose(multiply(multiply(a, b), c), multiply(a, multiply(b, c)))
 
     best = max(product(*map(range, widths)), key=lambda states: sum(m[at] for m, at in zip(matrices, pairwise(states))))
-    steps = frame(spark, f"chain int, step int, matrix {MATRIX_TYPE}", [(7, n, m.tolist()) for n, m in enumerate(matrices)])
+    chain = [(7, step, matrix.tolist()) for step, matrix in enumerate(matrices)]
+    steps = frame(spark, f"chain int, step int, matrix {MATRIX_TYPE}", chain)
     assert rows(best_paths(steps, 3)) == [(7, step, *ends) for step, ends in enumerate(pairwise(best))]
 
 
@@ -71,7 +72,7 @@ def test_a_unigram_model_gives_paths_as_good_as_the_library_s(spark, tmp_path):
     names = {*"▁ab", *(draw.choice(["", "▁"]) + "".join(draw.choices("ab", k=draw.randint(1, 5))) for _ in range(40))}
     (tmp_path / "model").write_bytes(unigram_model({name: -draw.randrange(64, 640) / 64 for name in sorted(names)}))
     model = SentencePieceProcessor(model_file=f"{tmp_path}/model")
-    texts = ["".join(draw.choices("ab ?", [30, 30, spaces, spaces], k=500)) for spaces in (0, 0, 1, 9) for _ in range(8)]
+    texts = ["".join(draw.choices("ab ?", [30, 30, rare, rare], k=500)) for rare in (0, 0, 1, 9) for _ in range(8)]
     texts.append(" " * 100)
     encoded = encode(documents(spark, texts), f"{tmp_path}/model", chunk_chars=24, chunks_per_block=3)
     for number, ids, text in rows(encoded.withColumn("text", decode(F.col("ids"), f"{tmp_path}/model"))):
@@ -81,7 +82,7 @@ def test_a_unigram_model_gives_paths_as_good_as_the_library_s(spark, tmp_path):
 
 def test_decoding_ids_that_no_text_gives(spark, path, library):
     word, lone_byte = library.piece_to_id("▁the"), library.piece_to_id("<0xC3>")
-    cases = [(0, None), (1, []), (2, [library.bos_id(), word, library.eos_id()]), (3, [word, lone_byte, None, -1, 10**6])]
+    cases = enumerate([None, [], [library.bos_id(), word, library.eos_id()], [word, lone_byte, None, -1, 10**6]])
     found = frame(spark, "number int, ids array<int>", cases).select("number", decode(F.col("ids"), path))
     assert rows(found) == [(0, ""), (1, ""), (2, "the"), (3, "the\ufffd" + " ⁇ " * 3)]
 

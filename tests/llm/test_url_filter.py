@@ -35,8 +35,8 @@ def ruled(url):
     host = re.split("[/?#]", rest)[0]
     path = re.split("[?#]", rest[len(host) :])[0]
     host = host.encode().lower().decode()
-    fitting = [rule for rule in queries.URL_RULES if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
-    rule = max(fitting, key=lambda rule: len(rule.name), default=None)
+    of_host = [rule for rule in queries.URL_RULES if f".{host}".endswith(f".{rule.host}")]
+    rule = max((rule for rule in of_host if path.startswith(rule.path)), key=lambda rule: len(rule.name), default=None)
     return host, path, rule and rule.name, rule and rule.verdict
 
 
@@ -96,7 +96,7 @@ def test_odd_rows(spark, words):
     urls = [
         *[None, "", "example.org/es/", "://", "http://org", "http://ORG/", "http://xorg/", "http://É.com/de/"],
         *["x://Example.org/en/10?a#b", "http://a.example.org?/es/", "http://example.org:80/es/", "http://a.com/DE/"],
-        *["a?b://c.com/fr/\n://d", "http://notexample.org/es/", f"http://{'ab' * 3_000}.com/de/{'c/' * 50_000}"],
+        *["a?b://c.com/fr/\n://d", "http://notexample.org/es/", f"http://{'ab' * 30_000}.com/de/{'c/' * 50_000}"],
     ]
     pages = [*enumerate(urls), (3, urls[3]), (3, urls[5]), (None, urls[8])]
     judged = judge_urls(with_clashing_columns(frame(spark, PAGES, pages)), words, queries.URL_RULES)
