@@ -22,8 +22,8 @@ class GateError(ValueError):
 
     def __init__(self, table: PathTable):
         self.offenders, self.path = table.read(), table.path
-        quoted = [row["message"] for row in self._in_order().take(QUOTED_MESSAGES)]
-        super().__init__(f"The gates found {self.offenders.count()} faults, all named in {self.path}: {'; '.join(quoted)}")
+        quoted = "; ".join(row["message"] for row in self._in_order().take(QUOTED_MESSAGES))
+        super().__init__(f"The gates found {self.offenders.count()} faults, all named in {self.path}: {quoted}")
 
     def messages(self) -> Iterator[str]:
         """Every offender's message, fetched a partition at a time."""

@@ -58,7 +58,7 @@ class RunOptions:
 
 @dataclass(frozen=True)
 class Progress:
-    """The day of the latest run, those of its layers that have finished, and whether an erasure has yet to reach gold."""
+    """The day of the latest run, its finished layers, and whether an erasure has yet to reach gold."""
 
     day: datetime.date | None = None
     finished: tuple[str, ...] = ()

@@ -92,7 +92,9 @@ class UpsertingJob(StreamJob):
         return self.to_stored_rows(self.changes(*self._no_input()))
 
 
-def replay(spark: SparkSession, new_job: Callable[[SparkSession], StreamJob], data_dir: str, waves: int = 3) -> DataFrame:
+def replay(
+    spark: SparkSession, new_job: Callable[[SparkSession], StreamJob], data_dir: str, waves: int = 3
+) -> DataFrame:
     """Feed a job the whole of its input tables in ``data_dir`` as streams, and return its result.
 
     The rows arrive in ``waves``, in no particular order, as in a backfill. The job stops after each wave,

@@ -51,7 +51,8 @@ def contacts(listing):
     spots = {"street": "".join(filter(str.isalnum, (listing["street"] or "").lower()))}
     for shifts in product((0, 0.001), repeat=2) if listing["latitude"] is not None else ():
         spots[shifts] = tuple(math.floor((listing[name] + shift) * 500) for name, shift in zip(COORDINATES, shifts))
-    known = {"phone": phone.strip("0") and phone} | {kind: site and spot and (site, spot) for kind, spot in spots.items()}
+    known = {kind: site and spot and (site, spot) for kind, spot in spots.items()}
+    known["phone"] = phone.strip("0") and phone
     return {(place, kind, value) for kind, value in known.items() if value and all(place)}
 
 

@@ -132,7 +132,7 @@ def test_a_location_opens_as_a_live_feed_or_as_recordings(spark, empty_dir):
     assert isinstance(open_source(spark, empty_dir), RecordedSource)
 
 
-@pytest.mark.parametrize("address", ["feed.example/v1", "file:///etc", "https://", "https://a b", "http://a.example?x=1"])
+@pytest.mark.parametrize("address", ["a.example/v1", "file:///etc", "https://", "https://a b", "http://a.example?x=1"])
 def test_a_bad_address_is_refused_before_any_request(spark, tmp_path, address):
     listing = tmp_path / "feeds.csv"
     listing.write_text(f"feed_id,base_url\n1,https://a.example:8443/v1\n2,{address}\n")

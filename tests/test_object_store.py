@@ -55,8 +55,8 @@ def test_a_deletion_that_stops_partway_loses_nothing(spark, store):
 
 
 def test_an_erasure_leaves_no_copy_in_any_layer_or_version(spark, tmp_path):
-    places = {"a": "Lonely Town", "b": "Bree"}
-    objects = [{"object_key": f"Bronze/{key}", "payload": json.dumps({"id": key, "city": places[key]})} for key in places]
+    records = [{"id": "a", "city": "Lonely Town"}, {"id": "b", "city": "Bree"}]
+    objects = [{"object_key": f"Bronze/{record['id']}", "payload": json.dumps(record)} for record in records]
     store = ObjectStore(spark, f"{tmp_path}/raw", input_frame(spark, "bronze_objects", objects))
     run = DocumentRun(spark, str(tmp_path))
     store.replace(store.read())

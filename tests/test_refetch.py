@@ -13,7 +13,7 @@ def test_only_overlapping_pages_are_requested_and_the_skipped_record_is_kept_unc
     responses = input_frame(spark, "api_pages", Recording().load(1, 1, shifted).pages)
     later = Recording().load(1, 1, listed, failures={1: 2, 2: 1}).source(spark)
     refetch = Refetch(spark, later, str(tmp_path))
-    report = refetch.run(responses)
-    assert rows(report, "page", "overlapping_ids", "refetched", "recovered_ids") == [(1, 1, False, None), (2, 1, True, 1)]
+    report = refetch.run(responses).select("page", "overlapping_ids", "refetched", "recovered_ids")
+    assert rows(report) == [(1, 1, False, None), (2, 1, True, 1)]
     assert later.requested == [(1, 1, 1), (1, 2, 1), (1, 1, 2), (1, 2, 2)]
     assert [json.loads(payload) for (payload,) in rows(refetch.recovered.read(), "payload")] == [listed[50]]

@@ -89,6 +89,6 @@ def test_a_value_that_does_not_fit_the_given_schema_costs_no_other(spark, tmp_pa
 
 def test_numbers_that_are_read_as_text_keep_their_digits(spark, tmp_path):
     silver = PathTable(spark, str(tmp_path))
-    documents = objects(spark, '{"id": 1.10, "name": [1e400, "2.50"], "latitude": 1.50}', '{"id": 1.1, "name": "0.10]"}')
-    refresh_silver(documents, silver)
+    payloads = ['{"id": 1.10, "name": [1e400, "2.50"], "latitude": 1.50}', '{"id": 1.1, "name": "0.10]"}']
+    refresh_silver(objects(spark, *payloads), silver)
     assert rows(silver.read(), "id", "name", "latitude") == [("1.1", "0.10]", None), ("1.10", '[1e400,"2.50"]', 1.5)]
