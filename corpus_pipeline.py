@@ -5,6 +5,7 @@ return the columns that they were given, extra ones included, whatever their nam
 they are, and an empty table passes through every stage.
 """
 
+import argparse
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from lauter.llm.line_dedup import remove_copied_lines
 from lauter.llm.queries import packing_manifest, quality_model
 from lauter.llm.simhash import drop_near_duplicates
 from lauter.llm.tables import read_table
+from lauter.session import build_session
 from lauter.sources.files import read_note, work_folder, write_note
 
 
@@ -78,3 +80,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
             write_note(spark, f"{output}/{name}.json", finished)
         docs = spark.read.parquet(f"{output}/{finished['folder']}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the folder for the result of every stage")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir, arguments.output)

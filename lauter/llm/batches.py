@@ -87,12 +87,6 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The code points of all texts in a row, and the bounds of each text in them."""
-    wide = utf8(texts)[0].tobytes().decode().encode("utf-32-le")
-    return np.frombuffer(wide, "<i4"), bounds_of(pc.utf8_length(texts).to_numpy())
-
-
 @dataclass(frozen=True)
 class Words:
     """The words of several texts: text ``i`` consists of ``distinct[codes[bounds[i]:bounds[i + 1]]]``."""

@@ -107,3 +107,17 @@ def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
 
 def _held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+
+
+QUERIES = (
+    licence_scan,
+    near_duplicates,
+    url_verdicts,
+    sentencepiece_round_trip,
+    word_piece_counts,
+    deduplicated_lines,
+    quality_verdicts,
+    nearest_embeddings,
+    packed_documents,
+    quality_scores,
+)
