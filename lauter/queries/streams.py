@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lauter.functions.json import extract_fields
 from lauter.model import TRACKED_FIELDS
@@ -19,7 +20,8 @@ def _replay(spark: SparkSession, data_dir: str, job: type[StreamJob], **settings
 
 
 def _replay_counts(spark: SparkSession, data_dir: str, job: type[MovingCounts]) -> DataFrame:
-    return _replay(spark, data_dir, job, expected_ids=read_input(spark, data_dir, "brewery_loads").count())
+    ids = read_input(spark, data_dir, "brewery_loads").agg(F.approx_count_distinct("id")).first()[0]
+    return _replay(spark, data_dir, job, expected_ids=ids)
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,13 +32,14 @@ class JsonFolder:
 def read_documents(spark: SparkSession, folder: str, max_document_bytes: int = MAX_DOCUMENT_BYTES) -> DataFrame:
     """Every document, unparsed, as ``payload``, from a folder that someone else laid out, subfolders included.
 
-    A file that is one JSON object is one document, however many lines it has. Any other file has a document on each
+    A file that is one JSON object spread over several lines is one document. Any other file has a document on each
     line, and one of over ``max_document_bytes`` is read by many tasks. Names play no part, except that Spark skips
     those that start with a dot or an underscore.
     """
     text, is_small = F.col("value"), F.col("_metadata.file_size") <= max_document_bytes
-    small = spark.read.text(folder, wholetext=True, recursiveFileLookup=True).where(is_small & (text != ""))
     large = spark.read.text(folder, recursiveFileLookup=True).where(~is_small)
-    lines = F.split(F.regexp_replace(text, r"\r?\n\z", ""), r"\r?\n")
-    documents = F.explode(F.when(is_object(text), F.array(text)).otherwise(lines))
+    small = spark.read.text(folder, wholetext=True, recursiveFileLookup=True).where(is_small & (text != ""))
+    small = small.withColumn("value", F.regexp_replace(text, r"\A\uFEFF|\r?\n\z", ""))
+    spans_lines = F.btrim(text, F.lit(" \t\r\n")).contains("\n") & is_object(text)
+    documents = F.explode(F.when(spans_lines, F.array(text)).otherwise(F.split(text, r"\r?\n")))
     return small.select(documents).union(large.select(text)).toDF("payload")

@@ -19,7 +19,7 @@ from lauter.streaming.job import StreamJob
 from lauter.streaming.upserts import is_repeat
 
 # Ids share an entry of the state store in buckets of about this many, because each entry costs a call into Python.
-IDS_PER_BUCKET = 1_000
+IDS_PER_BUCKET = 64
 
 _STATE = "deliveries array<struct<id: string, day: bigint, number: bigint, group: string>>"
 _MOVES = "before string, after string"

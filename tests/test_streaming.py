@@ -6,7 +6,7 @@ from pyspark.errors import StreamingQueryException
 from lauter.cli import main
 from lauter.model import COUNT
 from lauter.session import STREAM_SETTINGS, child_session
-from lauter.streaming.counts import ArrivalsStream, KpiStream
+from lauter.streaming.counts import IDS_PER_BUCKET, ArrivalsStream, KpiStream
 from lauter.streaming.layers import BronzeStream, CurrentRecordsStream, SilverStream
 from lauter.streaming.monitors import CompletenessMonitor, FailureRateMonitor
 from lauter.streaming.upserts import LostProgressError, UpsertTable
@@ -140,7 +140,7 @@ def test_the_command_line_says_what_a_job_lacks(tmp_path, capsys, job, complaint
 
 
 def test_a_batch_of_one_row_touches_one_bucket_of_the_stored_ids(spark, tmp_path):
-    job, landing = KpiStream(spark, str(tmp_path), expected_ids=49_999), f"{tmp_path}/landing/brewery_loads"
+    job, landing = KpiStream(spark, str(tmp_path), 49 * IDS_PER_BUCKET), f"{tmp_path}/landing/brewery_loads"
     deliver(job, brewery_loads=[delivery(n, 1) | {"id": f"b{n}"} for n in range(2_000)])
     input_frame(spark, "brewery_loads", [delivery(2_000, 2, "B") | {"id": "b7"}]).write.mode("append").parquet(landing)
     restarted = KpiStream(spark, str(tmp_path))
