@@ -9,15 +9,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from lauter.functions.columns import quoted
-from lauter.llm.batches import ArrayFunction, Words, as_list, map_texts_with, memoized
+from lauter.llm.batches import ArrayFunction, Words, as_list, as_lists, bounds_of, map_texts_with, memoized, utf8
 
 # Token ids are stored as little-endian unsigned 32-bit numbers, which a training loop can map into memory.
 ID_TYPE = np.dtype("<u4")
 
-# The library holds about a kilobyte for every string of a call, so it gets no more than this many at once.
-_STRINGS_PER_CALL = 512
+# The library holds about a kilobyte for every word of a call, and is fastest while they fit the processor's cache.
+_WORDS_PER_CALL = 512
 
 
 def token_pieces(
@@ -64,25 +65,40 @@ def _encoder(definition: str, by_words: bool) -> ArrayFunction:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(texts: pa.Array) -> pa.Array:
-        calls = (as_list(texts[at : at + _STRINGS_PER_CALL]) for at in range(0, len(texts) + 1, _STRINGS_PER_CALL))
-        encoded = (tokenizer.encode_batch_fast(call, add_special_tokens=False) for call in calls)
-        return pa.concat_arrays(pa.array([each.ids for each in call], pa.list_(pa.int32())) for call in encoded)
+    def encode(text: str | list[str]) -> np.ndarray:
+        options = {"is_pretokenized": isinstance(text, list), "add_special_tokens": False}
+        return np.array(tokenizer.encode_batch_fast([text], **options)[0].ids, np.int32)
 
-    encode_words = memoized(encode)
+    if not by_words:
+        return lambda texts: pa.array(map(encode, as_list(texts)), pa.list_(pa.int32()))
+
+    token_bytes = np.array([len(tokenizer.id_to_token(number)) for number in range(tokenizer.get_vocab_size())])
+
+    @memoized
+    def encode_words(words: pa.Array) -> pa.Array:
+        """Many words go into one call, and their ids are told apart again by the number of bytes that they spell."""
+        starts = range(0, len(words) + 1, _WORDS_PER_CALL)
+        ids = np.concatenate([encode(as_list(words[at : at + _WORDS_PER_CALL])) for at in starts])
+        return as_lists(ids, np.searchsorted(bounds_of(token_bytes[ids]), utf8(words)[1]))
 
     def encode_by_words(texts: pa.Array) -> pa.Array:
         words = Words.cut(texts, _sure_token_starts)
         return words.concatenate(encode_words(words.distinct))
 
-    return encode_by_words if by_words else encode
+    return encode_by_words
 
 
 def _is_plain_byte_level(definition: dict) -> bool:
-    """Whether it splits unchanged text by the usual byte-level pattern, as ``_sure_token_starts`` assumes."""
-    splitter = definition["pre_tokenizer"] or {}
-    usual = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
-    return usual and not definition["normalizer"] and all(token["special"] for token in definition["added_tokens"])
+    """Whether a tokenizer splits unchanged text by the usual byte-level pattern, into tokens that spell every byte."""
+    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
+    changes = [definition["normalizer"], model.get("continuing_subword_prefix"), model.get("end_of_word_suffix")]
+    return (
+        (splitter.get("type"), model.get("type", "BPE")) == ("ByteLevel", "BPE")
+        and splitter.get("use_regex", True)
+        and not any([splitter["add_prefix_space"], *changes])
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
+        and all(token["special"] for token in definition["added_tokens"])
+    )
 
 
 def _sure_token_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
