@@ -22,7 +22,7 @@ from lauter.sources.files import materialize, read_note, write_note
 
 SHARD_SIZE = 16_384
 DEGREE = 20
-BEAM = 160
+BEAM = 200
 
 # A task works on this many nodes or queries at a time.
 _BATCH = 64
