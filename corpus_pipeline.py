@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from lauter.llm.cascade import keep_passing
 from lauter.llm.line_dedup import remove_copied_lines
-from lauter.llm.queries import packing_manifest, quality_model
+from lauter.llm.packing import pack
+from lauter.llm.queries import SEQUENCE_TOKENS, quality_model, sequence_pieces
 from lauter.llm.simhash import drop_near_duplicates
 from lauter.llm.tables import read_table
 from lauter.session import build_session
@@ -50,8 +51,11 @@ def simhash_near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of every row, repeated or not, in sequences of 2048. A null or empty text is one end token."""
-    return packing_manifest(docs)
+    """Place the tokens of every row, repeated or not, in sequences of 2048. A null or empty text is one end token.
+
+    Returns each piece with its token ids, its sequence and its offset; ``assemble_sequences`` strings them together.
+    """
+    return pack(sequence_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [
@@ -64,7 +68,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply all stages to the ``documents`` of ``sf_dir``, and return where their pieces lie in the sequences.
+    """Apply all stages to the ``documents`` of ``sf_dir``, and return their packed pieces.
 
     Each stage is written as Parquet to a new folder under ``output``, by default in shared storage, and read from
     there by the next. Once it is complete, ``STAGE.json`` names that folder. So given the ``output`` of a run that

@@ -81,15 +81,16 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.build_index(embeddings).search(embeddings.where(F.col("vec_id") % 20 == 0), k=20)
 
 
-def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its token ids."""
-    return packing_manifest(read_table(spark, data_dir, "documents"))
+    pieces = sequence_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    return packing.pack(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
-def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """``packed_documents`` for any documents. The ids shrink to their checksum before anything is stored."""
+def sequence_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces of documents under the byte-level tokenizer, ready to pack, with their ``ids`` and ``ids_crc32``."""
     pieces = token_pieces(docs, tokenizer_file(BYTE_LEVEL_TOKENIZER, tokenizer_dir), SEQUENCE_TOKENS)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

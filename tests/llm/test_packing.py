@@ -110,4 +110,4 @@ def test_odd_rows(spark):
 
 
 def test_an_empty_table(spark):
-    assert rows(queries.packing_manifest(odd_documents(spark, []))) == []
+    assert rows(assemble_sequences(pack(queries.sequence_pieces(odd_documents(spark, []))))) == []
