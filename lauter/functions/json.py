@@ -22,6 +22,9 @@ MARK = f"m{secrets.token_hex(8)}"
 _FRACTION = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*+[,\]}])"
 _UP_TO_FRACTION = rf'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?!{_FRACTION})[\d-][\d.eE+-]*+)*+)({_FRACTION})'
 
+# This does not skip strings, which makes it ten times faster at ruling a text out.
+_PERHAPS_FRACTION = r"[:,\[]\s*+-?\d++[.eE]"
+
 
 def text_fields(names: Sequence[str]) -> T.StructType:
     """A schema that reads the named fields as text, a value of another type as its JSON text."""
@@ -46,7 +49,8 @@ def parse_strict(text: ColumnOrName, value_type: T.DataType) -> Column:
 
 def quote_fractions(text: ColumnOrName) -> Column:
     """JSON in which the numbers that parsing would round are marked strings. Broken JSON stays broken."""
-    return F.regexp_replace(text, _UP_TO_FRACTION, f'$1"{MARK}$2{MARK}"')
+    quoted = F.regexp_replace(text, _UP_TO_FRACTION, f'$1"{MARK}$2{MARK}"')
+    return F.when(column(text).rlike(_PERHAPS_FRACTION), quoted).otherwise(column(text))
 
 
 def unquote_fractions(text: Column) -> Column:
