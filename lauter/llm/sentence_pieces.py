@@ -6,6 +6,8 @@ scan over the matrices settles every boundary, and the chunks are then backtrace
 chunk has no boundary to settle, and is backtraced where it is read.
 """
 
+import json
+from base64 import b64encode
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -15,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from lauter.functions.columns import quoted
-from lauter.llm.batches import ArrayFunction, as_lists, bounds_of, map_texts_with, slices
+from lauter.functions.columns import let, quoted
+from lauter.llm.batches import ArrayFunction, map_texts_with, slices
 from lauter.llm.lattice import SPACE, Lattice, ordinary_pieces
 from lauter.llm.max_plus import MATRIX_TYPE, STEPS_PER_BLOCK, best_paths
 from lauter.llm.tables import document_key
@@ -61,28 +63,21 @@ def encode(
 
 
 def decode(ids: Column, model_path: str) -> Column:
-    """The text that an array of piece ids spells.
+    """The text that an array of piece ids spells, by built-in functions alone.
 
     It is the encoded text itself if the model has byte pieces and normalises nothing, except that the space mark
     U+2581 comes back as a space. A null array is an empty text. A null id or one outside the vocabulary reads as the
     unknown piece, and bytes that are no UTF-8 as U+FFFD.
     """
     model = SentencePieceProcessor(model_file=model_path)
-    surfaces = pa.array([_surface(model, number) for number in range(model.get_piece_size())], pa.binary())
-    unknown, added_space = model.unk_id(), model.normalize("a").startswith(SPACE)
-
-    def spell(lists: pa.Array) -> pa.Array:
-        numbers = lists.flatten().fill_null(unknown).to_numpy().copy()
-        numbers[(numbers < 0) | (numbers >= len(surfaces))] = unknown
-        spelt = pc.binary_join(as_lists(surfaces.take(numbers), bounds_of(lists.value_lengths().to_numpy())), b"")
-        return pc.replace_substring_regex(spelt, "^ ", "") if added_space else spelt
-
-    @F.arrow_udf("binary")
-    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            yield from map(spell, slices(lists, 4 * lists.value_lengths().to_numpy()))
-
-    return F.make_valid_utf8(decoded(F.coalesce(ids, F.array()).cast("array<int>")).cast("string"))
+    surfaces = [b64encode(_surface(model, number)).decode() for number in range(model.get_piece_size())]
+    # Spark folds this into one constant. A byte piece is no valid text until it meets its neighbours.
+    vocabulary = F.from_json(F.lit(json.dumps(surfaces)), "array<binary>").cast("array<string>")
+    pieces = F.transform(F.coalesce(ids, F.array()), lambda number: F.get(vocabulary, number))
+    text = F.make_valid_utf8(F.array_join(pieces, "", model.decode([model.unk_id()])))
+    if not model.normalize("a").startswith(SPACE):
+        return text
+    return let(text, lambda spelt: F.when(spelt.startswith(" "), F.substr(spelt, F.lit(2))).otherwise(spelt))
 
 
 def _surface(model: SentencePieceProcessor, number: int) -> bytes:
