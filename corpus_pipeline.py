@@ -16,7 +16,7 @@ from lauter.llm.line_dedup import remove_copied_lines
 from lauter.llm.packing import pack
 from lauter.llm.queries import SEQUENCE_TOKENS, quality_model, sequence_pieces
 from lauter.llm.simhash import drop_near_duplicates
-from lauter.llm.tables import read_table
+from lauter.llm.tables import read_texts
 from lauter.session import build_session
 from lauter.sources.files import read_note, work_folder, write_note
 
@@ -75,7 +75,7 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     stopped, finished stages are not run again, and nothing is overwritten.
     """
     output = output or work_folder(spark, "corpus")
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_texts(spark, sf_dir)
     for name, stage in STAGES:
         finished = read_note(spark, f"{output}/{name}.json")
         if not finished:

@@ -7,7 +7,7 @@ from lauter.llm import cascade, licences, line_dedup, neighbours, packing, sente
 from lauter.llm.quality_classifier import THRESHOLD, QualityModel, fit_quality_model
 from lauter.llm.quality_rules import MAX_REPEAT_PERCENT, MIN_WORDS
 from lauter.llm.segmentation import WordModel
-from lauter.llm.tables import read_table, tokenizer_file
+from lauter.llm.tables import read_table, read_texts, tokenizer_file
 from lauter.llm.token_counts import PieceAutomaton, count_tokens
 from lauter.llm.tokenizing import token_pieces
 from lauter.llm.url_filter import SEED_WORDS, UrlRule, judge_urls, page_text
@@ -27,18 +27,18 @@ URL_RULES = (
 
 def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licence that each document states, if any, how closely its wording matches, and all licences it names."""
-    return licences.scan_licences(read_table(spark, data_dir, "documents"))
+    return licences.scan_licences(read_texts(spark, data_dir))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash of three-word shingles in hex, and the smallest id among its near duplicates."""
-    groups = simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    groups = simhash.near_duplicate_groups(read_texts(spark, data_dir))
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether to allow or block each page's URL. Host names are split into the words that all pages use."""
-    pages = read_table(spark, data_dir, "pages")
+    pages = read_texts(spark, data_dir, "pages")
     return judge_urls(pages, WordModel.fit(pages, page_text(F.col("html")), SEED_WORDS), URL_RULES)
 
 
@@ -46,7 +46,7 @@ def sentencepiece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir:
     """Every document's SentencePiece ids, their number, and whether decoding them gives the text back."""
     model = tokenizer_file(SENTENCEPIECE_MODEL, tokenizer_dir)
     original = F.struct("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("hash"))
-    docs = read_table(spark, data_dir, "documents").select(original.alias("original"), "text")
+    docs = read_texts(spark, data_dir).select(original.alias("original"), "text")
     round_trip = F.xxhash64(sentence_pieces.decode(F.col("ids"), model)) == F.col("original.hash")
     return sentence_pieces.encode(docs, model, id_col="original").select(
         "original.doc_id", "ids", F.size("ids").cast("bigint").alias("n_tokens"), round_trip.alias("round_trip")
@@ -56,12 +56,12 @@ def sentencepiece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir:
 def word_piece_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's number of words, of greedily matched word pieces, and of words that no pieces spell."""
     automaton = PieceAutomaton.from_sentencepiece(tokenizer_file(SENTENCEPIECE_MODEL, tokenizer_dir))
-    return count_tokens(read_table(spark, data_dir, "documents"), automaton)
+    return count_tokens(read_texts(spark, data_dir), automaton)
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the lines that it shares with an earlier one, and the numbers of those lines."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = read_texts(spark, data_dir).select("doc_id", "text")
     edited = line_dedup.remove_copied_lines(docs, removed_col="removed_lines")
     return edited.withColumn("n_removed_lines", F.size("removed_lines"))
 
@@ -69,7 +69,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's basic measures, whether it is too short or repetitive, and whether it passes all rules."""
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    judged = cascade.judge(read_table(spark, data_dir, "documents"), measures=measures)
+    judged = cascade.judge(read_texts(spark, data_dir), measures=measures)
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     base_failed = (F.col("n_words") < MIN_WORDS) | repetitive
     return judged.select("doc_id", *measures, base_failed.alias("base_failed"), "kept")
@@ -83,7 +83,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its token ids."""
-    pieces = sequence_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    pieces = sequence_pieces(read_texts(spark, data_dir), tokenizer_dir)
     return packing.pack(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
@@ -95,7 +95,7 @@ def sequence_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score and predicted label. A third of the documents is held out from the fit."""
-    scored = quality_model(spark, data_dir).score(read_table(spark, data_dir, "documents"))
+    scored = quality_model(spark, data_dir).score(read_texts(spark, data_dir))
     predicted = (F.col("score") >= THRESHOLD).cast("int")
     return scored.select("doc_id", _held_out().alias("held_out"), "score", predicted.alias("predicted"))
 

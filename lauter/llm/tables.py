@@ -7,19 +7,18 @@ from pyspark.sql import functions as F
 
 from lauter.functions.columns import quoted
 
-SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
-    "pages": "page_id bigint, url string, html string",
-    "embeddings": "vec_id bigint, embedding array<float>, label int",
-}
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``NAME.parquet`` of a data folder, which holds at least the columns of its entry in ``SCHEMAS``."""
+    """The table ``NAME.parquet`` of a data folder, with all the columns that it has."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_texts(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+    """``read_table`` for work that costs much per byte: a table of fewer splits than cores is dealt to all cores."""
+    table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    return table.repartition(cores) if table.rdd.getNumPartitions() < cores else table
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in ``folder``, by default in the one that ``TOKENIZER_DIR`` names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

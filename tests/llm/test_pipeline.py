@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from lauter.llm.tables import SCHEMAS, read_table
+from lauter.llm.tables import read_table
 from tests.helpers import data_files, frame, rows
 from tests.llm.corpus import ODD_ROWS, odd_documents, sentence
 
@@ -20,8 +20,8 @@ def test_junk_copies_and_shared_passages_go_and_clean_documents_stay(spark, samp
     passage, *own = (" ".join(draw.sample(original.split(), 80)) for _ in range(4))
     added = {5001: original, 5002: f"{own[0]}\n{passage}", 5003: f"{passage}\n{own[1]}", 5004: own[2]}
     added |= {5005: own[2].replace(" ", "  "), 5006: sentence(draw, 80).replace(" ", "### ")}
-    planted = frame(spark, SCHEMAS["documents"], [(key, text, None, None, len(text)) for key, text in added.items()])
-    docs.union(planted).write.parquet(f"{tmp_path}/documents.parquet")
+    planted = frame(spark, "doc_id bigint, text string", added.items())
+    docs.unionByName(planted, allowMissingColumns=True).write.parquet(f"{tmp_path}/documents.parquet")
     labels.write.parquet(f"{tmp_path}/labels.parquet")
 
     output, kept = f"{tmp_path}/out", {}
