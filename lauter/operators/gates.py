@@ -70,19 +70,19 @@ def count_faults(report: DataFrame) -> DataFrame:
     return mismatches(report).select(F.lit("count").alias("gate"), message.alias("message"))
 
 
-def raise_on(faults: DataFrame, path: str | None = None) -> None:
+def raise_on(faults: DataFrame, table: PathTable | None = None) -> None:
     """Write ``faults`` to a table, by default a new one in the shared folder, and raise a ``GateError`` for any."""
-    table = PathTable(faults.sparkSession, path or work_folder(faults.sparkSession, "gate-errors"))
+    table = table or PathTable(faults.sparkSession, work_folder(faults.sparkSession, "gate-errors"))
     table.replace(faults)
     if not table.read().isEmpty():
         raise GateError(table)
 
 
-def page_gate(failed_pages: DataFrame, path: str | None = None) -> None:
+def page_gate(failed_pages: DataFrame) -> None:
     """Raise a ``GateError`` that names every page in ``failed_pages``, if there are any."""
-    raise_on(page_faults(failed_pages), path)
+    raise_on(page_faults(failed_pages))
 
 
-def count_gate(report: DataFrame, path: str | None = None) -> None:
+def count_gate(report: DataFrame) -> None:
     """Raise a ``GateError`` that names every country whose count differs in a ``reconcile`` report."""
-    raise_on(count_faults(report), path)
+    raise_on(count_faults(report))

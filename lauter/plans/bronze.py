@@ -46,7 +46,7 @@ class Bronze:
         self.store = FeedStore(spark, f"{path}/{STORE_FOLDER}")
         self._sizes = AppendTable(spark, f"{path}/load_sizes", _SIZES)
         self._report = PathTable(spark, f"{path}/gate_report")
-        self._gate_errors = f"{path}/gate_errors"
+        self._gate_errors = PathTable(spark, f"{path}/gate_errors")
 
     def fetch(self, until: datetime.date | None = None) -> tuple[DataFrame, DataFrame]:
         """Fetch what is still missing of the source's loads, optionally only up to a date. The store stays as it is.
