@@ -6,23 +6,25 @@ they are (Berglund and van der Merwe, 2023). Such steps weigh 0 and all others m
 serves both kinds. The library supplies the normaliser and the vocabulary, and says which two pieces may be neighbours.
 """
 
-from collections.abc import Iterable
-from functools import lru_cache
+from collections.abc import Callable
+from functools import cache, partial
 from math import inf
 
 import numpy as np
 import pyarrow as pa
-from ahocorasick import Automaton
 from sentencepiece import SentencePieceProcessor
 
 from lauter.llm.batches import Words, as_list, memoized
 
 SPACE = "▁"
 
+_IMPOSSIBLE = -inf
+
 # A unigram model scores an unknown character this far below its rarest piece.
 UNKNOWN_PENALTY = 10.0
 
-_PAIRS_REMEMBERED = 1 << 17
+# A piece remembers its weight after this many others, and a state where this many characters lead.
+_REMEMBERED = 512
 
 # The serialised message "normalizer_spec { add_dummy_prefix: false remove_extra_whitespaces: false }". Appended to a
 # model, it overrides those two fields.
@@ -39,8 +41,31 @@ def ordinary_pieces(model: SentencePieceProcessor) -> dict[str, int]:
     return dict(zip(model.id_to_piece(numbers), numbers))
 
 
+class _Table(dict):
+    """The values of a function, worked out when they are first looked up."""
+
+    __slots__ = ["function"]
+
+    def __init__(self, function: Callable[[str], object]):
+        self.function = function
+
+    def __missing__(self, key: str) -> object:
+        value = self.function(key)
+        if len(self) < _REMEMBERED:
+            self[key] = value
+        return value
+
+
+# A piece, minus its length, and its weight after each piece that may come before it.
+Step = tuple[str, int, _Table]
+
+
 class Lattice:
-    """The paths that one model allows through any normalised text."""
+    """The paths that one model allows through any normalised text.
+
+    Pieces are found by an automaton that is built as it is used. Its state is the longest end of the text so far that
+    could begin a piece. Each character leads to the next state's moves, and to the steps that end with that character.
+    """
 
     def __init__(self, model_proto: bytes):
         self.model = SentencePieceProcessor(model_proto=model_proto + _LEAVE_SPACES_ALONE)
@@ -52,14 +77,11 @@ class Lattice:
         self.byte_ids = self.model.piece_to_id([f"<0x{value:02X}>" for value in range(256)])
         self.has_byte_fallback = self.model.is_byte(self.byte_ids[0])
         self.longest = max(map(len, self.ids))
-        self.alphabet = {piece for piece in self.ids if len(piece) == 1}
-        self.finder = Automaton()
-        for piece in self.ids:
-            self.finder.add_word(piece, (piece, len(piece), self.scores[piece]))
-        self.finder.make_automaton()
+        self.prefixes = {piece[:length] for piece in self.ids for length in range(2, len(piece) + 1)}
+        self._state, self._step = cache(self._state), cache(self._step)
+        self.first_moves, _ = self._state("")
         self.inside_a_piece = np.zeros((256, 256), bool)
         self.inside_a_piece[*zip(*{pair for data in map(str.encode, self.ids) for pair in zip(data, data[1:])})] = True
-        self.may_follow = lru_cache(_PAIRS_REMEMBERED)(self._may_follow)
         self.encode_words = memoized(lambda words: pa.array(map(self.best_ids, as_list(words)), pa.list_(pa.int32())))
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -70,18 +92,23 @@ class Lattice:
     def best_ids(self, text: str) -> list[int]:
         """The ids on the best path through one text: a forward pass, then a backtrace."""
         _, last = self._forward(text, "")
-        ids, at = [], len(text) - 1
-        while at >= 0:
-            ids += reversed(self._ids_of(last[at]))
-            at -= len(last[at])
+        known, ids, end = self.ids, [], len(text)
+        while end:
+            piece = last[end]
+            end -= len(piece)
+            if piece in known:
+                ids.append(known[piece])
+            else:
+                ids += reversed(self._ids_of(piece))
         return ids[::-1]
 
     def states(self, text: str, boundary: int) -> list[Span]:
         """The ways in which a path can reach a boundary: the pieces that cover the character before it."""
-        origin = max(0, boundary - self.longest)
-        nearby = self._steps(text[origin : boundary + self.longest])
-        spans = [(origin + at + 1 - length, origin + at + 1) for at, (_, length, _) in nearby]
-        return [(start, end) for start, end in spans if start < boundary <= end] or [(0, 0)]
+        origin, moves, spans = max(0, boundary - self.longest), self.first_moves, []
+        for end, character in enumerate(text[origin : boundary + self.longest], origin + 1):
+            moves, steps = moves[character]
+            spans += [(end + back, end) for _, back, _ in steps if end + back < boundary <= end]
+        return spans or [(0, 0)]
 
     def transfer(self, text: str, start: int, stop: int) -> np.ndarray:
         """The weight of the best path from each state at ``start`` to each at ``stop``, up to a common constant.
@@ -92,43 +119,53 @@ class Lattice:
         data = np.frombuffer(text.encode(), np.uint8)
         cuts = start + np.flatnonzero(self._cuts(data)[_starts_character(data)][start:stop])
         if not len(cuts):
-            return self._weights(text, entries, exits)
+            return self._matrix(text, entries, exits)
         first, last = [(cuts[0], cuts[0])], [(cuts[-1], cuts[-1])]
-        return self._weights(text, entries, first) + self._weights(text, last, exits)
+        return self._matrix(text, entries, first) + self._matrix(text, last, exits)
 
-    def _weights(self, text: str, entries: list[Span], exits: list[Span]) -> np.ndarray:
-        weights = np.full((len(entries), len(exits)), -inf)
+    def _matrix(self, text: str, entries: list[Span], exits: list[Span]) -> np.ndarray:
+        weights = np.full((len(entries), len(exits)), _IMPOSSIBLE)
         for row, (before, origin) in enumerate(entries):
             best, last = self._forward(text[origin : max(exits)[0]], text[before:origin])
             for column, (start, end) in enumerate(exits):
-                if self.may_follow(last[start - origin - 1], piece := text[start:end]):
-                    weights[row, column] = best[start - origin - 1] + self.scores.get(piece, self.unknown_score)
+                weights[row, column] = best[start - origin] + self._weight(text[start:end], last[start - origin])
         return weights
 
     def _forward(self, text: str, previous: str) -> tuple[list[float], list[str]]:
-        """For every character, the weight and last piece of the best path that ends with it.
-
-        Paths follow on the piece ``previous``, which stands at index -1.
-        """
-        best, last = [-inf] * len(text) + [0.0], [""] * len(text) + [previous]
-        may_follow = self.may_follow
-        for at, (piece, length, score) in self._steps(text):
-            weight = best[at - length] + score
-            if weight > best[at] and may_follow(last[at - length], piece):
-                best[at], last[at] = weight, piece
+        """For every position, the weight and last piece of the best path to it that follows on ``previous``."""
+        best, last, moves = [0.0], [previous], self.first_moves
+        for character in text:
+            moves, steps = moves[character]
+            heaviest, chosen = _IMPOSSIBLE, ""
+            for piece, back, weight_after in steps:
+                weight = best[back] + weight_after[last[back]]
+                if weight > heaviest:
+                    heaviest, chosen = weight, piece
+                    if weight == 0.0:  # No path weighs more.
+                        break
+            best.append(heaviest)
+            last.append(chosen)
         return best, last
 
-    def _steps(self, text: str) -> Iterable[tuple[int, tuple[str, int, float]]]:
-        """Every piece and unknown character in a text with its length and score, by the index at which it ends."""
-        if self.alphabet.issuperset(text):
-            return self.finder.iter(text)
-        unknown = [(at, (each, 1, self.unknown_score)) for at, each in enumerate(text) if each not in self.alphabet]
-        return sorted([*self.finder.iter(text), *unknown])
-
-    def _may_follow(self, left: str, right: str) -> bool:
-        if not self.is_bpe or not right or (left not in self.ids and right not in self.ids):
-            return True
-        return self.model.encode(left + right) == self._ids_of(left) + self._ids_of(right)
+    def _state(self, ending: str) -> tuple[_Table, list[Step]]:
+        """A state's moves, and its steps: the pieces that it ends with, and its last character, known or not."""
+        tails = [ending[skip:] for skip in range(len(ending))]
+        steps = [self._step(tail) for tail in tails if tail in self.ids or len(tail) == 1]
+        return _Table(partial(self._move, ending)), steps
+
+    def _move(self, ending: str, character: str) -> tuple[_Table, list[Step]]:
+        while ending and ending + character not in self.prefixes:
+            ending = ending[1:]
+        return self._state(ending + character)
+
+    def _step(self, piece: str) -> Step:
+        return piece, -len(piece), _Table(partial(self._weight, piece))
+
+    def _weight(self, piece: str, previous: str) -> float:
+        may_merge = self.is_bpe and (previous in self.ids or piece in self.ids)
+        if may_merge and self.model.encode(previous + piece) != self._ids_of(previous) + self._ids_of(piece):
+            return _IMPOSSIBLE
+        return self.scores.get(piece, self.unknown_score)
 
     def _ids_of(self, piece: str) -> list[int]:
         if piece in self.ids:

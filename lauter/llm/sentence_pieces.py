@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from lauter.functions.columns import let, quoted
+from lauter.functions.columns import quoted
 from lauter.llm.batches import ArrayFunction, map_texts_with, slices
 from lauter.llm.lattice import SPACE, Lattice, ordinary_pieces
 from lauter.llm.max_plus import MATRIX_TYPE, STEPS_PER_BLOCK, best_paths
@@ -75,9 +75,7 @@ def decode(ids: Column, model_path: str) -> Column:
     vocabulary = F.from_json(F.lit(json.dumps(surfaces)), "array<binary>").cast("array<string>")
     pieces = F.transform(F.coalesce(ids, F.array()), lambda number: F.get(vocabulary, number))
     text = F.make_valid_utf8(F.array_join(pieces, "", model.decode([model.unk_id()])))
-    if not model.normalize("a").startswith(SPACE):
-        return text
-    return let(text, lambda spelt: F.when(spelt.startswith(" "), F.substr(spelt, F.lit(2))).otherwise(spelt))
+    return F.regexp_replace(text, "^ ", "") if model.normalize("a").startswith(SPACE) else text
 
 
 def _surface(model: SentencePieceProcessor, number: int) -> bytes:
