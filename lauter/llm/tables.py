@@ -6,6 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lauter.functions.columns import quoted
+from lauter.sources.files import stored_bytes
+
+# By default Spark cuts no file into splits smaller than this.
+_LEAST_SPLIT_BYTES = 4 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -14,9 +18,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_texts(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """``read_table`` for work that costs much per byte: a table of fewer splits than cores is dealt to all cores."""
+    """``read_table`` for work that costs much per byte: a table of a few small files is dealt to all cores."""
     table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    return table.repartition(cores) if table.rdd.getNumPartitions() < cores else table
+    files = table.inputFiles()
+    is_small = len(files) < cores and stored_bytes(spark, f"{data_dir}/{name}.parquet") < cores * _LEAST_SPLIT_BYTES
+    return table.repartition(cores) if is_small else table
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
