@@ -69,6 +69,11 @@ def as_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """One or more lists of equal length as the rows of a matrix."""
+    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
+
+
 def as_bytes(texts: pa.Array) -> list[bytes]:
     """Each text in UTF-8."""
     return as_list(texts.cast(pa.large_binary()))

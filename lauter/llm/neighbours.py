@@ -1,20 +1,23 @@
 """Approximate nearest neighbours by inner product, over a graph built by NN-descent (Dong, Charikar and Li, 2011).
 
-Equal vectors become one node. Nodes are dealt by a hash into shards of bounded size, and edges stay within a shard,
-so a walk needs no shuffle per step, no cluster of vectors can crowd a task, and recall does not fall as the table
-grows. The price is that every query walks every shard. The graph starts random, and each pass joins it with itself to
-propose the neighbours of neighbours, of which each node keeps the nearest.
+Equal vectors become one node. Nodes are dealt by direction into cells, and within a cell into shards of bounded size.
+Edges stay within a shard, so a walk needs no shuffle per step. The graph starts random, and each pass joins it with
+itself to propose the neighbours of neighbours, of which each node keeps the nearest.
+
+A query walks only the shards of the cells that face it. How many cells that must be is measured on the data: few for
+vectors that cluster, and most of them for vectors that fill their space evenly.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lauter.functions.columns import quoted
-from lauter.llm.batches import as_lists, bounds_of
+from lauter.llm.batches import as_lists, as_matrix, bounds_of
+from lauter.llm.cells import MAX_CELLS, Cells
 from lauter.llm.graph_walks import entry_points, exact_best, greedy_search, nearest_among, padded
 from lauter.operators.joins import join_null_safe, union_all
 from lauter.operators.keyed import top_per_group
@@ -23,6 +26,8 @@ from lauter.sources.files import materialize, read_note, write_note
 SHARD_SIZE = 16_384
 DEGREE = 20
 BEAM = 200
+COVERAGE = 0.99
+TRIAL_QUERIES = 256
 
 # A task works on this many nodes or queries at a time.
 _BATCH = 64
@@ -34,27 +39,34 @@ class GraphIndex:
 
     nodes: DataFrame
     members: DataFrame
-    shards: int
+    cells: Cells
+
+    @property
+    def shards(self) -> int:
+        """The number of shards for each length of vector."""
+        return int(self.cells.shards.sum())
 
     def save(self, path: str) -> None:
         """Write the index to a new folder, so that it outlives the session."""
         self.nodes.write.parquet(f"{path}/nodes")
         self.members.write.parquet(f"{path}/members")
+        self.cells.save(self.nodes.sparkSession, f"{path}/cells")
         write_note(self.nodes.sparkSession, f"{path}/index.json", {"shards": self.shards})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "GraphIndex":
         """The index that ``save`` wrote."""
-        note = read_note(spark, f"{path}/index.json")
-        if not note:
+        if not read_note(spark, f"{path}/index.json"):
             raise FileNotFoundError(f"{path} holds no finished index")
-        return cls(spark.read.parquet(f"{path}/nodes"), spark.read.parquet(f"{path}/members"), note["shards"])
+        nodes, members = (spark.read.parquet(f"{path}/{name}") for name in ("nodes", "members"))
+        return cls(nodes, members, Cells.load(spark, f"{path}/cells"))
 
     def search(
         self,
         queries: DataFrame,
         k: int,
         beam: int | None = BEAM,
+        probes: int | None = None,
         exclude_own: bool = True,
         queries_per_block: int = SHARD_SIZE,
         id_col: str = "vec_id",
@@ -63,24 +75,24 @@ class GraphIndex:
         """Each query's ``k`` nearest rows found, or all if fewer: ``query_id``, ``rank`` from 1, id and ``score``.
 
         The score is the exact inner product in double precision, and ties go to the smaller id. A wider ``beam`` finds
-        more, and None compares with every row. With ``exclude_own``, the row of a query's own id is no answer. Queries
+        more, and None compares with every row. A query visits ``probes`` cells, by default ``probes_needed``, and
+        all cells if those hold too few rows. With ``exclude_own``, the row of a query's own id is no answer. Queries
         take part on the same terms as indexed rows, and meet only vectors of their own length.
         """
-        asked = materialize(_usable(queries, id_col, vector_col))
-        blocks, wanted = asked.count() // queries_per_block + 1, k + exclude_own
-        first_shard = F.size("vector").cast("bigint") * self.shards
-        asked = asked.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
-        asked = asked.withColumn("shard", F.explode(F.sequence(first_shard, first_shard + self.shards - 1)))
-        nodes = self.nodes.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1).cast("bigint"))))
-
-        def walk(shard: pa.Table, block: pa.Table) -> pa.Table:
-            return _search_shard(shard, block, wanted, beam and max(beam, 2 * wanted))
+        asked, wanted, everywhere = materialize(_usable(queries, id_col, vector_col)), k + exclude_own, len(self.cells)
+        if beam is None:
+            probes = everywhere
+        probes = probes or self.probes_needed(asked, wanted, beam, id_col="id", vector_col="vector")
+        found = self._nearest_nodes(asked, wanted, beam, probes, queries_per_block)
+        if probes < everywhere:
+            found = materialize(found)
+            served = found.where(F.col("rank") == wanted).select("query_id")
+            unserved = asked.join(served.toDF("id"), "id", "left_anti")
+            again = self._nearest_nodes(unserved, wanted, beam, everywhere, queries_per_block)
+            found = union_all(found.join(served, "query_id", "left_semi"), again)
 
-        pairs = _dealt(nodes, "shard", "block").cogroup(_dealt(asked, "shard", "block"))
-        found = pairs.applyInArrow(walk, "query_id bigint, node bigint, score double")
-        found = top_per_group(found, ["query_id"], [F.desc("score"), "node"], wanted, "rank").drop("rank")
         smallest_ids = top_per_group(self.members, ["node"], ["id"], wanted, "rank").drop("rank")
-        rows = join_null_safe(found, smallest_ids, ["node"])
+        rows = join_null_safe(found.select("query_id", "node", "score"), smallest_ids, ["node"])
         if exclude_own:
             rows = rows.where(F.col("id") != F.col("query_id"))
         ranked = top_per_group(rows, ["query_id"], [F.desc("score"), "id"], k, "rank")
@@ -92,6 +104,51 @@ class GraphIndex:
         hits = true.join(found.withColumn("hit", F.lit(1)), true.columns, "left").fillna({"hit": 0})
         return hits.agg(F.coalesce(F.avg("hit"), F.lit(1.0))).first()[0]
 
+    def probes_needed(
+        self,
+        queries: DataFrame,
+        k: int,
+        beam: int = BEAM,
+        coverage: float = COVERAGE,
+        trial_queries: int = TRIAL_QUERIES,
+        id_col: str = "vec_id",
+        vector_col: str = "embedding",
+    ) -> int:
+        """The fewest cells a query must visit to get ``coverage`` of the answers that a search of all cells gives.
+
+        It is measured by such a search for a repeatable draw of about ``trial_queries`` of the queries.
+        """
+        if len(self.cells) == 1:
+            return 1
+        drawn = F.pmod(F.xxhash64(quoted(id_col)), F.lit(max(queries.count(), 1))) < trial_queries
+        found = self._nearest_nodes(_usable(queries.where(drawn), id_col, vector_col), k, beam, len(self.cells))
+        return found.agg(F.ceil(F.percentile("probe", coverage)) + 1).first()[0] or len(self.cells)
+
+    def _nearest_nodes(
+        self, asked: DataFrame, k: int, beam: int | None, probes: int, queries_per_block: int = SHARD_SIZE
+    ) -> DataFrame:
+        """Each query's ``k`` best nodes in its first ``probes`` cells, their ``rank``, and which ``probe`` found them.
+
+        The visitors of a shard are cut into blocks, and the shard is copied once for each, so a popular one is walked
+        by many tasks and one without visitors by none.
+        """
+        routed = materialize(asked.withColumn("cells", self.cells.nearest(F.col("vector"), probes)))
+        visits = routed.select("id", "vector", F.posexplode("cells").alias("probe", "cell"))
+        first = _first_shard(self.cells)
+        shard = F.explode(F.sequence(first, first + F.col("cell.shards") - 1))
+        visits = visits.select("id", "vector", "probe", shard.alias("shard"))
+        demand = visits.groupBy("shard").agg(F.ceil(F.count("*") / queries_per_block).alias("blocks"))
+        visits = join_null_safe(visits, demand, ["shard"]).withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+        every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+        nodes = join_null_safe(self.nodes, demand, ["shard"]).withColumn("block", every_block)
+
+        def walk(shard: pa.Table, block: pa.Table) -> pa.Table:
+            return _search_shard(shard, block, k, beam and max(beam, 2 * k))
+
+        pairs = _dealt(nodes, "shard", "block").cogroup(_dealt(visits, "shard", "block"))
+        found = pairs.applyInArrow(walk, "query_id bigint, probe int, node bigint, score double")
+        return top_per_group(found, ["query_id"], [F.desc("score"), "node"], k, "rank")
+
 
 def build_index(
     embeddings: DataFrame,
@@ -99,6 +156,7 @@ def build_index(
     max_passes: int = 6,
     min_change: float = 0.05,
     shard_size: int = SHARD_SIZE,
+    max_cells: int = MAX_CELLS,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
 ) -> GraphIndex:
@@ -107,16 +165,17 @@ def build_index(
     Passes end early once one replaces less than ``min_change`` of the edges. A row takes no part if its id is null,
     or if its vector is null, empty, all zero or holds a null or non-finite number. A repeated id counts once, with its
     greatest vector. Other columns are ignored, and an empty table gives an index that finds nothing.
+    ``max_cells`` bounds the centres that travel with every task, and with them the sample that they are fitted on.
     """
     rows = materialize(_usable(embeddings, id_col, vector_col))
     distinct = materialize(rows.groupBy("vector").agg(F.min("id").alias("node")))
     members = join_null_safe(rows, distinct, ["vector"]).select("node", "id")
-    count = distinct.count()
-    shards = count // shard_size + 1
-    shard = F.size("vector").cast("bigint") * shards + F.pmod(F.xxhash64("node"), F.lit(shards))
+    count, cells = distinct.count(), Cells.fit(distinct, shard_size, max_cells)
+    placed = distinct.withColumn("cell", cells.nearest(F.col("vector"), 1)[0])
+    shard = _first_shard(cells) + F.pmod(F.xxhash64("node"), "cell.shards")
     in_shard = Window.partitionBy("shard")
     numbers = {"slot": F.row_number().over(in_shard.orderBy("node")) - 1, "size": F.count("*").over(in_shard)}
-    nodes = materialize(distinct.withColumn("shard", shard).withColumns(numbers))
+    nodes = materialize(placed.withColumn("shard", shard).drop("cell").withColumns(numbers))
 
     drawn = [F.pmod(F.xxhash64("node", F.lit(draw)), F.col("size")).cast("int") for draw in range(degree)]
     graph = nodes.select("shard", "slot", F.array(drawn).alias("near"), F.array(drawn).alias("fresh"))
@@ -125,7 +184,12 @@ def build_index(
         if (graph.agg(F.sum(F.size("fresh"))).first()[0] or 0) <= min_change * count * degree:
             break
     links = _circles(_edges(graph), degree, max_passes).select("shard", "slot", F.col("circle").alias("links"))
-    return GraphIndex(materialize(nodes.drop("size").join(links, ["shard", "slot"], "left")), members, shards)
+    return GraphIndex(materialize(nodes.drop("size").join(links, ["shard", "slot"], "left")), members, cells)
+
+
+def _first_shard(cells: Cells) -> Column:
+    """The first shard of a row's ``cell`` among those for the length of its ``vector``."""
+    return F.size("vector").cast("bigint") * int(cells.shards.sum()) + F.col("cell.first_shard")
 
 
 def _usable(embeddings: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -174,7 +238,7 @@ def _dealt(df: DataFrame, *keys: str) -> GroupedData:
 def _keep_nearest(shard: pa.Table, proposals: pa.Table) -> pa.Table:
     """Give each node of a shard the nearest of its present and its proposed neighbours."""
     shard, proposals = shard.sort_by("slot"), proposals.sort_by("slot")
-    vectors, before, slots = _vectors(shard), _matrix(shard["near"]), shard["slot"].to_numpy()
+    vectors, before, slots = _vectors(shard), as_matrix(shard["near"]), shard["slot"].to_numpy()
     proposed = proposals["proposed"].combine_chunks()
     bounds = proposed.offsets.to_numpy()[np.searchsorted(proposals["slot"].to_numpy(), np.arange(len(slots) + 1))]
     near = np.empty_like(before)
@@ -189,7 +253,7 @@ def _keep_nearest(shard: pa.Table, proposals: pa.Table) -> pa.Table:
 
 def _search_shard(shard: pa.Table, block: pa.Table, k: int, beam: int | None) -> pa.Table:
     """The ``k`` best nodes that each query of a block finds in a shard."""
-    schema = pa.schema({"query_id": pa.int64(), "node": pa.int64(), "score": pa.float64()})
+    schema = pa.schema({"query_id": pa.int64(), "probe": pa.int32(), "node": pa.int64(), "score": pa.float64()})
     if not len(shard) or not len(block):
         return schema.empty_table()
     shard = shard.sort_by("slot")
@@ -197,19 +261,16 @@ def _search_shard(shard: pa.Table, block: pa.Table, k: int, beam: int | None) ->
     links = padded(lists.values.to_numpy(), lists.offsets.to_numpy(), slots)
     entries, answers = entry_points(links, at_least=beam or 0), []
     for at in range(0, len(block), _BATCH):
-        ids, queries = block["id"][at : at + _BATCH].to_numpy(), _vectors(block[at : at + _BATCH])
+        queries = _vectors(block[at : at + _BATCH])
         if beam is None:
             candidates = np.tile(slots, (len(queries), 1))
         else:
             candidates = greedy_search(vectors, links, entries, queries, beam)
         best, scores = exact_best(vectors, queries, candidates, k)
-        answers.append(pa.table([ids.repeat(best.shape[1]), shard["node"].take(best.ravel()), scores.ravel()], schema))
+        askers = block.select(["id", "probe"]).take(at + np.arange(len(queries)).repeat(best.shape[1]))
+        answers.append(pa.table([*askers.columns, shard["node"].take(best.ravel()), scores.ravel()], schema))
     return pa.concat_tables(answers)
 
 
 def _vectors(table: pa.Table) -> np.ndarray:
-    return _matrix(table["vector"]).astype(np.float64)
-
-
-def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
-    return lists.combine_chunks().flatten().to_numpy().reshape(len(lists), -1)
+    return as_matrix(table["vector"]).astype(np.float64)

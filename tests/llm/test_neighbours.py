@@ -65,6 +65,21 @@ def test_a_saved_index_finds_neighbours_in_tight_clusters_that_no_edge_joins(spa
     assert recall(rows(found), list(true_nearest(vectors, range(0, 4_500, 20), 10))) >= 0.98
 
 
+def test_clustered_vectors_are_found_in_few_cells_and_a_query_short_of_answers_visits_all(spark):
+    draw = np.random.default_rng(3)
+    topics = np.where(np.arange(6_000) % 3, draw.integers(80, size=6_000), 0)
+    matrix = draw.normal(size=(80, 32))[topics] + 0.2 * draw.normal(size=(6_000, 32))
+    vectors = dict(enumerate((matrix / np.linalg.norm(matrix, axis=1, keepdims=True)).tolist()))
+    strays = dict(enumerate(draw.normal(size=(8, 31)).tolist(), 7_001))
+    table = frame(spark, EMBEDDINGS, (vectors | strays).items())
+    index, asked = build_index(table, shard_size=400), table.where("vec_id % 20 = 0")
+    assert max(size for _, size in rows(index.nodes.groupBy("shard").count())) < 500
+    assert index.probes_needed(asked, 10) <= len(index.cells) / 3
+    assert recall(rows(index.search(asked, 10)), list(true_nearest(vectors, range(0, 6_000, 20), 10))) >= 0.97
+    found = index.search(table.where("vec_id > 7000"), 10, probes=1)
+    assert_same_rows(rows(found), list(true_nearest(strays, strays, 10)))
+
+
 def test_odd_rows(spark):
     usable = {-5: [1, 0], 0: [1, 0], 1: [1, -0.0], 2: [1, 5], 3: [-1, 0], 4: [3e38, 3e38], 5: [1e-40, 0], 6: [2, 2]}
     unusable = [None, [], [0, 0], [1, None], [math.nan, 1], [1, -math.inf]]
