@@ -24,7 +24,7 @@ from lauter.sources.files import read_note, work_folder, write_note
 def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the rows that score 0.5 or more under the classifier that the labelled documents of ``sf_dir`` teach.
 
-    A null text is scored as an empty one, and repeated rows share their fate. Without labels, every row stays.
+    Null and wordless texts go, and repeated rows share their fate. Without labels, every other row stays.
     """
     return quality_model(spark, sf_dir).keep_good(docs)
 

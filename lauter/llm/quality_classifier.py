@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,15 +39,16 @@ class QualityModel:
         def of_texts(texts: pa.Array) -> pa.Array:
             features, bags = passage_features(texts, self.passage_words)
             result = attention.forward(self.weights, features, bags)
-            return pa.StructArray.from_arrays([result.score, as_lists(result.attention, bags)], ["score", "attention"])
+            score = pc.if_else(pc.equal(pc.ascii_trim_whitespace(texts), ""), 0.0, result.score)
+            return pa.StructArray.from_arrays([score, as_lists(result.attention, bags)], ["score", "attention"])
 
         return map_texts(text, of_texts, "score double, attention array<double>")
 
     def score(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """For every row its id, its ``score``, higher if label 1 is likelier, and its passages' ``attention``.
 
-        The score depends on the text alone, and on all of it however long. A null or empty text is scored as one
-        empty passage. Every row is scored on its own, whether its id is null or repeated. Other columns are
+        The score depends on the text alone, and on all of it however long. A null or wordless text offers nothing to
+        judge and scores 0. Every row is scored on its own, whether its id is null or repeated. Other columns are
         ignored, and an empty table gives an empty result.
         """
         assessed = docs.select(quoted(id_col).alias("id"), self.assess(quoted(text_col)).alias("assessment"))
@@ -73,7 +75,7 @@ def fit_quality_model(
     The fit uses a repeatable random sample of whole documents: at most ``max_documents`` of them, with at most
     ``max_passages`` passages in all, each of which takes about a kilobyte. Null ids and labels teach nothing. A
     repeated id counts once, with its lowest label and its greatest text. Without examples of both labels, the model
-    gives every text the smoothed share of label 1, which is 0.5 if there are no examples at all.
+    gives every text with words the smoothed share of label 1, which is 0.5 if there are no examples at all.
     """
     texts = docs.select(quoted(id_col).alias("id"), quoted(text_col).alias("text"))
     known = labels.select(quoted(id_col).alias("id"), quoted(label_col).cast("int").alias("label"))

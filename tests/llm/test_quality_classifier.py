@@ -88,7 +88,8 @@ def test_odd_rows(spark):
     scores = rows(model.score(docs), "doc_id", "score")
     assert [row[:1] for row in scores] == in_order(row[:1] for row in ODD_ROWS)
     assert all(0 <= score <= 1 for _, score in scores)
-    assert dict(scores)[1] == pytest.approx(dict(scores)[2]) and dict(scores)[6] == pytest.approx(dict(scores)[7])
+    assert [dict(scores)[wordless] for wordless in (1, 2, 3)] == [0, 0, 0]
+    assert dict(scores)[6] == pytest.approx(dict(scores)[7])
     kept = model.keep_good(docs)
     assert kept.columns == docs.columns
     assert rows(kept, "doc_id") == [(doc_id,) for doc_id, score in scores if score >= 0.5]
