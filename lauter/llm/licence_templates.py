@@ -1,4 +1,4 @@
-"""The wordings that the licence scan knows by default: one-line notices, standard file headers and short licences."""
+"""The wordings that the licence scan knows by default: SPDX tags, notices, standard file headers and short licences."""
 
 # A notice is a lead-in followed by one of a licence's names. Licences go by their SPDX identifiers.
 LEAD_INS = tuple(
@@ -9,6 +9,10 @@ LEAD_INS = tuple(
 
 _CREATIVE_COMMONS = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
 _GNU = {"GPL": "General", "LGPL": "Lesser General", "AGPL": "Affero General"}
+_GNU_VERSIONS = {
+    f"{family}-{version:.1f}": (_GNU[family], version)
+    for family, version in (("GPL", 2), ("GPL", 3), ("LGPL", 2.1), ("LGPL", 3), ("AGPL", 3))
+}
 
 NAMES = {
     "MIT": ("the MIT License",),
@@ -19,8 +23,8 @@ NAMES = {
     "MPL-2.0": ("the Mozilla Public License 2.0",),
     "CC0-1.0": ("CC0 1.0 Universal",),
     **{
-        f"{family}-{version:.1f}": (f"the GNU {_GNU[family]} Public License, version {version}",)
-        for family, version in (("GPL", 2), ("GPL", 3), ("LGPL", 2.1), ("LGPL", 3), ("AGPL", 3))
+        licence: (f"the GNU {kind} Public License, version {version}",)
+        for licence, (kind, version) in _GNU_VERSIONS.items()
     },
     **{
         f"CC-{terms}-4.0": (
@@ -74,7 +78,7 @@ _MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Pu
 MPL was not distributed with this file, You can obtain one at"""
 
 _GPL_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
-General Public License as published by the Free Software Foundation, either version {} of the License, or (at your
+{} Public License as published by the Free Software Foundation, either version {} of the License, or (at your
 option) any later version."""
 
 # Pairs of a licence and one of its wordings.
@@ -87,9 +91,9 @@ TEMPLATES = (
     ("BSD-3-Clause", _BSD_ENDORSEMENT),
     ("Apache-2.0", _APACHE_HEADER),
     ("MPL-2.0", _MPL_HEADER),
-    ("GPL-2.0", _GPL_HEADER.format(2)),
-    ("GPL-3.0", _GPL_HEADER.format(3)),
+    *((licence, _GPL_HEADER.format(*kind_and_version)) for licence, kind_and_version in _GNU_VERSIONS.items()),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
     ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
+    *((licence, f"SPDX-License-Identifier: {licence}") for licence in (*NAMES, "Unlicense")),
     *((licence, f"{lead_in} {name}.") for licence, names in NAMES.items() for name in names for lead_in in LEAD_INS),
 )

@@ -54,6 +54,9 @@ def test_licences_are_recognised_through_comment_marks_line_breaks_and_copyright
         longest["BSD-3-Clause"].replace("copyright holder", "Nobody Institute"): ["BSD-3-Clause"],
         f"© 1999 Nobody in Particular Ltd. All rights reserved.\n{body}": ["LicenseRef-All-Rights-Reserved"],
         f"Released under the MIT licence\n{body}\nLicensed under CC BY-SA 4.0": ["CC-BY-SA-4.0", "MIT"],
+        f"// SPDX-License-Identifier: GPL-2.0-or-later\n{body}": ["GPL-2.0"],
+        f"# SPDX-License-Identifier: BSD-2-Clause\n# SPDX-License-Identifier: EPL-2.0\n{body}": ["BSD-2-Clause"],
+        f"{longest['GPL-3.0'].replace('General', 'Affero General')}\n\n{body}": ["AGPL-3.0"],
         "This work is licensed under the table, and we talked about the MIT License at length over lunch.": [],
     }
     assert rows(scan_licences(documents(spark, cases)), "doc_id", "licences") == list(enumerate(cases.values()))
