@@ -6,13 +6,24 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from lauter.functions.columns import quoted
-from lauter.llm.batches import ArrayFunction, Words, as_list, as_lists, bounds_of, map_texts_with, memoized, utf8
+from lauter.llm.batches import (
+    ArrayFunction,
+    Words,
+    as_bytes,
+    as_list,
+    as_lists,
+    bounds_of,
+    map_texts_with,
+    memoized,
+    utf8,
+)
 
 # Token ids are stored as little-endian unsigned 32-bit numbers, which a training loop can map into memory.
 ID_TYPE = np.dtype("<u4")
@@ -20,6 +31,9 @@ ID_TYPE = np.dtype("<u4")
 # The library holds about a kilobyte for every word of a call, and is fastest while they fit the processor's cache.
 _WORDS_PER_CALL = 512
 
+# Latin letters after at most one space: the byte-level pattern never divides such a word.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$"
+
 
 def token_pieces(
     docs: DataFrame,
@@ -73,13 +87,22 @@ def _encoder(definition: str, by_words: bool) -> ArrayFunction:
         return lambda texts: pa.array(map(encode, as_list(texts)), pa.list_(pa.int32()))
 
     token_bytes = np.array([len(tokenizer.id_to_token(number)) for number in range(tokenizer.get_vocab_size())])
+    byte_characters, merge = _byte_characters(), tokenizer.model.tokenize
+
+    def encode_plain(words: pa.Array) -> np.ndarray:
+        """Words that need no splitting go straight to the model, which takes half the time."""
+        spelt = b"\0".join(as_bytes(words)).decode("latin-1").translate(byte_characters).split(byte_characters[0])
+        return np.array([token.id for word in spelt for token in merge(word)], np.int32)
 
     @memoized
     def encode_words(words: pa.Array) -> pa.Array:
         """Many words go into one call, and their ids are told apart again by the number of bytes that they spell."""
-        starts = range(0, len(words) + 1, _WORDS_PER_CALL)
-        ids = np.concatenate([encode(as_list(words[at : at + _WORDS_PER_CALL])) for at in starts])
-        return as_lists(ids, np.searchsorted(bounds_of(token_bytes[ids]), utf8(words)[1]))
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain_first, n_plain = np.argsort(~is_plain, kind="stable"), is_plain.sum()
+        words, starts = words.take(plain_first), range(n_plain, len(words), _WORDS_PER_CALL)
+        others = [encode(as_list(words[at : at + _WORDS_PER_CALL])) for at in starts]
+        ids = np.concatenate([encode_plain(words[:n_plain]), *others])
+        return as_lists(ids, np.searchsorted(bounds_of(token_bytes[ids]), utf8(words)[1])).take(np.argsort(plain_first))
 
     def encode_by_words(texts: pa.Array) -> pa.Array:
         words = Words.cut(texts, _sure_token_starts)
@@ -88,6 +111,13 @@ def _encoder(definition: str, by_words: bool) -> ArrayFunction:
     return encode_by_words
 
 
+def _byte_characters() -> str:
+    """The character that stands for each byte in a byte-level vocabulary: itself if visible, else a spare one."""
+    alphabet = set(ByteLevel.alphabet())
+    spare = iter(sorted(character for character in alphabet if ord(character) > 0xFF))
+    return "".join(character if character in alphabet else next(spare) for character in map(chr, range(256)))
+
+
 def _is_plain_byte_level(definition: dict) -> bool:
     """Whether a tokenizer splits unchanged text by the usual byte-level pattern, into tokens that spell every byte."""
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]

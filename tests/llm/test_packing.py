@@ -50,6 +50,12 @@ def test_ids_are_the_tokenizers_own_whatever_meets_at_the_ends_of_words(spark, n
     assert rows(found) == list(expected_pieces(enumerate(texts), name, size=8))
 
 
+def test_ids_are_the_tokenizers_own_for_every_character_of_one_or_two_bytes(spark):
+    texts = [f"{each}{each} a{each}b {each}s" for each in map(chr, range(0x800))]
+    found = token_pieces(documents(spark, texts), tokenizer_path(BYTE_LEVEL))
+    assert rows(found) == list(expected_pieces(enumerate(texts)))
+
+
 def test_swaps_empty_a_bin_that_best_fit_needs():
     lengths = [4, 4, 3, 3, 3, 3]
     first = best_fit_decreasing(lengths, 10)
