@@ -1,5 +1,7 @@
 """Running array code over a text column: slices of bounded size, words as integer codes, and a memo per word."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -12,6 +14,9 @@ from pyspark.sql import functions as F
 # Texts are handled this many bytes at a time, which bounds a task's memory. A longer text is handled alone.
 SLICE_BYTES = 2 << 20
 
+# Code that keeps no memo between slices is as fast on smaller ones.
+SMALL_SLICE_BYTES = 512 << 10
+
 # A task remembers words and their results until they take this many bytes. Frequent words are met early.
 MEMO_BYTES = 6 << 20
 
@@ -22,10 +27,12 @@ ArrayFunction = Callable[[pa.Array], pa.Array]
 
 def map_texts(text: Column, function: ArrayFunction, result_type: str) -> Column:
     """Apply a function from an array of texts to an array of results. A null text reaches it as an empty one."""
-    return map_texts_with(text, lambda: function, result_type)
+    return map_texts_with(text, lambda: function, result_type, SMALL_SLICE_BYTES)
 
 
-def map_texts_with(text: Column, prepare: Callable[[], ArrayFunction], result_type: str) -> Column:
+def map_texts_with(
+    text: Column, prepare: Callable[[], ArrayFunction], result_type: str, slice_bytes: int = SLICE_BYTES
+) -> Column:
     """Like ``map_texts``, for a function that is costly to set up: each task calls ``prepare`` once to get it."""
 
     @F.arrow_udf(result_type)
@@ -33,18 +40,26 @@ def map_texts_with(text: Column, prepare: Callable[[], ArrayFunction], result_ty
         function = None
         for texts in batches:
             function = function or prepare()
-            for part in slices(texts, pc.binary_length(texts).to_numpy()):
+            for part in slices(texts, pc.binary_length(texts).to_numpy(), slice_bytes):
                 yield function(part)
                 pa.default_memory_pool().release_unused()
+        del function
+        _return_freed_memory()
 
     return mapped(F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit(""))))
 
 
-def slices(values: pa.Array, sizes: np.ndarray) -> Iterator[pa.Array]:
-    """``values`` in consecutive parts whose ``sizes`` add up to at most ``SLICE_BYTES``, or that hold one value."""
+def _return_freed_memory() -> None:
+    """A worker outlives its task, and glibc keeps all that the task freed unless it is asked to give it back."""
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
+def slices(values: pa.Array, sizes: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """``values`` in consecutive parts whose ``sizes`` add up to at most ``limit``, or that hold one value."""
     ends, start = bounds_of(sizes), 0
     while start < len(values):
-        stop = max(start + 1, np.searchsorted(ends, ends[start] + SLICE_BYTES, side="right") - 1)
+        stop = max(start + 1, np.searchsorted(ends, ends[start] + limit, side="right") - 1)
         yield values[start:stop]
         start = stop
 
