@@ -1,19 +1,17 @@
 """Deleting the lines that a document takes over from an earlier one, by aligning the two.
 
-1. Lines are hashed, and each hash is counted over the corpus.
-2. A rare hash pairs each of its documents with the first one that holds it, so pairs are never more than lines.
-3. The common lines of each pair are aligned by patience diff.
-4. If enough of them align, the aligned blocks are deleted from the later document.
-
-A short line that is common, such as "Home", pairs nothing. So that much-copied text is not missed with it, there are
-also hashes of *passages*: a line, with as many of the next lines as make it long enough to be no coincidence. A
-passage pairs its documents however many they are.
+1. Lines and *passages* are hashed, and each hash is counted over the corpus. A passage is a line with as many of its
+   neighbours as make it long enough to be no coincidence.
+2. A passage goes from all documents but its first. Any other line that an earlier document holds is *open*.
+3. A document with open lines is paired with the earlier holders of its rare lines. Its frequent lines, in order, are
+   its *outline*. Outlines are matched once each, however many documents have them, and their first documents pair too.
+4. The common lines of each pair are aligned by patience diff. If enough align, they go from the later document.
 """
 
 from collections import defaultdict
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -39,10 +37,11 @@ def remove_copied_lines(
 ) -> DataFrame:
     """All rows and columns of ``docs``, with the copied lines deleted from each text.
 
-    A line is rare if at most ``rare_documents`` hold it. Aligned lines go if they have ``min_overlap_chars``
-    characters in all. A diff cannot align a passage that was moved or is repeated; ``moved_blocks`` deletes those
-    too, so that no passage survives outside the first document that holds it. ``removed_col`` names a column to add,
-    or replace, with the numbers of the deleted lines, counted from 0.
+    Lines that align with those of an earlier document go if they have ``min_overlap_chars`` characters in all. A line
+    is rare if at most ``rare_documents`` hold it, which decides how the documents to align are found. A diff cannot
+    align a passage that was moved or is repeated; ``moved_blocks`` deletes those too, so that no passage survives
+    outside the first document that holds it. ``removed_col`` names a column to add, or replace, with the numbers of
+    the deleted lines, counted from 0.
 
     Lines end at line feeds and compare without their outer white space. Blank lines are skipped and stay. Null and
     empty texts stay as they are, long texts count in full, and a text that loses all its lines becomes empty.
@@ -50,9 +49,12 @@ def remove_copied_lines(
     text are one document and are edited alike. Other columns pass through, and an empty table stays empty.
     """
     shared = _shared_hashes(docs, min_overlap_chars, id_col, text_col)
-    pairs = _overlapping_pairs(shared, rare_documents, min_overlap_chars)
-    copied = F.explode(_copied_lines(F.col("common"), min_overlap_chars, moved_blocks))
-    deletions = _common_hashes(pairs, shared).select(F.col("later").alias("doc"), copied.alias("line"))
+    outlines = _outlines(shared, rare_documents, min_overlap_chars, moved_blocks)
+    lines = shared.where("is_line")
+    pairs = _rare_pairs(lines, outlines, rare_documents).unionByName(_frequent_pairs(outlines, min_overlap_chars))
+    copied = F.explode(_copied_lines(F.col("common"), min_overlap_chars))
+    deletions = _common_hashes(pairs, lines).select(F.col("later").alias("doc"), copied.alias("line"))
+    deletions = deletions.union(outlines.select("doc", F.explode("moved")))
     deletions = deletions.groupBy("doc").agg(F.sort_array(F.collect_set("line")).alias("removed"))
 
     text = F.col("row")[text_col]
@@ -71,7 +73,7 @@ def _shared_hashes(docs: DataFrame, passage_chars: int, id_col: str, text_col: s
     )
     held = materialize(hashed.dropDuplicates(["doc"])).select("doc", F.size("hashes").alias("size"), "hashes")
     held = held.select("doc", "size", F.inline("hashes"))
-    counts = held.groupBy("hash").agg(F.count("*").alias("holders"), F.min(F.struct("doc", "size")).alias("first"))
+    counts = held.groupBy("hash").agg(F.count("*").alias("holders"), F.min("doc").alias("first"))
     return materialize(join_null_safe(held, counts.where(F.col("holders") > 1), ["hash"]))
 
 
@@ -103,26 +105,79 @@ def _hashes(text: Column, passage_chars: int) -> Column:
     )
 
 
-def _overlapping_pairs(shared: DataFrame, rare_documents: int, passage_chars: int) -> DataFrame:
-    """The pairs of documents to align, as the one with ``fewer`` hashes and the one with ``more``."""
-    telling = (F.col("holders") <= rare_documents) | (F.col("chars") >= passage_chars)
-    ends = [F.struct("size", "doc"), F.struct("first.size", "first.doc")]
-    later = shared.where(telling & (F.col("doc") != F.col("first.doc")))
-    return later.select(F.least(*ends)["doc"].alias("fewer"), F.greatest(*ends)["doc"].alias("more")).distinct()
+def _outlines(shared: DataFrame, rare_documents: int, passage_chars: int, moved_blocks: bool) -> DataFrame:
+    """For each document the lines that go as ``moved``, its ``frequent`` lines, and their hash as its ``outline``."""
+    is_copy = F.col("doc") != F.col("first")
+    in_passage = F.max(is_copy & (F.col("chars") >= passage_chars)).over(Window.partitionBy("doc", "line"))
+    lines = shared.repartition("doc").withColumn("line", F.explode("lines"))
+    lines = lines.withColumn("is_moved", in_passage & F.lit(moved_blocks)).where("is_line")
+    lines = lines.withColumn("is_open", is_copy & ~F.col("is_moved"))
+    frequent = F.when(F.col("holders") > rare_documents, F.struct("line", "hash", "chars", "holders", "is_open"))
+    outlines = lines.groupBy("doc", "size").agg(
+        F.collect_list(F.when(F.col("is_moved"), F.col("line"))).alias("moved"),
+        F.max("is_open").alias("is_open"),
+        F.sort_array(F.collect_list(frequent)).alias("frequent"),
+    )
+    return materialize(outlines.withColumn("outline", F.xxhash64("frequent.hash", "frequent.is_open")))
+
+
+def _rare_pairs(lines: DataFrame, outlines: DataFrame, rare_documents: int) -> DataFrame:
+    """Each document with open lines, as ``later``, and the first holder of each of its rare lines, as ``earlier``."""
+    end = F.struct("doc", "size")
+    rare = lines.where(F.col("holders") <= rare_documents)
+    asking = rare.join(outlines.where("is_open"), "doc", "semi").select("hash", end.alias("later"))
+    firsts = rare.where(F.col("doc") == F.col("first")).select("hash", end.alias("earlier"))
+    return asking.join(firsts, "hash").drop("hash")
+
+
+def _frequent_pairs(outlines: DataFrame, min_overlap_chars: int) -> DataFrame:
+    """Each ``later`` document and, as ``earlier``, the first of each outline that could align an open line of it."""
+    lines = _outline_lines(outlines, min_overlap_chars)
+    held = lines.select(F.col("first").alias("earlier"), "hash", F.col("chars").alias("held_chars"))
+    met = lines.where("is_sought").join(held, "hash").where(F.col("earlier") < F.col("last"))
+    common = met.select("outline", "earlier").distinct().join(lines, "outline").join(held, ["earlier", "hash"])
+    could_align = F.max("is_open") & (F.sum(F.least("chars", "held_chars")) >= min_overlap_chars)
+    matches = common.groupBy("outline", "earlier").agg(could_align.alias("could_align")).where("could_align")
+    later = outlines.where("is_open").select("outline", F.struct("doc", "size").alias("later"))
+    return later.join(matches, "outline").select("later", "earlier")
+
+
+def _outline_lines(outlines: DataFrame, min_overlap_chars: int) -> DataFrame:
+    """The distinct lines of each outline, with its ``first`` and ``last`` document and whether the line ``is_sought``.
+
+    A partner must hold one of the open lines. It must also hold a line other than the commonest few, which are too
+    short to align by themselves. Either set finds all partners, so the one with fewer holders is sought.
+    """
+    end, outline = F.struct("doc", "size"), Window.partitionBy("outline")
+    ends = F.min(end).alias("first"), F.max(end).alias("last")
+    kinds = outlines.where(F.size("frequent") > 0).groupBy("outline").agg(*ends, F.first("frequent").alias("frequent"))
+    lines = kinds.select("outline", "first", "last", F.inline("frequent"))
+    lines = lines.groupBy("outline", "first", "last", "hash", "holders").agg(
+        F.sum("chars").alias("chars"), F.max("is_open").alias("is_open")
+    )
+    with_commoner = F.sum("chars").over(outline.orderBy(F.desc("holders"), "hash"))
+    lines = lines.withColumn("is_telling", with_commoner >= min_overlap_chars)
+    by_open, by_telling = (
+        F.sum(F.col(name).cast("int") * F.col("holders")).over(outline) for name in ("is_open", "is_telling")
+    )
+    is_sought = F.when(by_open < by_telling, F.col("is_open")).otherwise(F.col("is_telling"))
+    return materialize(lines.withColumn("is_sought", is_sought))
 
 
-def _common_hashes(pairs: DataFrame, shared: DataFrame) -> DataFrame:
+def _common_hashes(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     """For each pair its ``later`` document and, as ``common``, where each of the two holds the hashes of both.
 
     The hashes of the shorter document are looked up in the longer, so a huge document is not copied to its partners.
     """
-    asked = shared.select(F.col("doc").alias("fewer"), "hash", "chars", "is_line", F.col("lines").alias("in_fewer"))
-    known = shared.select(F.col("doc").alias("more"), "hash", F.col("lines").alias("in_more"))
+    ends = [F.struct(f"{side}.size", f"{side}.doc") for side in ("earlier", "later")]
+    pairs = pairs.where(F.col("earlier") < F.col("later"))
+    pairs = pairs.select(F.least(*ends)["doc"].alias("fewer"), F.greatest(*ends)["doc"].alias("more")).distinct()
+    asked = lines.select(F.col("doc").alias("fewer"), "hash", "chars", F.col("lines").alias("in_fewer"))
+    known = lines.select(F.col("doc").alias("more"), "hash", F.col("lines").alias("in_more"))
     found = pairs.join(asked, "fewer").join(known, ["more", "hash"])
     fewer_is_later = F.col("fewer") > F.col("more")
     places = F.struct(
         "chars",
-        "is_line",
         F.when(fewer_is_later, F.col("in_more")).otherwise(F.col("in_fewer")).alias("earlier"),
         F.when(fewer_is_later, F.col("in_fewer")).otherwise(F.col("in_more")).alias("later"),
     )
@@ -130,21 +185,17 @@ def _common_hashes(pairs: DataFrame, shared: DataFrame) -> DataFrame:
     return common.select(F.greatest("fewer", "more").alias("later"), "common")
 
 
-def _copied_lines(common: Column, min_overlap_chars: int, moved_blocks: bool) -> Column:
+def _copied_lines(common: Column, min_overlap_chars: int) -> Column:
     """The lines of a pair's later document that its alignment with the earlier one marks as copied."""
 
-    def of_pair(hashes: list[dict]) -> list[int]:
-        lines = [entry for entry in hashes if entry["is_line"]]
+    def of_pair(lines: list[dict]) -> list[int]:
         earlier, later = (
             sorted((number, code) for code, line in enumerate(lines) for number in line[side])
             for side in ("earlier", "later")
         )
         aligned = [later[j] for _, j in align([code for _, code in earlier], [code for _, code in later])]
         overlap = sum(lines[code]["chars"] for _, code in aligned)
-        copied = {number for number, _ in aligned if overlap >= min_overlap_chars}
-        if moved_blocks:
-            copied.update(*(entry["later"] for entry in hashes if entry["chars"] >= min_overlap_chars))
-        return list(copied)
+        return [number for number, _ in aligned if overlap >= min_overlap_chars]
 
     @F.arrow_udf("array<int>")
     def copied_lines(pairs: pa.Array) -> pa.Array:

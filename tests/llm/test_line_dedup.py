@@ -3,6 +3,7 @@
 import random
 from itertools import accumulate, pairwise
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -15,6 +16,7 @@ from tests.llm.corpus import CLASHING, ODD_ROWS, documents, odd_documents, sente
 
 _draw = random.Random(3)
 A, B, C, D, E = (sentence(_draw, 20) for _ in range(5))
+HEADER, FOOTER = "Welcome to a made-up web site", "Thank you for reading this page"
 
 
 def edited(spark, *texts, **options):
@@ -56,11 +58,18 @@ def test_an_aligned_block_goes_with_its_short_lines_and_only_from_the_later_docu
     assert edited(spark, earlier, later) == [earlier, [C, "", "Yes."]]
 
 
-def test_scattered_short_lines_go_only_if_they_are_rare_and_add_up(spark):
+def test_scattered_short_lines_go_only_if_they_add_up_whether_rare_or_not(spark):
     short = ["First made-up step of a list", "Second made-up step of a list"]
     texts = [short[0], A, short[1]], [short[0], B, short[1]], [short[0], C]
     assert edited(spark, *texts) == [texts[0], [B], texts[2]]
-    assert edited(spark, *texts, rare_documents=1) == list(texts)
+    assert edited(spark, *texts, rare_documents=1) == [texts[0], [B], texts[2]]
+
+
+@pytest.mark.parametrize("holders", [20, 21, 300])
+def test_a_header_and_footer_go_however_many_documents_hold_them(spark, holders):
+    pages = [[HEADER, f"Page {number}", FOOTER] for number in range(holders - 1)]
+    texts = [[HEADER, A], [B, FOOTER], *pages]
+    assert edited(spark, *texts) == [*texts[:3], *(page[1:2] for page in pages[1:])]
 
 
 def test_moved_and_repeated_blocks_go_unless_only_the_diff_is_wanted(spark):
