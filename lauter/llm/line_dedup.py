@@ -6,6 +6,8 @@
 3. A document with open lines is paired with the earlier holders of its rare lines. Its frequent lines, in order, are
    its *outline*. Outlines are matched once each, however many documents have them, and their first documents pair too.
 4. The common lines of each pair are aligned by patience diff. If enough align, they go from the later document.
+
+The result is that of aligning every document with every earlier one: only pairs that can add nothing are left out.
 """
 
 from collections import defaultdict
@@ -86,13 +88,15 @@ def _hashes(text: Column, passage_chars: int) -> Column:
         numbers = [number for number, line in enumerate(stripped) if line]
         lines = [stripped[number] for number in numbers]
         covered = defaultdict(set)
-        for start, line in enumerate(lines):
-            covered[line, len(line), True].add(numbers[start])
-            stop, chars = start + 1, len(line)
-            while chars < passage_chars and stop < len(lines):
-                stop, chars = stop + 1, chars + len(lines[stop])
-            if len(line) < passage_chars <= chars:
-                covered["\n".join(lines[start:stop]), chars, False].update(numbers[start:stop])
+        for place, line in enumerate(lines):
+            covered[line, len(line), True].add(numbers[place])
+            for step in (1, -1) if len(line) < passage_chars else ():
+                reach, chars = place, len(line)
+                while chars < passage_chars and 0 <= reach + step < len(lines):
+                    reach, chars = reach + step, chars + len(lines[reach + step])
+                if chars >= passage_chars:
+                    run = slice(min(place, reach), max(place, reach) + 1)
+                    covered["\n".join(lines[run]), chars, False].update(numbers[run])
         return [
             (xxh3_64_intdigest(content.encode()) - 2**63, chars, is_line, list(places))
             for (content, chars, is_line), places in covered.items()
@@ -116,18 +120,29 @@ def _outlines(shared: DataFrame, rare_documents: int, passage_chars: int, moved_
     outlines = lines.groupBy("doc", "size").agg(
         F.collect_list(F.when(F.col("is_moved"), F.col("line"))).alias("moved"),
         F.max("is_open").alias("is_open"),
+        F.max(frequent.isNull()).alias("has_rare"),
         F.sort_array(F.collect_list(frequent)).alias("frequent"),
     )
     return materialize(outlines.withColumn("outline", F.xxhash64("frequent.hash", "frequent.is_open")))
 
 
 def _rare_pairs(lines: DataFrame, outlines: DataFrame, rare_documents: int) -> DataFrame:
-    """Each document with open lines, as ``later``, and the first holder of each of its rare lines, as ``earlier``."""
+    """Each document with open lines, as ``later``, and every ``earlier`` holder of one of its rare lines.
+
+    Rare lines can draw an alignment away from the frequent ones, so such a holder cannot stand for the others of its
+    outline. The next of them is paired as well.
+    """
     end = F.struct("doc", "size")
     rare = lines.where(F.col("holders") <= rare_documents)
     asking = rare.join(outlines.where("is_open"), "doc", "semi").select("hash", end.alias("later"))
-    firsts = rare.where(F.col("doc") == F.col("first")).select("hash", end.alias("earlier"))
-    return asking.join(firsts, "hash").drop("hash")
+    pairs = asking.join(rare.select("hash", end.alias("holder")), "hash").where(F.col("holder") < F.col("later"))
+
+    # Of an outline's documents without rare lines, the first stands for all.
+    alike = outlines.where(F.size("frequent") > 0).groupBy("outline", F.when(F.col("has_rare"), F.col("doc")))
+    following = F.lead("holder").over(Window.partitionBy("outline").orderBy("holder"))
+    successors = alike.agg(F.min(end).alias("holder")).select("holder", following.alias("next"))
+    pairs = pairs.select("later", "holder").distinct().join(successors, "holder", "left")
+    return pairs.select("later", F.explode(F.array("holder", "next")).alias("earlier"))
 
 
 def _frequent_pairs(outlines: DataFrame, min_overlap_chars: int) -> DataFrame:

@@ -1,6 +1,7 @@
 """Patience diff, and what line dedup deletes and spares."""
 
 import random
+from collections import defaultdict
 from itertools import accumulate, pairwise
 
 import pytest
@@ -40,6 +41,30 @@ def assert_whole_and_sparing(texts, removed):
         seen_runs |= runs
 
 
+def removed_by_all_pairs(texts, moved_blocks=True):
+    """The numbers of the lines that each text loses when it is compared with every earlier one."""
+    docs = [[(n, line.strip()) for n, line in enumerate(text.split("\n")) if line.strip()] for text in texts]
+    holders, seen_runs = defaultdict(set), set()
+    for index, doc in enumerate(docs):
+        own, gone, runs = {line for _, line in doc}, set(), set()
+        for other in set().union(*(holders[line] for line in own)):
+            earlier = [line for _, line in docs[other] if line in own]
+            later = [(number, line) for number, line in doc if other in holders[line]]
+            aligned = dict(later[j] for _, j in align(earlier, [line for _, line in later]))
+            if sum(map(len, aligned.values())) >= MIN_OVERLAP_CHARS:
+                gone.update(aligned)
+        for lines in (part for start in range(len(doc)) for part in (doc[start:], doc[start::-1])):
+            sizes = enumerate(accumulate(len(line) for _, line in lines), 1)
+            run = dict(sorted(lines[: next((stop for stop, chars in sizes if chars >= MIN_OVERLAP_CHARS), 0)]))
+            runs.add(content := tuple(run.values()))
+            if moved_blocks and content in seen_runs:
+                gone.update(run)
+        seen_runs |= runs
+        for line in own:
+            holders[line].add(index)
+        yield sorted(gone)
+
+
 @given(*[st.lists(st.integers(0, 8), max_size=25)] * 2)
 def test_an_alignment_is_ordered_and_cannot_be_extended(a, b):
     matches = align(a, b)
@@ -72,6 +97,31 @@ def test_a_header_and_footer_go_however_many_documents_hold_them(spark, holders)
     assert edited(spark, *texts) == [*texts[:3], *(page[1:2] for page in pages[1:])]
 
 
+def test_a_document_is_aligned_with_holders_other_than_the_first(spark):
+    texts = [HEADER, A], [B, FOOTER], [HEADER, C, FOOTER], [HEADER, D, FOOTER]
+    assert edited(spark, *texts) == [*texts[:3], [D]]
+
+
+def test_a_moved_block_goes_with_its_short_last_line(spark):
+    assert edited(spark, [A], [A, "}", B, C, D], [B, C, D, E, A, "}"])[2] == [E]
+
+
+def test_a_holder_whose_rare_lines_cross_the_frequent_ones_hides_no_other_holder(spark):
+    texts = [A, B, C, HEADER, "One", FOOTER], [HEADER, "Two", FOOTER], [HEADER, "Three", FOOTER, A, B, C]
+    assert edited(spark, *texts, rare_documents=2)[2] == ["Three"]
+
+
+@pytest.mark.parametrize(("rare_documents", "moved_blocks"), [(1, True), (6, True), (6, False), (1000, True)])
+def test_the_result_is_that_of_aligning_all_pairs(spark, rare_documents, moved_blocks):
+    draw = random.Random(5)
+    stock = [sentence(draw, draw.choice([1, 2, 4, 12])) for _ in range(80)]
+    weights = [1 / rank for rank in range(1, 81)]
+    texts = ["\n".join(draw.choices(stock, weights, k=draw.randrange(10))) for _ in range(150)]
+    docs = documents(spark, texts)
+    result = remove_copied_lines(docs, rare_documents, moved_blocks=moved_blocks, removed_col="gone")
+    assert [list(numbers) for *_, numbers in rows(result)] == list(removed_by_all_pairs(texts, moved_blocks))
+
+
 def test_moved_and_repeated_blocks_go_unless_only_the_diff_is_wanted(spark):
     earlier, later = [A, B, C], [C, D, A, B, E, B]
     assert edited(spark, earlier, later)[1] == [D, E]
