@@ -1,8 +1,9 @@
 """Finding the licences that documents state, by the Dice coefficient over word bigrams. Built-in functions only.
 
-A licence may be a whole document, a paragraph or a single line, so each of these *spans* is compared with the
-templates. Sets of sizes n <= m have a Dice coefficient of at most 2n / (n + m), so a span need meet only the templates
-of about its own size: the two are joined on a band of sizes. Texts are not shuffled, only the matches.
+A licence may be a line, a sentence or any run of sentences, such as some paragraphs or a whole document, so each of
+these *spans* is compared with the templates. Sets of sizes n <= m have a Dice coefficient of at most 2n / (n + m), so a
+span need meet only the templates of about its own size: the two are joined on a band of sizes. Only the documents that
+hold enough of some template's bigrams are cut into spans. Texts are shuffled only if these are too many to broadcast.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,12 +13,16 @@ from lauter.functions.columns import let, quoted
 from lauter.llm.licence_templates import TEMPLATES
 from lauter.llm.tables import document_key
 from lauter.operators.joins import broadcast_if_small
+from lauter.sources.files import work_folder
 
 MIN_DICE = 0.8
 
 # The holder and year differ from one copy of a licence to the next, so a copyright statement is left out.
 _COPYRIGHT = r"(?m)^[^\p{L}\p{N}\n©]*+(?:copyright|©) *+(?:\(c\)|©|\d{4}).*?(?=all rights reserved|licen[cs]ed |$)"
 
+# In a normalised text, a sentence ends at its closing mark or with its paragraph.
+_SENTENCE_END = r"(?:[.!?]|\n *\n)[.!?\n ]*"
+
 # Each band of sizes starts this many times higher than the one before.
 _BAND_RATIO = 1.1
 
@@ -46,8 +51,11 @@ def scan_licences(
         raise ValueError("min_dice must be above 0 and at most 1")
     if templates is None:
         templates = default_templates(docs.sparkSession)
-    texts = docs.select(document_key(id_col, text_col).alias("doc"), normalised(quoted(text_col)).alias("text"))
-    spans = _with_bigrams(texts.select("doc", F.posexplode(_spans(F.col("text"))).alias("span", "text")))
+    templates = _with_bigrams(templates.select("licence", normalised(F.col("text")).alias("text")).dropna())
+    texts = docs.select(document_key(id_col, text_col).alias("doc"), quoted(text_col).alias("text"))
+    promising = texts.join(_promising(texts, templates, min_dice), "doc")
+    all_spans = let(normalised(F.col("text")), lambda text: _spans(text, F.col("known"), F.col("largest"), min_dice))
+    spans = promising.select("doc", F.posexplode(all_spans).alias("span", "bigrams"))
 
     size, template_size = F.size("bigrams"), F.size("template")
     within_bounds = 2 * F.least(size, template_size) / (size + template_size) >= min_dice
@@ -68,35 +76,99 @@ def scan_licences(
 
 
 def normalised(text: Column) -> Column:
-    """Lower-case words and line feeds, without copyright statements, punctuation, comment marks or British spelling."""
-    plain = F.regexp_replace(F.lower(text), _COPYRIGHT, "")
-    return F.regexp_replace(F.replace(plain, F.lit("licence"), F.lit("license")), r"[^\p{L}\p{N}\n ]+", " ")
+    """Lower-case words, line feeds and sentence ends, without copyright statements, other marks or British spelling."""
+    plain = F.replace(F.regexp_replace(F.lower(text), _COPYRIGHT, ""), F.lit("licence"), F.lit("license"))
+    return F.regexp_replace(plain, r"[^\p{L}\p{N}\n ](?:(?<![.!?])|(?=[\p{L}\p{N}]))", " ")
 
 
-def _spans(text: Column) -> Column:
-    """A normalised text, its paragraphs and its lines, each once."""
-    return F.array_distinct(F.concat(F.array(text), F.split(text, r"\n *\n"), F.split(text, "\n")))
+def _promising(texts: DataFrame, templates: DataFrame, min_dice: float) -> DataFrame:
+    """Each ``doc`` that holds enough bigrams of some templates, those ``known`` bigrams, and the ``largest`` size."""
+    wordings = templates.select("bigrams").distinct()
+    index = wordings.select(
+        F.struct(F.xxhash64("bigrams").alias("hash"), F.size("bigrams").alias("size")).alias("template"),
+        F.explode("bigrams").alias("bigram"),
+    )
+    held = texts.select("doc", F.explode(_bigrams(normalised(F.col("text")))).alias("bigram"))
+    common = held.join(broadcast_if_small(index), "bigram").repartition("doc").groupBy("doc", "template")
+    common = common.agg(F.collect_set("bigram").alias("known"))
+    enough = common.where(_could_match(F.size("known"), F.col("template.size"), min_dice))
+    known = F.array_distinct(F.flatten(F.collect_list("known"))).alias("known")
+    promising = enough.groupBy("doc").agg(known, F.max("template.size").alias("largest"))
+    folder = work_folder(texts.sparkSession, "licences")
+    promising.write.parquet(folder)
+    return broadcast_if_small(texts.sparkSession.read.parquet(folder), items=1 + F.size("known") / 12)
 
 
-def _with_bigrams(texts: DataFrame) -> DataFrame:
-    """Replace ``text`` by the distinct hashes of its word ``bigrams``, and drop the rows that have none."""
+def _could_match(common: Column, size: Column, min_dice: float) -> Column:
+    """Whether a set of this ``size`` can reach ``min_dice`` with one that has at most ``common`` of its bigrams."""
+    return F.try_divide(2 * common, common + size) >= min_dice
+
+
+def _spans(text: Column, known: Column, largest: Column, min_dice: float) -> Column:
+    """The bigrams of a normalised text's lines, of the sentences within each line, and of its runs of sentences."""
+    lines = F.array_distinct(F.concat(F.split(text, "\n"), F.split(text, r"[.!?\n]")))
+    spans = F.concat(F.transform(lines, _bigrams), _runs(text, known, largest, min_dice))
+    return F.filter(spans, lambda bigrams: F.size(bigrams) > 0)
+
+
+def _runs(text: Column, known: Column, largest: Column, min_dice: float) -> Column:
+    """The bigrams of each run of sentences that has enough ``known`` ones to match a template.
+
+    One pass extends the runs that end at the sentence before, until they outgrow the ``largest`` template. Each of
+    them holds the next, so two of one size are equal. Keeping one of those bounds the work on repetitive texts.
+    """
+
+    def still_growing(runs: Column) -> Column:
+        distinct = F.filter(runs, lambda run, place: (place == 0) | (F.size(run) != F.size(F.get(runs, place - 1))))
+        return F.filter(distinct, lambda run: _could_match(largest, F.size(run), min_dice))
+
+    def step(state: Column, words: Column) -> Column:
+        def is_new_find(run: Column) -> Column:
+            is_close = _could_match(F.size(F.array_intersect(run, known)), F.size(run), min_dice)
+            return F.when(is_close, ~F.array_contains(state["found"], run))
 
-    def of_words(words: Column) -> Column:
-        followers = F.slice(words, 2, F.size(words))
-        return F.array_distinct(F.transform(followers, lambda word, place: F.xxhash64(words[place], word)))
+        def next_state(runs: Column) -> Column:
+            found = F.concat(state["found"], F.filter(runs, is_new_find))
+            return F.struct(F.slice(words, -1, 1).alias("last_word"), runs.alias("growing"), found.alias("found"))
 
-    words = F.array_remove(F.split(F.replace("text", F.lit("\n"), F.lit(" ")), " "), "")
+        added = let(F.concat(state["last_word"], words), _of_words)
+        longer = let(added, lambda bigrams: F.transform(state["growing"], lambda run: F.array_union(run, bigrams)))
+        return let(let(F.concat(longer, F.array(_of_words(words))), still_growing), next_state)
+
+    sentences = F.filter(F.transform(F.split(text, _SENTENCE_END), _words), lambda words: F.size(words) > 0)
+    none = F.array().cast("array<array<bigint>>")
+    start = F.struct(F.array().cast("array<string>").alias("last_word"), none.alias("growing"), none.alias("found"))
+    return F.aggregate(sentences, start, step, lambda state: state["found"])
+
+
+def _words(text: Column) -> Column:
+    for mark in "\n.!?":
+        text = F.replace(text, F.lit(mark), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
+
+
+def _of_words(words: Column) -> Column:
+    followers = F.slice(words, 2, F.size(words))
+    return F.array_distinct(F.transform(followers, lambda word, place: F.xxhash64(words[place], word)))
+
+
+def _bigrams(text: Column) -> Column:
+    """The distinct hashes of a normalised text's word bigrams."""
+    return let(_words(text), _of_words)
+
+
+def _with_bigrams(texts: DataFrame) -> DataFrame:
+    """Replace ``text`` by its ``bigrams``, and drop the rows that have none."""
     # Filtering inside a generator keeps later conditions from being pushed down, where they would hash again.
-    unless_empty = F.explode(F.filter(F.array(let(words, of_words)), lambda bigrams: F.size(bigrams) > 0))
+    unless_empty = F.explode(F.filter(F.array(_bigrams(F.col("text"))), lambda bigrams: F.size(bigrams) > 0))
     return texts.withColumn("bigrams", unless_empty).drop("text")
 
 
 def _by_band(templates: DataFrame, min_dice: float) -> DataFrame:
     """Each ``template`` once for every ``band`` of sizes that could match it."""
-    hashed = _with_bigrams(templates.select("licence", normalised(F.col("text")).alias("text")).dropna())
     size, ratio = F.size("bigrams"), min_dice / (2 - min_dice)
     bands = F.sequence(_band(F.greatest(F.floor(size * ratio), F.lit(1))), _band(F.ceil(size / ratio)))
-    banded = hashed.select("licence", F.col("bigrams").alias("template"), F.explode(bands).alias("band"))
+    banded = templates.select("licence", F.col("bigrams").alias("template"), F.explode(bands).alias("band"))
     return broadcast_if_small(banded, items=1 + F.size("template") / 12)
 
 

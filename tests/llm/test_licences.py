@@ -13,15 +13,33 @@ from lauter.llm.tables import read_table
 from tests.helpers import assert_same_rows, final_plan, frame, in_order, rows
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents, prose
 
+SENTENCE_END = r"[.!?](?![^\W_])"
+
 
 def bigrams(text):
     return set(pairwise(re.findall(r"[^\W_]+", text.lower())))
 
 
+def sentence_runs(text, most_bigrams):
+    """The bigrams of every run of sentences that has at most ``most_bigrams``."""
+    sentences = [re.findall(r"[^\W_]+", part) for part in re.split(rf"{SENTENCE_END}|\n\n", text.lower())]
+    for start in range(len(sentences)):
+        run, words = set(), []
+        for sentence in sentences[start:]:
+            words = words[-1:] + sentence
+            run = run.union(pairwise(words))
+            if len(run) > most_bigrams:
+                break
+            yield run
+
+
 def expected_scan(id_and_text, templates, min_dice):
     known = [(licence, bigrams(text)) for licence, text in templates]
+    all_known, most_bigrams = set().union(*(b for _, b in known)), 2 * max(len(b) for _, b in known) / min_dice
     for doc_id, text in id_and_text:
-        spans = filter(None, map(bigrams, {text, *text.split("\n\n"), *text.split("\n")}))
+        parts = {text, *text.split("\n\n"), *text.split("\n"), *re.split(rf"{SENTENCE_END}|\n", text)}
+        runs = (run for run in sentence_runs(text, most_bigrams) if 2 * len(run & all_known) >= min_dice * len(run))
+        spans = [span for span in (*map(bigrams, parts), *runs) if span & all_known]
         best = [min((-2 * len(a & b) / (len(a) + len(b)), name) for name, b in known) for a in spans]
         if found := [match for match in best if -match[0] >= min_dice]:
             yield doc_id, min(found)[1], -min(found)[0], sorted({name for _, name in found})
@@ -62,6 +80,22 @@ def test_licences_are_recognised_through_comment_marks_line_breaks_and_copyright
     assert rows(scan_licences(documents(spark, cases)), "doc_id", "licences") == list(enumerate(cases.values()))
 
 
+def test_licences_are_found_across_paragraphs_and_within_lines(spark):
+    longest = dict(sorted(TEMPLATES, key=lambda template: len(template[1])))
+    body = prose(random.Random(3), 40)
+    header = "\n".join(f"# {line}" for line in longest["BSD-2-Clause"].split("\n"))
+    cases = {
+        f"{longest['BSD-2-Clause']}\n\n{body}": ["BSD-2-Clause"],
+        f"{body}\n{header}\n{body}": ["BSD-2-Clause"],
+        f"{body}\n\n{longest['BSD-3-Clause']}\n\n{body}": ["BSD-3-Clause"],
+        f"Acme Ltd. All rights reserved.\n{body}": ["LicenseRef-All-Rights-Reserved"],
+        f"A title of some words\nLicensed under CC BY-SA 4.0. {body}": ["CC-BY-SA-4.0"],
+        f"{'Say it again. ' * 5000}Released under the\nMIT License. {body}": ["MIT"],
+    }
+    found = rows(scan_licences(documents(spark, cases)), "doc_id", "licences", "dice")
+    assert found == [(doc_id, licences, 1.0) for doc_id, licences in enumerate(cases.values())]
+
+
 def test_the_query_runs_no_python_and_finds_what_all_comparisons_find(spark, sample_dir):
     found = queries.licence_scan(spark, sample_dir)
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop|ExistingRDD", final_plan(found))
