@@ -2,13 +2,13 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lauter.functions.json import is_object, on_one_line
 from lauter.sources.tables import refuse_own_input
 
-# A document that spans several lines has a file of its own, of at most this size by default.
+# By default, a larger file is read in one piece only if its lines show that it may be a single document.
 MAX_DOCUMENT_BYTES = 16 << 20
 
 
@@ -32,14 +32,41 @@ class JsonFolder:
 def read_documents(spark: SparkSession, folder: str, max_document_bytes: int = MAX_DOCUMENT_BYTES) -> DataFrame:
     """Every document, unparsed, as ``payload``, from a folder that someone else laid out, subfolders included.
 
-    A file that is one JSON object spread over several lines is one document. Any other file has a document on each
-    line, and one of over ``max_document_bytes`` is read by many tasks. Names play no part, except that Spark skips
-    those that start with a dot or an underscore.
+    A file that is one JSON object spread over several lines is one document, whatever its size, and must fit in a
+    task's memory. Any other file has a document on each line. Files of over ``max_document_bytes`` are scanned at once
+    to tell which they are, so that many tasks can read those of JSON Lines. Names play no part, except that Spark
+    skips those that start with a dot or an underscore.
     """
     text, is_small = F.col("value"), F.col("_metadata.file_size") <= max_document_bytes
-    large = spark.read.text(folder, recursiveFileLookup=True).where(~is_small)
-    small = spark.read.text(folder, wholetext=True, recursiveFileLookup=True).where(is_small & (text != ""))
-    small = small.withColumn("value", F.regexp_replace(text, r"\A\uFEFF|\r?\n\z", ""))
+    lines = spark.read.text(folder, recursiveFileLookup=True)
+    is_whole = is_small | F.col("_metadata.file_path").isin(_possible_documents(lines.where(~is_small)))
+    whole = spark.read.text(folder, wholetext=True, recursiveFileLookup=True).where(is_whole & (text != ""))
+    whole = whole.withColumn("value", F.regexp_replace(text, r"\A\uFEFF|\r?\n\z", ""))
     spans_lines = F.btrim(text, F.lit(" \t\r\n")).contains("\n") & is_object(text)
     documents = F.explode(F.when(spans_lines, F.array(text)).otherwise(F.split(text, r"\r?\n")))
-    return small.select(documents).union(large.select(text)).toDF("payload")
+    return whole.select(documents).union(lines.where(~is_whole).select(text)).toDF("payload")
+
+
+def _possible_documents(lines: DataFrame) -> list[str]:
+    """The paths of the files that may be one object: their first line opens one and leaves it unfinished.
+
+    So does a broken first record of JSON Lines. But within one object, a line that opens another can only follow a
+    colon, a comma or an opening bracket, and the records after a broken one do not.
+    """
+    line = F.col("line")
+    lines = lines.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("number"),
+        F.btrim("value", F.lit(" \t")).alias("line"),
+    ).where(line != "")
+    firsts = lines.groupBy("path").agg(F.min_by(line, F.struct("block", "number")).alias("line"))
+    unfinished = {row.path for row in firsts.where(line.startswith("{") & ~is_object(line)).select("path").collect()}
+    if not unfinished:
+        return []
+    edges = lines.where(F.col("path").isin(unfinished)).select(
+        "path", "block", "number", line.startswith("{").alias("opens"), F.right(line, F.lit(1)).alias("end")
+    )
+    before = F.lag("end").over(Window.partitionBy("path", "block").orderBy("number"))
+    records = edges.withColumn("is_record", F.col("opens") & ~before.isin(":", ",", "[")).where("is_record")
+    return sorted(unfinished - {row.path for row in records.select("path").distinct().collect()})

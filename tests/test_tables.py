@@ -127,3 +127,16 @@ def test_a_large_file_of_documents_is_read_line_by_line(spark, tmp_path):
     (tmp_path / "small").write_text('{\n"id": 3}')
     documents = read_documents(spark, str(tmp_path), max_document_bytes=10)
     assert rows(documents) == [('{\n"id": 3}',), ('{"id": 1}',), ('{"id": 2}',)]
+
+
+@pytest.mark.parametrize("split_bytes", ["16", "1m"])
+def test_the_size_of_a_file_does_not_change_its_documents(spark, configure, tmp_path, split_bytes):
+    # The broken documents are made up for the test.
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes})
+    spread = '\n{\r\n  "id": 1,\n  "taps": [\n    {"id": 2},\n\n    {"id": 3}\n  ]\n}'
+    (tmp_path / "one object").write_text(f"\ufeff{spread}\n")
+    (tmp_path / "cut first").write_text('{"id":\n{"id": 4}\n{"id": 5}\n')
+    (tmp_path / "never closed").write_text('{\n"id": 6,\n"name":\n')
+    expected = sorted([spread, '{"id":', '{"id": 4}', '{"id": 5}', "{", '"id": 6,', '"name":'])
+    for limit in (10, 1000):
+        assert sorted(payload for (payload,) in rows(read_documents(spark, str(tmp_path), limit))) == expected
