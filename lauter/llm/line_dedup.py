@@ -4,8 +4,10 @@
    neighbours as make it long enough to be no coincidence.
 2. A passage goes from all documents but its first. Any other line that an earlier document holds is *open*.
 3. A document with open lines is paired with the earlier holders of its rare lines. Its frequent lines, in order, are
-   its *outline*. Outlines are matched once each, however many documents have them, and their first documents pair too.
+   its *outline*, and two of them, in order, are a *couple*. It is also paired with the first document of its outline
+   or, if it is that one, with the first holder of each couple that has an open line.
 4. The common lines of each pair are aligned by patience diff. If enough align, they go from the later document.
+5. Only for the frequent lines that are still open are all earlier outlines searched, and aligned in the same way.
 
 The result is that of aligning every document with every earlier one: only pairs that can add nothing are left out.
 """
@@ -21,12 +23,15 @@ from lauter.functions.columns import let, quoted
 from lauter.llm.batches import map_texts
 from lauter.llm.patience import align
 from lauter.llm.tables import boxed, document_key
-from lauter.operators.joins import join_null_safe
+from lauter.operators.joins import join_null_safe, union_all
 from lauter.sources.files import materialize
 
 RARE_DOCUMENTS = 20
 MIN_OVERLAP_CHARS = 50
 
+# An outline of more lines is *long*: it has too many couples to list, and is searched by its single lines instead.
+_COUPLED_LINES = 16
+
 
 def remove_copied_lines(
     docs: DataFrame,
@@ -53,10 +58,16 @@ def remove_copied_lines(
     shared = _shared_hashes(docs, min_overlap_chars, id_col, text_col)
     outlines = _outlines(shared, rare_documents, min_overlap_chars, moved_blocks)
     lines = shared.where("is_line")
-    pairs = _rare_pairs(lines, outlines, rare_documents).unionByName(_frequent_pairs(outlines, min_overlap_chars))
-    copied = F.explode(_copied_lines(F.col("common"), min_overlap_chars))
-    deletions = _common_hashes(pairs, lines).select(F.col("later").alias("doc"), copied.alias("line"))
-    deletions = deletions.union(outlines.select("doc", F.explode("moved")))
+    firsts = _first_of_outlines(outlines)
+    couples = materialize(_couples(firsts, min_overlap_chars))
+    pairs = _rare_pairs(lines, outlines, rare_documents).unionByName(_likely_pairs(outlines, firsts, couples))
+    settled = materialize(_aligned_lines(pairs, lines, min_overlap_chars))
+    pairs = _remaining_pairs(_still_open(outlines, settled), firsts, couples, min_overlap_chars)
+    deletions = union_all(
+        settled,
+        _aligned_lines(pairs, lines, min_overlap_chars),
+        outlines.select("doc", F.explode("moved").alias("line")),
+    )
     deletions = deletions.groupBy("doc").agg(F.sort_array(F.collect_set("line")).alias("removed"))
 
     text = F.col("row")[text_col]
@@ -110,7 +121,11 @@ def _hashes(text: Column, passage_chars: int) -> Column:
 
 
 def _outlines(shared: DataFrame, rare_documents: int, passage_chars: int, moved_blocks: bool) -> DataFrame:
-    """For each document the lines that go as ``moved``, its ``frequent`` lines, and their hash as its ``outline``."""
+    """For each document the lines that go as ``moved``, its ``frequent`` lines, and their hash as its ``outline``.
+
+    The hash is null if those lines can align no open line of any document: they are too short in all, or each is a
+    passage that goes anyway.
+    """
     is_copy = F.col("doc") != F.col("first")
     in_passage = F.max(is_copy & (F.col("chars") >= passage_chars)).over(Window.partitionBy("doc", "line"))
     lines = shared.repartition("doc").withColumn("line", F.explode("lines"))
@@ -123,7 +138,20 @@ def _outlines(shared: DataFrame, rare_documents: int, passage_chars: int, moved_
         F.max(frequent.isNull()).alias("has_rare"),
         F.sort_array(F.collect_list(frequent)).alias("frequent"),
     )
-    return materialize(outlines.withColumn("outline", F.xxhash64("frequent.hash", "frequent.is_open")))
+    can_align = _total(F.col("frequent.chars")) >= passage_chars
+    can_be_open = F.exists("frequent.chars", lambda chars: (chars < passage_chars) | F.lit(not moved_blocks))
+    return materialize(outlines.withColumn("outline", F.when(can_align & can_be_open, F.xxhash64("frequent.hash"))))
+
+
+def _total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0).cast("bigint"), lambda total, number: total + number)
+
+
+def _first_of_outlines(outlines: DataFrame) -> DataFrame:
+    """For each ``outline`` its first document as ``holder``, with that one's ``frequent`` lines."""
+    first = F.min_by(F.struct(F.struct("doc", "size").alias("holder"), "frequent"), "doc")
+    firsts = outlines.where(F.col("outline").isNotNull()).groupBy("outline").agg(first.alias("first"))
+    return materialize(firsts.select("outline", "first.*"))
 
 
 def _rare_pairs(lines: DataFrame, outlines: DataFrame, rare_documents: int) -> DataFrame:
@@ -138,36 +166,90 @@ def _rare_pairs(lines: DataFrame, outlines: DataFrame, rare_documents: int) -> D
     pairs = asking.join(rare.select("hash", end.alias("holder")), "hash").where(F.col("holder") < F.col("later"))
 
     # Of an outline's documents without rare lines, the first stands for all.
-    alike = outlines.where(F.size("frequent") > 0).groupBy("outline", F.when(F.col("has_rare"), F.col("doc")))
+    alike = outlines.where(F.col("outline").isNotNull()).groupBy("outline", F.when(F.col("has_rare"), F.col("doc")))
     following = F.lead("holder").over(Window.partitionBy("outline").orderBy("holder"))
     successors = alike.agg(F.min(end).alias("holder")).select("holder", following.alias("next"))
     pairs = pairs.select("later", "holder").distinct().join(successors, "holder", "left")
     return pairs.select("later", F.explode(F.array("holder", "next")).alias("earlier"))
 
 
-def _frequent_pairs(outlines: DataFrame, min_overlap_chars: int) -> DataFrame:
-    """Each ``later`` document and, as ``earlier``, the first of each outline that could align an open line of it."""
-    lines = _outline_lines(outlines, min_overlap_chars)
-    held = lines.select(F.col("first").alias("earlier"), "hash", F.col("chars").alias("held_chars"))
-    met = lines.where("is_sought").join(held, "hash").where(F.col("earlier") < F.col("last"))
-    common = met.select("outline", "earlier").distinct().join(lines, "outline").join(held, ["earlier", "hash"])
-    could_align = F.max("is_open") & (F.sum(F.least("chars", "held_chars")) >= min_overlap_chars)
-    matches = common.groupBy("outline", "earlier").agg(could_align.alias("could_align")).where("could_align")
-    later = outlines.where("is_open").select("outline", F.struct("doc", "size").alias("later"))
-    return later.join(matches, "outline").select("later", "earlier")
+def _couples(outlines: DataFrame, min_overlap_chars: int) -> DataFrame:
+    """For each ``holder`` of ``frequent`` lines a hash, ``couple``, of ``one`` of them, an ``other`` and their order.
+
+    A short line is coupled with every other, but in a long outline only with its neighbours. A line that is long
+    enough to align alone is coupled with itself.
+    """
+    frequent = F.col("frequent")
+
+    def with_others(one: Column, place: Column) -> Column:
+        near = F.when(_is_long(), F.slice(frequent, F.greatest(place, F.lit(1)), 3)).otherwise(frequent)
+        others = F.filter(near, lambda other: other["line"] != one["line"])
+        others = F.when(one["chars"] < min_overlap_chars, others).otherwise(F.array(one))
+        return F.struct(one.alias("one"), others.alias("others"))
+
+    couples = outlines.select("holder", F.inline(F.transform(frequent, with_others)))
+    couples = couples.select("holder", "one", F.explode("others").alias("other"))
+    return couples.withColumn("couple", F.xxhash64("one.hash", "other.hash", F.col("one.line") < F.col("other.line")))
+
+
+def _is_long() -> Column:
+    return F.size("frequent") > _COUPLED_LINES
+
 
+def _with_open_outline(outlines: DataFrame) -> DataFrame:
+    return outlines.where(F.col("outline").isNotNull() & F.array_contains("frequent.is_open", True))
 
-def _outline_lines(outlines: DataFrame, min_overlap_chars: int) -> DataFrame:
-    """The distinct lines of each outline, with its ``first`` and ``last`` document and whether the line ``is_sought``.
+
+def _likely_pairs(outlines: DataFrame, firsts: DataFrame, couples: DataFrame) -> DataFrame:
+    """The pairs that settle most frequent lines. A document's own lines bound their number, whoever else holds them."""
+    asking = _with_open_outline(outlines).select("outline", F.struct("doc", "size").alias("later"))
+    by_outline = join_null_safe(asking, firsts.select("outline", F.col("holder").alias("earlier")), ["outline"])
+    asking = couples.where("one.is_open").select("couple", F.col("holder").alias("later"))
+    by_couple = join_null_safe(asking, couples.groupBy("couple").agg(F.min("holder").alias("earlier")), ["couple"])
+    return by_outline.drop("outline").unionByName(by_couple.drop("couple"))
+
+
+def _still_open(outlines: DataFrame, settled: DataFrame) -> DataFrame:
+    """Each ``holder`` of open ``frequent`` lines other than the ``settled`` ones, which no longer count as open."""
+    lines = _with_open_outline(outlines).select("doc", "size", F.inline("frequent"))
+    lines = lines.join(settled.withColumn("is_settled", F.lit(True)), ["doc", "line"], "left")
+    lines = lines.withColumn("is_open", F.col("is_open") & F.col("is_settled").isNull())
+    frequent = F.sort_array(F.collect_list(F.struct("line", "hash", "chars", "holders", "is_open")))
+    holders = lines.groupBy(F.struct("doc", "size").alias("holder")).agg(frequent.alias("frequent"))
+    return materialize(holders.where(F.array_contains("frequent.is_open", True)))
+
+
+def _remaining_pairs(asking: DataFrame, firsts: DataFrame, couples: DataFrame, min_overlap_chars: int) -> DataFrame:
+    """Each ``asking`` document, as ``later``, and the first of each outline that could align an open line of it.
+
+    Such a partner holds a couple of that line, other than those with the commonest few lines, which are too short to
+    align with it. If either outline is long, not all its couples are listed, and the two meet by a single line.
+    """
+    later, earlier = F.col("holder").alias("later"), F.col("holder").alias("earlier")
+    commoner = Window.partitionBy("holder", "one.line").orderBy(F.desc("other.holders"), "other.line")
+    is_telling = F.col("one.chars") + F.sum("other.chars").over(commoner) >= min_overlap_chars
+    sought = _couples(asking.where(~_is_long()), min_overlap_chars).where("one.is_open")
+    sought = sought.withColumn("is_telling", is_telling).where("is_telling").select("couple", later)
+    by_couple = sought.join(couples.select("couple", earlier), "couple")
+
+    held = firsts.select(earlier, _is_long().alias("in_long"), F.array_distinct("frequent.hash").alias("hashes"))
+    held = held.select("earlier", "in_long", F.explode("hashes").alias("hash"))
+    in_long = F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("is_long"))))
+    sought = _sought_lines(asking, min_overlap_chars).select(later, "hash", in_long.alias("in_long"))
+    by_line = sought.join(held, ["hash", "in_long"])
+    return by_couple.select("later", "earlier").union(by_line.select("later", "earlier"))
+
+
+def _sought_lines(outlines: DataFrame, min_overlap_chars: int) -> DataFrame:
+    """For each ``holder`` whether its outline ``is_long``, and the ``hash`` of each line by which it seeks partners.
 
     A partner must hold one of the open lines. It must also hold a line other than the commonest few, which are too
     short to align by themselves. Either set finds all partners, so the one with fewer holders is sought.
     """
-    end, outline = F.struct("doc", "size"), Window.partitionBy("outline")
-    ends = F.min(end).alias("first"), F.max(end).alias("last")
-    kinds = outlines.where(F.size("frequent") > 0).groupBy("outline").agg(*ends, F.first("frequent").alias("frequent"))
-    lines = kinds.select("outline", "first", "last", F.inline("frequent"))
-    lines = lines.groupBy("outline", "first", "last", "hash", "holders").agg(
+    outline = Window.partitionBy("holder")
+    lines = outlines.select("holder", _is_long().alias("is_long"), "frequent")
+    lines = lines.select("holder", "is_long", F.inline("frequent"))
+    lines = lines.groupBy("holder", "is_long", "hash", "holders").agg(
         F.sum("chars").alias("chars"), F.max("is_open").alias("is_open")
     )
     with_commoner = F.sum("chars").over(outline.orderBy(F.desc("holders"), "hash"))
@@ -176,7 +258,18 @@ def _outline_lines(outlines: DataFrame, min_overlap_chars: int) -> DataFrame:
         F.sum(F.col(name).cast("int") * F.col("holders")).over(outline) for name in ("is_open", "is_telling")
     )
     is_sought = F.when(by_open < by_telling, F.col("is_open")).otherwise(F.col("is_telling"))
-    return materialize(lines.withColumn("is_sought", is_sought))
+    return lines.withColumn("is_sought", is_sought).where("is_sought")
+
+
+def _aligned_lines(pairs: DataFrame, lines: DataFrame, min_overlap_chars: int) -> DataFrame:
+    """Each ``doc`` and ``line`` that the alignment of some pair marks as copied."""
+
+    def matching_chars(line: Column) -> Column:
+        return line["chars"].cast("bigint") * F.least(F.size(line["earlier"]), F.size(line["later"]))
+
+    common = _common_hashes(pairs, lines).where(_total(F.transform("common", matching_chars)) >= min_overlap_chars)
+    copied = F.explode(_copied_lines(F.col("common"), min_overlap_chars))
+    return common.select(F.col("later").alias("doc"), copied.alias("line")).distinct()
 
 
 def _common_hashes(pairs: DataFrame, lines: DataFrame) -> DataFrame:

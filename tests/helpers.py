@@ -3,6 +3,7 @@
 import datetime
 import json
 import math
+import re
 import unicodedata
 from pathlib import Path
 
@@ -141,6 +142,27 @@ def final_plan(df):
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def most_rows_joined(spark, action):
+    """The most rows that any one join makes while ``action`` runs, by Spark's own metrics."""
+    store = spark._jsparkSession.sharedState().statusStore()
+    as_java = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+
+    def newest_execution():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = store.executionsList()
+        return -1 if executions.isEmpty() else executions.last().executionId()
+
+    start, counts = newest_execution(), []
+    action()
+    for execution in range(start + 1, newest_execution() + 1):
+        if store.execution(execution).isDefined():
+            values = dict(re.findall(r"(\d+) -> ([\d,]+)", store.executionMetrics(execution).mkString(" ")))
+            joins = [node for node in as_java(store.planGraph(execution).allNodes()) if "Join" in node.name()]
+            metrics = [metric for join in joins for metric in as_java(join.metrics()) if "output rows" in metric.name()]
+            counts += [values.get(str(metric.accumulatorId()), "0") for metric in metrics]
+    return max(int(count.replace(",", "")) for count in counts)
+
+
 def files_holding(folder, text):
     """The Parquet files under a folder in which some value holds a text."""
     return [path for path in Path(folder).rglob("*.parquet") if text in str(pq.ParquetFile(path).read().to_pydict())]

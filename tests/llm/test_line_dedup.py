@@ -12,7 +12,7 @@ from lauter.llm import queries
 from lauter.llm.line_dedup import MIN_OVERLAP_CHARS, remove_copied_lines
 from lauter.llm.patience import align
 from lauter.llm.tables import read_table
-from tests.helpers import in_order, rows
+from tests.helpers import in_order, most_rows_joined, rows
 from tests.llm.corpus import CLASHING, ODD_ROWS, documents, odd_documents, sentence
 
 _draw = random.Random(3)
@@ -122,6 +122,28 @@ def test_the_result_is_that_of_aligning_all_pairs(spark, rare_documents, moved_b
     assert [list(numbers) for *_, numbers in rows(result)] == list(removed_by_all_pairs(texts, moved_blocks))
 
 
+@pytest.mark.parametrize("footer", [[FOOTER], []])
+def test_joins_grow_in_proportion_when_many_outlines_share_a_header(spark, footer):
+    def joined(sections):
+        pages = [[HEADER, f"Made-up section number {number}", *footer] for number in range(sections)] * 3
+        texts, found = ["\n".join(page) for page in pages], []
+        docs = documents(spark, texts)
+        count = most_rows_joined(spark, lambda: found.extend(rows(remove_copied_lines(docs, 2, removed_col="gone"))))
+        assert [list(numbers) for *_, numbers in found] == list(removed_by_all_pairs(texts))
+        return count
+
+    assert 0 < joined(100) <= 6 * joined(20)
+
+
+@pytest.mark.parametrize("moved_blocks", [True, False])
+def test_long_and_short_outlines_find_each_other(spark, moved_blocks):
+    draw = random.Random(6)
+    stock = [sentence(draw, draw.choice([1, 2, 3, 4, 12])) for _ in range(120)]
+    texts = ["\n".join(draw.choices(stock, k=draw.choice([3, 8, 16, 17, 40]))) for _ in range(100)]
+    result = remove_copied_lines(documents(spark, texts), 8, moved_blocks=moved_blocks, removed_col="gone")
+    assert [list(numbers) for *_, numbers in rows(result)] == list(removed_by_all_pairs(texts, moved_blocks))
+
+
 def test_moved_and_repeated_blocks_go_unless_only_the_diff_is_wanted(spark):
     earlier, later = [A, B, C], [C, D, A, B, E, B]
     assert edited(spark, earlier, later)[1] == [D, E]
