@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lauter.functions.columns import commonest
 from lauter.functions.text import trim_to_null
 from lauter.learning.roles import role
-from lauter.operators.joins import join_null_safe
+from lauter.operators.joins import broadcast_if_small, join_null_safe
 from lauter.sources.files import materialize
 
 # A word's rate within a type is blended with its overall rate, and outweighs it by this much.
@@ -17,42 +17,72 @@ _OWN_RATE_WEIGHT = 20
 # Each word's overall rate is taken over this many more names, so that a rare word says little.
 _SHRINKAGE = 50
 
+# A word's weights for this many labels stand side by side in one row. More labels take more such blocks.
+_BLOCK_LABELS = 16
+
 
 def _words() -> Column:
     """A row for each distinct word of ``name``, and one for the empty word, which every name has."""
     return F.explode(F.array_union(F.split(F.lower(F.coalesce("name", F.lit(""))), r"[^\p{L}\p{N}]+"), F.lit([""])))
 
 
+def _millionths(value: Column) -> Column:
+    """Whole numbers add up alike in any order, so that ties fall the same way in every run."""
+    return (value.cast("decimal(12,6)") * 1_000_000).cast("bigint")
+
+
 @dataclass(frozen=True)
 class TypeModel:
-    """A table with the ``weight`` of each ``word`` for each ``label`` that has used it, and that label's ``prior``.
+    """The weight of each word for each label that has used it, and the labels' priors.
+
+    Each label has a slot in a block. ``weights`` has a row for each ``word`` and ``block`` with a column for each of
+    the ``slots``, and ``blocks`` lists the ``slot``, ``label`` and ``prior`` of each block's ``labels``.
 
     Smoothing towards a word's overall rate makes it weigh nothing for the labels that never used it. So a name can
     only go to a label with which it shares a word, or to the commonest, and no number of labels or words is too many.
     """
 
     weights: DataFrame
+    blocks: DataFrame
+    slots: tuple[str, ...]
 
     @classmethod
     def fit(cls, examples: DataFrame) -> "TypeModel":
         """Learn from rows with a ``name`` and a non-null ``label``."""
         counts = materialize(examples.withColumn("word", _words()).groupBy("word", "label").count())
         labels = counts.where(F.col("word") == "").select("label", F.col("count").alias("names"))
-        total, fallback = labels.agg(F.sum("names"), commonest("label", "names")).first()
+        labels = materialize(labels.hint("rebalance", "label").withColumn("number", F.monotonically_increasing_id()))
+        total, fallback, kinds = labels.agg(F.sum("names"), commonest("label", "names"), F.count("*")).first()
+        width = min(max(kinds, 1), _BLOCK_LABELS)
+        slot = F.col("number") % width
+        labels = labels.withColumns({"block": F.col("number") - slot, "slot": slot})
         words = counts.groupBy("word").agg(F.sum("count").alias("uses"))
         own_rate, overall_rate = F.col("count") / F.col("names"), (F.col("uses") + _SHRINKAGE) / F.lit(total)
         weight = F.when(F.col("word") == "", 0.0).otherwise(F.log1p(_OWN_RATE_WEIGHT * own_rate / overall_rate))
         known = join_null_safe(join_null_safe(counts, labels, ["label"]), words, ["word"])
         known = known.where((F.col("word") != "") | (F.col("label") == fallback))
-        # Decimals add up alike in any order, so that ties fall the same way in every run.
-        exact = [weight.cast("decimal(12,6)").alias("weight"), F.log("names").cast("decimal(12,6)").alias("prior")]
-        return cls(known.select("word", "label", *exact))
+        slots = tuple(f"weight_{place}" for place in range(width))
+        known = known.withColumn("weight", _millionths(weight))
+        weights = known.groupBy("word", "block").agg(
+            *(F.max(F.when(F.col("slot") == place, F.col("weight"))).alias(name) for place, name in enumerate(slots))
+        )
+        described = F.struct("slot", "label", _millionths(F.log("names")).alias("prior"))
+        blocks = labels.groupBy("block").agg(F.collect_list(described).alias("labels"))
+        weights = broadcast_if_small(materialize(weights), items=F.lit(2))
+        return cls(weights, broadcast_if_small(blocks, items=F.size("labels")), slots)
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``predicted_type`` to rows with a ``name``. Each distinct name is scored once."""
+        """Add ``predicted_type`` to rows with a ``name``. Each distinct name is scored once, in one row a block."""
         evidence = join_null_safe(rows.select("name").distinct().withColumn("word", _words()), self.weights, ["word"])
-        scores = evidence.groupBy("name", "label").agg((F.max("prior") + F.sum("weight")).alias("score"))
-        best = scores.groupBy("name").agg(commonest("label", "score").alias("predicted_type"))
+        sums = evidence.groupBy("name", "block").agg(F.array(*map(F.sum, self.slots)).alias("sums"))
+
+        def ranked(label: Column) -> Column:
+            score = label["prior"] + F.col("sums")[label["slot"]]
+            return F.when(score.isNotNull(), F.struct((-score).alias("rank"), label["label"].alias("label")))
+
+        leader = F.array_min(F.transform("labels", ranked)).alias("leader")
+        leaders = join_null_safe(sums, self.blocks, ["block"]).select("name", leader)
+        best = leaders.groupBy("name").agg(F.min("leader")["label"].alias("predicted_type"))
         return join_null_safe(rows, best, ["name"], "left")
 
 

@@ -11,7 +11,7 @@ from lauter.learning.matcher import CLUES, count_patterns, match_listings
 from lauter.learning.states import suggest_states
 from lauter.learning.types import suggest_types
 from lauter.queries import estimates
-from tests.helpers import frame, haversine_m, input_frame, rows, sql_rows
+from tests.helpers import frame, haversine_m, input_frame, most_rows_joined, rows, sql_rows
 
 ENOUGH_EXAMPLES = 1_000
 
@@ -163,3 +163,17 @@ def test_the_rarest_of_many_labels_can_be_predicted(spark):
     numbered = [row | {"record_no": 5 * n + 1} for n, row in enumerate(named)]
     found = suggest_types(input_frame(spark, "brewery_records", numbered)).collect()
     assert all(row["predicted_type"] == row["label"] for row in found)
+
+
+def test_a_word_is_looked_up_once_for_all_the_types_that_use_it(spark):
+    named = [{"name": f"Brand{n} Old Brewing Co", "brewery_type": f"type {n % 10}"} for n in range(500)]
+    records = input_frame(spark, "brewery_records", [row | {"record_no": 5 * n + 1} for n, row in enumerate(named)])
+    found = []
+    assert 0 < most_rows_joined(spark, lambda: found.extend(suggest_types(records).collect())) <= 5 * len(named)
+    assert sum(row["predicted_type"] == row["label"] for row in found) == len(named)
+
+
+def test_a_tie_among_many_types_goes_to_the_smallest_that_has_used_the_word(spark):
+    named = [{"name": "Ales" if n < 20 else "Inn", "brewery_type": f"type {n:02}"} for n in range(60)]
+    records = input_frame(spark, "brewery_records", [row | {"record_no": 5 * n + 1} for n, row in enumerate(named)])
+    assert rows(suggest_types(records), "predicted_type") == [("type 00",)] * 20 + [("type 20",)] * 40
