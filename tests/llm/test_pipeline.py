@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from lauter.llm.tables import read_table
-from tests.helpers import data_files, frame, rows
-from tests.llm.corpus import ODD_ROWS, odd_documents, sentence
+from tests.helpers import data_files, frame, most_rows_joined, rows
+from tests.llm.corpus import ODD_ROWS, documents, odd_documents, sentence
 
 STAGE_NAMES = [name for name, _ in corpus_pipeline.STAGES]
 
@@ -42,6 +42,16 @@ def test_junk_copies_and_shared_passages_go_and_clean_documents_stay(spark, samp
     assert ids[3] & set(added) == {5002, 5003, 5004}
 
 
+def test_a_shared_header_and_footer_cost_a_few_joined_rows_a_page_however_many_sections(spark, sample_dir):
+    # The pages are made up for the test.
+    sections = [f"Section {number}" for number in range(40)]
+    pages = [f"Welcome to a made-up web site\n{name}\nThank you for reading this page" for name in sections] * 25
+    docs, found = documents(spark, pages), []
+    joined = most_rows_joined(spark, lambda: found.extend(rows(corpus_pipeline.line_dedup(spark, docs, sample_dir))))
+    assert [text for _, text, _ in found] == [pages[0], *sections[1:], *[""] * (len(pages) - len(sections))]
+    assert 0 < joined <= 10 * len(pages)
+
+
 @pytest.mark.parametrize("odd_rows", [ODD_ROWS, []], ids=["odd", "empty"])
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES, ids=STAGE_NAMES)
 def test_every_stage_takes_odd_rows_and_empty_tables(spark, sample_dir, name, stage, odd_rows):
