@@ -44,13 +44,13 @@ def map_texts_with(
                 yield function(part)
                 pa.default_memory_pool().release_unused()
         del function
-        _return_freed_memory()
+        return_freed_memory()
 
     return mapped(F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit(""))))
 
 
-def _return_freed_memory() -> None:
-    """A worker outlives its task, and glibc keeps all that the task freed unless it is asked to give it back."""
+def return_freed_memory() -> None:
+    """A process outlives its work, and glibc keeps all that the work freed unless it is asked to give it back."""
     if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
         trim(0)
 

@@ -24,7 +24,7 @@ from lauter.llm.batches import map_texts
 from lauter.llm.patience import align
 from lauter.llm.tables import boxed, document_key
 from lauter.operators.joins import join_null_safe, union_all
-from lauter.sources.files import materialize
+from lauter.sources.files import materialize_compact
 
 RARE_DOCUMENTS = 20
 MIN_OVERLAP_CHARS = 50
@@ -59,9 +59,9 @@ def remove_copied_lines(
     outlines = _outlines(shared, rare_documents, min_overlap_chars, moved_blocks)
     lines = shared.where("is_line")
     firsts = _first_of_outlines(outlines)
-    couples = materialize(_couples(firsts, min_overlap_chars))
-    pairs = _rare_pairs(lines, outlines, rare_documents).unionByName(_likely_pairs(outlines, firsts, couples))
-    settled = materialize(_aligned_lines(pairs, lines, min_overlap_chars))
+    couples = materialize_compact(_couples(firsts, min_overlap_chars))
+    pairs = _rare_pairs(outlines).unionByName(_likely_pairs(outlines, firsts, couples))
+    settled = materialize_compact(_aligned_lines(pairs, lines, min_overlap_chars).distinct())
     pairs = _remaining_pairs(_still_open(outlines, settled), firsts, couples, min_overlap_chars)
     deletions = union_all(
         settled,
@@ -84,10 +84,10 @@ def _shared_hashes(docs: DataFrame, passage_chars: int, id_col: str, text_col: s
     hashed = docs.select(
         document_key(id_col, text_col).alias("doc"), _hashes(quoted(text_col), passage_chars).alias("hashes")
     )
-    held = materialize(hashed.dropDuplicates(["doc"])).select("doc", F.size("hashes").alias("size"), "hashes")
+    held = materialize_compact(hashed.dropDuplicates(["doc"])).select("doc", F.size("hashes").alias("size"), "hashes")
     held = held.select("doc", "size", F.inline("hashes"))
     counts = held.groupBy("hash").agg(F.count("*").alias("holders"), F.min("doc").alias("first"))
-    return materialize(join_null_safe(held, counts.where(F.col("holders") > 1), ["hash"]))
+    return materialize_compact(join_null_safe(held, counts.where(F.col("holders") > 1), ["hash"]))
 
 
 def _hashes(text: Column, passage_chars: int) -> Column:
@@ -121,10 +121,10 @@ def _hashes(text: Column, passage_chars: int) -> Column:
 
 
 def _outlines(shared: DataFrame, rare_documents: int, passage_chars: int, moved_blocks: bool) -> DataFrame:
-    """For each document the lines that go as ``moved``, its ``frequent`` lines, and their hash as its ``outline``.
+    """For each document the lines that go as ``moved``, the hashes of its ``rare`` lines, and its ``frequent`` lines.
 
-    The hash is null if those lines can align no open line of any document: they are too short in all, or each is a
-    passage that goes anyway.
+    Its ``outline`` is the hash of the frequent lines, or null if they can align no open line of any document: they
+    are too short in all, or each is a passage that goes anyway.
     """
     is_copy = F.col("doc") != F.col("first")
     in_passage = F.max(is_copy & (F.col("chars") >= passage_chars)).over(Window.partitionBy("doc", "line"))
@@ -135,12 +135,13 @@ def _outlines(shared: DataFrame, rare_documents: int, passage_chars: int, moved_
     outlines = lines.groupBy("doc", "size").agg(
         F.collect_list(F.when(F.col("is_moved"), F.col("line"))).alias("moved"),
         F.max("is_open").alias("is_open"),
-        F.max(frequent.isNull()).alias("has_rare"),
+        F.collect_set(F.when(frequent.isNull(), F.col("hash"))).alias("rare"),
         F.sort_array(F.collect_list(frequent)).alias("frequent"),
     )
     can_align = _total(F.col("frequent.chars")) >= passage_chars
     can_be_open = F.exists("frequent.chars", lambda chars: (chars < passage_chars) | F.lit(not moved_blocks))
-    return materialize(outlines.withColumn("outline", F.when(can_align & can_be_open, F.xxhash64("frequent.hash"))))
+    outline = F.when(can_align & can_be_open, F.xxhash64("frequent.hash"))
+    return materialize_compact(outlines.withColumn("outline", outline))
 
 
 def _total(numbers: Column) -> Column:
@@ -151,26 +152,30 @@ def _first_of_outlines(outlines: DataFrame) -> DataFrame:
     """For each ``outline`` its first document as ``holder``, with that one's ``frequent`` lines."""
     first = F.min_by(F.struct(F.struct("doc", "size").alias("holder"), "frequent"), "doc")
     firsts = outlines.where(F.col("outline").isNotNull()).groupBy("outline").agg(first.alias("first"))
-    return materialize(firsts.select("outline", "first.*"))
+    return materialize_compact(firsts.select("outline", "first.*"))
 
 
-def _rare_pairs(lines: DataFrame, outlines: DataFrame, rare_documents: int) -> DataFrame:
+def _rare_pairs(outlines: DataFrame) -> DataFrame:
     """Each document with open lines, as ``later``, and every ``earlier`` holder of one of its rare lines.
 
     Rare lines can draw an alignment away from the frequent ones, so such a holder cannot stand for the others of its
     outline. The next of them is paired as well.
     """
-    end = F.struct("doc", "size")
-    rare = lines.where(F.col("holders") <= rare_documents)
-    asking = rare.join(outlines.where("is_open"), "doc", "semi").select("hash", end.alias("later"))
-    pairs = asking.join(rare.select("hash", end.alias("holder")), "hash").where(F.col("holder") < F.col("later"))
+    end, has_rare = F.struct("doc", "size"), F.size("rare") > 0
 
     # Of an outline's documents without rare lines, the first stands for all.
-    alike = outlines.where(F.col("outline").isNotNull()).groupBy("outline", F.when(F.col("has_rare"), F.col("doc")))
+    alike = outlines.where(F.col("outline").isNotNull()).groupBy("outline", F.when(has_rare, F.col("doc")))
     following = F.lead("holder").over(Window.partitionBy("outline").orderBy("holder"))
     successors = alike.agg(F.min(end).alias("holder")).select("holder", following.alias("next"))
-    pairs = pairs.select("later", "holder").distinct().join(successors, "holder", "left")
-    return pairs.select("later", F.explode(F.array("holder", "next")).alias("earlier"))
+    held = outlines.where(has_rare).select(end.alias("holder"), "is_open", "rare").join(successors, "holder", "left")
+
+    # A rare line has few holders, so they are paired within one row.
+    holders = F.sort_array(F.collect_list(F.struct("holder", "next", "is_open")))
+    lines = held.withColumn("hash", F.explode("rare")).groupBy("hash").agg(holders.alias("holders"))
+    asking = lines.select("holders", F.posexplode("holders").alias("place", "one")).where("one.is_open")
+    before = F.slice("holders", 1, F.col("place"))
+    earlier = F.explode(F.concat(before["holder"], F.array_compact(before["next"])))
+    return asking.select(F.col("one.holder").alias("later"), earlier.alias("earlier"))
 
 
 def _couples(outlines: DataFrame, min_overlap_chars: int) -> DataFrame:
@@ -216,7 +221,7 @@ def _still_open(outlines: DataFrame, settled: DataFrame) -> DataFrame:
     lines = lines.withColumn("is_open", F.col("is_open") & F.col("is_settled").isNull())
     frequent = F.sort_array(F.collect_list(F.struct("line", "hash", "chars", "holders", "is_open")))
     holders = lines.groupBy(F.struct("doc", "size").alias("holder")).agg(frequent.alias("frequent"))
-    return materialize(holders.where(F.array_contains("frequent.is_open", True)))
+    return materialize_compact(holders.where(F.array_contains("frequent.is_open", True)))
 
 
 def _remaining_pairs(asking: DataFrame, firsts: DataFrame, couples: DataFrame, min_overlap_chars: int) -> DataFrame:
@@ -247,7 +252,7 @@ def _sought_lines(outlines: DataFrame, min_overlap_chars: int) -> DataFrame:
     short to align by themselves. Either set finds all partners, so the one with fewer holders is sought.
     """
     outline = Window.partitionBy("holder")
-    lines = outlines.select("holder", _is_long().alias("is_long"), "frequent")
+    lines = outlines.select("holder", _is_long().alias("is_long"), "frequent").repartition("holder")
     lines = lines.select("holder", "is_long", F.inline("frequent"))
     lines = lines.groupBy("holder", "is_long", "hash", "holders").agg(
         F.sum("chars").alias("chars"), F.max("is_open").alias("is_open")
@@ -262,27 +267,28 @@ def _sought_lines(outlines: DataFrame, min_overlap_chars: int) -> DataFrame:
 
 
 def _aligned_lines(pairs: DataFrame, lines: DataFrame, min_overlap_chars: int) -> DataFrame:
-    """Each ``doc`` and ``line`` that the alignment of some pair marks as copied."""
+    """Each ``doc`` and ``line`` that the alignment of a pair marks as copied, once for every such pair."""
 
     def matching_chars(line: Column) -> Column:
         return line["chars"].cast("bigint") * F.least(F.size(line["earlier"]), F.size(line["later"]))
 
     common = _common_hashes(pairs, lines).where(_total(F.transform("common", matching_chars)) >= min_overlap_chars)
     copied = F.explode(_copied_lines(F.col("common"), min_overlap_chars))
-    return common.select(F.col("later").alias("doc"), copied.alias("line")).distinct()
+    return common.select(F.col("later").alias("doc"), copied.alias("line"))
 
 
 def _common_hashes(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     """For each pair its ``later`` document and, as ``common``, where each of the two holds the hashes of both.
 
     The hashes of the shorter document are looked up in the longer, so a huge document is not copied to its partners.
+    The pairs are stored first, or every task from here on would carry the plan that found them and report its metrics.
     """
     ends = [F.struct(f"{side}.size", f"{side}.doc") for side in ("earlier", "later")]
     pairs = pairs.where(F.col("earlier") < F.col("later"))
     pairs = pairs.select(F.least(*ends)["doc"].alias("fewer"), F.greatest(*ends)["doc"].alias("more")).distinct()
     asked = lines.select(F.col("doc").alias("fewer"), "hash", "chars", F.col("lines").alias("in_fewer"))
     known = lines.select(F.col("doc").alias("more"), "hash", F.col("lines").alias("in_more"))
-    found = pairs.join(asked, "fewer").join(known, ["more", "hash"])
+    found = materialize_compact(pairs).join(asked, "fewer").join(known, ["more", "hash"])
     fewer_is_later = F.col("fewer") > F.col("more")
     places = F.struct(
         "chars",

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lauter.functions.columns import quoted
 from lauter.llm import attention
-from lauter.llm.batches import as_lists, map_texts
+from lauter.llm.batches import as_lists, map_texts, return_freed_memory
 from lauter.llm.passages import FEATURES, SHAPE_FEATURES, passage_features
 from lauter.sources.files import materialize
 
@@ -79,11 +79,19 @@ def fit_quality_model(
     """
     texts = docs.select(quoted(id_col).alias("id"), quoted(text_col).alias("text"))
     known = labels.select(quoted(id_col).alias("id"), quoted(label_col).cast("int").alias("label"))
-    sample = _training_sample(texts, known, max_documents, max_passages, passage_words).toArrow().sort_by("draw")
+    sample = _training_sample(texts, known, max_documents, max_passages, passage_words)
+    weights = _fit_weights(sample.toArrow().sort_by("draw"), steps)
+    pa.default_memory_pool().release_unused()
+    return_freed_memory()
+    return QualityModel(weights, passage_words)
+
+
+def _fit_weights(sample: pa.Table, steps: int) -> attention.Weights:
+    """The weights that the ``label`` and ``features`` of a sample teach. They keep no part of it alive."""
     targets = sample["label"].to_numpy()
     weights = attention.initial_weights(FEATURES, prior=(targets.sum() + 1) / (len(targets) + 2))
     if len(set(targets)) < 2:
-        return QualityModel(weights, passage_words)
+        return weights
 
     bags = [row.values.to_numpy().reshape(-1, FEATURES) for row in sample["features"]]
     shapes = np.vstack([bag[:, :SHAPE_FEATURES] for bag in bags])
@@ -93,8 +101,7 @@ def fit_quality_model(
 
     # The encoder takes over the scaling, so the model applies to features as they come.
     encoder = weights.encoder / spread[:, None]
-    weights = weights._replace(encoder=encoder, encoder_bias=weights.encoder_bias - centre @ encoder)
-    return QualityModel(weights, passage_words)
+    return weights._replace(encoder=encoder, encoder_bias=weights.encoder_bias - centre @ encoder)
 
 
 def _training_sample(

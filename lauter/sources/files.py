@@ -11,6 +11,9 @@ import uuid
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+# A task over fewer narrow rows than this costs more to schedule than to run.
+ROWS_PER_TASK = 20_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, named by ``spark.checkpoint.dir``.
@@ -39,6 +42,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_compact(df: DataFrame) -> DataFrame:
+    """``materialize`` for narrow rows that are read often: nearly empty partitions are read together.
+
+    A checkpoint keeps all partitions of the shuffle before it, and each costs a task every time that it is read.
+    """
+    stored, cores = materialize(df), df.sparkSession.sparkContext.defaultParallelism
+    if stored.rdd.getNumPartitions() <= cores:
+        return stored
+    return stored.coalesce(max(cores, stored.coalesce(cores).count() // ROWS_PER_TASK))
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's ``FileSystem`` and ``Path`` for a path. PySpark offers them only through its JVM gateway."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

@@ -5,6 +5,7 @@ import json
 import math
 import re
 import unicodedata
+import uuid
 from pathlib import Path
 
 import duckdb
@@ -163,6 +164,20 @@ def most_rows_joined(spark, action):
     return max(int(count.replace(",", "")) for count in counts)
 
 
+def tasks_run(spark, action):
+    """The number of tasks that ``action`` runs."""
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    group, before = uuid.uuid4().hex, context.getLocalProperty("spark.jobGroup.id")
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", before)
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(info.numCompletedTasks for info in map(tracker.getStageInfo, stages) if info)
+
+
 def files_holding(folder, text):
     """The Parquet files under a folder in which some value holds a text."""
     return [path for path in Path(folder).rglob("*.parquet") if text in str(pq.ParquetFile(path).read().to_pydict())]

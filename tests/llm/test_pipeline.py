@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from lauter.llm.tables import read_table
-from tests.helpers import data_files, frame, most_rows_joined, rows
+from tests.helpers import data_files, frame, most_rows_joined, rows, tasks_run
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents, sentence
 
 STAGE_NAMES = [name for name, _ in corpus_pipeline.STAGES]
@@ -52,6 +52,18 @@ def test_a_shared_header_and_footer_cost_a_few_joined_rows_a_page_however_many_s
     assert 0 < joined <= 10 * len(pages)
 
 
+def test_line_dedup_spends_few_tasks_on_nearly_empty_partitions(spark, sample_dir, configure):
+    partitions = 12 * spark.sparkContext.defaultParallelism
+    configure({"spark.sql.shuffle.partitions": partitions, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    # The pages are made up for the test.
+    sections = [f"Section {number}" for number in range(40)]
+    pages = [f"Welcome to a made-up web site\n{name}\nThank you for reading this page" for name in sections] * 2
+    docs, found = documents(spark, pages), []
+    tasks = tasks_run(spark, lambda: found.extend(rows(corpus_pipeline.line_dedup(spark, docs, sample_dir))))
+    assert [text for _, text, _ in found] == [pages[0], *sections[1:], *[""] * len(sections)]
+    assert partitions < tasks <= 25 * partitions
+
+
 @pytest.mark.parametrize("odd_rows", [ODD_ROWS, []], ids=["odd", "empty"])
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES, ids=STAGE_NAMES)
 def test_every_stage_takes_odd_rows_and_empty_tables(spark, sample_dir, name, stage, odd_rows):

@@ -1,7 +1,9 @@
 """The attention network's gradient, and the classifier's accuracy on documents that it has not seen."""
 
 import random
+import re
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lauter.llm import attention, queries
-from lauter.llm.passages import passage_features
+from lauter.llm.passages import FEATURES, passage_features
 from lauter.llm.quality_classifier import PASSAGE_WORDS, fit_quality_model
 from lauter.llm.tables import read_table
 from tests.helpers import frame, in_order, rows
@@ -81,6 +83,17 @@ def test_with_one_label_only_the_score_is_its_smoothed_share_of_the_bounded_samp
     assert model.score(docs).first()["score"] == pytest.approx((examples + 1) / (examples + 2))
 
 
+def test_the_fit_gives_back_the_memory_of_its_sample(spark):
+    def bytes_held_after_fit(count):
+        docs = spark.range(count).selectExpr("id AS doc_id", "repeat('word ', 20) AS text", "id % 2 AS quality")
+        fit_quality_model(docs, docs, passage_words=1, steps=1)
+        return 1024 * int(re.search(r"RssAnon:\s+(\d+)", Path("/proc/self/status").read_text())[1])
+
+    small, large = bytes_held_after_fit(100), bytes_held_after_fit(2_500)
+    sample_bytes = 2_500 * 20 * FEATURES * 4
+    assert large - small < sample_bytes / 2
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     labels = frame(spark, LABELS, [(None, 1), (1, 0), (2, None), (4, 1), (4, 1), (5, 1), (6, 7), (9, 0), (99, 0)])

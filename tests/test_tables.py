@@ -140,3 +140,15 @@ def test_the_size_of_a_file_does_not_change_its_documents(spark, configure, tmp_
     expected = sorted([spread, '{"id":', '{"id": 4}', '{"id": 5}', "{", '"id": 6,', '"name":'])
     for limit in (10, 1000):
         assert sorted(payload for (payload,) in rows(read_documents(spark, str(tmp_path), limit))) == expected
+
+
+@pytest.mark.parametrize(("rows_per_core", "tasks_per_core"), [(0, 1), (5, 1), (20, 2), (100, 3)])
+def test_a_compact_checkpoint_keeps_all_rows_in_as_many_tasks_as_they_fill(
+    spark, monkeypatch, rows_per_core, tasks_per_core
+):
+    monkeypatch.setattr(files, "ROWS_PER_TASK", 10)
+    cores = spark.sparkContext.defaultParallelism
+    numbers = spark.range(100 * cores, numPartitions=3 * cores).where(f"id < {rows_per_core * cores}")
+    stored = files.materialize_compact(numbers)
+    assert stored.rdd.getNumPartitions() == tasks_per_core * cores
+    assert rows(stored) == rows(numbers)
