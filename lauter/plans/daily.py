@@ -1,15 +1,17 @@
 """The daily run: bronze, silver and gold in order, each layer reading what the one before wrote."""
 
 import datetime
+import hashlib
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lauter.model import PLACE, RECORD_FIELDS, TRACKED_FIELDS
-from lauter.operators.json_schema import MAX_COLUMNS, TooManyFieldsError, too_wide
+from lauter.operators.json_schema import MAX_COLUMNS, TooManyFieldsError, infer_schema, too_wide
 from lauter.plans.bronze import STORE_FOLDER, Bronze
 from lauter.plans.feed_store import FeedStore
 from lauter.plans.fetch import RetryPolicy
@@ -90,6 +92,7 @@ class DailyRun:
         self.quarantine = PublishedTable(spark, f"{output}/quarantine")
         self.gold = Gold(spark, f"{output}/gold", options.table_format)
         self._too_wide = PublishedTable(spark, f"{output}/too_wide")
+        self._schema_note = f"{output}/silver_schema.json"
         self._output = output
 
     def progress(self) -> Progress:
@@ -145,6 +148,8 @@ class DailyRun:
             refresh_silver_validated(objects, self.silver, self.quarantine, keep=["feed_id"])
         else:
             self._refresh_inferred(records)
+        if files.exists(self.spark, self._schema_note):
+            files.write_note(self.spark, self._schema_note, {})
         if self.options.history_table and (day := self.progress().day):
             snapshot = self.silver.read().select("feed_id", "id", *TRACKED_FIELDS)
             History(self.spark, self.options.history_table).record(snapshot, day)
@@ -152,13 +157,26 @@ class DailyRun:
     def _refresh_inferred(self, records: DataFrame) -> None:
         limit = self.options.max_columns
         try:
-            refresh_silver(records, self.silver, keep=["feed_id"], max_columns=limit)
+            refresh_silver(records, self.silver, keep=["feed_id"], schema=self._schema_of(records, limit))
         except TooManyFieldsError:
             self._too_wide.replace(too_wide(records, "feed_id", RECORD_FIELDS, limit))
             log.warning("Feeds with too many different fields are held back; see %s", self._too_wide.path)
             others = records.join(self.too_wide_feeds(), "feed_id", "left_anti")
             refresh_silver(others, self.silver, keep=["feed_id"], max_columns=limit)
 
+    def _schema_of(self, records: DataFrame, limit: int) -> StructType:
+        """The inferred schema, which is noted until silver is written so that a restart need not infer it again.
+
+        The note holds only for the same files of records and gate report. Spark names them anew with every write.
+        """
+        basis = hashlib.sha256(repr((sorted(records.inputFiles()), limit)).encode()).hexdigest()
+        note = files.read_note(self.spark, self._schema_note)
+        if note and note["basis"] == basis:
+            return StructType.fromJson(note["schema"])
+        schema = infer_schema(records, RECORD_FIELDS, limit)
+        files.write_note(self.spark, self._schema_note, {"basis": basis, "schema": schema.jsonValue()})
+        return schema
+
     def _run_gold(self) -> None:
         self.gold.publish(self.silver.read())
         if self.progress().erasing:

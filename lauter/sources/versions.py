@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -90,6 +90,7 @@ class PublishedTable:
     path: str
     partition_by: Sequence[str] = ()
     format: str = "parquet"
+    _opened: dict[int, DataFrame] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @property
     def folder(self) -> VersionedFolder:
@@ -98,9 +99,16 @@ class PublishedTable:
 
     def replace(self, df: DataFrame) -> None:
         """Make ``df`` the whole content of the table. It may be computed from the table."""
+        self._opened.clear()
         with self.folder.publish() as version:
             PathTable(self.spark, version.path, self.partition_by, self.format).replace(df)
 
     def read(self) -> DataFrame:
-        """The rows of the last write that finished."""
-        return PathTable(self.spark, self.folder.current().path).read()
+        """The rows of the last write that finished. A version never changes, so its folders are listed only once."""
+        version = self.folder.current()
+        rows = self._opened.get(version.number)
+        if rows is None:
+            self._opened.clear()
+            rows = self._opened[version.number] = PathTable(self.spark, version.path).read()
+        # Each read gets columns of its own, so that two of them can be joined.
+        return rows.toDF(*rows.columns)

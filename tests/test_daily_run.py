@@ -1,11 +1,13 @@
 """The daily run and its command line: order of layers, restarts, gates and history."""
 
 import json
+from unittest.mock import Mock
 
 import pytest
 
 from lauter.cli import main
 from lauter.model import COUNT, RECORD_FIELDS
+from lauter.operators import json_schema
 from lauter.plans.daily import LAYERS, DailyRun, LayerNotReadyError, Progress, RunOptions, erase, raw_store, run_daily
 from lauter.plans.documents import DocumentRun
 from lauter.plans.drills import stop_during_silver
@@ -46,6 +48,43 @@ def test_a_run_that_stopped_in_silver_is_finished_without_bronze(spark, tmp_path
     assert next_morning.progress() == Progress(day(1), ("bronze", "silver"))
 
 
+def test_a_restart_infers_no_schema_again_and_equals_an_unbroken_run(spark, tmp_path, monkeypatch):
+    odd = [brewery("a", taps=1), brewery("a", taps=2.5), brewery("b", city=None, Name="", geo={"k": [1]}, tags=[])]
+    recording = Recording().load(1, 1, odd, total=2).load(2, 1, []).load(3, 1, [brewery("c", held=1)], total=2)
+    recording.totals[1]["body"] = json.dumps({"total": 2})
+    unbroken = DailyRun(spark, recording.source(spark), str(tmp_path / "unbroken"))
+    unbroken.run()
+
+    census = Mock(wraps=json_schema.field_census)
+    monkeypatch.setattr(json_schema, "field_census", census)
+    stop_during_silver(spark, recording.source(spark), str(tmp_path / "stopped"))
+    restarted = DailyRun(spark, recording.source(spark), str(tmp_path / "stopped"))
+    restarted.run()
+    silver = restarted.silver.read()
+    assert rows(silver, "id", "city", "taps", "geo.k") == [("a", "007", 2.5, None), ("b", None, None, [1])]
+    assert (silver.schema, rows(silver)) == (unbroken.silver.read().schema, rows(unbroken.silver.read()))
+    assert census.call_count == 1
+
+    restarted.run(["silver"], redo=True)
+    assert census.call_count == 2
+
+
+def test_a_restart_infers_the_schema_anew_if_the_records_or_the_limit_changed(spark, tmp_path):
+    source = Recording().load(1, 1, [brewery("a", taps=3), brewery("b", owner="x")]).source(spark)
+    output = str(tmp_path)
+    stop_during_silver(spark, source, output)
+    raw_store(spark, output).erase(frame(spark, "id string", [("b",)]))
+    run = DailyRun(spark, source, output)
+    run.run(["silver"])
+    assert run.silver.read().columns == ["feed_id", *RECORD_FIELDS, "taps"]
+
+    Progress(day(1), ("bronze",)).save(spark, output)
+    stop_during_silver(spark, source, output)
+    narrow = DailyRun(spark, source, output, RunOptions(max_columns=0))
+    narrow.run(["silver"])
+    assert (rows(narrow.too_wide_feeds()), rows(narrow.silver.read())) == ([(1, 1)], [])
+
+
 def test_a_strict_run_stops_before_silver(spark, tmp_path):
     recorded = Recording().load(1, 1, [brewery("a")], total=2).write(tmp_path / "recorded")
     assert main(["run", recorded, str(tmp_path / "out"), "--strict"]) == 1

@@ -9,7 +9,7 @@ from lauter.sources import files
 from lauter.sources.json_folder import JsonFolder, read_documents
 from lauter.sources.tables import AppendTable, CatalogTable, PathTable, UnfinishedTableError, work_table_name
 from lauter.sources.versions import PublishedTable, VersionedFolder
-from tests.helpers import data_files, failing_when_run, frame, rows
+from tests.helpers import data_files, failing_when_run, frame, rows, tasks_run
 
 ODD_NAMES = ["007", "1e3", "A/B", "x=1", "100% O'Neil: ?", "${env:HOME}\\", "\tÉ😀", "_hidden", "null", None]
 ODD_NAMES += ["é" * 3000, "/" * 83, "/" * 84, "__HIVE_DEFAULT_PARTITION__", "", "a\x00b", "x._COPYING_", "~sha256~"]
@@ -129,6 +129,20 @@ def test_a_large_file_of_documents_is_read_line_by_line(spark, tmp_path):
     assert rows(documents) == [('{\n"id": 3}',), ('{"id": 1}',), ('{"id": 2}',)]
 
 
+def test_the_folders_of_a_published_version_are_listed_once(spark, configure, tmp_path):
+    configure({"spark.sql.sources.parallelPartitionDiscovery.threshold": "1"})
+    writer, reader = PublishedTable(spark, str(tmp_path), ["city"]), PublishedTable(spark, str(tmp_path))
+    writer.replace(cities(spark, ["a", "b", "b", None]))
+    assert tasks_run(spark, reader.read) > 0
+    assert tasks_run(spark, reader.read) == 0
+    left, right = reader.read(), reader.read()
+    assert rows(left.join(right, left.city < right.city), left.city, right.city) == [("a", "b"), ("a", "b")]
+
+    writer.replace(cities(spark, []))
+    writer.replace(cities(spark, ["c"]))
+    assert rows(reader.read()) == [("c", 1)]
+
+
 @pytest.mark.parametrize("split_bytes", ["16", "1m"])
 def test_the_size_of_a_file_does_not_change_its_documents(spark, configure, tmp_path, split_bytes):
     # The broken documents are made up for the test.
