@@ -28,7 +28,8 @@ _SIZES = "feed_id bigint, load_date date, total bigint, pages_planned bigint"
 class Bronze:
     """Fetches the loads of ``source``, merges them into a ``store`` and verifies it, all under ``path``.
 
-    Every step can be stopped and run again, since answers are logged before they are used.
+    Every step can be stopped and run again, since answers are logged before they are used. Steps that are given
+    ``loads``, a result of ``list_loads``, do not ask the source for them again.
     """
 
     def __init__(
@@ -48,35 +49,40 @@ class Bronze:
         self._report = PathTable(spark, f"{path}/gate_report")
         self._gate_errors = PathTable(spark, f"{path}/gate_errors")
 
-    def fetch(self, until: datetime.date | None = None) -> tuple[DataFrame, DataFrame]:
+    def list_loads(self) -> DataFrame:
+        """The loads that the source offers now, computed once for all the steps that need them."""
+        return files.materialize(self.source.loads())
+
+    def fetch(self, until: datetime.date | None = None, loads: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
         """Fetch what is still missing of the source's loads, optionally only up to a date. The store stays as it is.
 
         Returns the loads' sizes and their responses. A load without a usable total has neither.
         """
-        loads = self.source.loads()
+        if loads is None:
+            loads = self.list_loads()
         if until:
             loads = loads.where(F.col("load_date") <= until)
         unsized = loads.join(self._sizes.read(), LOAD, "left_anti")
         answers = self.source.totals(unsized.withColumn("by_country", F.lit(None).cast("string")))
         self._sizes.append(load_sizes(answers, self.page_size))
-        sizes = self._sizes.read().join(loads, LOAD, "left_semi")
+        sizes = files.materialize(self._sizes.read().join(loads, LOAD, "left_semi"))
 
         since = loads.agg(F.min("load_date")).first()[0]
         self.fetcher.fetch(plan_pages(sizes), since)
         return sizes, self.fetcher.responses(since)
 
-    def ingest(self, until: datetime.date | None = None) -> None:
+    def ingest(self, until: datetime.date | None = None, loads: DataFrame | None = None) -> None:
         """Fetch the source's loads, and merge those that the store lacks."""
-        self.store.merge(*self.fetch(until))
+        self.store.merge(*self.fetch(until, loads))
 
-    def verify(self, strict: bool = False) -> DataFrame:
+    def verify(self, strict: bool = False, loads: DataFrame | None = None) -> DataFrame:
         """Check every feed against its latest load, write the report, and then run both gates.
 
         A feed passes if that load got all its pages and the stored counts equal its totals, overall
         and per country. Every fault is written to the table ``gate_errors``. The gates' error is
         logged, and raised only if ``strict``.
         """
-        latest = files.materialize(self.latest_loads().join(self._sizes.read(), LOAD, "left"))
+        latest = files.materialize(self.latest_loads(loads).join(self._sizes.read(), LOAD, "left"))
         failed_pages = self.store.failed_pages().join(broadcast_if_small(latest), LOAD, "left_semi")
         checks = files.materialize(reconcile_with_source(self.store.delivered(), self.source, latest))
         failing = union_all(mismatches(checks), failed_pages).select("feed_id", F.lit(False).alias("feed_passed"))
@@ -91,9 +97,11 @@ class Bronze:
             log.warning("%s", error)
         return report
 
-    def latest_loads(self) -> DataFrame:
+    def latest_loads(self, loads: DataFrame | None = None) -> DataFrame:
         """Each feed's latest load, the one that the gates judge."""
-        return self.source.loads().groupBy("feed_id").agg(F.max("load_date").alias("load_date"))
+        if loads is None:
+            loads = self.source.loads()
+        return loads.groupBy("feed_id").agg(F.max("load_date").alias("load_date"))
 
     def report(self) -> DataFrame:
         """The report that ``verify`` wrote last."""

@@ -112,11 +112,13 @@ class DailyRun:
         """
         if unknown := set(layers) - set(LAYERS):
             raise ValueError(f"Unknown layers {sorted(unknown)}; choose from {LAYERS}")
+        loads = None
         if "bronze" in layers:
-            day = self.bronze.source.loads().agg(F.max("load_date")).first()[0]
+            loads = self.bronze.list_loads()
+            day = loads.agg(F.max("load_date")).first()[0]
             if day != self.progress().day:
                 self._note(day=day, finished=())
-        steps = {"bronze": self._run_bronze, "silver": self._run_silver, "gold": self._run_gold}
+        steps = {"bronze": lambda: self._run_bronze(loads), "silver": self._run_silver, "gold": self._run_gold}
         for layer in sorted(layers, key=LAYERS.index):
             if redo or layer not in self.progress().finished:
                 self._run_layer(layer, steps[layer])
@@ -133,11 +135,11 @@ class DailyRun:
     def _note(self, **changes) -> None:
         replace(self.progress(), **changes).save(self.spark, self._output)
 
-    def _run_bronze(self) -> None:
-        self.bronze.ingest()
+    def _run_bronze(self, loads: DataFrame) -> None:
+        self.bronze.ingest(loads=loads)
         if self.options.prune:
             self.bronze.store.prune()
-        self.bronze.verify(self.options.strict)
+        self.bronze.verify(self.options.strict, loads)
 
     def _run_silver(self) -> None:
         records = self.bronze.passed_records()

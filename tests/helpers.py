@@ -145,6 +145,20 @@ def final_plan(df):
 
 def most_rows_joined(spark, action):
     """The most rows that any one join makes while ``action`` runs, by Spark's own metrics."""
+    return max(count for _, count in _rows_made(spark, action, "Join"))
+
+
+def rows_scanned(spark, action, *folders):
+    """For each of ``folders``, the rows of every scan that reads any from it while ``action`` runs.
+
+    Plans must show whole paths, which takes a large ``spark.sql.maxMetadataStringLength``.
+    """
+    scans = _rows_made(spark, action, "Scan parquet")
+    return [[count for scan, count in scans if count and str(folder) in scan] for folder in folders]
+
+
+def _rows_made(spark, action, kind):
+    """The description and the output rows of each plan node of a kind that ``action`` runs."""
     store = spark._jsparkSession.sharedState().statusStore()
     as_java = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
 
@@ -158,10 +172,10 @@ def most_rows_joined(spark, action):
     for execution in range(start + 1, newest_execution() + 1):
         if store.execution(execution).isDefined():
             values = dict(re.findall(r"(\d+) -> ([\d,]+)", store.executionMetrics(execution).mkString(" ")))
-            joins = [node for node in as_java(store.planGraph(execution).allNodes()) if "Join" in node.name()]
-            metrics = [metric for join in joins for metric in as_java(join.metrics()) if "output rows" in metric.name()]
-            counts += [values.get(str(metric.accumulatorId()), "0") for metric in metrics]
-    return max(int(count.replace(",", "")) for count in counts)
+            for node in (node for node in as_java(store.planGraph(execution).allNodes()) if kind in node.name()):
+                metrics = [metric for metric in as_java(node.metrics()) if "output rows" in metric.name()]
+                counts += [(node.desc(), values.get(str(metric.accumulatorId()), "0")) for metric in metrics]
+    return [(node, int(count.replace(",", ""))) for node, count in counts]
 
 
 def tasks_run(spark, action):

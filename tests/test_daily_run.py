@@ -12,9 +12,10 @@ from lauter.plans.daily import LAYERS, DailyRun, LayerNotReadyError, Progress, R
 from lauter.plans.documents import DocumentRun
 from lauter.plans.drills import stop_during_silver
 from lauter.plans.gold import Gold
+from lauter.sources.feeds import RecordedSource
 from lauter.sources.tables import UnfinishedTableError, work_table_name
 from tests.feeds import Recording, brewery
-from tests.helpers import data_files, day, files_holding, frame, moment, rows, write_tables
+from tests.helpers import data_files, day, files_holding, frame, moment, rows, rows_scanned, write_tables
 
 
 def overall_count(gold):
@@ -85,6 +86,31 @@ def test_a_restart_infers_the_schema_anew_if_the_records_or_the_limit_changed(sp
     assert (rows(narrow.too_wide_feeds()), rows(narrow.silver.read())) == ([(1, 1)], [])
 
 
+def test_a_run_lists_the_loads_once_however_odd_they_are(spark, configure, tmp_path):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    recording = Recording().load(1, 1, [brewery("a")], failures={1: 1}).load(2, 1, []).load(None, 1, [brewery("b")])
+    recording.totals += [*recording.totals, recording.totals[0] | {"feed_id": 3, "body": None}]
+    recorded, output = recording.write(tmp_path / "in"), str(tmp_path / "out")
+    run = DailyRun(spark, RecordedSource.at(spark, recorded), output)
+    totals, sizes = rows_scanned(spark, run.run, f"{recorded}/api_totals", f"{output}/bronze/load_sizes")
+    verdicts = set(rows(run.bronze.report(), "feed_id", "feed_passed"))
+    assert verdicts == {(None, False), (1, True), (2, False), (3, False)}
+    assert overall_count(run.gold) == 1
+    # The source is asked for its loads, their totals, the countries that it counts, and the totals of those.
+    assert (len(totals), len(sizes)) == (4, 2)
+
+
+def test_each_run_sees_the_loads_that_are_on_offer_by_then(spark, tmp_path):
+    source = Recording().load(1, 1, [brewery("a")]).load(1, 2, [brewery("a"), brewery("b")]).source(spark)
+    source.loads = Mock(return_value=source.loads().where("load_date = '2025-03-01'"))
+    run = DailyRun(spark, source, str(tmp_path))
+    run.run(["bronze"])
+    assert (run.progress().day, rows(run.bronze.passed_records(), "id")) == (day(1), [("a",)])
+    del source.loads
+    run.run(["bronze"])
+    assert (run.progress().day, rows(run.bronze.passed_records(), "id")) == (day(2), [("a",), ("b",)])
+
+
 def test_a_strict_run_stops_before_silver(spark, tmp_path):
     recorded = Recording().load(1, 1, [brewery("a")], total=2).write(tmp_path / "recorded")
     assert main(["run", recorded, str(tmp_path / "out"), "--strict"]) == 1
