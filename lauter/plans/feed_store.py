bronze_ingest_resume: work only on pages that are outstanding

Symptom: A restarted ingest scanned and shuffled all recorded page bodies although it had no page left to request.
Evidence: On 0.03 GB of recordings, the restart's empty request read 51,225 rows and shuffled 133 MB. The retry and the list of failed pages also read the log of finished days.
Fix: Find the due pages before asking the source, and stop if there are none. Each retry starts from the pages and days that were due before it, failed pages come from the merged days only, and the stopped ingest lists its loads once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 847 -> 728 s, shuffle 6.82 -> 5.43 GB, spill 0.00 -> 0.00 GB, read 3.76 -> 3.34 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 3303 -> 2512 s, shuffle 41.67 -> 33.27 GB, spill 0.00 -> 0.00 GB, read 22.86 -> 20.32 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 707 -> 707 MB; with hot keys, at 1 GB of input CPU 740 -> 682 s, shuffle 6.67 -> 5.28 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 3.22 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 303 -> 303 MB.

@@ -71,9 +71,11 @@ class FeedStore:
         fetched = sizes.join(good.groupBy(LOAD).count(), LOAD, "left").fillna(0)
         coverage = fetched.withColumn("pages_failed", F.col("pages_planned") - F.col("count")).drop("count")
         pending = materialize(coverage.join(self._current("ledger"), [*LOAD, "pages_failed"], "left_anti"))
-        if pending.isEmpty():
+        days = [row["load_date"] for row in pending.select("load_date").distinct().collect()]
+        if not days:
             return
-        failed = unfetched(plan_pages(pending.where(F.col("pages_failed") > 0)), responses).drop("attempt")
+        logged = responses.where(F.col("load_date").isin(days))
+        failed = unfetched(plan_pages(pending.where(F.col("pages_failed") > 0)), logged).drop("attempt")
         pending = broadcast_if_small(pending)
 
         def updated(name: str, rows: DataFrame) -> DataFrame:

@@ -53,17 +53,22 @@ class PageFetcher:
 
         A page that the source left unsent is charged no attempt. It is offered again with every retry, and
         after the last stays pending for the next run. ``since`` is the pages' earliest load date, if known;
-        the log of earlier days is then not read.
+        the log of earlier days is then not read. If no page is due, the source is not asked at all.
         """
-        self._request(pages.join(self.responses(since), PAGE, "left_anti"), attempt=1)
-        for retry in range(2, self.retry.attempts + 1):
-            due = materialize(unfetched(pages, self.responses(since)).where(F.col("attempt") < self.retry.attempts))
-            attempts_made = sorted(due.agg(F.collect_set("attempt")).first()[0])
+        due, attempts = pages, max(self.retry.attempts, 1)
+        for turn in range(1, attempts + 1):
+            # Only a page that was due in the last turn can still be, so the pages and the days to read shrink.
+            due = materialize(unfetched(due.select(PAGE), self.responses(since)).where(F.col("attempt") < attempts))
+            attempts_made, since = due.agg(F.sort_array(F.collect_set("attempt")), F.min("load_date")).first()
             if not attempts_made:
                 return
-            pause = self.retry.pause_before(max(retry, attempts_made[-1] + 1))
-            log.info("Some pages are still missing; requesting them again in %g s", pause)
-            self.source.wait(pause)
+            if turn == 1:
+                # A page that failed before a restart waits for the first pause.
+                attempts_made = [made for made in attempts_made if made == 0]
+            else:
+                pause = self.retry.pause_before(max(turn, attempts_made[-1] + 1))
+                log.info("Some pages are still missing; requesting them again in %g s", pause)
+                self.source.wait(pause)
             for made in attempts_made:
                 self._request(due.where(F.col("attempt") == made), attempt=made + 1)
 

@@ -87,8 +87,9 @@ def bronze_ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     last_day = source.loads().agg(F.max("load_date")).first()[0]
     if last_day:
         stopped = Bronze(spark, source, path)
-        stopped.ingest(until=last_day - datetime.timedelta(days=1))
-        stopped.fetch()
+        loads = stopped.list_loads()
+        stopped.ingest(until=last_day - datetime.timedelta(days=1), loads=loads)
+        stopped.fetch(loads=loads)
     restarted = Bronze(spark, source, path)
     restarted.ingest()
     return restarted.store.ledger().drop("total")

@@ -8,9 +8,10 @@ from lauter.operators.gates import GateError
 from lauter.plans import feed_store
 from lauter.plans.bronze import Bronze
 from lauter.plans.control_totals import count_by_raw_country
-from lauter.plans.fetch import RetryPolicy
+from lauter.plans.fetch import PageFetcher, RetryPolicy
+from lauter.sources.feeds import RecordedSource
 from tests.feeds import Recording, brewery
-from tests.helpers import data_files, day, final_plan, frame, rows
+from tests.helpers import data_files, day, final_plan, frame, rows, rows_scanned
 
 THREE_PAGES = [brewery(f"b{n}") for n in range(120)]
 
@@ -64,6 +65,36 @@ def test_a_merge_that_stops_loses_nothing_and_is_finished_without_requests(spark
     assert rows(restarted.store.ledger(), "stored", "inserted", "replaced") == [(2, 2, 0), (3, 1, 1)]
 
 
+def test_a_resumed_ingest_reads_only_what_is_outstanding(spark, configure, tmp_path):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    recorded = Recording().load(1, 1, THREE_PAGES).load(1, 2, THREE_PAGES, failures={2: 2}).write(tmp_path / "in")
+    source, path = RecordedSource.at(spark, recorded), str(tmp_path / "out")
+    tables = f"{recorded}/api_pages", f"{path}/responses"
+    stopped, restarted = Bronze(spark, source, path), Bronze(spark, source, path)
+    stopped.ingest(until=day(1))
+    _, fetch_log = rows_scanned(spark, stopped.fetch, *tables)
+    bodies, restart_log = rows_scanned(spark, restarted.ingest, *tables)
+    assert rows(restarted.store.ledger(), "pages_failed", "inserted", "replaced") == [(0, 120, 0), (1, 0, 70)]
+    assert rows(restarted.store.failed_pages()) == [(1, day(2), 2, "http_status")]
+    assert bodies == []
+    # The retry reads only the second day's three answers, and the list of failed pages only its four.
+    assert (fetch_log, restart_log[-1]) == ([3, 3], 4)
+
+
+def test_new_pages_go_first_and_odd_ones_are_requested_as_given(spark, tmp_path):
+    def fetch(attempts, pages):
+        source = Recording().load(1, 1, THREE_PAGES, failures={1: 1}).source(spark)
+        fetcher = PageFetcher(spark, source, str(tmp_path / "log"), RetryPolicy(attempts))
+        fetcher.fetch(frame(spark, "feed_id bigint, load_date date, page int", pages))
+        return source.requested, source.pauses
+
+    assert fetch(2, []) == ([], [])
+    assert fetch(0, [(1, day(1), 1)]) == ([(1, 1, 1)], [])
+    requested, pauses = fetch(2, [(1, day(1), 1), (1, day(1), 2), (1, day(1), 2), (None, day(1), 1), (1, None, 3)])
+    assert requested[:4] == [(None, 1, 1), (1, 2, 1), (1, 2, 1), (1, 3, 1)]
+    assert (pauses, requested[4:]) == ([10], [(None, 1, 1), (1, 3, 1), (1, 1, 2)])
+
+
 def test_gates_fire_after_the_report_is_written_and_spare_other_feeds(spark, tmp_path):
     recording = Recording().load(1, 1, [brewery("a")]).load(2, 1, THREE_PAGES, failures={3: 2})
     bronze = Bronze(spark, recording.source(spark), str(tmp_path))
